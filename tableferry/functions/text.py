@@ -30,7 +30,8 @@ def to_text(field: T.StructField, mask: str) -> Column:
             return format_timestamp(value, mask)
         case T.TimestampType():
             return format_timestamp(utc_wall_clock(value), mask)
-    return value.cast("string")
+    # Unlike a plain cast, this never writes a small decimal with an exponent.
+    return value.try_cast("string")
 
 
 def from_text(text: Column, field: T.StructField, masks: Sequence[str]) -> Column:

@@ -71,9 +71,8 @@ class Database:
 
     def query(self, sql: str) -> View:
         """Have the database evaluate a SELECT in its own dialect and describe the result."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.options)
-        # The line break ends a last comment before Spark closes its brackets around the query.
-        return View(reader.option("query", without_semicolon(sql) + "\n").load(), "query")
+        # The line break keeps a comment at the query's end from swallowing the bracket.
+        return View(self.table(f"({without_semicolon(sql)}\n) selected").read(), "query")
 
     def execute(self, *statements: str) -> list[int]:
         """Run statements in one transaction and return the number of rows that each changed."""
