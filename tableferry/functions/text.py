@@ -60,4 +60,4 @@ def _number_pattern(data_type: T.DataType) -> str | None:
 
 def _require_flat(field: T.StructField) -> None:
     if type_class(field) is None:
-        raise SchemaMismatch(f"{field.name} is {field.dataType.simpleString()}: it has no text form")
+        raise SchemaMismatch(f"{field.simpleString()} cannot be a field of a text record")

@@ -1,26 +1,21 @@
 """Parent and child tables as trees: nested sets, traversal, validation and roll-ups.
 
-Everything rests on pointer jumping. Each node points at an ancestor, and every pass replaces that
-pointer by the ancestor's own, doubling the distance covered. A tree of depth d so takes about
-log2(d) passes of two joins each, and no step ever holds a tree, a path or a node's children in one
-place. Each pass is written to shared storage, so a lost executor costs part of one pass.
+No tree is ever walked. A node's place in a depth-first walk follows from sums: the sizes of the
+subtrees of its elder siblings, added up along its path to the root.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry import storage
-from tableferry.frames import Tally, column
+from tableferry.frames import column
+from tableferry.operators.ancestors import OK, climb
 from tableferry.operators.ordering import SortedRows
 
-# Where following a node's parents leads.
-OK, OTHER_ROOT, MISSING_PARENT, CYCLE = "ok", "other_root", "missing_parent", "cycle"
-
 # Both numbers of a row that the root does not reach.
 UNREACHED = 1
 
@@ -93,9 +88,8 @@ class Hierarchy:
 
         The fate tells where its parents lead: ok, other_root, missing_parent or cycle.
         """
-        listed = self._climb(self._nodes).where(F.col("listings") > 0)
-        fate = F.coalesce("fate", F.lit(CYCLE)).alias("fate")
-        return listed.select(*self._tree, "node", "listings", "parent_count", fate)
+        listed = climb(self._nodes, self._root, self._tree).where(F.col("listings") > 0)
+        return listed.select(*self._tree, "node", "listings", "parent_count", "fate")
 
     def parent_problems(self) -> DataFrame:
         """List the children that have ``conflicting`` parents or whose parent is ``missing``."""
@@ -126,7 +120,7 @@ class Hierarchy:
         values = [F.coalesce(name, F.lit(0)) for name in measures]
         nodes = self._nodes.join(per_node, [*self._tree, "node"], "left")
         nodes = nodes.withColumns(dict(zip([*own, *totals], values * 2))).drop(*measures)
-        climbed = self._climb(storage.materialize(nodes), subtree_sums=totals)
+        climbed = climb(storage.materialize(nodes), self._root, self._tree, subtree_sums=totals)
         return climbed.where(F.col("fate") == OK).select(*self._tree, "node", *own, *totals)
 
     @cached_property
@@ -155,79 +149,13 @@ class Hierarchy:
     @cached_property
     def _numbered(self) -> DataFrame:
         """The reached nodes with subtree ``size``, ``depth`` and the count on being ``entered``."""
-        ones = self._nodes.select(*self._tree, "node", "parent", F.lit(1).cast("long").alias("size"))
-        sized = self._climb(ones, subtree_sums=["size"]).where(F.col("fate") == OK)
-        siblings = SortedRows(sized.select(ones.columns), ["node"], by=[*self._tree, "parent"])
+        kept = [*self._tree, "node", "parent", "size"]
+        ones = self._nodes.withColumn("size", F.lit(1).cast("long")).select(kept)
+        sized = climb(ones, self._root, self._tree, subtree_sums=["size"])
+        reached = sized.where(F.col("fate") == OK).select(kept)
+        siblings = SortedRows(reached, ["node"], by=[*self._tree, "parent"])
         # A node is entered one count after its parent, plus two for all under its elder siblings.
         after_parent = 1 + 2 * (F.col("running") - F.col("size"))
         steps = siblings.with_running_total(F.col("size"), "running")
-        steps = steps.select(*ones.columns, after_parent.alias("entered"))
-        return self._climb(storage.materialize(steps), path_sums=["entered"])
-
-    def _climb(
-        self, nodes: DataFrame, subtree_sums: Sequence[str] = (), path_sums: Sequence[str] = ()
-    ) -> DataFrame:
-        """Follow all parents to their end, adding ``depth`` and ``fate`` (null in a cycle).
-
-        The ``subtree_sums`` columns become sums over a node and its descendants, and the
-        ``path_sums`` columns sums over a node and its ancestors.
-        """
-        is_top = F.col("parent").isNull()
-        state = nodes.withColumns(
-            {
-                "ancestor": F.col("parent"),
-                "depth": (~is_top).cast("long"),
-                "fate": F.when(F.col("node") == self._root, OK).when(is_top, OTHER_ROOT),
-            }
-        )
-        ended = F.col("ancestor").isNull()
-        reach, previous = 1, None
-        while True:
-            jumped = self._jump(self._pass_up(state, subtree_sums), state, ["depth", *path_sums])
-            progress = Tally(
-                jumped, climbing=F.count_if(~ended), deepest=F.max(F.when(ended, F.col("depth")))
-            )
-            folder = storage.scratch_folder(nodes.sparkSession, "climb")
-            state = storage.materialize(progress.rows, folder)
-            if previous is not None:
-                previous.remove()
-            reach, previous = reach * 2, folder
-            # All paths shorter than the reach have ended. Unless one of them has the greatest such
-            # length there is no longer path, and whatever still climbs is caught in a cycle.
-            if progress["climbing"] == 0 or progress["deepest"] < reach - 1:
-                return state
-
-    def _pass_up(self, state: DataFrame, sums: Sequence[str]) -> DataFrame:
-        """Add each node's sums, which cover the levels within reach, to those of its ancestor."""
-        if not sums:
-            return state
-        received = (
-            state.where(F.col("ancestor").isNotNull())
-            .groupBy(*self._tree, F.col("ancestor").alias("node"))
-            .agg(*[F.sum(name).alias(f"_{name}") for name in sums])
-        )
-        added = {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in sums}
-        joined = state.join(received, [*self._tree, "node"], "left")
-        return joined.withColumns(added).select(state.columns)
-
-    def _jump(self, nodes: DataFrame, ancestors: DataFrame, sums: Sequence[str]) -> DataFrame:
-        """Point each node at its ancestor's ancestor, adding up the sums on the way.
-
-        Nodes whose climb has ended look up themselves, so they do not pile up under a null key.
-        Adaptive execution splits the lookups of an ancestor that very many nodes share.
-        """
-        fetched = ["node", "ancestor", "fate", *sums]
-        above = ancestors.select(*self._tree, *[F.col(name).alias(f"_{name}") for name in fetched])
-        climbing = F.col("ancestor").isNotNull()
-        updates = {
-            name: F.col(name) + F.coalesce(F.when(climbing, F.col(f"_{name}")), F.lit(0))
-            for name in sums
-        }
-        updates["fate"] = F.when(F.col("_depth").isNull(), MISSING_PARENT).otherwise(F.col("_fate"))
-        updates["ancestor"] = F.col("_ancestor")
-        return (
-            nodes.withColumn("_node", F.coalesce("ancestor", "node"))
-            .join(above, [*self._tree, "_node"], "left")
-            .withColumns(updates)
-            .select(nodes.columns)
-        )
+        steps = storage.materialize(steps.select(*kept, after_parent.alias("entered")))
+        return climb(steps, self._root, self._tree, path_sums=["entered"])

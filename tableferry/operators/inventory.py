@@ -35,11 +35,15 @@ def compare_columns(inventory: DataFrame, source_db: str, target_db: str) -> Dat
     Returns each column's type and length on both sides and its ``drift``: same, changed,
     source_only or target_only.
     """
-    declarations = [
-        F.max(F.when(F.col("db_name") == db, F.col(f"data_{fact}"))).alias(f"{side}_{fact}")
+    source, target = (
+        inventory.where(F.col("db_name") == db).select(
+            *TABLE,
+            "column_name",
+            F.col("data_type").alias(f"{side}_type"),
+            F.col("data_length").alias(f"{side}_length"),
+        )
         for side, db in (("source", source_db), ("target", target_db))
-        for fact in ("type", "length")
-    ]
+    )
     same_type = F.col("source_type") == F.col("target_type")
     drift = (
         F.when(F.col("target_type").isNull(), "source_only")
@@ -47,12 +51,7 @@ def compare_columns(inventory: DataFrame, source_db: str, target_db: str) -> Dat
         .when(same_type & (F.col("source_length") == F.col("target_length")), "same")
         .otherwise("changed")
     )
-    return (
-        inventory.where(F.col("db_name").isin(source_db, target_db))
-        .groupBy(*TABLE, "column_name")
-        .agg(*declarations)
-        .withColumn("drift", drift)
-    )
+    return source.join(target, [*TABLE, "column_name"], "full").withColumn("drift", drift)
 
 
 def plan_copies(inventory: DataFrame, source_db: str, target_db: str) -> DataFrame:

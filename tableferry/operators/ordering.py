@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tableferry.frames import columns, small_frame
 from tableferry.functions.schemas import extend, pick
-from tableferry.storage import checkpoint
+from tableferry.storage import checkpoint, materialize
 
 Order = Sequence[str | Column]
 
@@ -85,7 +85,7 @@ def number_as_read(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     The ``run`` columns name the stretch of a file that a row was read from. Stretches are taken in
     ascending order, and their columns are dropped.
     """
-    placed = checkpoint(rows.withColumn(_PLACE, F.monotonically_increasing_id()))
+    placed = materialize(rows.withColumn(_PLACE, F.monotonically_increasing_id()))
     return _number_runs(placed, run, name)
 
 

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.frames import column, columns, small_frame
@@ -97,7 +97,7 @@ def compare_distinct_keys(source: Table, target: Table, key: str) -> DataFrame:
 
 
 def compare_rows(source: Table, target: Table, match: Match | str = Match.STRICT) -> DataFrame:
-    """Find the rows that a copy lost, doubled or changed, judged on the columns it carries.
+    """Find the rows that a copy lost, doubled or changed, going by the columns it carries.
 
     Returns each combination of values that occurs unequally often, with ``source_rows`` and
     ``target_rows``. A changed value shows as two rows, and a faithful copy gives none.
@@ -139,7 +139,7 @@ def repair_partitions(
         return mapping.apply(source.read(partitions))
 
     summary = _checksums(partitioning.label(_both_sides(source_rows(), target.read())), compared)
-    alike = {row[PARTITION] for row in summary if row.source_rows == row.target_rows and not row.gap}
+    alike = {row[PARTITION] for row in summary if row.alike}
     if exact and alike:
         suspects = available.only(alike)
         unequal = _unequal(source_rows(suspects), target.read(suspects), compared)
@@ -157,10 +157,12 @@ def repair_partitions(
     ]
 
 
-def _checksums(sides: DataFrame, names: Sequence[str]) -> list:
-    """Return each partition's two row counts, and the ``gap`` between its sums of row hashes."""
+def _checksums(sides: DataFrame, names: Sequence[str]) -> list[Row]:
+    """Return each partition's row counts, and whether counts and sums of hashes are ``alike``."""
     values = columns(names)
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(20,0)")
     gap = F.sum(F.when(F.col(_IN_SOURCE), row_hash).otherwise(-row_hash)).alias("gap")
-    return sides.groupBy(PARTITION).agg(*_row_counts(F.lit(1)), gap).collect()
+    alike = (F.col("source_rows") == F.col("target_rows")) & (F.col("gap") == 0)
+    sums = sides.groupBy(PARTITION).agg(*_row_counts(F.lit(1)), gap)
+    return sums.withColumn("alike", alike).collect()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.errors import NoSuchPartition, OptionError
-from tableferry.frames import Condition, column, columns, expression
+from tableferry.frames import Condition, column, columns, expression, small_frame
 from tableferry.functions.partitions import (
     PARTITION,
     SUBPARTITION,
@@ -101,7 +101,8 @@ def choose_partitions(
     if sum(option is not None for option in (partition, subpartition, recent)) > 1:
         raise OptionError("give only one of partition, subpartition and recent")
     if recent is not None:
-        return find_partitions(source, days=recent.bounds())
+        names = _names_of_days(source, *recent.bounds())
+        return find_partitions(source, PARTITION, lambda name: name in names)
     if partition is not None:
         chosen = find_partitions(source, PARTITION, re.compile(partition).fullmatch)
     elif subpartition is not None:
@@ -114,25 +115,18 @@ def choose_partitions(
 
 
 def find_partitions(
-    table: Table,
-    level: str = PARTITION,
-    wanted: Callable[[str], object] | None = None,
-    days: tuple[date, date] | None = None,
+    table: Table, level: str = PARTITION, wanted: Callable[[str], object] | None = None
 ) -> PartitionSet:
-    """List the partitions that hold rows, oldest first.
+    """List the partitions that hold rows and whose name passes ``wanted``, oldest first.
 
-    ``wanted`` tests their names, and ``days`` is an inclusive range that they must touch. Only the
-    deciding columns are scanned, and in a stored table only those of wanted partitions.
+    Only the deciding columns are scanned, and in a stored table only those of wanted partitions.
     """
     partitioning = table.require_partitioning(level)
 
     def accepts(name: str | None) -> bool:
         return wanted is None or (name is not None and bool(wanted(name)))
 
-    listed = table.listed_partitions(level)
-    rows = table.read(None if listed is None else PartitionSet.named(filter(accepts, listed), level))
-    if days is not None:
-        rows = _touching(rows, partitioning, *days)
+    rows = table.partition_values(level, accepts)
     found = count_by_partition(rows, partitioning, level).take(MAX_PARTITIONS + 1)
     if len(found) > MAX_PARTITIONS:
         raise OptionError(f"{table.name} has more than {MAX_PARTITIONS} partitions")
@@ -159,15 +153,14 @@ def count_by_partition(rows: DataFrame, partitioning: Partitioning, level: str)
     )
 
 
-def _touching(rows: DataFrame, partitioning: Partitioning, first: date, last: date) -> DataFrame:
-    """Keep the rows of the partitions that cover any day from ``first`` to ``last``."""
+def _names_of_days(table: Table, first: date, last: date) -> set[str]:
+    """Return the names of the partitions that cover any day from ``first`` to ``last``."""
+    partitioning = table.require_partitioning()
     if not partitioning.by_calendar:
         raise OptionError("recent days need partitions that follow the calendar")
-    value = column(partitioning.column)
-    return rows.where(
-        (value >= partitioning.first_day(F.lit(first)))
-        & (value < F.date_add(partitioning.last_day(F.lit(last)), 1))
-    )
+    days = [(first + timedelta(days=offset),) for offset in range((last - first).days + 1)]
+    calendar = small_frame(table.spark, days, "day DATE")
+    return {row[0] for row in calendar.select(partitioning.name(PARTITION, F.col("day"))).collect()}
 
 
 def cap_rows(rows: DataFrame, cap: int, order: Order = (), group: str | None = None) -> DataFrame:

@@ -22,28 +22,28 @@ _DAMPING_ROWS = 30
 
 
 def expect_daily_rows(
-    rows: DataFrame, feed: str, day: str, *, learn_from: date, judge_from: date, judge_to: date
+    rows: DataFrame, feed: str, day: str, *, learn_from: date, check_from: date, check_to: date
 ) -> DataFrame:
-    """Predict each feed's row count for the days from ``judge_from`` to ``judge_to``.
+    """Predict each feed's row count for the days from ``check_from`` to ``check_to``.
 
-    Only the days from ``learn_from`` up to the first judged day are learned from. The prediction is
-    the feed's mean for the weekday, corrected for the rush at the end of a month and then for its
-    level in the last eight weeks. Returns the feed, the day, ``actual_rows``, ``expected_rows`` and
-    ``is_short``, for the feeds that have rows to learn from.
+    Only the days from ``learn_from`` up to the first checked day are learned from. The prediction
+    is the feed's mean for the weekday, corrected for the rush at the end of a month and then for
+    its level in the last eight weeks. Returns the feed, the day, ``actual_rows``, ``expected_rows``
+    and ``is_short``, for the feeds that have rows to learn from.
 
     The rows are reduced to daily counts first, so a window holds at most one row per calendar day.
     """
-    if not learn_from < judge_from <= judge_to:
-        raise OptionError("the days to learn from must come before the days to judge")
-    learning = F.col("day") < F.lit(judge_from)
-    recent = learning & (F.col("day") >= F.lit(judge_from - timedelta(days=RECENT_DAYS)))
+    if not learn_from < check_from <= check_to:
+        raise OptionError("the days to learn from must come before the days to check")
+    learning = F.col("day") < F.lit(check_from)
+    recent = learning & (F.col("day") >= F.lit(check_from - timedelta(days=RECENT_DAYS)))
     month_end = F.datediff(F.last_day("day"), "day") < MONTH_END_DAYS
     per_feed = Window.partitionBy("feed")
     learned = F.when(learning, F.col("actual_rows"))
     weekday_mean = F.avg(learned).over(Window.partitionBy("feed", F.dayofweek("day")))
     expected = F.col("expected_rows")
     return (
-        _daily_counts(rows, feed, day, learn_from, judge_to)
+        _daily_counts(rows, feed, day, learn_from, check_to)
         .withColumn("usual", F.avg(learned).over(per_feed))
         .withColumn("expected_rows", F.coalesce(weekday_mean, "usual"))
         .withColumn("expected_rows", _corrected(learning, Window.partitionBy("feed", month_end)))

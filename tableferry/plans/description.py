@@ -135,10 +135,10 @@ def _table(
     if "partitioning" in given:
         given["partitioning"] = Partitioning(**given["partitioning"])
     if "database" in given:
-        database = Database(spark, **_fill(databases[given["database"]], parameters))
+        database = Database(spark, **_fill(databases[given.pop("database")], parameters))
         if "query" in given:
             return database.query(given["query"])
-        return database.table(given["table"], given.get("partitioning"))
+        return database.table(given.pop("table"), **given)
     if "query" in given:
         return View.of_query(spark, given["query"], parameters)
     if "export" in given:

@@ -51,7 +51,7 @@ def copy_resumable(
     target: CatalogTable,
     progress: Progress,
     *,
-    partitions_per_write: int = 10,
+    partitions_per_write: int = 20,
     match: Match | str = Match.STRICT,
     on_written: Callable[[Partition], None] | None = None,
 ) -> list[str | None]:

@@ -6,7 +6,7 @@ with ``ALTER TABLE ... SET LOCATION``. So a failed load changes nothing, a table
 from its own rows in one pass, and running readers keep their files.
 
 The switch is atomic for an unpartitioned table and for each partition, but not across partitions.
-Superseded files are never deleted here.
+Superseded files are never deleted here; ``superseded_files`` lists them.
 """
 
 from __future__ import annotations
@@ -160,8 +160,12 @@ class CatalogTable(Target):
         return "_".join(value for value in stored.values[:2] if value is not None)
 
     def listed_partitions(self, level: str = PARTITION) -> list[str | None]:
+        """Return the names of the stored partitions or subpartitions."""
         return [self.name_of(stored, level) for stored in self.stored_partitions()]
 
+    def partition_values(self, level: str, wanted: Callable[[str | None], bool]) -> DataFrame:
+        return self.read(PartitionSet.named(filter(wanted, self.listed_partitions(level)), level))
+
     def partitions_of(self, rows: DataFrame) -> PartitionSet | None:
         """Return the finest partitions that rows belong in; None if the table has none."""
         if self.partitioning is None:
@@ -180,8 +184,19 @@ class CatalogTable(Target):
 
     def fresh_folder(self) -> storage.FreshFolder:
         """Name a folder for a new version of the table's rows."""
-        home = self.location().split(f"/{VERSIONS}/")[0]
-        return storage.FreshFolder(self.spark, f"{home}/{VERSIONS}", "load")
+        return storage.FreshFolder(self.spark, f"{self._home()}/{VERSIONS}", "load")
+
+    def superseded_files(self) -> list[str]:
+        """List the data files in the table's folder that it no longer reads, for a retention job.
+
+        The files of a load in progress, and those handed to another table by an exchange, are
+        among them.
+        """
+        home = self._home()
+        versions = storage.list_names(self.spark, f"{home}/{VERSIONS}")
+        folders = [home, *[f"{home}/{VERSIONS}/{name}" for name in versions]]
+        stored = self.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+        return sorted(set(stored.inputFiles()) - set(self.read().inputFiles()))
 
     def add_partitions(self, folders: Iterable[tuple[Sequence[str | None], str]]) -> None:
         """Register new partitions, each given as its values and its folder."""
@@ -276,6 +291,9 @@ class CatalogTable(Target):
     def _scan(self) -> DataFrame:
         return self._stored_rows().select(columns(self.schema.names))
 
+    def _home(self) -> str:
+        return self.location().split(f"/{VERSIONS}/")[0]
+
     def _stored_rows(self) -> DataFrame:
         # Another session, such as a stream's, may have switched folders since the last read.
         self.spark.catalog.refreshTable(self.name)

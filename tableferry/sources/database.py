@@ -8,7 +8,7 @@ sent, one transaction in the database deletes the old rows and inserts the new o
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
@@ -16,6 +16,7 @@ from decimal import Decimal
 from functools import cached_property
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,11 @@ class Database:
             **self.properties,
         }
 
-    def table(self, name: str, partitioning: Partitioning | None = None) -> DatabaseTable:
+    def table(
+        self, name: str, partitioning: Partitioning | None = None, split_on: str | None = None
+    ) -> DatabaseTable:
         """Return a table of this database."""
-        return DatabaseTable(self, name, partitioning)
+        return DatabaseTable(self, name, partitioning, split_on)
 
     def query(self, sql: str) -> View:
         """Have the database evaluate a SELECT in its own dialect and describe the result."""
@@ -76,6 +79,24 @@ class Database:
 
     def execute(self, *statements: str) -> list[int]:
         """Run statements in one transaction and return the number of rows that each changed."""
+        with self._transaction() as cursor:
+            return [cursor.executeUpdate(statement) for statement in statements]
+
+    def fetch_row(self, sql: str) -> list[str | None]:
+        """Return the single row of an aggregate query as text, without starting a Spark job."""
+        with self._transaction() as cursor:
+            result = cursor.executeQuery(sql)
+            result.next()
+            width = result.getMetaData().getColumnCount()
+            return [result.getString(place) for place in range(1, width + 1)]
+
+    def quote(self, name: str) -> str:
+        """Quote a column name the way this database does."""
+        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.url).quoteIdentifier(name)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         login = java.util.Properties()
         for name, value in self.properties.items():
@@ -84,49 +105,57 @@ class Database:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as cursor:
-                    changed = [cursor.executeUpdate(statement) for statement in statements]
+                    yield cursor
             except Exception:
                 connection.rollback()
                 raise
             connection.commit()
-        return changed
-
-    def quote(self, name: str) -> str:
-        """Quote a column name the way this database does."""
-        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.url).quoteIdentifier(name)
 
 
 class DatabaseTable(Target):
-    """A table whose columns are discovered from its database. Loads keep its definition."""
+    """A table whose columns are discovered from its database. Loads keep its definition.
+
+    With ``split_on``, a number or date column, it is read through the database's number of
+    connections, each taking an equal span of that column. Otherwise one connection reads it all.
+    """
 
-    def __init__(self, database: Database, name: str, partitioning: Partitioning | None = None):
+    def __init__(
+        self,
+        database: Database,
+        name: str,
+        partitioning: Partitioning | None = None,
+        split_on: str | None = None,
+    ):
         self.spark = database.spark
         self.name = name
         self.partitioning = partitioning
         self.database = database
+        self._split_on = split_on
 
     @cached_property
     def schema(self) -> StructType:
-        return self._scan().schema
+        return self._read().schema
 
     def count(self) -> int:
         """Have the database count the rows."""
-        counted = self.database.query(f"SELECT COUNT(*) AS row_count FROM {self.name}")
-        return int(counted.read().collect()[0][0])
+        return int(self.database.fetch_row(f"SELECT COUNT(*) FROM {self.name}")[0])
+
+    def partition_values(self, level: str, wanted: Callable[[str | None], bool]) -> DataFrame:
+        names = ", ".join(map(self._quoted, self.require_partitioning(level).columns))
+        return self.database.query(f"SELECT DISTINCT {names} FROM {self.name}").read()
 
     def read_ranges(self, key: str, ranges: Sequence[KeyRange]) -> DataFrame:
         """Read each range through a connection of its own; the first also reads null keys."""
         if len(ranges) > MAX_CONNECTIONS:
             raise OptionError(f"at most {MAX_CONNECTIONS} ranges can be read side by side")
-        name = self.database.quote(self._field(key).name)
+        name = self._quoted(key)
         predicates = [
             f"{name} BETWEEN {_literal(shard.low)} AND {_literal(shard.high)}"
             for shard in ranges
             if shard.low is not None
         ]
         predicates[:1] = [" OR ".join([*predicates[:1], f"{name} IS NULL"])]
-        return self._scan(predicates).withColumn(SHARD, F.spark_partition_id() + 1)
+        return self._read(predicates=predicates).withColumn(SHARD, F.spark_partition_id() + 1)
 
     def create(self, schema: StructType) -> Self:
         self._write_new(small_frame(self.spark, [], schema), _text_types(schema))
@@ -149,10 +178,25 @@ class DatabaseTable(Target):
         deletions = [f"DELETE FROM {self.name} WHERE {span}{narrowed}" for span in spans]
         return self._load(rows, deletions)
 
-    def _scan(self, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(
-            self.database.url, self.name, predicates=predicates, properties=self.database.options
-        )
+    def _scan(self) -> DataFrame:
+        if self._split_on is None:
+            return self._read()
+        name = self._quoted(self._split_on)
+        low, high = self.database.fetch_row(f"SELECT MIN({name}), MAX({name}) FROM {self.name}")
+        if low is None:
+            return self._read()
+        if type_class(self._field(self._split_on)) == "number":
+            low, high = (str(int(Decimal(bound))) for bound in (low, high))
+        span = {"partitionColumn": name, "lowerBound": low, "upperBound": high}
+        return self._read(numPartitions=str(self.database.connections), **span)
+
+    def _read(self, predicates: list[str] | None = None, **options: str) -> DataFrame:
+        options = {**self.database.options, **options}
+        url = self.database.url
+        return self.spark.read.jdbc(url, self.name, predicates=predicates, properties=options)
+
+    def _quoted(self, name: str) -> str:
+        return self.database.quote(self._field(name).name)
 
     def _field(self, name: str) -> StructField:
         for candidate in self.schema:
@@ -167,7 +211,8 @@ class DatabaseTable(Target):
             raise OptionError("in a database, only whole calendar partitions can be replaced")
 
         def start_of(day: date) -> str:
-            return _literal(day if type_class(deciding) == "date" else datetime.combine(day, time()))
+            is_date = type_class(deciding) == "date"
+            return _literal(day if is_date else datetime.combine(day, time()))
 
         name = self.database.quote(deciding.name)
         return [

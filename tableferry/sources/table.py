@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +62,12 @@ class Table(ABC):
         """Count the rows."""
         return self._scan().count()
 
-    def listed_partitions(self, level: str = PARTITION) -> list[str | None] | None:
-        """Return the partition names that are known without a scan; None if no list is kept."""
-        return None
+    def partition_values(self, level: str, wanted: Callable[[str | None], bool]) -> DataFrame:
+        """Return, as cheaply as possible, all values that put rows into the wanted partitions.
+
+        Repeats, further columns and the values of other partitions may come along.
+        """
+        return self._scan()
 
     def require_partitioning(self, level: str = PARTITION) -> Partitioning:
         """Return the table's partitioning, or fail if it does not reach down to ``level``."""

@@ -69,7 +69,8 @@ def load_arriving_files(
     require_partitioned_by_load(target)
     require_partitioned_by_load(rejects)
     # By default Spark passes over a file that was last changed a week before the newest one.
-    reader = target.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = target.spark.readStream.option("maxFileAge", "36500d")
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parsed = parse_records(reader, folder, fields_of(target, file_column, LOAD_ID), record_format)
 
     def load(batch: DataFrame, load_id: str) -> None:

@@ -100,12 +100,13 @@ def _finish(spark: SparkSession, folder: str, manifest: Manifest) -> None:
     """Write the headers, and last the manifest, whose presence marks an export as complete."""
     if manifest.has_header:
         name, content = manifest.header_file()
-        outputs = [f"{folder}/{entry}" for entry in storage.list_names(spark, folder) if "=" in entry]
-        for output in [folder, *outputs]:
+        entries = storage.list_names(spark, folder)
+        for output in [folder, *[f"{folder}/{entry}" for entry in entries if "=" in entry]]:
             if not storage.exists(spark, f"{output}/{name}"):
                 storage.write_bytes(spark, f"{output}/{name}", content)
     storage.write_bytes(spark, f"{folder}/{MANIFEST_FILE}", manifest.to_json().encode())
-    log.info("%s: %d records, %d set aside", folder, manifest.record_count, manifest.set_aside_count)
+    counts = manifest.record_count, manifest.set_aside_count
+    log.info("%s: %d records, %d rows set aside", folder, *counts)
 
 
 def export_table(

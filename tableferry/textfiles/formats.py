@@ -158,8 +158,8 @@ class Delimited(RecordFormat):
         first_name = schema.names[0].upper() + (self.separator if len(schema) > 1 else "\n")
         if self.terminator in ("\n", "\r\n"):
             return records.where(~F.concat(record, F.lit("\n")).startswith(first_name))
-        rest = F.substr(record, F.instr(record, "\n") + 1)
-        return records.withColumn(RECORD, F.when(record.startswith(first_name), rest).otherwise(record))
+        rest = F.when(record.startswith(first_name), F.substr(record, F.instr(record, "\n") + 1))
+        return records.withColumn(RECORD, F.coalesce(rest, record))
 
 
 @dataclass(frozen=True, kw_only=True)

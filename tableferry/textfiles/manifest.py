@@ -55,7 +55,8 @@ class Manifest:
     def layout(self) -> tuple:
         """Return what two exports must agree on to share a folder."""
         settings = json.dumps(self.record_format.settings(), sort_keys=True)
-        return self.schema.simpleString(), settings, self.compression, self.has_header, self.split_by
+        columns = self.schema.simpleString()
+        return columns, settings, self.compression, self.has_header, self.split_by
 
     def header_file(self) -> tuple[str, bytes]:
         """Return the header's file name and contents, gzipped if the records are.

@@ -34,7 +34,7 @@ def parse_records(
     enforce: bool = True,
     discard_blank: bool = False,
 ) -> DataFrame:
-    """Read files, as a batch or a stream, and judge every record without failing on any.
+    """Read files, as a batch or a stream, and check every record without failing on any.
 
     Each record keeps its ``file_name`` and ``record_text`` and gets an ``outcome``. A good one has
     its values in the struct ``row``; a bad one names the first rule it breaks in ``bad_field``.

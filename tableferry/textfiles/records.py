@@ -57,7 +57,8 @@ def folder_value(name: str) -> Column:
     folder = F.substring_index(F.substring_index(FILE_PATH, "/", -2), "/", 1)
     # Spark escapes a value to make it a folder name, and the path is escaped again as a URI.
     value = _unescape(_unescape(F.substring_index(folder, "=", -1)))
-    return F.when(folder == f"{name}={_EMPTY_FOLDER}", "").when(folder.startswith(f"{name}="), value)
+    is_empty = folder == f"{name}={_EMPTY_FOLDER}"
+    return F.when(is_empty, "").when(folder.startswith(f"{name}="), value)
 
 
 def delivered_name() -> Column:

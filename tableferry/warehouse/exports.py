@@ -37,8 +37,8 @@ MANIFEST_COLUMNS = """
 
 
 def _header_and_records(export: ferry.Export) -> DataFrame:
-    header = small_frame(export.spark, [("header", export.header())], f"kind STRING, {RECORD} STRING")
-    return header.union(export.records().select(F.lit("record"), RECORD))
+    records = export.records().select(F.lit("record").alias("kind"), RECORD)
+    return small_frame(export.spark, [("header", export.header())], records.schema).union(records)
 
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,8 @@ def copy_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_account_cards(box: Sandbox) -> ferry.Export:
-    accounts, folder = box.source("accounts"), box.path("cards")
-    return ferry.export_table(accounts, folder, ferry.FixedWidth(), names=ACCOUNT_CARD, header=False)
+    accounts, lines = box.source("accounts"), ferry.FixedWidth()
+    return ferry.export_table(accounts, box.path("cards"), lines, names=ACCOUNT_CARD, header=False)
 
 
 def export_numbered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,8 @@ def _timestamp(name: str) -> str:
 
 def _record(separator: str, names: str) -> str:
     """Join fields into a record. A column's name tells whether it is a date or a timestamp."""
-    fields = [
-        _date(name) if name.endswith("_date") else _timestamp(name) if name.endswith("_ts") else name
-        for name in names.split()
-    ]
+    renderers = {"date": _date, "ts": _timestamp}
+    fields = [renderers.get(name.split("_")[-1], str)(name) for name in names.split()]
     return "concat(" + f", '{separator}', ".join(fields) + ") AS record_text"
 
 
@@ -136,13 +134,15 @@ REPLICA_FROM_EXPORT = f"""
     FROM (SELECT * FROM trades WHERE {_fits("`^|", _TRADE_TEXTS)})
 """
 
+_FREE_TEXTS = {"trades": "note", "fail_history": "remark", "accounts": "account_name"}
+
 TERMINATOR_HITS = "UNION ALL".join(
     f"""
     SELECT '{table}.{name}' AS text_column, {terminator} AS terminator,
            count(*) AS hit_rows, count(*) = 0 AS is_safe
     FROM {table} WHERE contains({name}, {terminator})
     """
-    for table, name in [("trades", "note"), ("fail_history", "remark"), ("accounts", "account_name")]
+    for table, name in _FREE_TEXTS.items()
     for terminator in ["'|'", "'||'", "'^'", "'#|'", "'`^|'", "'~' || chr(10)"]
 )
 

@@ -61,7 +61,7 @@ def delivered_records(box: Sandbox, layout: str) -> DataFrame:
 
 
 def _landing_folder(box: Sandbox, layout: str) -> str:
-    """Lay the delivered records out as text. Each file is a folder of parts, written in parallel."""
+    """Lay the delivered records out as text. Each file is a folder of parts, one per task."""
     folder = box.path("landing")
     write_records(delivered_records(box, layout), folder, LAYOUTS[layout].terminator, [FILE_NAME])
     return folder

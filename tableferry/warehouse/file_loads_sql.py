@@ -1,6 +1,7 @@
 """What the file loads return, in DuckDB SQL."""
 
 _AMOUNT = r"'-?[0-9]{1,17}(\.[0-9]{1,2})?'"
+_CLOCK_TIME = r"'\d\d-[A-Z]{3}-\d\d (0[1-9]|1[0-2])(\.\d\d){2}\.\d{6} [AP]M'"
 _ID = "'[0-9]{1,18}'"
 
 
@@ -59,7 +60,7 @@ SECURITY_FILE_OUTCOMES = f"""
     FROM {_SECURITIES} GROUP BY file_name
 """
 
-JUDGED_DEALS = rf"""(
+CHECKED_DEALS = rf"""(
     WITH split AS (
         SELECT file_name, string_split(line, '|') AS f FROM {_records("piped", "chr(10)")}
     ), typed AS (
@@ -82,7 +83,7 @@ JUDGED_DEALS = rf"""(
 
 GOOD_DEALS = f"""
     SELECT deal_id, trade_date, buy_currency, sell_currency, buy_amount, booked_ts
-    FROM {JUDGED_DEALS} WHERE is_good
+    FROM {CHECKED_DEALS} WHERE is_good
 """
 
 GOOD_TEAMS = rf"""
@@ -91,8 +92,7 @@ GOOD_TEAMS = rf"""
                trim(line[41:219], ' ') AS team
         FROM {_records("fixed", "chr(10)")}
     )
-    SELECT CASE WHEN regexp_full_match(
-                    created, '\d\d-[A-Z]{{3}}-\d\d (0[1-9]|1[0-2])(\.\d\d){{2}}\.\d{{6}} [AP]M', 'i')
+    SELECT CASE WHEN regexp_full_match(created, {_CLOCK_TIME}, 'i')
                 THEN try_strptime({_with_century("created")}, '%d-%b-%Y %I.%M.%S.%f %p')
            END AS created_ts,
            CASE WHEN regexp_full_match(head_count, '\d{{1,9}}') THEN head_count::INT END AS reports,

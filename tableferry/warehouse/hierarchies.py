@@ -63,8 +63,8 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all versions as text, number each as nested sets, and load the converted records."""
     box = Sandbox(spark, data_dir)
-    names = ["row_id", "version_no", "child", "parent"]
-    listed = ferry.export_table(box.source("segments"), box.path("listed"), PIPED_LINES, names=names)
+    segments, names = box.source("segments"), ["row_id", "version_no", "child", "parent"]
+    listed = ferry.export_table(segments, box.path("listed"), PIPED_LINES, names=names)
     cleaned = listed.read().withColumns({key: clean_key(F.col(key)) for key in ("child", "parent")})
     nested = _all_versions(cleaned).nested_sets("left_no", "right_no")
     converted = ferry.export_rows(nested, box.path("converted"), PIPED_LINES, name="nested")

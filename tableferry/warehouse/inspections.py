@@ -85,8 +85,8 @@ def expected_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_code",
         "business_date",
         learn_from=date(2023, 10, 1),
-        judge_from=date(2024, 12, 1),
-        judge_to=date(2024, 12, 31),
+        check_from=date(2024, 12, 1),
+        check_to=date(2024, 12, 31),
     )
 
 

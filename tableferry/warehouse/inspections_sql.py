@@ -39,7 +39,7 @@ PARTITION_REPAIRS = f"""
     copies AS (SELECT partition_name, {SHARED_COLUMNS} FROM {NAMED_REPLICA}),
     unequal AS (
         (FROM originals EXCEPT ALL FROM copies) UNION ALL (FROM copies EXCEPT ALL FROM originals)
-    ), judged AS (
+    ), decided AS (
         SELECT *, CASE WHEN source_rows = 0 THEN 'target_only'
                        WHEN partition_name IN (SELECT partition_name FROM unequal) THEN 'recopied'
                        ELSE 'kept' END AS action
@@ -48,7 +48,7 @@ PARTITION_REPAIRS = f"""
     SELECT partition_name, action, target_rows AS rows_before,
            CASE WHEN action = 'recopied' THEN source_rows ELSE target_rows END AS rows_after,
            CASE WHEN action = 'recopied' THEN 0 ELSE tagged END AS tagged_after
-    FROM judged
+    FROM decided
 """
 
 REPLICA_ROW_COPIES = "SELECT *, count(*) AS copies FROM trades_replica GROUP BY ALL"

@@ -49,7 +49,7 @@ class Replay:
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def play(self, start: Callable[[], StreamingQuery]) -> None:
-        """After each arrival, start the stream anew from its stored progress and let it catch up."""
+        """After each arrival, restart the stream from its stored progress and let it catch up."""
         for name in storage.list_names(self._spark, self.waiting):
             if name.startswith("arrival="):
                 storage.move(self._spark, f"{self.waiting}/{name}", f"{self.inbox}/{name}")
@@ -117,7 +117,8 @@ def stream_upsert_fails(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track, as trades arrive, how many rows the replica lags for each day and feed."""
     box = Sandbox(spark, data_dir)
-    replica, counts = box.source("trades_replica"), box.table("lag").create(ferry.declare(LAG_COLUMNS))
+    replica = box.source("trades_replica")
+    counts = box.table("lag").create(ferry.declare(LAG_COLUMNS))
     replay = Replay(box)
     trades = replay.stream_of(box.source("trades"), "created_ts")
     by = ["business_date", "source_code"]

@@ -1,6 +1,6 @@
 """What the continuous jobs return once their streams have ended, in DuckDB SQL."""
 
-from tableferry.warehouse.file_loads_sql import JUDGED_DEALS
+from tableferry.warehouse.file_loads_sql import CHECKED_DEALS
 from tableferry.warehouse.tables_sql import AS_REPLICA_ROW, NAMED_REPLICA, NAMED_TRADES
 
 REPLICA_WITH_STREAMED_VOLUMES = f"""
@@ -13,7 +13,7 @@ DEAL_FILE_TOTALS = f"""
     SELECT file_name, count(*) FILTER (is_good) AS rows_loaded,
            count(*) FILTER (NOT is_good) AS rows_rejected,
            sum(buy_amount) FILTER (is_good) AS amount_sum
-    FROM {JUDGED_DEALS} GROUP BY file_name
+    FROM {CHECKED_DEALS} GROUP BY file_name
 """
 
 LATEST_FAIL_STATES = """

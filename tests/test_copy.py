@@ -52,7 +52,7 @@ def test_a_failed_load_changes_nothing(spark, table, tmp_path, source, partition
         ferry.copy_table(broken, target, where="flag = 'x'", mode=mode)
     assert ids(target) == [1, 2, 3, 4, 5]
     assert {path for path in tmp_path.rglob("*.parquet") if "_temporary" not in path.parts} == files
-    assert [found.name for found in spark.catalog.listTables(target.name.split(".")[0], "sta*")] == []
+    assert spark.catalog.listTables(target.name.split(".")[0], "staging*") == []
 
 
 @pytest.mark.parametrize(
@@ -73,6 +73,17 @@ def test_other_partitions_keep_their_files(source, target, options):
     assert 10 in ids(target) and 1 not in ids(target)
 
 
+@pytest.mark.parametrize("partitioning", [BY_PART, None])
+def test_replaced_files_are_listed_but_not_deleted(spark, table, source, partitioning):
+    target = table("target").create_as(frame(spark, COLUMNS, OLD), partitioning)
+    superseded = []
+    for _ in range(2):
+        assert target.superseded_files() == sorted(superseded)
+        superseded += target.read().inputFiles()
+        ferry.copy_table(source, target, mode="replace")
+    assert target.superseded_files() == sorted(superseded)
+
+
 def test_replacing_by_a_filter_that_nothing_passes_changes_nothing(source, target):
     assert ferry.copy_table(source, target, where="id < 0", mode="replace_where").rows_written == 0
     assert ids(target) == [1, 2, 3, 4, 5]
@@ -141,7 +152,8 @@ def test_tables_partitioned_with_plain_sql_work_as_both_sides(spark, table):
         spark.sql(
             f"""
             CREATE TABLE {table(name).name} USING orc PARTITIONED BY (day, feed) AS
-            SELECT int(id) + {offset} AS id, DATE '2024-01-01' + int(id DIV 2) AS day, id % 2 AS feed
+            SELECT int(id) + {offset} AS id, DATE '2024-01-01' + int(id DIV 2) AS day,
+                   id % 2 AS feed
             FROM range(4)
             """
         )
@@ -262,7 +274,7 @@ class TestRejects:
         "destination, loaded",
         [({"to_partition": "M202401"}, [1, 2]), ({"to_subpartition": "M202401_b"}, [2])],
     )
-    def test_a_named_partition_rejects_other_rows(self, spark, table, tmp_path, destination, loaded):
+    def test_a_named_partition_rejects_others(self, spark, table, tmp_path, destination, loaded):
         days = [date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1), None]
         rows = frame(spark, "id INT, day DATE, feed STRING", list(zip(range(1, 5), days, "abbb")))
         target = table("t").create(rows.schema, ferry.Partitioning("month", "day", "feed"))

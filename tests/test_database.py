@@ -49,7 +49,8 @@ def test_values_survive_any_number_of_connections(spark, connections):
 
 
 def test_replacing_keeps_the_definition_and_leaves_no_staging_table(spark, database, target):
-    report = ferry.copy_table(named(spark, (1, "a"), (2, "b")), target, mode="replace", count_target=True)
+    source = named(spark, (1, "a"), (2, "b"))
+    report = ferry.copy_table(source, target, mode="replace", count_target=True)
     assert (report.rows_before, report.rows_after) == (1, 2)
     assert declared_length(database.table("t").schema["NAME"]) == 5
     assert table_names(database) == ["T"]
@@ -119,6 +120,25 @@ def test_a_sharded_copy_reads_each_range_and_the_null_keys(spark, table, databas
     assert dict(read.collect()) == {shard.shard_no: shard.row_count for shard in report.shards}
 
 
+@pytest.mark.parametrize("column", ["amount", "booked"])
+def test_a_split_read_uses_several_connections_and_misses_nothing(spark, database, column):
+    values = [(Decimal(n) / 4, date(2024, 1, 16 + n)) for n in range(-15, 16)] + [(None, None)]
+    rows = frame(spark, "amount DECIMAL(5,2), booked DATE", values)
+    split = database.table("t", split_on=column).create(rows.schema)
+    assert split.read().collect() == []
+    ferry.load_rows(rows, split)
+    assert bag(split.read()) == bag(rows)
+    assert split.read().rdd.getNumPartitions() == database.connections
+
+
+def test_the_database_lists_its_own_partitions(spark, table, database):
+    rows = frame(spark, "id INT, booked DATE", [(n, date(2024, n, 1)) for n in (1, 2, 2, 3)])
+    source = database.table("t", ferry.Partitioning("month", "booked"))
+    ferry.load_rows(rows, source, mode="create")
+    ferry.copy_table(source, table("t"), partition="M20240[23]", mode="create")
+    assert ids(table("t")) == [2, 2, 3]
+
+
 def test_at_most_twenty_ranges_are_read_side_by_side(target):
     with pytest.raises(errors.OptionError):
         target.read_ranges("id", [KeyRange(n, n, n, 1) for n in range(1, 22)])

@@ -161,7 +161,8 @@ def test_files_in_name_order_continue_the_row_order(spark, folder, like_a_cluste
 
 def test_a_numbered_export_is_in_order(spark, folder, like_a_cluster):
     ferry.export_numbered(spark.range(0, 500, 1, 3), [F.desc("id")], folder)
-    assert joined(folder).decode() == "##|ID\n" + "".join(f"{n}|{500 - n}~\n" for n in range(1, 501))
+    records = "".join(f"{n}|{500 - n}~\n" for n in range(1, 501))
+    assert joined(folder).decode() == f"##|ID\n{records}"
 
 
 def test_each_output_has_its_name_header_and_numbers(spark, folder, like_a_cluster):

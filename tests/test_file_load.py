@@ -119,7 +119,8 @@ def test_exact_fields_and_a_header_line(spark, tmp_path, landing, target):
 
 def test_fixed_width_lines_are_loaded_rejected_or_discarded(table, tmp_path, landing):
     layout = ferry.FixedWidth(positions={"name": (1, 3), "n": (4, 6)}, trim_text=True)
-    path = deliver(landing / "a.dat", ["😀é  12ignored", " b", "c  1 2", "", "      past the end"], "\n")
+    lines = ["😀é  12ignored", " b", "c  1 2", "", "      past the end"]
+    path = deliver(landing / "a.dat", lines, "\n")
     target = table("t").create(ferry.declare("n INT, name STRING"))
     sides = {"rejects": ferry.Rejects(f"{tmp_path}/rejects"), "discards": f"{tmp_path}/discards"}
     report = ferry.load_files(path, layout, target, **sides)

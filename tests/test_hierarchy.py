@@ -79,7 +79,7 @@ def test_validation_tells_where_parents_lead(spark):
     assert sorted(tree.parent_problems().collect()) == problems
 
 
-@pytest.mark.parametrize("length", [1, 2, 3, 4, 7, 8, 9, 16])
+@pytest.mark.parametrize("length", [1, 3, 4, 5, 6, 24, 25, 26])
 @pytest.mark.parametrize("top, fate", [("A", "ok"), ("gone", "missing_parent")])
 def test_a_chain_of_any_length_is_not_taken_for_a_cycle(spark, length, top, fate):
     chain = [(f"n{place}", f"n{place - 1}" if place else top) for place in range(length)]

@@ -9,7 +9,7 @@ from tableferry.errors import OptionError
 from tableferry.functions.sqltext import bind, split_statements
 from tableferry.plans.job import AUDIT_COLUMNS
 from tableferry.plans.sql import StatementFailed
-from tests.helpers import bag, frame, ids
+from tests.helpers import bag, ids
 
 
 @pytest.fixture

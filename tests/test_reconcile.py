@@ -25,7 +25,8 @@ def side(spark, which):
 
 
 def test_counts_are_compared_per_partition_and_in_total(spark):
-    found = {row[0]: row[1:] for row in ferry.compare_counts(side(spark, 0), side(spark, 1)).collect()}
+    compared = ferry.compare_counts(side(spark, 0), side(spark, 1))
+    found = {row[0]: row[1:] for row in compared.collect()}
     assert len(found) == len(SIDES) + 1
     assert found["other_copies"] == (3, 3, 0, "equal")
     assert found["lost"] == (1, 0, -1, "missing")
@@ -42,7 +43,8 @@ def test_empty_tables_are_equal(spark, partitioning):
 def test_distinct_keys_tell_a_doubled_load(spark):
     compared = ferry.compare_distinct_keys(side(spark, 0), side(spark, 1), "a")
     found = {row[0]: row[1:] for row in compared.collect()}
-    assert (found["doubled"], found["lost"], found["ALL"]) == ((1, 2, 1, 1), (1, 0, 1, 0), (9, 10, 2, 2))
+    assert (found["doubled"], found["lost"]) == ((1, 2, 1, 1), (1, 0, 1, 0))
+    assert found["ALL"] == (9, 10, 2, 2)
 
 
 def test_rows_are_compared_with_their_number_of_copies(spark):
@@ -61,7 +63,8 @@ def test_repair_recopies_only_what_differs(spark, table, exact):
         repairs = ferry.repair_partitions(source, target, exact=exact)
         return {entry.partition_name: entry.action for entry in repairs}
 
-    assert repair() == {**dict.fromkeys(SIDES, "recopied"), "equal": "kept", "surplus": "target_only"}
+    exceptions = {"equal": "kept", "surplus": "target_only"}
+    assert repair() == {name: exceptions.get(name, "recopied") for name in SIDES}
     assert bag(target.read()) == {**bag(source.read()), ("x", "1", "surplus"): 1}
     assert spared < set(target.read().inputFiles())
     assert "recopied" not in repair().values()

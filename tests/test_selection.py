@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import tableferry as ferry
 from tableferry.errors import OptionError
+from tableferry.functions.partitions import Partition
 from tableferry.operators.selection import cap_rows, find_partitions
 from tests.helpers import frame, plan
 
@@ -36,8 +37,7 @@ def test_partition_names(spark, rule, moment, name):
 def test_partitions_are_listed_oldest_first_with_their_days(days):
     found = find_partitions(ferry.View(days, partitioning=ferry.Partitioning("half_month", "day")))
     assert found.names == ("DEC_232", "JAN_241", "JAN_242", "FEB_241", "FEB_242", "MAR_241")
-    late_february = found.members[4]
-    assert (late_february.first_day, late_february.last_day) == (date(2024, 2, 16), date(2024, 2, 29))
+    assert found.members[4] == Partition("FEB_242", date(2024, 2, 16), date(2024, 2, 29))
 
 
 def test_a_two_digit_year_names_every_century(spark):
@@ -103,7 +103,8 @@ def test_caps_keep_the_first_rows_of_each_group(spark, like_a_cluster, cap):
     rows = spark.range(0, 4000, 1, 5).withColumn("g", F.least(F.col("id"), F.lit(2)))
     kept = cap_rows(rows, cap, [F.desc("id")], "g").collect()
     assert sorted(row.id for row in kept) == [0, 1, *range(4000 - cap, 4000)]
-    assert Counter(row.g for row in cap_rows(rows, cap, group="g").collect()) == {0: 1, 1: 1, 2: cap}
+    any_rows = cap_rows(rows, cap, group="g").collect()
+    assert Counter(row.g for row in any_rows) == {0: 1, 1: 1, 2: cap}
 
 
 def test_small_caps_apply_before_the_shuffle(spark):

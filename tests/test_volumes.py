@@ -7,8 +7,8 @@ from tests.helpers import frame
 
 PERIODS = {
     "learn_from": date(2024, 1, 1),
-    "judge_from": date(2024, 7, 1),
-    "judge_to": date(2024, 7, 31),
+    "check_from": date(2024, 7, 1),
+    "check_to": date(2024, 7, 31),
 }
 HISTORY = [date(2024, 1, 1) + timedelta(days) for days in range(182)]
 
@@ -32,7 +32,7 @@ def test_weekdays_and_month_ends_are_learned(spark):
         assert row.is_short == (day.weekday() <= 4)
 
 
-def test_judged_days_never_influence_the_prediction(spark):
+def test_checked_days_never_influence_the_prediction(spark):
     monday = date(2024, 7, 8)
     quiet, busy = predict(spark, []), predict(spark, [("steady", monday), ("new", monday)] * 500)
     assert {key: row.expected_rows for key, row in busy.items()} == {
