@@ -3,6 +3,7 @@
 from tableferry.errors import FerryError
 from tableferry.functions.partitions import Partitioning
 from tableferry.functions.schemas import declare
+from tableferry.operators.compaction import compact_partitions
 from tableferry.operators.copy import (
     copy_bucket,
     copy_catalog_table,
@@ -19,6 +20,7 @@ from tableferry.operators.reconcile import (
     compare_counts,
     compare_distinct_keys,
     compare_rows,
+    compare_values,
     repair_partitions,
 )
 from tableferry.operators.rejects import Rejects
@@ -68,9 +70,11 @@ __all__ = [
     "View",
     "build_session",
     "clone_table",
+    "compact_partitions",
     "compare_counts",
     "compare_distinct_keys",
     "compare_rows",
+    "compare_values",
     "copy_bucket",
     "copy_catalog_table",
     "copy_query",

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,6 +63,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def aggregate_to_rows(
+    rows: DataFrame | GroupedData, results: Iterable[Mapping[str, Column]]
+) -> DataFrame:
+    """Compute several rows of named aggregates in one pass; for grouped rows, for each group."""
+    packed = [F.struct([value.alias(name) for name, value in row.items()]) for row in results]
+    return rows.agg(F.array(packed).alias("results")).select(F.inline("results"))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """Turn a few tuples into a frame of known size, without starting Python workers."""
     if isinstance(schema, str):

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import columns
+from tableferry.frames import column, columns
 
 SHARD = "shard_no"
 
@@ -33,6 +33,12 @@ def shard_number(key: Column, cuts: Sequence[Any]) -> Column:
     return F.coalesce(*reversed(passed), F.lit(1))
 
 
+def with_shard_numbers(rows: DataFrame, key: str, ranges: Sequence[KeyRange]) -> DataFrame:
+    """Add as ``shard_no`` the place, from 1, of the range that holds each row's key."""
+    cuts = [key_range.high for key_range in ranges[:-1]]
+    return rows.withColumn(SHARD, shard_number(column(key), cuts))
+
+
 def hash_bucket(key: Sequence[str], buckets: int) -> Column:
     """Return a bucket from 0 that depends only on the key columns' texts, joined end to end.
 

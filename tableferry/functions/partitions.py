@@ -59,6 +59,14 @@ class Partitioning:
         values = columns(self.columns)
         return rows.withColumns({level: self.name(level, *values) for level in self.levels})
 
+    def regroup(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a task holds few partitions, and a large partition many tasks.
+
+        Every task writes a file for each partition it holds, so this trades one shuffle against
+        many small files. Rows that are already roughly in partition order do not need it.
+        """
+        return self.label(rows).hint("rebalance", *self.levels).select(columns(rows.columns))
+
     def name(self, level: str, value: Column, sub_value: Column | None = None) -> Column:
         """Return the name of the partition or subpartition that holds these values."""
         if level == SUBPARTITION:

@@ -41,13 +41,14 @@ def copy_table(
     to_partition: str | None = None,
     to_subpartition: str | None = None,
     rejects: Rejects | None = None,
+    regroup: bool = False,
     count_target: bool = False,
 ) -> LoadReport:
     """Copy a table, or part of it, into a target whose columns may differ.
 
     ``partition``, ``subpartition``, ``recent``, ``where`` and ``cap`` choose the rows, as in
-    ``select_rows``. ``mode``, ``match``, ``rejects`` and ``count_target`` say how they are loaded,
-    as in ``load_rows``.
+    ``select_rows``. ``mode``, ``match``, ``rejects``, ``regroup`` and ``count_target`` say how they
+    are loaded, as in ``load_rows``.
 
     A partitioned target routes each row itself. ``to_partition`` or ``to_subpartition`` confines
     the load to one of its partitions instead, and rejects the rows that belong elsewhere.
@@ -68,6 +69,7 @@ def copy_table(
         partitions=destination or chosen.partitions,
         where=where,
         rejects=rejects,
+        regroup=regroup,
         count_target=count_target,
     )
 
@@ -165,7 +167,9 @@ def copy_sharded(
     chosen = select_rows(source, partition=partition, subpartition=subpartition, where=where)
     ranges = plan_ranges(chosen.rows, key, shards)
     sharded = View(source.read_ranges(key, ranges).drop(SHARD), source.name, source.partitioning)
-    rows = select_rows(View(sharded.read(chosen.partitions)), where=where).rows
+    rows = sharded.read(chosen.partitions)
+    if where is not None:
+        rows = rows.where(where)
     load = load_rows(rows, target, partitions=chosen.partitions, where=where, **options)
     for key_range in ranges:
         log.info("%s: %s", target.name, key_range)

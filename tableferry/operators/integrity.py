@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import column, columns, union_all
+from tableferry.frames import aggregate_to_rows, column, columns, union_all
 
 
 @dataclass(frozen=True)
@@ -67,14 +67,14 @@ def check_foreign_keys(facts: DataFrame, checks: Mapping[str, ForeignKey]) -> Da
 def _summarize(per_key: DataFrame, findings: Mapping[str, Column]) -> DataFrame:
     """Total each finding, which is a key's number of offending rows or null, into one row."""
     totals = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.coalesce(F.sum(found), F.lit(0)).alias("row_count"),
-            F.count(found).alias("key_count"),
-        )
+        {
+            "check_name": F.lit(name),
+            "row_count": F.coalesce(F.sum(found), F.lit(0)),
+            "key_count": F.count(found),
+        }
         for name, found in findings.items()
     ]
-    return per_key.agg(F.array(totals).alias("totals")).select(F.inline("totals"))
+    return aggregate_to_rows(per_key, totals)
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:

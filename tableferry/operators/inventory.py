@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators.ordering import SortedRows
+
 TABLE = ["owner_name", "table_name"]
 
 # The types that a copy by basic types carries.
 BASIC_TYPES = ["VARCHAR2", "CHAR", "LONG", "NUMBER", "DATE"]
 
+# The types that are declared with a length.
+SIZED_TYPES = ["VARCHAR2", "NVARCHAR2", "CHAR", "NCHAR", "RAW"]
+
 # Widths in characters of the types that are not written at their declared length.
 DELIMITED_WIDTHS = {"DATE": 28, "TIMESTAMP(6)": 28, "TIMESTAMP(6) WITH LOCAL TIME ZONE": 30}
 FIXED_WIDTHS = {"NUMBER": 32, "TIMESTAMP(6)": 28}
@@ -23,6 +28,8 @@ FIXED_WIDTHS = {"NUMBER": 32, "TIMESTAMP(6)": 28}
 # The longest record that line-oriented database clients accept.
 MAX_LINE_LENGTH = 32_767
 
+_OPENING = "CREATE TABLE %s.%s ("
+
 
 def _width(data_type: str, data_length: str, widths: Mapping[str, int]) -> Column:
     special = [F.when(F.col(data_type) == name, width) for name, width in widths.items()]
@@ -90,14 +97,43 @@ def plan_copies(inventory: DataFrame, source_db: str, target_db: str) -> DataFra
 def lay_out_records(inventory: DataFrame, db: str) -> DataFrame:
     """Give every column its ``width``, ``start_pos`` and ``end_pos`` in a fixed-width record.
 
-    Columns follow one another by name. The window is small whatever the size of an owner, since
-    databases limit a table to a few thousand columns.
+    Columns follow one another by name.
     """
-    so_far = Window.partitionBy(TABLE).orderBy("column_name")
-    end = F.sum("width").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    width = _width("data_type", "data_length", FIXED_WIDTHS)
-    return (
-        inventory.where(F.col("db_name") == db)
-        .select(*TABLE, "column_name", width.alias("width"))
-        .withColumns({"start_pos": end - F.col("width") + 1, "end_pos": end})
+    width = _width("data_type", "data_length", FIXED_WIDTHS).alias("width")
+    sized = inventory.where(F.col("db_name") == db).select(*TABLE, "column_name", width)
+    ended = SortedRows(sized, ["column_name"], TABLE).with_running_total(F.col("width"), "end_pos")
+    start = F.col("end_pos") - F.col("width") + 1
+    return ended.select(*sized.columns, start.alias("start_pos"), "end_pos")
+
+
+def definition_lines(inventory: DataFrame, db: str) -> DataFrame:
+    """Write a CREATE TABLE statement for every table of a database, one row per ``line``.
+
+    Each column has a line. By ``column_no``, the first also opens the statement and the last closes
+    it, so no step has to gather a table's columns.
+    """
+    listed = inventory.where(F.col("db_name") == db)
+    place = F.struct("column_no", "column_name")
+    ends = listed.groupBy(TABLE).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    edges = ends.select(
+        *TABLE,
+        F.explode(F.array_distinct(F.array("first.column_name", "last.column_name"))).alias("name"),
+        F.col("first.column_name").alias("opening"),
+        F.col("last.column_name").alias("closing"),
+    ).withColumnRenamed("name", "column_name")
+
+    owner, table, name = map(_in_quotes, [*TABLE, "column_name"])
+    length = F.format_string("(%d)", "data_length")
+    line = F.concat_ws(
+        "",
+        F.when(F.col("opening") == F.col("column_name"), F.format_string(_OPENING, owner, table)),
+        F.format_string("  %s %s", name, "data_type"),
+        F.when(F.col("data_type").isin(SIZED_TYPES), length),
+        F.when(F.col("closing") == F.col("column_name"), " );").otherwise(","),
     )
+    marked = listed.join(edges, [*TABLE, "column_name"], "left")
+    return marked.select(*TABLE, "column_no", "column_name", line.alias("line"))
+
+
+def _in_quotes(name: str) -> Column:
+    return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -65,6 +65,7 @@ def load_rows(
     partitions: PartitionSet | None = None,
     where: Condition | None = None,
     rejects: Rejects | None = None,
+    regroup: bool = False,
     count_target: bool = False,
 ) -> LoadReport:
     """Fit rows to a target's columns and write them. A failed load leaves the old rows in place.
@@ -72,6 +73,9 @@ def load_rows(
     ``partitions`` and ``where`` say which old rows the last two modes remove. With ``rejects``,
     rows that break the target's required columns, types or declared lengths, or that it would route
     outside ``partitions``, are written there whole with their reason instead of being loaded.
+
+    ``regroup`` shuffles the rows by the target's partitions first, which spares it many small files
+    if they come in no particular order. ``count_target`` counts its rows before and after.
     """
     mode = Mode(mode)
     if mode is Mode.REPLACE_PARTITIONS and partitions is None:
@@ -89,7 +93,8 @@ def load_rows(
     if rejects is not None:
         rows, rejected = _divert_rejects(rows, mapping, target, partitions, rejects)
     before = target.count() if count_target else None
-    written = _write(mapping.apply(rows), target, mode, partitions, where)
+    fitted = mapping.apply(rows)
+    written = _write(target.regroup(fitted) if regroup else fitted, target, mode, partitions, where)
     report = LoadReport(
         target=target.name,
         rows_written=written,
@@ -115,11 +120,11 @@ def _divert_rejects(
     faults = list(column_faults(mapping, rejects.labels))
     if partitions and target.partitioning and partitions.level in target.partitioning.levels:
         faults.append(partition_fault(mapping, target.partitioning, partitions))
-    judged = rows.withColumn(REASON, first_that_applies(faults))
-    rejected = Tally(judged.where(F.col(REASON).isNotNull()))
+    checked = rows.withColumn(REASON, first_that_applies(faults))
+    rejected = Tally(checked.where(F.col(REASON).isNotNull()))
     rejected.rows.write.parquet(rejects.folder)
     rejects.enforce(rejected.row_count)
-    return judged.where(F.col(REASON).isNull()), rejected.row_count
+    return checked.where(F.col(REASON).isNull()), rejected.row_count
 
 
 def _write(

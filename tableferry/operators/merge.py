@@ -100,9 +100,11 @@ def upsert(
     with storage.materialized(latest) as winners:
         affected = target.partitions_of(winners)
         old = target.read(affected)
-        same_key = [old[name].eqNullSafe(winners[name]) for name in key]
-        replaced = winners.join(old, same_key, "left_semi").count()
+        new_keys = winners.select([column(name).alias(f"_new_{name}") for name in key])
+        same_key = [column(name).eqNullSafe(column(f"_new_{name}")) for name in key]
+        replaced = old.select(columns(key)).distinct().join(new_keys, same_key, "left_semi").count()
         report = UpsertReport(winners.count() - replaced, replaced, mapping.left_out)
-        target.rewrite(winners.unionByName(old.join(winners, same_key, "left_anti")), affected)
+        merged = winners.unionByName(old.join(new_keys, same_key, "left_anti"))
+        target.rewrite(target.regroup(merged), affected)
     log.info("%s: %s", target.name, report)
     return report

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tableferry.frames import column, columns, small_frame
+from tableferry.frames import aggregate_to_rows, column, columns, small_frame
 from tableferry.functions.partitions import PARTITION, PartitionSet
 from tableferry.operators.matching import Match, match_columns
 from tableferry.operators.selection import count_by_partition, find_partitions
@@ -106,6 +106,41 @@ def compare_rows(source: Table, target: Table, match: Match | str = Match.STRICT
     return _unequal(mapping.apply(source.read()), target.read(), list(mapping.feeds))
 
 
+def compare_values(
+    source: Table, target: Table, key: Sequence[str], match: Match | str = Match.STRICT
+) -> DataFrame:
+    """Tell which columns a copy changed, on the keys that each side holds exactly once.
+
+    Returns each carried ``column_name`` outside the key with the number of ``paired_keys``, of
+    ``changed_values`` among them, and of ``lost_values``, which are null only in the target.
+    """
+    mapping = match_columns(source.schema, target.schema, match)
+    names = [name for name in mapping.feeds if name not in key]
+    packed = [*columns(key), F.struct(columns(names)).alias("_values")]
+    sides = _both_sides(mapping.apply(source.read()).select(packed), target.read().select(packed))
+    in_source = F.col(_IN_SOURCE)
+    paired = (
+        sides.groupBy(columns(key))
+        .agg(
+            *_row_counts(F.lit(1)),
+            F.any_value(F.when(in_source, F.col("_values")), True).alias("_old"),
+            F.any_value(F.when(~in_source, F.col("_values")), True).alias("_new"),
+        )
+        .where((F.col("source_rows") == 1) & (F.col("target_rows") == 1))
+    )
+
+    def findings(name: str) -> dict[str, Column]:
+        old, new = F.col("_old")[name], F.col("_new")[name]
+        return {
+            "column_name": F.lit(name),
+            "paired_keys": F.count("*"),
+            "changed_values": F.count_if(~old.eqNullSafe(new)),
+            "lost_values": F.count_if(old.isNotNull() & new.isNull()),
+        }
+
+    return aggregate_to_rows(paired, map(findings, names))
+
+
 def _unequal(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
     compared = columns(names)
     sides = _both_sides(source.select(compared), target.select(compared))

@@ -21,6 +21,7 @@ from tableferry.functions.partitions import (
 )
 from tableferry.operators.ordering import Order, SortedRows
 from tableferry.sources import Table
+from tableferry.storage import materialize
 
 # How many days back a range without an end reaches.
 OPEN_END_DAYS = 750
@@ -87,7 +88,8 @@ def select_rows(
     if where is not None:
         rows = rows.where(expression(where))
     if cap:
-        rows = cap_rows(rows, cap, cap_order, partitions and partitions.level)
+        # Stored, so that a second pass, such as the one for rejects, sees the same choice of rows.
+        rows = materialize(cap_rows(rows, cap, cap_order, partitions and partitions.level))
     return Selection(rows.select(columns(source.schema.names)), rows, partitions)
 
 

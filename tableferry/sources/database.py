@@ -19,13 +19,12 @@ from typing import Self
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tableferry import storage
 from tableferry.errors import CountMismatch, OptionError
 from tableferry.frames import Condition, quoted, small_frame
-from tableferry.functions.keys import SHARD, KeyRange
+from tableferry.functions.keys import KeyRange, with_shard_numbers
 from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
 from tableferry.functions.schemas import declared_length, type_class
 from tableferry.functions.sqltext import without_semicolon
@@ -155,7 +154,7 @@ class DatabaseTable(Target):
             if shard.low is not None
         ]
         predicates[:1] = [" OR ".join([*predicates[:1], f"{name} IS NULL"])]
-        return self._read(predicates=predicates).withColumn(SHARD, F.spark_partition_id() + 1)
+        return with_shard_numbers(self._read(predicates=predicates), key, ranges)
 
     def create(self, schema: StructType) -> Self:
         self._write_new(small_frame(self.spark, [], schema), _text_types(schema))
@@ -284,6 +283,8 @@ def embedded_database(spark: SparkSession, **settings: int) -> Iterator[Database
     It needs no server, and only a local session can use it: executors in other processes cannot
     see it. It is meant for trying out jobs.
     """
+    if not storage.is_local(spark):
+        raise OptionError("an embedded database cannot be seen by the executors of a cluster")
     java = spark._jvm.java
     if java.lang.System.getProperty("derby.stream.error.method") is None:
         java.lang.System.setProperty(

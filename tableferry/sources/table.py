@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tableferry.errors import OptionError
 from tableferry.frames import Condition, column, columns
-from tableferry.functions.keys import SHARD, KeyRange, shard_number
+from tableferry.functions.keys import SHARD, KeyRange, with_shard_numbers
 from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
 from tableferry.functions.sqltext import without_semicolon
 from tableferry.storage import unique_id
@@ -55,8 +55,7 @@ class Table(ABC):
 
         One scan feeds all shards, and a large shard is spread over as many tasks as it needs.
         """
-        shard = shard_number(column(key), [key_range.high for key_range in ranges[:-1]])
-        return self._scan().withColumn(SHARD, shard).hint("rebalance", SHARD)
+        return with_shard_numbers(self._scan(), key, ranges).hint("rebalance", SHARD)
 
     def count(self) -> int:
         """Count the rows."""
@@ -79,6 +78,10 @@ class Table(ABC):
 class Target(Table):
     """A table that can be written. Rows handed to it already have its columns and types."""
 
+    def regroup(self, rows: DataFrame) -> DataFrame:
+        """Bring rows together by this table's partitions, if it has any, before writing them."""
+        return self.partitioning.regroup(rows) if self.partitioning else rows
+
     @abstractmethod
     def create(self, schema: StructType) -> Self:
         """Create the table without rows; fail if it exists."""

@@ -99,6 +99,11 @@ class FreshFolder:
         system.deleteOnExit(location)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the working folder that all executors share.
 
@@ -108,7 +113,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise OptionError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tableferry-")
     if context.getCheckpointDir() is None:

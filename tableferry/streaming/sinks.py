@@ -83,4 +83,4 @@ def merge_by_key(
             *[F.min(value).alias(name) for name, value in zip(least, columns(least))],
         )
     )
-    target.rewrite(merged.select(*columns([*key, *least]), "_greatest.*"), touched)
+    target.rewrite(target.regroup(merged.select(*columns([*key, *least]), "_greatest.*")), touched)

@@ -14,12 +14,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableferry import storage
 from tableferry.concurrency import run_all
 from tableferry.errors import OptionError, SchemaMismatch, TargetExists
 from tableferry.frames import Condition, Tally, column, columns
+from tableferry.functions.schemas import pick
 from tableferry.operators.ordering import Order, SortedRows, sort_evenly
 from tableferry.operators.selection import select_rows
 from tableferry.sources import Table, View
@@ -41,38 +41,40 @@ def export_rows(
     record_format: RecordFormat = Delimited(),
     *,
     name: str = "query",
+    names: Sequence[str] | None = None,
     header: bool = True,
     compression: str | None = None,
     order_by: Order = (),
     split_by: str | None = None,
     append: bool = False,
 ) -> Export:
-    """Write rows as records, with their columns in the order given.
+    """Write rows as records, with all their columns or those in ``names``, in that order.
 
     ``order_by`` gives one order across all files, taken by name. ``split_by`` names a column that
     is not written but sends each row to an output of its own, ``split_by=value``. The folder must
     be new, unless ``append`` adds to an earlier export with the same columns and settings.
     """
     spark = rows.sparkSession
-    schema = StructType([field for field in rows.schema if field.name != split_by])
+    schema = pick(rows.schema, *names or [other for other in rows.columns if other != split_by])
     record_format = record_format.fitted_to(schema)
     manifest = Manifest(name, schema, record_format, compression, header, split_by)
     manifest = _continuing(spark, folder, manifest, append)
 
     split = [split_by] if split_by else []
-    options = {"compression": compression or "none"}
+    arranged, options = rows, {"compression": compression or "none"}
     if order_by:
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
         slices = MAX_SORTED_FILES if configured > MAX_SORTED_FILES else None
-        rows = sort_evenly(rows, [*columns(split), *order_by], slices)
+        arranged = sort_evenly(rows, [*columns(split), *order_by], slices)
         options["maxRecordsPerFile"] = "0"
 
     misfit = record_format.misfit(schema)
-    tally = Tally(rows.withColumn("_misfit", misfit), set_aside=F.count_if("_misfit"))
+    tally = Tally(arranged.withColumn("_misfit", misfit), set_aside=F.count_if("_misfit"))
     records = tally.rows.where(~F.col("_misfit")).withColumn(RECORD, record_format.encode(schema))
     write_records(records, folder, record_format.terminator, split, **options)
     if tally["set_aside"]:
-        rows.where(misfit).write.parquet(f"{folder}/{SET_ASIDE_FOLDER}", mode="append")
+        set_aside = rows.where(misfit).select(columns([*split, *schema.names]))
+        set_aside.write.parquet(f"{folder}/{SET_ASIDE_FOLDER}", mode="append")
 
     manifest = replace(
         manifest,
@@ -135,12 +137,16 @@ def export_table(
         cap=cap,
         cap_order=order_by,
     )
-    exported = list(names or source.schema.names)
-    if chosen.partitions is not None:
-        options["split_by"] = chosen.partitions.level
-        exported.append(chosen.partitions.level)
-    rows = chosen.labelled.select(columns(exported))
-    return export_rows(rows, folder, record_format, name=source.name, order_by=order_by, **options)
+    return export_rows(
+        chosen.labelled,
+        folder,
+        record_format,
+        name=source.name,
+        names=names or source.schema.names,
+        order_by=order_by,
+        split_by=chosen.partitions and chosen.partitions.level,
+        **options,
+    )
 
 
 def export_tables(
@@ -191,19 +197,3 @@ def export_numbered(
     return export_rows(
         numbered, folder, record_format, order_by=restored, split_by=split_by, **options
     )
-
-
-def count_collisions(rows: DataFrame, name: str, terminators: Sequence[str]) -> DataFrame:
-    """Count the rows whose text column holds each candidate terminator, all in one scan.
-
-    Returns ``terminator``, ``hit_rows`` and ``is_safe``.
-    """
-    counts = [
-        F.struct(
-            F.lit(terminator).alias("terminator"),
-            F.count_if(column(name).contains(terminator)).alias("hit_rows"),
-        )
-        for terminator in terminators
-    ]
-    listed = rows.agg(F.array(counts).alias("counts")).select(F.inline("counts"))
-    return listed.withColumn("is_safe", F.col("hit_rows") == 0)

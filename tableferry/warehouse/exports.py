@@ -10,7 +10,8 @@ import tableferry as ferry
 from tableferry.frames import small_frame, union_all
 from tableferry.functions import datetimes
 from tableferry.functions.schemas import type_class
-from tableferry.textfiles.export import count_collisions
+from tableferry.operators import inventory
+from tableferry.operators.profile import count_collisions
 from tableferry.textfiles.records import RECORD
 from tableferry.warehouse.sandbox import Sandbox
 from tableferry.warehouse.tables import source_rows
@@ -146,6 +147,21 @@ def export_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     return ferry.export_table(box.source("fail_history"), box.path("out"), ferry.Quoted()).read()
 
 
+def export_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a script that recreates every production table, and return its numbered lines."""
+    box = Sandbox(spark, data_dir)
+    lines = inventory.definition_lines(box.source("column_catalog").read(), "PROD")
+    export = ferry.export_table(
+        ferry.View(lines, "definitions"),
+        box.path("out"),
+        ferry.Delimited(separator="\t", terminator="\n"),
+        names=["line"],
+        order_by=[*inventory.TABLE, "column_no", "column_name"],
+        header=False,
+    )
+    return export.numbered_rows("line_no")
+
+
 def load_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all trades, then replace the replica's rows from that export by its manifest alone."""
     box = Sandbox(spark, data_dir)

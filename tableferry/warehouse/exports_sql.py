@@ -159,3 +159,27 @@ ACCOUNT_DATES_AS_TEXT = f"""
                AS reread_date
     FROM accounts
 """
+
+
+def _in_quotes(name: str) -> str:
+    return f"""'"' || replace({name}, '"', '""') || '"'"""
+
+
+DEFINITION_SCRIPT = rf"""
+    WITH lines AS (
+        SELECT *, concat(
+            CASE WHEN lag(column_name) OVER in_table IS NULL THEN
+                'CREATE TABLE ' || {_in_quotes("owner_name")} || '.' || {_in_quotes("table_name")}
+                || ' (' END,
+            '  ', {_in_quotes("column_name")}, ' ', data_type,
+            CASE WHEN data_type IN ('VARCHAR2', 'NVARCHAR2', 'CHAR', 'NCHAR', 'RAW')
+                 THEN '(' || data_length || ')' END,
+            CASE WHEN lead(column_name) OVER in_table IS NULL THEN ' );' ELSE ',' END
+        ) AS line
+        FROM column_catalog WHERE db_name = 'PROD'
+        WINDOW in_table AS (PARTITION BY owner_name, table_name ORDER BY column_no, column_name)
+    )
+    SELECT row_number() OVER (ORDER BY owner_name, table_name, column_no, column_name) AS line_no,
+           line
+    FROM lines WHERE NOT regexp_matches(line, '[\t\n\r]')
+"""

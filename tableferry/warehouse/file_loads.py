@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -87,6 +89,16 @@ def load_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rejected_records(spark, rejects.folder, SECURITIES)
 
 
+def reload_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the securities files, then their rejects once more, this time accepting ISO dates."""
+    box = Sandbox(spark, data_dir)
+    target, rejects = _load_securities(box)
+    lenient = replace(SECURITIES, leading_header=False, date_masks=[datetimes.ISO_DATE])
+    remaining = ferry.Rejects(box.path("remaining_rejects"), limit=None)
+    ferry.load_files(rejects.folder, lenient, target, file_column=FILE_NAME, rejects=remaining)
+    return target.read()
+
+
 def load_error_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each securities file whole or, past ten bad records, not at all; report on each file."""
     box = Sandbox(spark, data_dir)

@@ -53,6 +53,15 @@ BAD_SECURITIES = f"""
     SELECT file_name, record_text, bad_field FROM {_SECURITIES} WHERE bad_field IS NOT NULL
 """
 
+SECURITIES_WITH_ISO_DATES = rf"""
+    {GOOD_SECURITIES}
+    UNION ALL
+    SELECT file_name, security_id, description, TRY_CAST(f[3] AS DATE) AS iso_date, face_amount
+    FROM {_SECURITIES}
+    WHERE bad_field = 'maturity_date' AND regexp_full_match(f[3], '\d{{4}}-\d\d-\d\d')
+      AND iso_date IS NOT NULL AND (face_amount IS NOT NULL OR coalesce(f[4], '') = '')
+"""
+
 SECURITY_FILE_OUTCOMES = f"""
     SELECT file_name, count(*) - count(bad_field) AS good_records, count(bad_field) AS bad_records,
            CASE WHEN bad_records <= 10 THEN 'loaded' ELSE 'refused' END AS outcome,

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tableferry as ferry
-from tableferry.frames import small_frame
+from tableferry.frames import small_frame, union_all
 from tableferry.functions.partitions import PARTITION
 from tableferry.operators import integrity, inventory
+from tableferry.operators.profile import profile_texts
 from tableferry.operators.volumes import expect_daily_rows
 from tableferry.warehouse.sandbox import Sandbox
 from tableferry.warehouse.tables import BUSINESS_KEY, HALF_MONTHS, source_rows, source_table
@@ -47,6 +48,11 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ferry.compare_rows(*_trades_and_replica(spark, data_dir))
 
 
+def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, column by column, the values of uniquely keyed trades that the replica has changed."""
+    return ferry.compare_values(*_trades_and_replica(spark, data_dir), BUSINESS_KEY, match="name")
+
+
 def repair_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recopy the replica's partitions that differ from the trades, and count each afterwards."""
     box = Sandbox(spark, data_dir)
@@ -78,6 +84,13 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the texts that are too long, empty or padded, before their tables are moved."""
+    names = ("trades", "trade_details", "fail_history", "accounts")
+    profiles = {name: profile_texts(source_rows(spark, data_dir, name)) for name in names}
+    return union_all(profiles[name].select(F.lit(name).alias("table_name"), "*") for name in names)
+
+
 def expected_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days of December 2024 on which a feed delivered far fewer trades than usual."""
     return expect_daily_rows(

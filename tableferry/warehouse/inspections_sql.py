@@ -1,5 +1,6 @@
 """What the inspections return, in DuckDB SQL."""
 
+from tableferry.warehouse.tables import DECLARED_LENGTHS
 from tableferry.warehouse.tables_sql import NAMED_REPLICA, NAMED_TRADES, SHARED_COLUMNS
 
 _COUNTS = f"""(
@@ -72,6 +73,34 @@ KEY_VIOLATIONS = "UNION ALL".join(
     for check, (key, rows) in _OFFENDERS.items()
 )
 
+_PAIRS = f"""
+    (FROM trades QUALIFY count(*) OVER (PARTITION BY {_KEY}) = 1) s
+    JOIN (FROM trades_replica QUALIFY count(*) OVER (PARTITION BY {_KEY}) = 1) t USING ({_KEY})
+"""
+
+CHANGED_VALUE_COUNTS = "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS paired_keys,
+           count(*) FILTER (s.{name}::VARCHAR IS DISTINCT FROM t.{name}::VARCHAR) AS changed_values,
+           count(s.{name}) FILTER (t.{name} IS NULL) AS lost_values
+    FROM {_PAIRS}
+    """
+    for name in "category event_type account_id currency item_count amount created_ts".split()
+)
+
+TEXT_PROFILES = "UNION ALL".join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, {length} AS declared_length,
+           max(length({name}))::INT AS longest,
+           count(*) FILTER (length({name}) > {length}) AS too_long_rows,
+           count(*) - count({name}) AS null_rows, count(*) FILTER ({name} = '') AS empty_rows,
+           count(*) FILTER ({name} LIKE '% ') AS padded_rows
+    FROM {table}
+    """
+    for table in ("trades", "trade_details", "fail_history", "accounts")
+    for name, length in DECLARED_LENGTHS[table].items()
+)
+
 _SIDES = """
     WITH s AS (SELECT * FROM column_catalog WHERE db_name = 'PROD'),
     t AS (SELECT * FROM column_catalog WHERE db_name = 'TEST')

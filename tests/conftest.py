@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = ferry.build_session("tableferry-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = ferry.build_session("tableferry-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
