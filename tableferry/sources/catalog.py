@@ -183,7 +183,7 @@ class CatalogTable(Target):
         self._alter(f"{self._clause(values)} SET LOCATION {literal(folder)}")
 
     def fresh_folder(self) -> storage.FreshFolder:
-        """Name a folder for a new version of the table's rows."""
+        """Create a folder for a new version of the table's rows."""
         return storage.FreshFolder(self.spark, f"{self._home()}/{VERSIONS}", "load")
 
     def superseded_files(self) -> list[str]:

@@ -77,11 +77,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 class FreshFolder:
-    """A folder under a name made up in this run: the only kind that the library ever removes."""
+    """A folder made in this run, under a new name: the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
         self._path = f"{parent.rstrip('/')}/{label}-{unique_id()}"
+        make_folder(spark, self._path)
 
     @property
     def path(self) -> str:
@@ -93,9 +94,8 @@ class FreshFolder:
         system.delete(location, True)
 
     def remove_at_exit(self) -> None:
-        """Create the folder and have it removed when the application ends."""
+        """Have the folder removed when the application ends."""
         system, location = _locate(self._spark, self._path)
-        system.mkdirs(location)
         system.deleteOnExit(location)
 
 
