@@ -6,7 +6,7 @@ from tableferry.functions.schemas import declare
 from tableferry.operators.compaction import compact_partitions
 from tableferry.operators.copy import (
     copy_bucket,
-    copy_catalog_table,
+    copy_by_name,
     copy_query,
     copy_sharded,
     copy_table,
@@ -22,6 +22,7 @@ from tableferry.operators.reconcile import (
     compare_rows,
     compare_values,
     repair_partitions,
+    verify_counts,
 )
 from tableferry.operators.rejects import Rejects
 from tableferry.operators.selection import RecentDays, created_since, select_rows
@@ -76,7 +77,7 @@ __all__ = [
     "compare_rows",
     "compare_values",
     "copy_bucket",
-    "copy_catalog_table",
+    "copy_by_name",
     "copy_query",
     "copy_resumable",
     "copy_sharded",
@@ -110,4 +111,5 @@ __all__ = [
     "track_lag",
     "update_rows",
     "upsert",
+    "verify_counts",
 ]

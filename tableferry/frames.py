@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableferry.errors import OptionError
+from tableferry.functions.sqltext import literal
+
 Condition = str | Column
 
+# More partitions than this mean that the wrong column was named as the deciding one.
+MAX_PARTITIONS = 200_000
+
 
 def quoted(name: str) -> str:
     """Quote a column name for Spark SQL, so that it may hold points and spaces."""
@@ -28,6 +35,11 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def constant(value: object) -> Column:
+    """Like ``F.lit``, which fails on years before 1000 and gives naive timestamps a zone."""
+    return F.expr(literal(value)) if isinstance(value, date) else F.lit(value)
+
+
 def expression(value: str | Column) -> Column:
     """Accept SQL text wherever a column expression is wanted."""
     return F.expr(value) if isinstance(value, str) else value
@@ -79,6 +91,14 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.table(values), schema)
 
 
+def collect_per_partition(summary: DataFrame) -> list[Row]:
+    """Fetch a summary that has one row for each partition of a table, if that is a sane number."""
+    found = summary.take(MAX_PARTITIONS + 1)
+    if len(found) > MAX_PARTITIONS:
+        raise OptionError(f"the rows fall into more than {MAX_PARTITIONS} partitions")
+    return found
+
+
 class Tally:
     """Figures that are gathered while ``rows`` is written, at no extra pass over the data.
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import column, columns
+from tableferry.frames import column, columns, constant
 
 SHARD = "shard_no"
 
@@ -29,7 +29,7 @@ def shard_number(key: Column, cuts: Sequence[Any]) -> Column:
 
     A cut is the last key of its range, and null keys go to the first range.
     """
-    passed = [F.when(key > F.lit(cut), place + 2) for place, cut in enumerate(cuts)]
+    passed = [F.when(key > constant(cut), place + 2) for place, cut in enumerate(cuts)]
     return F.coalesce(*reversed(passed), F.lit(1))
 
 

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterable
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Container, Iterable, Mapping
+from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import OptionError
-from tableferry.frames import any_of, columns
+from tableferry.frames import any_of, columns, constant
 from tableferry.functions.datetimes import COMPACT_DATE, format_date
 
 PARTITION = "partition_name"
 SUBPARTITION = "subpartition_name"
 
-RULES = ("day", "half_month", "month", "value")
+RULES = ("day", "half_month", "month", "range", "value")
 FIRST_HALF_DAYS = 15
 
 # Beyond this many separate ranges of days, a scan is narrowed by their overall span instead.
@@ -28,17 +28,21 @@ class Partitioning:
     """Names each row's partition after the value of ``column``.
 
     The rules ``day``, ``half_month`` and ``month`` give names like ``P20241210``, ``DEC_241`` and
-    ``M202412``; ``value`` uses the value itself. With a ``sub_column``, a subpartition's name adds
-    that column's value: ``DEC_241_ORBIT``.
+    ``M202412``, and ``value`` uses the value itself. For ``range``, ``last_days`` gives any names
+    with the last day that each covers. With a ``sub_column``, a subpartition's name adds that
+    column's value: ``DEC_241_ORBIT``.
     """
 
     rule: str
     column: str
     sub_column: str | None = None
+    last_days: Mapping[str, date | str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self):
         if self.rule not in RULES:
             raise OptionError(f"partition rule {self.rule!r} is not one of {', '.join(RULES)}")
+        if (self.rule == "range") != bool(self.last_days):
+            raise OptionError("the rule 'range', and no other, needs last_days")
 
     @property
     def by_calendar(self) -> bool:
@@ -72,8 +76,11 @@ class Partitioning:
         if level == SUBPARTITION:
             return F.concat_ws("_", self.name(PARTITION, value), sub_value.cast("string"))
         if not self.by_calendar:
-            return value.cast("string")
+            # Spark stores empty text and null in the same partition.
+            return F.nullif(value.cast("string"), F.lit(""))
         day = value.cast("date")
+        if self.rule == "range":
+            return self._of_range(day, "name")
         if self.rule == "day":
             return F.concat(F.lit("P"), format_date(day, COMPACT_DATE))
         if self.rule == "month":
@@ -84,6 +91,8 @@ class Partitioning:
     def first_day(self, value: Column) -> Column:
         """Return the first day of the calendar partition that holds ``value``."""
         day = value.cast("date")
+        if self.rule == "range":
+            return self._of_range(day, "first_day")
         if self.rule == "day":
             return day
         first = F.trunc(day, "month")
@@ -95,6 +104,8 @@ class Partitioning:
     def last_day(self, value: Column) -> Column:
         """Return the last day of the calendar partition that holds ``value``."""
         day = value.cast("date")
+        if self.rule == "range":
+            return self._of_range(day, "last_day")
         if self.rule == "day":
             return day
         if self.rule == "month":
@@ -102,6 +113,17 @@ class Partitioning:
         middle = F.date_add(F.trunc(day, "month"), FIRST_HALF_DAYS - 1)
         return F.when(day <= middle, middle).otherwise(F.last_day(day))
 
+    def _of_range(self, day: Column, attribute: str) -> Column:
+        """Return an attribute of the named range that covers a day; null after the last range."""
+        ends = sorted((date.fromisoformat(str(end)), name) for name, end in self.last_days.items())
+        starts = [date.min, *[end + timedelta(days=1) for end, _ in ends[:-1]]]
+        ranges = [Partition(name, start, end) for start, (end, name) in zip(starts, ends)]
+        cases = [
+            F.when(day <= constant(named.last_day), constant(getattr(named, attribute)))
+            for named in ranges
+        ]
+        return F.coalesce(*cases)
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -111,6 +133,16 @@ class Partition:
     first_day: date | None = None
     last_day: date | None = None
 
+    @property
+    def day_after(self) -> date | None:
+        """The first day past a calendar partition; None if it runs to the end of the calendar."""
+        return self.last_day + timedelta(days=1) if self.last_day < date.max else None
+
+    def covers(self, value: Column) -> Column:
+        """True where a date or timestamp lies within a calendar partition."""
+        begun = value >= constant(self.first_day)
+        return begun & (value < constant(self.day_after)) if self.day_after else begun
+
 
 @dataclass(frozen=True)
 class PartitionSet:
@@ -139,12 +171,9 @@ class PartitionSet:
 
     def by_day(self, value: Column) -> Column:
         """A plain range test that those rows pass too, which files and databases can apply."""
-        days = {(member.first_day, member.last_day) for member in self.members}
-        if any(first is None for first, _ in days):
+        if any(member.first_day is None for member in self.members):
             return F.lit(True)
-        ranges = sorted(days)
+        ranges = sorted({(member.first_day, member.last_day) for member in self.members})
         if len(ranges) > _MAX_DAY_RANGES:
             ranges = [(ranges[0][0], ranges[-1][1])]
-        return any_of(
-            (value >= F.lit(first)) & (value < F.date_add(F.lit(last), 1)) for first, last in ranges
-        )
+        return any_of(Partition(None, *days).covers(value) for days in ranges)

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import types as T
 
+from tableferry.errors import SchemaMismatch
+
 LENGTH = "declared_length"
 REQUIRED = "required"
 PATTERN = "pattern"
@@ -59,9 +61,17 @@ def with_lengths(schema: T.StructType, lengths: Mapping[str, int]) -> T.StructTy
     )
 
 
+def field_named(schema: T.StructType, name: str) -> T.StructField:
+    """Find a field without regard to case, as Spark and databases do."""
+    for field in schema:
+        if field.name.lower() == name.lower():
+            return field
+    raise SchemaMismatch(f"{name} is not among the columns {schema.names}")
+
+
 def pick(schema: T.StructType, *names: str) -> T.StructType:
     """Return the named fields, in the order given."""
-    return T.StructType([schema[name] for name in names])
+    return T.StructType([field_named(schema, name) for name in names])
 
 
 def extend(schema: T.StructType, ddl: str) -> T.StructType:

@@ -10,7 +10,7 @@ from tableferry.errors import OptionError
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
+_STANDARD_QUOTED = "'[^']*'|\"[^\"]*\""
 _MARKER = re.compile(rf"{_COMMENT}|{_QUOTED}|(?<![:\w]):(?P<name>[A-Za-z_]\w*)", re.DOTALL)
 
 
@@ -19,9 +19,13 @@ def without_semicolon(statement: str) -> str:
     return statement.strip().removesuffix(";").rstrip()
 
 
-def split_statements(script: str) -> list[str]:
-    """Cut a script at the semicolons that stand outside quotes and comments."""
-    statements = (statement.strip() for statement in _STATEMENT.findall(script))
+def split_statements(script: str, backslash_escapes: bool = True) -> list[str]:
+    """Cut a script at the semicolons that stand outside quotes and comments.
+
+    In Spark SQL a backslash can escape a quote; in standard SQL it is an ordinary character.
+    """
+    in_quotes = _QUOTED if backslash_escapes else _STANDARD_QUOTED
+    statements = map(str.strip, re.findall(rf"(?:{_COMMENT}|{in_quotes}|[^;])+", script, re.DOTALL))
     return [text for text in statements if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()]
 
 

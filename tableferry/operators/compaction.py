@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tableferry.frames import collect_per_partition
 from tableferry.functions.partitions import PartitionSet
 from tableferry.sources import CatalogTable
 
@@ -24,7 +25,7 @@ def compact_partitions(
         F.count("*").alias("files"), F.avg("file_size").alias("usual_size")
     )
     scattered = sizes.where((F.col("files") > 1) & (F.col("usual_size") < small_file_bytes))
-    chosen = PartitionSet.named([row[level] for row in scattered.collect()], level)
+    chosen = PartitionSet.named([row[level] for row in collect_per_partition(scattered)], level)
     if chosen.members:
         table.rewrite(table.regroup(table.read(chosen)), chosen)
     return chosen.names

@@ -14,13 +14,13 @@ from tableferry.concurrency import run_all
 from tableferry.errors import OptionError
 from tableferry.frames import Condition
 from tableferry.functions.keys import SHARD, KeyRange, hash_bucket
-from tableferry.functions.partitions import PARTITION, SUBPARTITION, PartitionSet
+from tableferry.functions.partitions import PARTITION, SUBPARTITION, Partitioning, PartitionSet
 from tableferry.operators.load import LoadReport, Mode, load_rows
 from tableferry.operators.matching import Match
 from tableferry.operators.rejects import Rejects
 from tableferry.operators.selection import RecentDays, select_rows
 from tableferry.operators.shards import plan_ranges
-from tableferry.sources import CatalogTable, Table, Target, View
+from tableferry.sources import CatalogTable, Database, Table, Target, View
 
 log = logging.getLogger(__name__)
 
@@ -99,22 +99,38 @@ def copy_tables(
     return list(run_all(pairs[0][0].spark, copies, workers))
 
 
-def copy_catalog_table(
+def copy_by_name(
     spark: SparkSession,
-    source: str,
+    tables: Sequence[str],
     *,
+    from_database: Database | None = None,
+    to_database: Database | None = None,
     to_schema: str | None = None,
     to_table: str | None = None,
+    partitioning: Partitioning | None = None,
     **options,
-) -> LoadReport:
-    """Copy ``schema.table`` within the catalog. Schema and table each default to the source's."""
-    schema, _, table = source.rpartition(".")
-    if not schema:
-        raise OptionError(f"name the source as schema.table, not {source!r}")
-    target = f"{to_schema or schema}.{to_table or table}"
-    if target.lower() == source.lower():
-        raise OptionError(f"{source} cannot be copied onto itself")
-    return copy_table(CatalogTable(spark, source), CatalogTable(spark, target), **options)
+) -> list[LoadReport]:
+    """Copy tables named ``schema.table``. The target's schema and name default to the source's.
+
+    A side without a database is Spark's catalog. ``partitioning`` applies to database tables, which
+    do not record their own. Further options go to ``copy_tables``.
+    """
+    if to_table is not None and len(tables) != 1:
+        raise OptionError("a target table can be named for a single source only")
+
+    def look_up(database: Database | None, name: str) -> Target:
+        return database.table(name, partitioning) if database else CatalogTable(spark, name)
+
+    pairs = []
+    for source in tables:
+        schema, _, table = source.rpartition(".")
+        if not schema:
+            raise OptionError(f"name a source as schema.table, not {source!r}")
+        target = f"{to_schema or schema}.{to_table or table}"
+        if from_database == to_database and target.lower() == source.lower():
+            raise OptionError(f"{source} cannot be copied onto itself")
+        pairs.append((look_up(from_database, source), look_up(to_database, target)))
+    return copy_tables(pairs, **options)
 
 
 def copy_query(
@@ -166,8 +182,7 @@ def copy_sharded(
     """
     chosen = select_rows(source, partition=partition, subpartition=subpartition, where=where)
     ranges = plan_ranges(chosen.rows, key, shards)
-    sharded = View(source.read_ranges(key, ranges).drop(SHARD), source.name, source.partitioning)
-    rows = sharded.read(chosen.partitions)
+    rows = source.read_ranges(key, ranges, chosen.partitions).drop(SHARD)
     if where is not None:
         rows = rows.where(where)
     load = load_rows(rows, target, partitions=chosen.partitions, where=where, **options)

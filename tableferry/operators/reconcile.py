@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate_to_rows, column, columns, small_frame
+from tableferry.errors import CountMismatch
+from tableferry.frames import aggregate_to_rows, collect_per_partition, column, columns, small_frame
 from tableferry.functions.partitions import PARTITION, PartitionSet
 from tableferry.operators.matching import Match, match_columns
 from tableferry.operators.selection import count_by_partition, find_partitions
@@ -73,6 +74,14 @@ def compare_counts(source: Table, target: Table) -> DataFrame:
     return counts.withColumns({"difference": difference, "verdict": verdict})
 
 
+def verify_counts(source: Table, target: Table) -> int:
+    """Fail unless every partition has equally many rows on both sides; return the total."""
+    counts = {row[PARTITION]: row for row in collect_per_partition(compare_counts(source, target))}
+    if gaps := {name: row.difference for name, row in counts.items() if row.difference}:
+        raise CountMismatch(f"{target.name} differs from {source.name} by {gaps} rows")
+    return counts[WHOLE_TABLE].target_rows
+
+
 def compare_distinct_keys(source: Table, target: Table, key: str) -> DataFrame:
     """Estimate the distinct values of an integer or text key per partition and in ``ALL``.
 
@@ -179,7 +188,7 @@ def repair_partitions(
         suspects = available.only(alike)
         unequal = _unequal(source_rows(suspects), target.read(suspects), compared)
         differing = partitioning.label(unequal).select(PARTITION).distinct()
-        alike -= {row[PARTITION] for row in differing.collect()}
+        alike -= {row[PARTITION] for row in collect_per_partition(differing)}
 
     stale = available.only(set(available.names) - alike)
     if stale.members:
@@ -200,4 +209,4 @@ def _checksums(sides: DataFrame, names: Sequence[str]) -> list[Row]:
     gap = F.sum(F.when(F.col(_IN_SOURCE), row_hash).otherwise(-row_hash)).alias("gap")
     alike = (F.col("source_rows") == F.col("target_rows")) & (F.col("gap") == 0)
     sums = sides.groupBy(PARTITION).agg(*_row_counts(F.lit(1)), gap)
-    return sums.withColumn("alike", alike).collect()
+    return collect_per_partition(sums.withColumn("alike", alike))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import TooManyRejects
 from tableferry.frames import holds
 from tableferry.functions.partitions import Partitioning, PartitionSet
-from tableferry.functions.schemas import declared_length, is_required, type_class
+from tableferry.functions.schemas import declared_length, is_required, pick, type_class
 from tableferry.operators.matching import ColumnMap
 
 REASON = "reject_reason"
@@ -61,9 +61,7 @@ def partition_fault(
     mapping: ColumnMap, partitioning: Partitioning, allowed: PartitionSet
 ) -> tuple[Column, str]:
     """Return a test and a reason for source rows that the target would route elsewhere."""
-    values = [
-        mapping.source_value(name).try_cast(mapping.target[name].dataType)
-        for name in partitioning.columns
-    ]
+    deciding = pick(mapping.target, *partitioning.columns)
+    values = [mapping.source_value(target.name).try_cast(target.dataType) for target in deciding]
     inside = partitioning.name(allowed.level, *values).isin(list(allowed.names))
     return ~holds(inside), "wrong_partition"

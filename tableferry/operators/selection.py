@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.errors import NoSuchPartition, OptionError
-from tableferry.frames import Condition, column, columns, expression, small_frame
+from tableferry.frames import (
+    Condition,
+    collect_per_partition,
+    column,
+    columns,
+    expression,
+    small_frame,
+)
 from tableferry.functions.partitions import (
     PARTITION,
     SUBPARTITION,
@@ -26,9 +33,6 @@ from tableferry.storage import materialize
 # How many days back a range without an end reaches.
 OPEN_END_DAYS = 750
 
-# More partitions than this mean that the wrong column was named as the deciding one.
-MAX_PARTITIONS = 200_000
-
 _CAP_LANES = 1024
 
 
@@ -129,9 +133,7 @@ def find_partitions(
         return wanted is None or (name is not None and bool(wanted(name)))
 
     rows = table.partition_values(level, accepts)
-    found = count_by_partition(rows, partitioning, level).take(MAX_PARTITIONS + 1)
-    if len(found) > MAX_PARTITIONS:
-        raise OptionError(f"{table.name} has more than {MAX_PARTITIONS} partitions")
+    found = collect_per_partition(count_by_partition(rows, partitioning, level))
     members = [Partition(row[level], row.first_day, row.last_day) for row in found]
     members.sort(key=lambda member: (member.first_day or date.min, member.name or ""))
     return PartitionSet(level, tuple(member for member in members if accepts(member.name)))

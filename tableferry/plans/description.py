@@ -6,6 +6,7 @@ may hold ``${name}`` for a parameter; filters and SQL also take ``:name``, which
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -19,7 +20,7 @@ from tableferry.frames import column
 from tableferry.functions.partitions import Partitioning
 from tableferry.functions.schemas import declare
 from tableferry.functions.sqltext import bind
-from tableferry.operators import copy, merge, reconcile, swap
+from tableferry.operators import compaction, copy, merge, reconcile, swap
 from tableferry.operators.rejects import Rejects
 from tableferry.operators.selection import RecentDays
 from tableferry.plans import sql
@@ -36,12 +37,15 @@ Description = Mapping[str, Any]
 # Each action's function, and how to find the number of rows in what that returns.
 ACTIONS: dict[str, tuple[Callable, Callable[[Any], int | None]]] = {
     "copy_table": (copy.copy_table, lambda report: report.rows_written),
+    "copy_by_name": (copy.copy_by_name, lambda reports: sum(r.rows_written for r in reports)),
     "copy_sharded": (copy.copy_sharded, lambda report: report.load.rows_written),
     "copy_bucket": (copy.copy_bucket, lambda report: report.rows_written),
     "copy_resumable": (copy_resumable, lambda _: None),
     "safe_copy": (swap.safe_copy, int),
     "clone_table": (swap.clone_table, lambda _: None),
     "exchange_partition": (swap.exchange_partition, lambda _: None),
+    "compact_partitions": (compaction.compact_partitions, lambda _: None),
+    "verify_counts": (reconcile.verify_counts, int),
     "repair_partitions": (reconcile.repair_partitions, lambda _: None),
     "upsert": (merge.upsert, lambda report: report.keys_inserted + report.keys_replaced),
     "delete_rows": (merge.delete_rows, int),
@@ -78,19 +82,26 @@ def _run_step(
     options: Description,
     parameters: Parameters,
 ) -> StepResult:
+    def database(name: str) -> Database:
+        return Database(spark, **_fill(databases[name], parameters))
+
     options = _fill(options, parameters)
-    if action == "run_query":
-        return sql.run_query(spark, parameters=parameters, **options)
-    if action == "run_script":
-        sql.run_script(spark, parameters=parameters, **options)
+    if action in SQL_ACTIONS:
+        engine = database(options.pop("database")) if "database" in options else spark
+        if action == "run_query":
+            return sql.run_query(engine, parameters=parameters, **options)
+        sql.run_script(engine, parameters=parameters, **options)
         return StepResult()
 
-    table = partial(_table, spark, databases, parameters)
+    table = partial(_table, spark, database, parameters)
     readers = {
         "source": table,
         "target": table,
         "table": table,
         "staging": table,
+        "from_database": database,
+        "to_database": database,
+        "partitioning": lambda given: Partitioning(**given),
         "where": lambda text: bind(text, parameters),
         "assignments": lambda texts: {name: bind(texts[name], parameters) for name in texts},
         "recent": lambda given: RecentDays(date.fromisoformat(str(given["as_of"])), given["span"]),
@@ -104,6 +115,8 @@ def _run_step(
         name: readers[name](value) if name in readers else value for name, value in options.items()
     }
     function, count_rows = ACTIONS[action]
+    if "spark" in inspect.signature(function).parameters:
+        arguments["spark"] = spark
     return StepResult(count_rows(function(**arguments)))
 
 
@@ -127,7 +140,10 @@ def _fill(value: Any, parameters: Parameters) -> Any:
 
 
 def _table(
-    spark: SparkSession, databases: Description, parameters: Parameters, given: str | Description
+    spark: SparkSession,
+    open_database: Callable[[str], Database],
+    parameters: Parameters,
+    given: str | Description,
 ) -> Table:
     if isinstance(given, str):
         return CatalogTable(spark, given)
@@ -135,7 +151,7 @@ def _table(
     if "partitioning" in given:
         given["partitioning"] = Partitioning(**given["partitioning"])
     if "database" in given:
-        database = Database(spark, **_fill(databases[given.pop("database")], parameters))
+        database = open_database(given.pop("database"))
         if "query" in given:
             return database.query(given["query"])
         return database.table(given.pop("table"), **given)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Row counts arrive through this queue, which drops events when a very large job overruns it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording a call site for every column expression slows down planning of wide records.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

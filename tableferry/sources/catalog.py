@@ -23,7 +23,16 @@ from pyspark.sql.types import StructType
 
 from tableferry import storage
 from tableferry.errors import TargetExists, WrongPartition
-from tableferry.frames import Condition, Tally, columns, expression, holds, quoted, small_frame
+from tableferry.frames import (
+    Condition,
+    Tally,
+    collect_per_partition,
+    columns,
+    expression,
+    holds,
+    quoted,
+    small_frame,
+)
 from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
 from tableferry.functions.sqltext import literal
 from tableferry.sources.table import Target, staging_name
@@ -95,7 +104,8 @@ class CatalogTable(Target):
         self._require_absent()
         stored = partitioning.columns if partitioning else None
         if partitioning and partitioning.by_calendar:
-            rows = partitioning.label(rows).withMetadata(PARTITION, {_RULE: asdict(partitioning)})
+            rule = json.dumps(asdict(partitioning), default=str)
+            rows = partitioning.label(rows).withMetadata(PARTITION, {_RULE: rule})
             stored = partitioning.levels
         if location is not None:
             file_options["path"] = location
@@ -128,7 +138,9 @@ class CatalogTable(Target):
         if not self.partition_columns:
             return None
         rule = self._stored_schema[self.partition_columns[0]].metadata.get(_RULE)
-        return Partitioning(**rule) if rule else Partitioning("value", *self.partition_columns[:2])
+        if rule is None:
+            return Partitioning("value", *self.partition_columns[:2])
+        return Partitioning(**json.loads(rule))
 
     @property
     def schema(self) -> StructType:
@@ -171,7 +183,7 @@ class CatalogTable(Target):
         if self.partitioning is None:
             return None
         level = self.partitioning.levels[-1]
-        names = self.partitioning.label(rows).select(level).distinct().collect()
+        names = collect_per_partition(self.partitioning.label(rows).select(level).distinct())
         return PartitionSet.named([row[level] for row in names], level)
 
     def location(self, values: Sequence[str | None] = ()) -> str:
@@ -313,13 +325,14 @@ class CatalogTable(Target):
             raise TargetExists(f"table {self.name} exists already")
 
     def _clause(self, values: Sequence[str | None]) -> str:
+        if not values:
+            return ""
         pairs = zip(self.partition_columns, values)
         assignments = ", ".join(f"{quoted(name)} = {literal(value)}" for name, value in pairs)
-        return f"PARTITION ({assignments})" if values else ""
+        return f"PARTITION ({assignments})"
 
     def _describe(self, values: Sequence[str | None] = ()) -> dict:
-        partition = self._clause(values) if values else ""
-        statement = f"DESCRIBE TABLE EXTENDED {self.name} {partition} AS JSON"
+        statement = f"DESCRIBE TABLE EXTENDED {self.name} {self._clause(values)} AS JSON"
         return json.loads(self.spark.sql(statement).collect()[0][0])
 
     def _alter(self, change: str) -> None:

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from decimal import Decimal
 from functools import cached_property
 from typing import Self
@@ -19,14 +19,14 @@ from typing import Self
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tableferry import storage
 from tableferry.errors import CountMismatch, OptionError
 from tableferry.frames import Condition, quoted, small_frame
 from tableferry.functions.keys import KeyRange, with_shard_numbers
 from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
-from tableferry.functions.schemas import declared_length, type_class
+from tableferry.functions.schemas import declared_length, field_named, type_class
 from tableferry.functions.sqltext import without_semicolon
 from tableferry.sources.table import Target, View, staging_name
 
@@ -143,7 +143,9 @@ class DatabaseTable(Target):
         names = ", ".join(map(self._quoted, self.require_partitioning(level).columns))
         return self.database.query(f"SELECT DISTINCT {names} FROM {self.name}").read()
 
-    def read_ranges(self, key: str, ranges: Sequence[KeyRange]) -> DataFrame:
+    def read_ranges(
+        self, key: str, ranges: Sequence[KeyRange], partitions: PartitionSet | None = None
+    ) -> DataFrame:
         """Read each range through a connection of its own; the first also reads null keys."""
         if len(ranges) > MAX_CONNECTIONS:
             raise OptionError(f"at most {MAX_CONNECTIONS} ranges can be read side by side")
@@ -154,7 +156,8 @@ class DatabaseTable(Target):
             if shard.low is not None
         ]
         predicates[:1] = [" OR ".join([*predicates[:1], f"{name} IS NULL"])]
-        return with_shard_numbers(self._read(predicates=predicates), key, ranges)
+        sharded = View(self._read(predicates=predicates), self.name, self.partitioning)
+        return with_shard_numbers(sharded.read(partitions), key, ranges)
 
     def create(self, schema: StructType) -> Self:
         self._write_new(small_frame(self.spark, [], schema), _text_types(schema))
@@ -184,7 +187,7 @@ class DatabaseTable(Target):
         low, high = self.database.fetch_row(f"SELECT MIN({name}), MAX({name}) FROM {self.name}")
         if low is None:
             return self._read()
-        if type_class(self._field(self._split_on)) == "number":
+        if type_class(field_named(self.schema, self._split_on)) == "number":
             low, high = (str(int(Decimal(bound))) for bound in (low, high))
         span = {"partitionColumn": name, "lowerBound": low, "upperBound": high}
         return self._read(numPartitions=str(self.database.connections), **span)
@@ -195,17 +198,11 @@ class DatabaseTable(Target):
         return self.spark.read.jdbc(url, self.name, predicates=predicates, properties=options)
 
     def _quoted(self, name: str) -> str:
-        return self.database.quote(self._field(name).name)
-
-    def _field(self, name: str) -> StructField:
-        for candidate in self.schema:
-            if candidate.name.lower() == name.lower():
-                return candidate
-        raise OptionError(f"{self.name} has no column {name}")
+        return self.database.quote(field_named(self.schema, name).name)
 
     def _day_ranges(self, partitions: PartitionSet) -> list[str]:
         """Describe each partition as a range of days, which any database can delete."""
-        deciding = self._field(self.require_partitioning().column)
+        deciding = field_named(self.schema, self.require_partitioning().column)
         if partitions.level != PARTITION or any(m.first_day is None for m in partitions.members):
             raise OptionError("in a database, only whole calendar partitions can be replaced")
 
@@ -214,11 +211,13 @@ class DatabaseTable(Target):
             return _literal(day if is_date else datetime.combine(day, time()))
 
         name = self.database.quote(deciding.name)
-        return [
-            f"{name} >= {start_of(member.first_day)} "
-            f"AND {name} < {start_of(member.last_day + timedelta(days=1))}"
-            for member in partitions.members
-        ]
+        spans = []
+        for member in partitions.members:
+            span = f"{name} >= {start_of(member.first_day)}"
+            if member.day_after is not None:
+                span += f" AND {name} < {start_of(member.day_after)}"
+            spans.append(span)
+        return spans
 
     def _write_new(self, rows: DataFrame, column_types: str) -> None:
         options = {**self.database.options, "numPartitions": str(self.database.connections)}

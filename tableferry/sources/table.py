@@ -50,12 +50,14 @@ class Table(ABC):
         narrowed = self._scan().where(partitions.by_day(column(partitioning.column)))
         return partitioning.label(narrowed).where(partitions.by_name())
 
-    def read_ranges(self, key: str, ranges: Sequence[KeyRange]) -> DataFrame:
-        """Return all rows with their ``shard_no``, each shard in tasks of its own.
+    def read_ranges(
+        self, key: str, ranges: Sequence[KeyRange], partitions: PartitionSet | None = None
+    ) -> DataFrame:
+        """Like ``read``, with each row's ``shard_no`` and each shard in tasks of its own.
 
         One scan feeds all shards, and a large shard is spread over as many tasks as it needs.
         """
-        return with_shard_numbers(self._scan(), key, ranges).hint("rebalance", SHARD)
+        return with_shard_numbers(self.read(partitions), key, ranges).hint("rebalance", SHARD)
 
     def count(self) -> int:
         """Count the rows."""

@@ -98,7 +98,7 @@ def copy_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
     details = box.source("trade_details")
     source = ferry.CatalogTable(spark, f"{prod}.trade_details").create_as(details.read())
     target = ferry.CatalogTable(spark, f"{qa}.details_copy").create_like(source)
-    ferry.copy_catalog_table(spark, source.name, to_schema=qa, to_table="details_copy")
+    ferry.copy_by_name(spark, [source.name], to_schema=qa, to_table="details_copy")
     return target.read()
 
 

@@ -84,6 +84,16 @@ def test_replaced_files_are_listed_but_not_deleted(spark, table, source, partiti
     assert target.superseded_files() == sorted(superseded)
 
 
+@pytest.mark.parametrize("partitioning", [BY_PART, None])
+def test_an_external_table_stays_within_its_folder(spark, table, tmp_path, source, partitioning):
+    location = f"{tmp_path}/else where"
+    target = table("t").create_as(frame(spark, COLUMNS, OLD), partitioning, location)
+    for mode in ("replace", "replace", "append"):
+        ferry.copy_table(source, target, where="id = 10", mode=mode)
+    assert ids(target) == [10, 10]
+    assert all("/else%20where/" in path for path in target.read().inputFiles())
+
+
 def test_replacing_by_a_filter_that_nothing_passes_changes_nothing(source, target):
     assert ferry.copy_table(source, target, where="id < 0", mode="replace_where").rows_written == 0
     assert ids(target) == [1, 2, 3, 4, 5]
@@ -190,10 +200,10 @@ def test_a_mask_is_matched_afresh_for_each_table(spark, table, source, workers):
 
 def test_target_schema_and_table_default_to_the_sources(spark, table, target):
     twin = table("twin").create(target.schema)
-    ferry.copy_catalog_table(spark, target.name, to_table="twin")
+    ferry.copy_by_name(spark, [target.name], to_table="twin")
     assert ids(twin) == ids(target) == [1, 2, 3, 4, 5]
     with pytest.raises(errors.OptionError):
-        ferry.copy_catalog_table(spark, target.name)
+        ferry.copy_by_name(spark, [target.name])
 
 
 def test_query_copy_binds_values_and_needs_them_all(spark, table, target):

@@ -1,4 +1,5 @@
 import threading
+import tomllib
 from datetime import date, datetime
 
 import pytest
@@ -78,6 +79,7 @@ def test_timed_queries_run_to_their_end_and_the_log_grows(spark, audit):
 def test_scripts_are_split_outside_quotes_and_comments():
     script = "A ';' \"x;\" `y;`; -- it's; a note\nB /* ; */ 'it\\'s;';;\n-- the end"
     assert split_statements(script) == ["A ';' \"x;\" `y;`", "-- it's; a note\nB /* ; */ 'it\\'s;'"]
+    assert split_statements("A 'c:\\'; B ''", backslash_escapes=False) == ["A 'c:\\'", "B ''"]
 
 
 def test_bound_values_arrive_unchanged(spark):
@@ -167,6 +169,72 @@ def test_a_job_file_runs_from_the_command_line(spark, table, tmp_path, monkeypat
     assert dict(statuses.collect()) == {"OK": 5, "ERROR": 1, "SKIPPED": 4}
 
 
+DATABASE_JOB = """
+name = "refresh_qa"
+
+[databases]
+prod = { url = "${prod}" }
+qa = { url = "${qa}", connections = 2 }
+
+[[steps]]
+name = "copy"
+action = "copy_by_name"
+tables = ["bank.deals", "bank.fees"]
+from_database = "prod"
+to_database = "qa"
+to_schema = "trial"
+partition = "RECENT"
+mode = "replace_partitions"
+
+[steps.partitioning]
+rule = "range"
+column = "booked"
+last_days = { ARCHIVE = 2023-12-31, RECENT = 9999-12-31 }
+
+[[steps]]
+name = "verify"
+action = "verify_counts"
+source = { database = "prod", table = "bank.deals" }
+target = { database = "qa", table = "trial.deals" }
+
+[[steps]]
+name = "purge"
+action = "run_script"
+database = "qa"
+sql = "DELETE FROM trial.fees WHERE id = 3; DELETE FROM trial.fees WHERE id < 0"
+
+[[steps]]
+name = "count"
+action = "run_query"
+database = "qa"
+sql = "SELECT COUNT(*) AS count_star FROM trial.fees"
+
+[[steps]]
+name = "verify_purged"
+action = "verify_counts"
+source = { database = "prod", table = "bank.fees" }
+target = { database = "qa", table = "trial.fees" }
+"""
+
+
+def test_a_job_refreshes_named_partitions_between_databases(spark, audit):
+    with ferry.embedded_database(spark) as prod, ferry.embedded_database(spark) as qa:
+        for database, schema, first in ((prod, "bank", 1), (qa, "trial", 3)):
+            for name in ("deals", "fees"):
+                rows = f"({first}, '2023-12-31'), ({first + 1}, '2024-01-01')"
+                database.execute(
+                    f"CREATE TABLE {schema}.{name} (id INT, booked DATE)",
+                    f"INSERT INTO {schema}.{name} VALUES {rows}",
+                )
+        job = ferry.job_from_description(spark, tomllib.loads(DATABASE_JOB))
+        with pytest.raises(ferry.JobFailed) as failure:
+            ferry.run_job(job, audit, {"prod": prod.url, "qa": qa.url})
+        assert ids(qa.table("trial.deals")) == [2, 3]
+    records = failure.value.run.records
+    assert [record.status for record in records] == ["OK", "OK", "OK", "OK", "ERROR"]
+    assert (records[0].num_rows, records[1].num_rows, records[3].count_star) == (2, 2, 1)
+
+
 def test_an_unknown_action_is_refused_before_anything_runs(spark):
     with pytest.raises(OptionError):
         ferry.job_from_description(spark, {"name": "j", "steps": [{"name": "s", "action": "fly"}]})

@@ -40,6 +40,18 @@ def test_partitions_are_listed_oldest_first_with_their_days(days):
     assert found.members[4] == Partition("FEB_242", date(2024, 2, 16), date(2024, 2, 29))
 
 
+def test_ranges_can_have_any_names_and_are_kept_with_a_table(table, days):
+    last_days = {"WINTER": "2024-02-29", "OLD": date(2023, 12, 31)}
+    table("t").create_as(days, ferry.Partitioning("range", "day", last_days=last_days))
+    assert find_partitions(table("t")).members == (
+        Partition(None),
+        Partition("OLD", date.min, date(2023, 12, 31)),
+        Partition("WINTER", date(2024, 1, 1), date(2024, 2, 29)),
+    )
+    derived = ferry.View(days, partitioning=table("t").partitioning)
+    assert ferry.select_rows(derived, partition="OLD").rows.count() == 12
+
+
 def test_a_two_digit_year_names_every_century(spark):
     rows = frame(spark, "day DATE", [(date(year, 11, 3),) for year in (1924, 1999, 2024)])
     source = ferry.View(rows, partitioning=ferry.Partitioning("half_month", "day"))
