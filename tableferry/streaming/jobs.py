@@ -12,6 +12,7 @@ from tableferry import storage
 from tableferry.frames import Condition, column, columns, expression
 from tableferry.operators.matching import Match, match_columns
 from tableferry.operators.merge import require_key_decides_partition
+from tableferry.session import setting
 from tableferry.sources import CatalogTable, Table
 from tableferry.streaming.sinks import (
     LOAD_ID,
@@ -113,12 +114,13 @@ def track_lag(
     *,
     by: Sequence[str],
     created: str,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Keep a table of how far a copy, as it stands at the start, lags behind a stream.
 
     ``counts`` has the ``by`` columns, then ``source_rows``, ``target_rows``, ``rows_behind`` and
-    ``newest_created``. The stream's state is one count for each group, and every batch stores the
-    groups that it changed.
+    ``newest_created``. The stream's state is one count for each group, spread over
+    ``state_partitions``, and every batch stores the groups that it changed.
     """
     group = F.struct(columns(by)).alias("_group")
     copied = storage.materialize(copy.read().groupBy(group).agg(F.count("*").alias("_copied")))
@@ -137,4 +139,6 @@ def track_lag(
         figures = ["source_rows", "newest_created", "target_rows", "rows_behind"]
         merge_by_key(lag, counts, by, figures)
 
-    return run.start(arrived, store, mode="update")
+    # A stream opens one state store per shuffle partition, of which a large cluster has thousands.
+    with setting(stream.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
+        return run.start(arrived, store, mode="update")
