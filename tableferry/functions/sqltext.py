@@ -38,7 +38,9 @@ def literal(value: object) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + re.sub(r"['\\{]", r"\\\g<0>", value) + "'"
+        # Spark would otherwise put the value of a setting in the place of ${name}.
+        escaped = value.replace("\\", "\\\\").replace("${", "$\\{")
+        return "'" + escaped.replace("'", "''") + "'"
     return f"({value})"
 
 

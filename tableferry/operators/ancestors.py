@@ -1,9 +1,9 @@
 """Following parents to their end in a forest of any depth, by pointer jumping.
 
-Each node points at an ancestor, and every pass follows that pointer four more times, so that it
-then spans five times the distance. Two passes so cover 25 levels and six cover 15,625, and no step
-ever holds a tree, a path or a node's children in one place. Each pass is written to shared storage,
-so a lost executor costs part of one pass.
+Each node points at an ancestor, and every pass replaces that pointer by the ancestor's own, which
+doubles the distance it spans. A tree of depth d so takes about log2(d) passes, and no step ever
+holds a tree, a path or a node's children in one place. Each pass is written to shared storage, so a
+lost executor costs part of one pass.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from tableferry.frames import Tally
 # Where following a node's parents leads.
 OK, OTHER_ROOT, MISSING_PARENT, CYCLE = "ok", "other_root", "missing_parent", "cycle"
 
-JUMPS_PER_PASS = 4
+# In a forest of up to this many nodes, starting a pass costs more than its joins. It then makes
+# several jumps per pass, and covers 25 levels in two.
+FEW_NODES = 200_000
+JUMPS_WITH_FEW_NODES = 4
 
 
 def climb(
@@ -45,19 +48,22 @@ def climb(
     state = pointers = nodes.withColumns(start)
     summed = ["depth", *path_sums]
     fetched = [F.col(name).alias(f"_{name}") for name in [*tree, "node", *start, *path_sums]]
-    # A node whose climb has ended looks up itself, so such nodes do not pile up under a null key.
+    # A node whose climb ends in mid-pass looks up itself, so none pile up under a null key.
     # Adaptive execution splits the lookups of an ancestor that very many nodes share.
     same_tree = [F.col(name) == F.col(f"_{name}") for name in tree]
     is_ancestor = [*same_tree, F.coalesce("ancestor", "node") == F.col("_node")]
     after_jump = _after_jump([*state.columns, "passed"], summed)
     ended = F.col("ancestor").isNull()
 
+    jumps = JUMPS_WITH_FEW_NODES if nodes.count() <= FEW_NODES else 1
     reach, previous = 1, None
     while True:
         above = pointers.select(fetched)
-        jumped = state.withColumn("passed", F.array().cast("array<string>"))
-        for _ in range(JUMPS_PER_PASS):
+        state = state.withColumn("passed", F.array().cast("array<string>"))
+        jumped = state.where(~ended)
+        for _ in range(jumps):
             jumped = jumped.join(above, is_ancestor, "left").select(after_jump)
+        jumped = jumped.unionByName(state.where(ended))
         progress = Tally(
             jumped if subtree_sums else jumped.drop("passed"),
             climbing=F.count_if(~ended),
@@ -68,7 +74,7 @@ def climb(
         state = _pass_up(pointers, tree, subtree_sums) if subtree_sums else pointers
         if previous is not None:
             previous.remove()
-        reach, previous = reach * (JUMPS_PER_PASS + 1), folder
+        reach, previous = reach * (jumps + 1), folder
         # All paths shorter than the reach have ended. Unless one of them has the greatest such
         # length there is no longer path, and whatever still climbs is caught in a cycle.
         if progress["climbing"] == 0 or progress["deepest"] < reach - 1:

@@ -56,10 +56,13 @@ class ColumnMap:
         """Return what feeds a target column, still in the source's type."""
         return column(self.feeds[target_name].name) if target_name in self.feeds else F.lit(None)
 
+    def values(self) -> dict[str, Column]:
+        """Return, for each target column, its value in the target's type."""
+        return {new.name: self.source_value(new.name).cast(new.dataType) for new in self.target}
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Give source rows the target's columns, order and types."""
-        values = [self.source_value(field.name).cast(field.dataType) for field in self.target]
-        return rows.select(values).toDF(*self.target.names)
+        return rows.select([value.alias(name) for name, value in self.values().items()])
 
 
 def match_columns(

@@ -10,13 +10,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.errors import OptionError, SchemaMismatch
 from tableferry.frames import Condition, Tally, column, columns, expression, holds
-from tableferry.operators.matching import Match, match_columns
+from tableferry.operators.matching import ColumnMap, Match, match_columns
 from tableferry.sources import CatalogTable, Table
 
 log = logging.getLogger(__name__)
@@ -55,16 +55,6 @@ def update_rows(
     return tally["hits"]
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], latest_by: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the greatest ``latest_by`` values, null being lowest.
-
-    Spark keeps one row per key in every task before it shuffles, so a frequent key does no harm.
-    """
-    newest_first = [value.desc_nulls_last() for value in columns(latest_by)]
-    rank = F.row_number().over(Window.partitionBy(columns(key)).orderBy(newest_first))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-
-
 def require_key_decides_partition(target: CatalogTable, key: Sequence[str]) -> None:
     """Fail unless all rows with one key are bound to lie in one partition."""
     if target.partitioning and not set(target.partitioning.columns) <= set(key):
@@ -89,22 +79,53 @@ def upsert(
 ) -> UpsertReport:
     """Let each key's latest source row take the place of all target rows with that key.
 
-    Target rows with other keys stay as they are. Null equals null in a key.
+    The latest row is the one with the greatest ``latest_by`` values, null being lowest. Target rows
+    with other keys stay as they are. Null equals null in a key.
     """
     require_key_decides_partition(target, key)
     mapping = match_columns(source.schema, target.schema, match)
     if missing := set(key) - set(mapping.feeds):
         raise SchemaMismatch(f"the key columns {sorted(missing)} are not copied")
 
-    latest = mapping.apply(latest_per_key(source.read(), key, latest_by))
-    with storage.materialized(latest) as winners:
-        affected = target.partitions_of(winners)
-        old = target.read(affected)
-        new_keys = winners.select([column(name).alias(f"_new_{name}") for name in key])
-        same_key = [column(name).eqNullSafe(column(f"_new_{name}")) for name in key]
-        replaced = old.select(columns(key)).distinct().join(new_keys, same_key, "left_semi").count()
-        report = UpsertReport(winners.count() - replaced, replaced, mapping.left_out)
-        merged = winners.unionByName(old.join(new_keys, same_key, "left_anti"))
-        target.rewrite(target.regroup(merged), affected)
+    affected = target.partitions_of(mapping.apply(source.read()))
+    old = target.read(affected)
+    tally = Tally(
+        _winners(source.read(), mapping, old, key, latest_by), replaced=F.count_if("_known")
+    )
+    with storage.materialized(tally.rows) as winners:
+        same_key = [column(name).eqNullSafe(F.col("_row")[name]) for name in key]
+        kept = old.join(winners.where("_known"), same_key, "left_anti")
+        target.rewrite(target.regroup(winners.select("_row.*").unionByName(kept)), affected)
+    report = UpsertReport(tally.row_count - tally["replaced"], tally["replaced"], mapping.left_out)
     log.info("%s: %s", target.name, report)
     return report
+
+
+def _winners(
+    rows: DataFrame,
+    mapping: ColumnMap,
+    old: DataFrame,
+    key: Sequence[str],
+    latest_by: Sequence[str],
+) -> DataFrame:
+    """Return each key's latest ``_row`` in the target's shape, and whether the key is ``_known``.
+
+    One aggregation over the rows and the old keys answers both. Every task reduces its share of a
+    frequent key to one row before the shuffle.
+    """
+    values = mapping.values()
+    candidates = rows.select(
+        *[values[name].alias(name) for name in key],
+        F.struct([value.alias(name) for name, value in values.items()]).alias("_row"),
+        F.struct(columns(latest_by)).alias("_rank"),
+    )
+    return (
+        candidates.unionByName(old.select(columns(key)), allowMissingColumns=True)
+        .groupBy(columns(key))
+        .agg(
+            F.max_by("_row", "_rank").alias("_row"),
+            F.bool_or(F.col("_rank").isNull()).alias("_known"),
+        )
+        .where(F.col("_row").isNotNull())
+        .select("_row", "_known")
+    )

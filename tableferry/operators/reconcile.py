@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.errors import CountMismatch
-from tableferry.frames import aggregate_to_rows, collect_per_partition, column, columns, small_frame
+from tableferry.frames import (
+    aggregate_to_rows,
+    any_of,
+    collect_per_partition,
+    column,
+    columns,
+    small_frame,
+)
 from tableferry.functions.partitions import PARTITION, PartitionSet
 from tableferry.operators.matching import Match, match_columns
 from tableferry.operators.selection import count_by_partition, find_partitions
@@ -205,8 +212,10 @@ def _checksums(sides: DataFrame, names: Sequence[str]) -> list[Row]:
     """Return each partition's row counts, and whether counts and sums of hashes are ``alike``."""
     values = columns(names)
     # The hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(20,0)")
-    gap = F.sum(F.when(F.col(_IN_SOURCE), row_hash).otherwise(-row_hash)).alias("gap")
-    alike = (F.col("source_rows") == F.col("target_rows")) & (F.col("gap") == 0)
-    sums = sides.groupBy(PARTITION).agg(*_row_counts(F.lit(1)), gap)
-    return collect_per_partition(sums.withColumn("alike", alike))
+    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
+    # It is summed in pieces of 21 bits, which trillions of rows cannot make overflow.
+    pieces = [F.shiftright("_hash", shift).bitwiseAND(2**21 - 1) for shift in (0, 21, 42)]
+    sign = F.when(F.col(_IN_SOURCE), 1).otherwise(-1)
+    differs = any_of(F.sum(sign * term) != 0 for term in [F.lit(1), *pieces])
+    hashed = sides.withColumn("_hash", row_hash).groupBy(PARTITION)
+    return collect_per_partition(hashed.agg(*_row_counts(F.lit(1)), (~differs).alias("alike")))

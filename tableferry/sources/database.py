@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry import storage
-from tableferry.errors import CountMismatch, OptionError
+from tableferry.errors import CountMismatch, OptionError, TargetExists
 from tableferry.frames import Condition, quoted, small_frame
 from tableferry.functions.keys import KeyRange, with_shard_numbers
 from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
@@ -78,12 +78,12 @@ class Database:
 
     def execute(self, *statements: str) -> list[int]:
         """Run statements in one transaction and return the number of rows that each changed."""
-        with self._transaction() as cursor:
+        with self.transaction() as cursor:
             return [cursor.executeUpdate(statement) for statement in statements]
 
     def fetch_row(self, sql: str) -> list[str | None]:
         """Return the single row of an aggregate query as text, without starting a Spark job."""
-        with self._transaction() as cursor:
+        with self.transaction() as cursor:
             result = cursor.executeQuery(sql)
             result.next()
             width = result.getMetaData().getColumnCount()
@@ -95,7 +95,8 @@ class Database:
         return dialects.get(self.url).quoteIdentifier(name)
 
     @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
+    def transaction(self) -> Iterator[JavaObject]:
+        """Provide a JDBC statement whose work is committed, or rolled back after an error."""
         java = self.spark._jvm.java
         login = java.util.Properties()
         for name, value in self.properties.items():
@@ -135,6 +136,15 @@ class DatabaseTable(Target):
     def schema(self) -> StructType:
         return self._read().schema
 
+    def exists(self) -> bool:
+        """Tell whether the table can be queried."""
+        with self.database.transaction() as cursor:
+            try:
+                cursor.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
     def count(self) -> int:
         """Have the database count the rows."""
         return int(self.database.fetch_row(f"SELECT COUNT(*) FROM {self.name}")[0])
@@ -160,6 +170,8 @@ class DatabaseTable(Target):
         return with_shard_numbers(sharded.read(partitions), key, ranges)
 
     def create(self, schema: StructType) -> Self:
+        if self.exists():
+            raise TargetExists(f"table {self.name} exists already")
         self._write_new(small_frame(self.spark, [], schema), _text_types(schema))
         return self
 
@@ -173,8 +185,8 @@ class DatabaseTable(Target):
         where: Condition | None = None,
     ) -> int:
         """Replace rows in one transaction. ``where`` is SQL text that the database evaluates."""
-        if where is not None and not isinstance(where, str):
-            raise OptionError("a condition on a database table must be SQL text")
+        if where is not None and (not isinstance(where, str) or "\\" in where):
+            raise OptionError("a condition for a database must be SQL text without backslashes")
         spans = ["1 = 1"] if partitions is None else self._day_ranges(partitions)
         narrowed = f" AND ({where})" if where else ""
         deletions = [f"DELETE FROM {self.name} WHERE {span}{narrowed}" for span in spans]

@@ -28,6 +28,7 @@ from tableferry.textfiles.parsing import (
     BAD_FIELD,
     GOOD,
     parse_records,
+    stored,
     typed_rows,
     with_outcome,
 )
@@ -75,8 +76,9 @@ def load_arriving_files(
     parsed = parse_records(reader, folder, fields_of(target, file_column, LOAD_ID), record_format)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        append_once(typed_rows(with_outcome(batch, GOOD), file_column), target, load_id)
-        append_once(with_outcome(batch, BAD), rejects, load_id)
+        with stored(batch) as records:
+            append_once(typed_rows(with_outcome(records, GOOD), file_column), target, load_id)
+            append_once(with_outcome(records, BAD), rejects, load_id)
 
     return run.start(parsed, load)
 

@@ -6,7 +6,9 @@ Bad records are written out unchanged and with their own terminator, under
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +31,16 @@ from tableferry.textfiles.parsing import (
     BLANK,
     GOOD,
     OUTCOME,
-    ROW,
     failing_on_bad,
     parse_records,
+    stored,
     typed_rows,
     with_outcome,
 )
 from tableferry.textfiles.records import FILE_NAME, RECORD, write_records
 
+log = logging.getLogger(__name__)
+
 
 def load_files(
     path: str,
@@ -57,7 +61,7 @@ def load_files(
     Without ``rejects``, any bad record fails the load. Records without any value go to the folder
     ``discards`` if that is given. Further options go to ``load_rows``.
     """
-    parsed = parse_records(
+    records = parse_records(
         target.spark.read,
         path,
         schema or fields_of(target, file_column),
@@ -65,13 +69,15 @@ def load_files(
         discard_blank=discards is not None,
     )
     rejected = discarded = 0
-    if rejects is not None:
-        rejected = _set_aside(parsed, BAD, rejects.folder, record_format)
-        rejects.enforce(rejected)
-    if discards is not None:
-        discarded = _set_aside(parsed, BLANK, discards, record_format)
-    good = failing_on_bad(parsed) if rejects is None else with_outcome(parsed, GOOD)
-    report = load_rows(typed_rows(good, file_column), target, match=Match.NAME, **options)
+    with stored(records) if rejects or discards else nullcontext(records) as parsed:
+        if rejects is not None:
+            rejected = _set_aside(parsed, BAD, rejects.folder, record_format)
+            rejects.enforce(rejected)
+        if discards is not None:
+            discarded = _set_aside(parsed, BLANK, discards, record_format)
+        good = failing_on_bad(parsed) if rejects is None else with_outcome(parsed, GOOD)
+        report = load_rows(typed_rows(good, file_column), target, match=Match.NAME, **options)
+    log.info("%s: %d records rejected, %d discarded", path, rejected, discarded)
     return replace(report, rows_rejected=rejected, rows_discarded=discarded)
 
 
@@ -93,10 +99,9 @@ def load_each_file(
     schema = schema or fields_of(target, file_column)
     records = parse_records(target.spark.read, path, schema, record_format)
     is_bad = F.col(OUTCOME) == BAD
-    needed = [FILE_NAME, OUTCOME, BAD_FIELD, F.when(is_bad, F.col(RECORD)).alias(RECORD), ROW]
     past_limit = F.lit(False) if rejects.limit is None else F.count_if(is_bad) > rejects.limit
 
-    with storage.materialized(records.select(needed)) as parsed:
+    with stored(records) as parsed:
         _set_aside(parsed, BAD, rejects.folder, record_format)
         files = storage.materialize(
             parsed.groupBy(FILE_NAME).agg(

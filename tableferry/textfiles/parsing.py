@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 from tableferry.frames import any_of, computed_once, first_that_applies
 from tableferry.functions.schemas import declared_length, is_required
 from tableferry.functions.text import from_text
+from tableferry.storage import materialized
 from tableferry.textfiles.formats import RecordFormat, field_name
 from tableferry.textfiles.records import (
     BLOCK_START,
@@ -67,6 +70,16 @@ def parse_records(
     )
 
 
+def stored(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep parsed records for the length of a ``with`` block, so that several outputs can use them.
+
+    Parsing costs several times as much as writing and reading its result. The text of good records
+    is not kept.
+    """
+    text = F.when(F.col(OUTCOME) != GOOD, F.col(RECORD)).alias(RECORD)
+    return materialized(parsed.select(FILE_NAME, text, OUTCOME, BAD_FIELD, ROW))
+
+
 def with_outcome(parsed: DataFrame, outcome: str) -> DataFrame:
     """Keep the parsed records that have one outcome."""
     return parsed.where(F.col(OUTCOME) == outcome)

@@ -61,11 +61,6 @@ LATE_NOVEMBER_OUTCOMES = f"""
 
 FAILS_WITH_PARTITION_NAMES = f"SELECT *, {REPORT_DAY} AS partition_name FROM fail_history"
 
-TOTALS_OF_BOTH_TABLES = f"""
-    SELECT partition_name, count(*) AS row_count, sum(amount) AS amount_sum
-    FROM (FROM {NAMED_REPLICA} UNION ALL BY NAME FROM {NAMED_TRADES}) GROUP BY partition_name
-"""
-
 REPLICA_WITH_EARLY_NOVEMBER = f"""
     SELECT * FROM {NAMED_REPLICA} WHERE partition_name <> 'NOV_241'
     UNION ALL

@@ -230,6 +230,14 @@ def test_the_number_of_shards_never_changes_the_result(spark, table, shards):
     assert all(left.high < right.low for left, right in zip(report.shards, report.shards[1:]))
 
 
+def test_one_failed_shard_fails_the_whole_copy(spark, table, like_a_cluster):
+    rows = spark.range(100).withColumn("sound", F.assert_true(F.col("id") != 99).isNull())
+    target = table("t").create(rows.schema)
+    with pytest.raises(PySparkException):
+        ferry.copy_sharded(ferry.View(rows), target, "id", 5)
+    assert target.count() == 0
+
+
 def test_a_sharded_copy_can_replace_one_partition(source, target):
     ferry.copy_sharded(source, target, "id", 2, partition="A", mode="replace_partitions")
     assert ids(target) == [4, 5, 10, 11]

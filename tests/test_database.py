@@ -108,6 +108,8 @@ def test_a_table_can_be_created_in_a_database(spark, database):
     ferry.copy_table(named(spark, (1, None), (2, "b")), database.table("fresh"), mode="create")
     assert ids(database.table("fresh")) == [1, 2]
     assert declared_length(database.table("fresh").schema["name"]) == 5
+    with pytest.raises(errors.TargetExists):
+        ferry.copy_table(named(spark, (3, "c")), database.table("fresh"), mode="create")
 
 
 def test_a_sharded_copy_reads_each_range_and_the_null_keys(spark, table, database):

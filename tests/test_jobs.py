@@ -83,7 +83,8 @@ def test_scripts_are_split_outside_quotes_and_comments():
 
 
 def test_bound_values_arrive_unchanged(spark):
-    for value in ["O'RBIT \\ ${x} :a", -3, True, None, date(2024, 2, 29), datetime(2024, 1, 2, 3)]:
+    texts = ["O'RBIT \\ ${x} :a", "'", "", "\\'"]
+    for value in [*texts, -3, True, None, date(2024, 2, 29), datetime(2024, 1, 2, 3)]:
         text = bind("SELECT :a, ':a', 1::int -- :unknown", {"a": value})
         assert spark.sql(text).first() == (value, ":a", 1)
     with pytest.raises(OptionError):

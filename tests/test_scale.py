@@ -69,7 +69,7 @@ def test_the_join_on_a_dominant_account_is_split(spark, data_root, tiny_skew_lim
         rows.createOrReplaceTempView(f"skewed_{name}")
     wide = spark.sql(query_copies.WIDE_TRADES, {name: f"skewed_{name}" for name in names})
     wide.collect()
-    assert re.search(r"SortMergeJoin\(skew=true\) \[account_id", plan(wide))
+    assert re.search(r"Join\(skew=true\) \[account_id", plan(wide))
 
 
 def test_the_children_of_one_node_are_spread_over_tasks(spark, monkeypatch, tiny_skew_limits):
