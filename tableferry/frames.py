@@ -55,6 +55,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left | right, conditions, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where all of the conditions are."""
+    return reduce(lambda left, right: left & right, conditions, F.lit(True))
+
+
 def first_that_applies(cases: Iterable[tuple[Column, str]]) -> Column:
     """Return the label of the first true condition, or null."""
     labels = [F.when(condition, label) for condition, label in cases]

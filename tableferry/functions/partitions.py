@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import OptionError
-from tableferry.frames import any_of, columns, constant
+from tableferry.frames import all_of, any_of, column, columns, constant
 from tableferry.functions.datetimes import COMPACT_DATE, format_date
 
 PARTITION = "partition_name"
@@ -19,8 +21,10 @@ SUBPARTITION = "subpartition_name"
 RULES = ("day", "half_month", "month", "range", "value")
 FIRST_HALF_DAYS = 15
 
-# Beyond this many separate ranges of days, a scan is narrowed by their overall span instead.
-_MAX_DAY_RANGES = 32
+# Beyond this many partitions, a scan is narrowed only by their overall span of days.
+_MAX_COMPARED_PARTITIONS = 32
+
+_OPERATORS = {"=": operator.eq, ">=": operator.ge, "<": operator.lt}
 
 
 @dataclass(frozen=True)
@@ -127,21 +131,27 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Partition:
-    """One partition or subpartition. Rows whose deciding value is null share one without a name."""
+    """One partition or subpartition. Rows whose deciding value is null share one without a name.
+
+    If it was found in a table, it also knows its days or its ``value``, and its ``sub_value``.
+    """
 
     name: str | None
     first_day: date | None = None
     last_day: date | None = None
-
-    @property
-    def day_after(self) -> date | None:
-        """The first day past a calendar partition; None if it runs to the end of the calendar."""
-        return self.last_day + timedelta(days=1) if self.last_day < date.max else None
-
-    def covers(self, value: Column) -> Column:
-        """True where a date or timestamp lies within a calendar partition."""
-        begun = value >= constant(self.first_day)
-        return begun & (value < constant(self.day_after)) if self.day_after else begun
+    value: Any = None
+    sub_value: Any = None
+
+    def comparisons(self, partitioning: Partitioning) -> list[tuple[str, str, Any]]:
+        """Return what is known of its rows, each as a column, an operator and a constant."""
+        has_end = self.last_day not in (None, date.max)
+        candidates = [
+            (partitioning.column, "=", self.value),
+            (partitioning.column, ">=", self.first_day),
+            (partitioning.column, "<", self.last_day + timedelta(days=1) if has_end else None),
+            (partitioning.sub_column, "=", self.sub_value),
+        ]
+        return [(name, sign, bound) for name, sign, bound in candidates if bound is not None]
 
 
 @dataclass(frozen=True)
@@ -169,11 +179,18 @@ class PartitionSet:
         chosen = F.col(self.level).isin([name for name in self.names if name is not None])
         return chosen | F.col(self.level).isNull() if None in self.names else chosen
 
-    def by_day(self, value: Column) -> Column:
-        """A plain range test that those rows pass too, which files and databases can apply."""
-        if any(member.first_day is None for member in self.members):
-            return F.lit(True)
-        ranges = sorted({(member.first_day, member.last_day) for member in self.members})
-        if len(ranges) > _MAX_DAY_RANGES:
-            ranges = [(ranges[0][0], ranges[-1][1])]
-        return any_of(Partition(None, *days).covers(value) for days in ranges)
+    def by_value(self, partitioning: Partitioning) -> Column:
+        """Plain comparisons that those rows pass too, and that files and databases can apply."""
+        members = self.members
+        if len(members) > _MAX_COMPARED_PARTITIONS:
+            if any(member.first_day is None for member in members):
+                return F.lit(True)
+            span = min(m.first_day for m in members), max(m.last_day for m in members)
+            members = [Partition(None, *span)]
+        return any_of(
+            all_of(
+                _OPERATORS[sign](column(name), constant(bound))
+                for name, sign, bound in member.comparisons(partitioning)
+            )
+            for member in members
+        )

@@ -114,13 +114,11 @@ def definition_lines(inventory: DataFrame, db: str) -> DataFrame:
     """
     listed = inventory.where(F.col("db_name") == db)
     place = F.struct("column_no", "column_name")
-    ends = listed.groupBy(TABLE).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    edges = ends.select(
-        *TABLE,
-        F.explode(F.array_distinct(F.array("first.column_name", "last.column_name"))).alias("name"),
-        F.col("first.column_name").alias("opening"),
-        F.col("last.column_name").alias("closing"),
-    ).withColumnRenamed("name", "column_name")
+    ends = listed.groupBy(TABLE).agg(
+        F.min(place)["column_name"].alias("opening"), F.max(place)["column_name"].alias("closing")
+    )
+    either_end = F.explode(F.array_distinct(F.array("opening", "closing")))
+    edges = ends.withColumn("column_name", either_end)
 
     owner, table, name = map(_in_quotes, [*TABLE, "column_name"])
     length = F.format_string("(%d)", "data_length")

@@ -66,6 +66,7 @@ def compare_counts(source: Table, target: Table) -> DataFrame:
     """
     if source.partitioning and target.partitioning:
         sides = [count_by_partition(t.read(), t.partitioning, PARTITION) for t in (source, target)]
+        sides = [side.select(PARTITION, "row_count") for side in sides]
         partials = _also_as_whole(_both_sides(*sides))
     else:
         whole = [F.lit(WHOLE_TABLE).alias(PARTITION), F.count("*").alias("row_count")]

@@ -134,26 +134,31 @@ def find_partitions(
 
     rows = table.partition_values(level, accepts)
     found = collect_per_partition(count_by_partition(rows, partitioning, level))
-    members = [Partition(row[level], row.first_day, row.last_day) for row in found]
+    members = [Partition(*described) for *described, _ in found]
     members.sort(key=lambda member: (member.first_day or date.min, member.name or ""))
     return PartitionSet(level, tuple(member for member in members if accepts(member.name)))
 
 
 def count_by_partition(rows: DataFrame, partitioning: Partitioning, level: str) -> DataFrame:
-    """Return each partition's name, ``first_day``, ``last_day`` and ``row_count``.
+    """Return the fields of each ``Partition``, its name being ``level``, and its ``row_count``.
 
     Rows are grouped by date first, so that a name is built once per partition instead of per row.
     """
-    value, *sub_value = columns(partitioning.columns)
-    keys = [(partitioning.first_day(value) if partitioning.by_calendar else value).alias("value")]
-    if level == SUBPARTITION:
-        keys.append(sub_value[0].alias("sub_value"))
-    day = F.col("value") if partitioning.by_calendar else F.lit(None).cast("date")
-    return rows.groupBy(keys).count().select(
-        partitioning.name(level, F.col("value"), F.col("sub_value")).alias(level),
-        day.alias("first_day"),
-        partitioning.last_day(day).alias("last_day"),
-        F.col("count").alias("row_count"),
+    value, unknown = column(partitioning.column), F.lit(None)
+    by_calendar = partitioning.by_calendar
+    counts = rows.groupBy(
+        (partitioning.first_day(value) if by_calendar else unknown.cast("date")).alias("first_day"),
+        (unknown if by_calendar else value).alias("value"),
+        (column(partitioning.sub_column) if level == SUBPARTITION else unknown).alias("sub_value"),
+    ).agg(F.count("*").alias("row_count"))
+    deciding = F.col("first_day" if by_calendar else "value")
+    return counts.select(
+        partitioning.name(level, deciding, F.col("sub_value")).alias(level),
+        "first_day",
+        partitioning.last_day(F.col("first_day")).alias("last_day"),
+        "value",
+        "sub_value",
+        "row_count",
     )
 
 

@@ -25,7 +25,7 @@ from tableferry import storage
 from tableferry.errors import CountMismatch, OptionError, TargetExists
 from tableferry.frames import Condition, quoted, small_frame
 from tableferry.functions.keys import KeyRange, with_shard_numbers
-from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
+from tableferry.functions.partitions import PARTITION, Partition, Partitioning, PartitionSet
 from tableferry.functions.schemas import declared_length, field_named, type_class
 from tableferry.functions.sqltext import without_semicolon
 from tableferry.sources.table import Target, View, staging_name
@@ -187,7 +187,9 @@ class DatabaseTable(Target):
         """Replace rows in one transaction. ``where`` is SQL text that the database evaluates."""
         if where is not None and (not isinstance(where, str) or "\\" in where):
             raise OptionError("a condition for a database must be SQL text without backslashes")
-        spans = ["1 = 1"] if partitions is None else self._day_ranges(partitions)
+        spans = ["1 = 1"]
+        if partitions is not None:
+            spans = [self._condition(member, partitions.level) for member in partitions.members]
         narrowed = f" AND ({where})" if where else ""
         deletions = [f"DELETE FROM {self.name} WHERE {span}{narrowed}" for span in spans]
         return self._load(rows, deletions)
@@ -212,24 +214,17 @@ class DatabaseTable(Target):
     def _quoted(self, name: str) -> str:
         return self.database.quote(field_named(self.schema, name).name)
 
-    def _day_ranges(self, partitions: PartitionSet) -> list[str]:
-        """Describe each partition as a range of days, which any database can delete."""
-        deciding = field_named(self.schema, self.require_partitioning().column)
-        if partitions.level != PARTITION or any(m.first_day is None for m in partitions.members):
-            raise OptionError("in a database, only whole calendar partitions can be replaced")
-
-        def start_of(day: date) -> str:
-            is_date = type_class(deciding) == "date"
-            return _literal(day if is_date else datetime.combine(day, time()))
-
-        name = self.database.quote(deciding.name)
-        spans = []
-        for member in partitions.members:
-            span = f"{name} >= {start_of(member.first_day)}"
-            if member.day_after is not None:
-                span += f" AND {name} < {start_of(member.day_after)}"
-            spans.append(span)
-        return spans
+    def _condition(self, partition: Partition, level: str) -> str:
+        """Describe a partition by its days or values, which any database can delete by."""
+        comparisons = partition.comparisons(self.require_partitioning(level))
+        if len({name for name, _, _ in comparisons}) < (1 if level == PARTITION else 2):
+            raise OptionError(f"{self.name} cannot tell which of its rows are in {partition.name}")
+        tests = []
+        for name, sign, bound in comparisons:
+            if type(bound) is date and type_class(field_named(self.schema, name)) == "timestamp":
+                bound = datetime.combine(bound, time())
+            tests.append(f"{self._quoted(name)} {sign} {_literal(bound)}")
+        return " AND ".join(tests)
 
     def _write_new(self, rows: DataFrame, column_types: str) -> None:
         options = {**self.database.options, "numPartitions": str(self.database.connections)}
@@ -276,15 +271,17 @@ def _text_types(schema: StructType) -> str:
     return ", ".join(f"{quoted(name)} VARCHAR({size})" for name, size in lengths.items() if size)
 
 
-def _literal(bound: object) -> str:
-    """Write the bound of a range in the syntax that all JDBC databases accept."""
-    if isinstance(bound, datetime):
-        return f"{{ts '{bound.isoformat(' ')}'}}"
-    if isinstance(bound, date):
-        return f"{{d '{bound.isoformat()}'}}"
-    if isinstance(bound, (int, Decimal)):
-        return format(Decimal(bound), "f")
-    raise OptionError("a range needs an exact number, a date or a timestamp as its key")
+def _literal(value: object) -> str:
+    """Write a value in the syntax that all JDBC databases read alike."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ')}'}}"
+    if isinstance(value, date):
+        return f"{{d '{value.isoformat()}'}}"
+    if isinstance(value, (int, Decimal)):
+        return format(Decimal(value), "f")
+    if isinstance(value, str) and "\\" not in value:
+        return "'" + value.replace("'", "''") + "'"
+    raise OptionError(f"{value!r} cannot be sent to a database as a bound or partition value")
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.errors import OptionError
-from tableferry.frames import Condition, column, columns
+from tableferry.frames import Condition, columns
 from tableferry.functions.keys import SHARD, KeyRange, with_shard_numbers
 from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
 from tableferry.functions.sqltext import without_semicolon
@@ -47,7 +47,7 @@ class Table(ABC):
         partitioning = self.require_partitioning(partitions.level if partitions else PARTITION)
         if partitions is None:
             return partitioning.label(self._scan())
-        narrowed = self._scan().where(partitions.by_day(column(partitioning.column)))
+        narrowed = self._scan().where(partitions.by_value(partitioning))
         return partitioning.label(narrowed).where(partitions.by_name())
 
     def read_ranges(

@@ -97,6 +97,23 @@ def test_partitions_and_filters_become_deletes(spark, database, day_type):
     assert ids(target) == [0, 3, 12, 21]
 
 
+def test_a_subpartition_is_replaced_without_its_siblings(spark, database):
+    database.execute("CREATE TABLE t (id INT, region INT, feed VARCHAR(9))")
+    by_feed = ferry.Partitioning("value", "region", "feed")
+    target = database.table("t", by_feed)
+    places = [(1, "O'RBIT"), (1, "LUMEN"), (2, "O'RBIT"), (3, None)]
+
+    def source(first_id):
+        rows = [(n, *place) for n, place in enumerate(places, first_id)]
+        return ferry.View(frame(spark, "id INT, region INT, feed VARCHAR(9)", rows), "s", by_feed)
+
+    ferry.copy_table(source(0), target)
+    ferry.copy_table(source(10), target, subpartition="^1_O", mode="replace_partitions")
+    with pytest.raises(errors.OptionError):
+        ferry.copy_table(source(20), target, subpartition="^3", mode="replace_partitions")
+    assert ids(target) == [1, 2, 3, 10]
+
+
 def test_a_query_is_described_by_its_database(table, database, target):
     query = database.query("SELECT id * 2 AS twice, name FROM t -- all rows\n;")
     ferry.copy_table(query, table("landed"), mode="create")

@@ -107,6 +107,28 @@ def test_deep_and_wide_trees_match_a_plain_walk(spark, like_a_cluster, any_size)
     }
 
 
+def test_random_tangles_match_following_parents_one_by_one(spark, any_size):
+    chance = random.Random(4)
+    names = ["A", *map(str, range(14))]
+    forests = [{n: chance.choice([*names * 2, None, "gone"]) for n in names} for _ in range(150)]
+
+    def fate(parents, node):
+        for _ in names:
+            if node == "A" or node not in parents or parents[node] is None:
+                return {"A": "ok", "gone": "missing_parent"}.get(node, "other_root")
+            node = parents[node]
+        return "cycle"
+
+    rows = [(number, *edge) for number, parents in enumerate(forests) for edge in parents.items()]
+    trees = ferry.Hierarchy(frame(spark, "t INT, child STRING, parent STRING", rows), "A", tree="t")
+    fates = {(row.t, row.node): row.fate for row in trees.validate().collect()}
+    assert fates == {(number, node): fate(forests[number], node) for number, node, _ in rows}
+    walks = [walk([edge for edge in parents.items() if edge[0] != "A"], "A") for parents in forests]
+    assert set(trees.nested_sets().collect()) == {
+        (number, node, parent, *walks[number].get(node, (1, 1))) for number, node, parent in rows
+    }
+
+
 def test_each_version_is_a_tree_of_its_own(spark):
     rows = [(1, 2, 1), (1, 3, 2), (2, 2, 3), (2, 3, 1)]
     versions = frame(spark, "version INT, child INT, parent INT", rows)

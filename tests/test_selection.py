@@ -127,11 +127,12 @@ def test_small_caps_apply_before_the_shuffle(spark):
 def test_derived_partitions_and_filters_reach_the_files(spark, tmp_path, days, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     days.write.parquet(str(tmp_path / "days"))
-    half_months = ferry.Partitioning("half_month", "day")
+    half_months = ferry.Partitioning("half_month", "day", "feed")
     source = ferry.FileTable(spark, str(tmp_path / "days"), partitioning=half_months)
-    text = plan(ferry.select_rows(source, partition="JAN_242", where="feed = 'X'").rows)
-    assert "GreaterThanOrEqual(day,2024-01-16), LessThan(day,2024-02-01)" in text
-    assert "EqualTo(feed,X)" in text and "Exchange" not in text
+    for choice in ({"partition": "JAN_242", "where": "feed = 'X'"}, {"subpartition": "JAN_242_X"}):
+        text = plan(ferry.select_rows(source, **choice).rows)
+        assert "GreaterThanOrEqual(day,2024-01-16), LessThan(day,2024-02-01)" in text
+        assert "EqualTo(feed,X)" in text and "Exchange" not in text
 
 
 def test_stored_partitions_are_pruned(table, days):

@@ -49,6 +49,7 @@ ACCOUNTS = [
     *[{"account_name": text, "mnemonic": text, "customer_code": text} for text in TEXTS],
     {"account_name": "😀" * 60, "credit_limit": -LARGEST, "opened_on": date(1900, 2, 28)},
     {"account_name": " x" * 30 + " ", "credit_limit": LARGEST, "created_ts": CLOCK_CHANGE},
+    {"account_name": "é" * 40_000},
     {"created_ts": datetime(1969, 12, 31, 23, 59, 59, 999_999), "opened_on": date(2050, 1, 1)},
 ]
 
