@@ -20,39 +20,18 @@ from tableferry.frames import column
 from tableferry.functions.partitions import Partitioning
 from tableferry.functions.schemas import declare
 from tableferry.functions.sqltext import bind
-from tableferry.operators import compaction, copy, merge, reconcile, swap
 from tableferry.operators.rejects import Rejects
 from tableferry.operators.selection import RecentDays
 from tableferry.plans import sql
+from tableferry.plans.actions import ACTIONS
 from tableferry.plans.job import Job, Parameters, Step, StepResult
-from tableferry.plans.resume import Progress, copy_resumable
+from tableferry.plans.resume import Progress
 from tableferry.sources import CatalogTable, Database, FileTable, Table, View
-from tableferry.textfiles.export import export_table
 from tableferry.textfiles.formats import format_from_settings
-from tableferry.textfiles.load import load_files
 from tableferry.textfiles.manifest import Export
 
 Description = Mapping[str, Any]
 
-# Each action's function, and how to find the number of rows in what that returns.
-ACTIONS: dict[str, tuple[Callable, Callable[[Any], int | None]]] = {
-    "copy_table": (copy.copy_table, lambda report: report.rows_written),
-    "copy_by_name": (copy.copy_by_name, lambda reports: sum(r.rows_written for r in reports)),
-    "copy_sharded": (copy.copy_sharded, lambda report: report.load.rows_written),
-    "copy_bucket": (copy.copy_bucket, lambda report: report.rows_written),
-    "copy_resumable": (copy_resumable, lambda _: None),
-    "safe_copy": (swap.safe_copy, int),
-    "clone_table": (swap.clone_table, lambda _: None),
-    "exchange_partition": (swap.exchange_partition, lambda _: None),
-    "compact_partitions": (compaction.compact_partitions, lambda _: None),
-    "verify_counts": (reconcile.verify_counts, int),
-    "repair_partitions": (reconcile.repair_partitions, lambda _: None),
-    "upsert": (merge.upsert, lambda report: report.keys_inserted + report.keys_replaced),
-    "delete_rows": (merge.delete_rows, int),
-    "update_rows": (merge.update_rows, int),
-    "export_table": (export_table, lambda export: export.manifest.record_count),
-    "load_files": (load_files, lambda report: report.rows_written),
-}
 SQL_ACTIONS = ("run_query", "run_script")
 
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
@@ -114,10 +93,10 @@ def _run_step(
     arguments = {
         name: readers[name](value) if name in readers else value for name, value in options.items()
     }
-    function, count_rows = ACTIONS[action]
+    function = ACTIONS[action].function
     if "spark" in inspect.signature(function).parameters:
         arguments["spark"] = spark
-    return StepResult(count_rows(function(**arguments)))
+    return StepResult(ACTIONS[action].count_rows(function(**arguments)))
 
 
 def _fill(value: Any, parameters: Parameters) -> Any:

@@ -236,6 +236,54 @@ def test_a_job_refreshes_named_partitions_between_databases(spark, audit):
     assert (records[0].num_rows, records[1].num_rows, records[3].count_star) == (2, 2, 1)
 
 
+FILE_JOB = """
+name = "organisation"
+stop_on_error = true
+
+[[steps]]
+name = "prepare"
+action = "create_table"
+target = "${units}"
+schema = "unit STRING NOT NULL, boss STRING, founded DATE"
+partitioning = { rule = "month", column = "founded" }
+
+[[steps]]
+name = "load"
+action = "load_files"
+path = "${folder}/units.dat"
+target = "${units}"
+record_format = { terminator = "\\n", date_masks = ["DD-MON-RR"] }
+rejects = { folder = "${folder}/rejects", limit = 1 }
+
+[[steps]]
+name = "number"
+action = "load_nested_sets"
+source = "${units}"
+target = "${units}_nested"
+mode = "create"
+root = "top"
+child = "unit"
+parent = "boss"
+
+[[steps]]
+name = "newest"
+action = "copy_table"
+source = "${units}"
+target = "${units}_newest"
+mode = "create"
+recent = { as_of = 2024-02-10, span = 5 }
+"""
+
+
+def test_a_job_loads_a_file_and_numbers_its_hierarchy(spark, table, tmp_path, audit):
+    (tmp_path / "units.dat").write_text("top||01-JAN-24\ndesk|top|01-FEB-24\n|nameless|\n")
+    job = ferry.job_from_description(spark, tomllib.loads(FILE_JOB))
+    run = ferry.run_job(job, audit, {"units": table("units").name, "folder": str(tmp_path)})
+    assert [record.num_rows for record in run.records] == [None, 2, 2, 1]
+    numbered = table("units_nested").read().select("unit", "left_no", "right_no")
+    assert sorted(numbered.collect()) == [("desk", 2, 3), ("top", 1, 4)]
+
+
 def test_an_unknown_action_is_refused_before_anything_runs(spark):
     with pytest.raises(OptionError):
         ferry.job_from_description(spark, {"name": "j", "steps": [{"name": "s", "action": "fly"}]})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import tableferry as ferry
 from tableferry import storage
+from tableferry.operators import ancestors
 from tableferry.warehouse import inspections, operations, query_copies
 from tests.helpers import ids, plan
 
@@ -73,6 +74,7 @@ def test_the_join_on_a_dominant_account_is_split(spark, data_root, tiny_skew_lim
 
 
 def test_the_children_of_one_node_are_spread_over_tasks(spark, monkeypatch, tiny_skew_limits):
+    monkeypatch.setattr(ancestors, "FEW_NODES", 0)
     materialize, shares = storage.materialize, []
 
     def measure(*arguments):
