@@ -69,11 +69,15 @@ def _audit_table(spark: SparkSession, place: str) -> Target:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job file, print a line for each step, and return 0 if all steps succeeded."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     parse = json.loads if options.job.suffix == ".json" else tomllib.loads
-    description = parse(options.job.read_text(encoding="utf-8"))
-    spark = build_session(description["name"])
-    job = job_from_description(spark, description)
+    try:
+        description = parse(options.job.read_text(encoding="utf-8"))
+        spark = build_session(options.job.stem)
+        job = job_from_description(spark, description)
+    except (OSError, ValueError) as error:
+        parser.error(f"{options.job}: {error}")
     try:
         run = run_job(job, _audit_table(spark, options.audit), dict(options.parameters))
     except JobFailed as failure:

@@ -39,21 +39,39 @@ _SORT_KEY = re.compile(r"(.+?)(?:\s+(asc|desc))?(?:\s+nulls\s+(first|last))?", r
 
 
 def job_from_description(spark: SparkSession, description: Description) -> Job:
-    """Build a job. Tables are looked up only when their step runs."""
+    """Build a job, checking its outline. Tables are looked up only when their step runs."""
     settings = dict(description)
     databases = settings.pop("databases", {})
+    _require_arguments("the job", Job, settings)
     steps = []
     for entry in settings.pop("steps"):
         options = dict(entry)
-        name, action = options.pop("name"), options.pop("action")
-        if action not in (*ACTIONS, *SQL_ACTIONS):
-            raise OptionError(f"step {name} has the unknown action {action!r}")
+        name, action = options.pop("name", None), options.pop("action", None)
         parameters = options.pop("parameters", {})
+        known = [*ACTIONS, *SQL_ACTIONS]
+        if name is None or action not in known:
+            raise OptionError(f"step {len(steps) + 1} needs a name and one of the actions {known}")
+        if action in ACTIONS:
+            _require_arguments(f"step {name}", _function_of(spark, action), options)
         run = partial(_run_step, spark, databases, action, options)
         steps.append(Step(name, run, parameters, statement=options.get("sql", action)))
     return Job(steps=steps, **settings)
 
 
+def _require_arguments(place: str, function: Callable, given: Description) -> None:
+    try:
+        inspect.signature(function).bind(**given)
+    except TypeError as error:
+        raise OptionError(f"{place}: {error}") from None
+
+
+def _function_of(spark: SparkSession, action: str) -> Callable:
+    """Return an action's function, with the session filled in if it takes one."""
+    function = ACTIONS[action].function
+    takes_session = "spark" in inspect.signature(function).parameters
+    return partial(function, spark) if takes_session else function
+
+
 def _run_step(
     spark: SparkSession,
     databases: Description,
@@ -93,10 +111,7 @@ def _run_step(
     arguments = {
         name: readers[name](value) if name in readers else value for name, value in options.items()
     }
-    function = ACTIONS[action].function
-    if "spark" in inspect.signature(function).parameters:
-        arguments["spark"] = spark
-    return StepResult(ACTIONS[action].count_rows(function(**arguments)))
+    return StepResult(ACTIONS[action].count_rows(_function_of(spark, action)(**arguments)))
 
 
 def _fill(value: Any, parameters: Parameters) -> Any:

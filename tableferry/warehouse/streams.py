@@ -41,11 +41,11 @@ class Replay:
         self.run = ferry.StreamRun(box.path("progress"))
         storage.make_folder(box.spark, self.inbox)
 
-    def stream_of(self, table: ferry.FileTable, *spread_by: str) -> DataFrame:
-        """Queue all rows of a table, out of order, and return the stream that will deliver them."""
-        rows = table.read().withColumn("arrival", hash_bucket(spread_by, ARRIVALS))
-        rows.write.parquet(self.waiting, partitionBy="arrival")
-        reader = self._spark.readStream.schema(table.schema)
+    def stream_of(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """Queue rows, out of order, and return the stream that will deliver them."""
+        queued = rows.withColumn("arrival", hash_bucket(spread_by, ARRIVALS))
+        queued.write.parquet(self.waiting, partitionBy="arrival")
+        reader = self._spark.readStream.schema(rows.schema)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def play(self, start: Callable[[], StreamingQuery]) -> None:
@@ -63,7 +63,7 @@ def stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     by_date_and_load = ferry.Partitioning("half_month", "business_date", LOAD_ID)
     target = box.table("replica").create_as(old_rows, by_date_and_load)
     replay = Replay(box)
-    trades = replay.stream_of(box.source("trades"), "created_ts")
+    trades = replay.stream_of(box.source("trades").read(), "trade_id")
     replay.play(lambda: ferry.copy_stream(trades, target, replay.run, where="category = 'Volumes'"))
     return with_names(target, PARTITION).drop(LOAD_ID)
 
@@ -99,7 +99,9 @@ def stream_upsert_fails(spark: SparkSession, data_dir: str) -> DataFrame:
     by_stripe = ferry.Partitioning("value", "id_stripe")
     target = box.table("fail_states").create(ferry.declare(FAIL_STATE_COLUMNS), by_stripe)
     replay = Replay(box)
-    reports = replay.stream_of(box.source("fail_history"), "report_date")
+    latest_by = ["report_date", "updated_ts", "amount"]
+    history = box.source("fail_history").read().select("fail_id", *latest_by)
+    reports = replay.stream_of(history, "report_date")
     reports = reports.withColumn("id_stripe", stripe(F.col("fail_id"), 1_000_000, stripes=1024))
     replay.play(
         lambda: ferry.keep_latest(
@@ -107,7 +109,7 @@ def stream_upsert_fails(spark: SparkSession, data_dir: str) -> DataFrame:
             target,
             replay.run,
             key=["fail_id", "id_stripe"],
-            latest_by=["report_date", "updated_ts", "amount"],
+            latest_by=latest_by,
             earliest={"first_reported": "report_date"},
         )
     )
@@ -120,8 +122,9 @@ def stream_reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     replica = box.source("trades_replica")
     counts = box.table("lag").create(ferry.declare(LAG_COLUMNS))
     replay = Replay(box)
-    trades = replay.stream_of(box.source("trades"), "created_ts")
     by = ["business_date", "source_code"]
+    bookings = box.source("trades").read().select("trade_id", *by, "created_ts")
+    trades = replay.stream_of(bookings, "trade_id")
     replay.play(
         lambda: ferry.track_lag(trades, replica, counts, replay.run, by=by, created="created_ts")
     )

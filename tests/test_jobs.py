@@ -284,6 +284,21 @@ def test_a_job_loads_a_file_and_numbers_its_hierarchy(spark, table, tmp_path, au
     assert sorted(numbered.collect()) == [("desk", 2, 3), ("top", 1, 4)]
 
 
-def test_an_unknown_action_is_refused_before_anything_runs(spark):
+@pytest.mark.parametrize(
+    "step",
+    [
+        {"name": "s", "action": "fly"},
+        {"action": "run_query", "sql": "SELECT 1"},
+        {"name": "s", "action": "copy_table", "source": "a"},
+        {"name": "s", "action": "copy_table", "source": "a", "target": "b", "were": "true"},
+    ],
+)
+def test_a_faulty_step_is_refused_before_anything_runs(spark, step):
     with pytest.raises(OptionError):
-        ferry.job_from_description(spark, {"name": "j", "steps": [{"name": "s", "action": "fly"}]})
+        ferry.job_from_description(spark, {"name": "j", "steps": [step]})
+
+
+def test_an_unreadable_job_file_is_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main([f"{tmp_path}/absent.toml", "--audit=unused"])
+    assert "absent.toml" in capsys.readouterr().err

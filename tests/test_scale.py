@@ -38,6 +38,7 @@ def tiny_skew_limits(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.files.minPartitionNum": 32,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
