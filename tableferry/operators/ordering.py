@@ -20,6 +20,9 @@ Order = Sequence[str | Column]
 # Offsets of up to this many runs, some tens of megabytes at most, are sent to every executor.
 MAX_BROADCAST_RUNS = 200_000
 
+# A limit merges the candidates of at most this many tasks, however many files are read.
+MAX_LIMIT_TASKS = 10_000
+
 _ORIGIN, _GROUP, _SLICE, _PLACE, _OFFSET = "_origin", "_group", "_slice", "_place", "_offset"
 
 
@@ -104,10 +107,16 @@ def _number_runs(placed: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     return numbered.drop(*run, _PLACE, _OFFSET)
 
 
+def limit_rows(rows: DataFrame, limit: int, order: Order = ()) -> DataFrame:
+    """Keep the first rows of an order, or any rows. Every task passes on only its own first."""
+    rows = rows.coalesce(MAX_LIMIT_TASKS)
+    return (rows.orderBy(*order) if order else rows).limit(limit)
+
+
 def first_rows(rows: DataFrame, order: Order, limit: int, name: str = "row_no") -> DataFrame:
     """Return the first ``limit`` rows of an order, with their place from 1 in a leading column.
 
-    Every task keeps only its own best rows, and just the final ``limit`` rows are numbered.
+    The window has no partitions, but sees only those rows.
     """
     place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(limit).select(place.alias(name), "*")
+    return limit_rows(rows, limit, order).select(place.alias(name), "*")

@@ -26,7 +26,7 @@ from tableferry.functions.partitions import (
     Partitioning,
     PartitionSet,
 )
-from tableferry.operators.ordering import Order, SortedRows
+from tableferry.operators.ordering import Order, SortedRows, limit_rows
 from tableferry.sources import Table
 from tableferry.storage import materialize
 
@@ -175,7 +175,7 @@ def _names_of_days(table: Table, first: date, last: date) -> set[str]:
 def cap_rows(rows: DataFrame, cap: int, order: Order = (), group: str | None = None) -> DataFrame:
     """Keep ``cap`` rows overall or of each group, without sending a whole group to one task."""
     if group is None:
-        return (rows.orderBy(*order) if order else rows).limit(cap)
+        return limit_rows(rows, cap, order)
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if cap > threshold:
         numbered = SortedRows(rows, order, by=[group]).numbered("_rank")
