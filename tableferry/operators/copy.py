@@ -21,6 +21,7 @@ from tableferry.operators.rejects import Rejects
 from tableferry.operators.selection import RecentDays, select_rows
 from tableferry.operators.shards import plan_ranges
 from tableferry.sources import CatalogTable, Database, Table, Target, View
+from tableferry.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,8 @@ def copy_table(
         source, partition=partition, subpartition=subpartition, recent=recent, where=where, cap=cap
     )
     return load_rows(
-        chosen.rows,
+        # Rejects are found in a pass of their own, which must see the same capped rows.
+        materialize(chosen.rows) if cap and rejects else chosen.rows,
         target,
         mode=mode,
         match=match,

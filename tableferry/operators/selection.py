@@ -28,7 +28,6 @@ from tableferry.functions.partitions import (
 )
 from tableferry.operators.ordering import Order, SortedRows, limit_rows
 from tableferry.sources import Table
-from tableferry.storage import materialize
 
 # How many days back a range without an end reaches.
 OPEN_END_DAYS = 750
@@ -83,7 +82,8 @@ def select_rows(
     partitions that cover any of its days. Only partitions that hold rows are ever chosen.
 
     ``cap`` limits the rows that pass ``where``, in each chosen partition or else overall; 0
-    keeps all. The first rows by ``cap_order`` are kept, or any if there is no such order.
+    keeps all. The first rows by ``cap_order`` are kept, or any if there is no such order, and
+    then not necessarily the same ones each time they are computed.
     """
     if cap < 0:
         raise OptionError("a cap cannot be negative")
@@ -92,8 +92,7 @@ def select_rows(
     if where is not None:
         rows = rows.where(expression(where))
     if cap:
-        # Stored, so that a second pass, such as the one for rejects, sees the same choice of rows.
-        rows = materialize(cap_rows(rows, cap, cap_order, partitions and partitions.level))
+        rows = cap_rows(rows, cap, cap_order, partitions and partitions.level)
     return Selection(rows.select(columns(source.schema.names)), rows, partitions)
 
 

@@ -138,7 +138,8 @@ def export_table(
         cap_order=order_by,
     )
     return export_rows(
-        chosen.labelled,
+        # Rows are set aside in a pass of their own, which must see the same capped rows.
+        storage.materialize(chosen.labelled) if cap else chosen.labelled,
         folder,
         record_format,
         name=source.name,

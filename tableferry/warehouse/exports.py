@@ -14,7 +14,7 @@ from tableferry.operators import inventory
 from tableferry.operators.profile import count_collisions
 from tableferry.textfiles.records import RECORD
 from tableferry.warehouse.sandbox import Sandbox
-from tableferry.warehouse.tables import source_rows
+from tableferry.warehouse.tables import REPORT_DAYS, source_rows
 
 # A separator that free text is unlikely to hold.
 RARE_SEPARATOR = ferry.Delimited(separator="`^|")
@@ -76,6 +76,21 @@ def export_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.records()
 
 
+def export_capped(spark: SparkSession, data_dir: str, cap: int = 50) -> DataFrame:
+    """Export each report day's 50 largest fails, each day to its own output."""
+    box = Sandbox(spark, data_dir)
+    amounts = box.source("fail_history").read().select("report_date", "fail_id", "amount")
+    export = ferry.export_table(
+        ferry.View(amounts, "largest_fails", REPORT_DAYS),
+        box.path("out"),
+        names=["fail_id", "amount"],
+        partition="P[0-9]{8}",
+        order_by=[F.desc_nulls_last("amount"), "fail_id"],
+        cap=cap,
+    )
+    return export.read_outputs()
+
+
 def export_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export two overlapping periods of fails to one output, which keeps a single header."""
     box = Sandbox(spark, data_dir)

@@ -61,6 +61,13 @@ FAIL_RECORDS_BY_DAY = f"""
       AND {_fits("`^|", "source_code remark")}
 """
 
+LARGEST_FAILS_BY_DAY = f"""
+    SELECT {REPORT_DAY} AS partition_name, fail_id, amount FROM fail_history
+    QUALIFY row_number() OVER (
+        PARTITION BY report_date ORDER BY amount DESC NULLS LAST, fail_id
+    ) <= 50
+"""
+
 OVERLAPPING_FAIL_RECORDS = f"""
     WITH records AS (
         SELECT report_date, {_record("|", "fail_id report_date amount")} FROM fail_history

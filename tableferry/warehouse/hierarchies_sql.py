@@ -19,7 +19,8 @@ def _walk(condition: str, root: str) -> str:
     return f"""
     WITH RECURSIVE taken AS (SELECT * FROM segments WHERE {condition}), {_NODES},
     walk AS (
-        SELECT DISTINCT version_no, '{root}' AS node, ['{root}'] AS path FROM taken
+        SELECT version_no, '{root}' AS node, ['{root}'] AS path
+        FROM (SELECT version_no FROM taken UNION SELECT coalesce(max(version_no), 0) FROM taken)
         UNION ALL
         SELECT n.version_no, n.node, list_append(w.path, n.node)
         FROM walk w JOIN nodes n ON n.version_no = w.version_no AND n.parent = w.node

@@ -59,6 +59,18 @@ LATE_NOVEMBER_OUTCOMES = f"""
     FROM {NAMED_TRADES} WHERE partition_name = 'NOV_242'
 """
 
+MONTHLY_FEED_COUNTS = f"""
+    SELECT subpartition_name, count(*) AS row_count
+    FROM (
+        SELECT strftime(business_date, 'M%Y%m_') || source_code AS subpartition_name
+        FROM trades_replica WHERE subpartition_name <> 'M202412_ORBIT'
+        UNION ALL
+        SELECT if(strftime(business_date, '%Y%m') = '202412', 'M202412_ORBIT', 'REJECTED')
+        FROM {NAMED_TRADES} WHERE partition_name IN ('NOV_242', 'DEC_242') AND source_code = 'ORBIT'
+    )
+    GROUP BY subpartition_name
+"""
+
 FAILS_WITH_PARTITION_NAMES = f"SELECT *, {REPORT_DAY} AS partition_name FROM fail_history"
 
 REPLICA_WITH_EARLY_NOVEMBER = f"""

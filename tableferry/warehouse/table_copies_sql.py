@@ -21,7 +21,10 @@ FIRST_LOAD_OUTCOMES = """
            count(*) AS rows_after, sum(amount) AS amount_sum
     FROM trades
     UNION ALL
-    SELECT 'filled', 'refused', count(*), count(*), sum(amount) FROM trades_replica
+    SELECT 'filled', if(count(*) > 0, 'refused', 'loaded'), count(*),
+           if(count(*) > 0, count(*), (SELECT count(*) FROM trades)),
+           if(count(*) > 0, sum(amount), (SELECT sum(amount) FROM trades))
+    FROM trades_replica
 """
 
 REPLICA_WITH_RECENT_ROWS = f"""
