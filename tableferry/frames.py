@@ -19,6 +19,9 @@ Condition = str | Column
 # More partitions than this mean that the wrong column was named as the deciding one.
 MAX_PARTITIONS = 200_000
 
+# So many rows of keys and figures take some tens of megabytes on every executor.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def quoted(name: str) -> str:
     """Quote a column name for Spark SQL, so that it may hold points and spaces."""
@@ -75,6 +78,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for a broadcast join if they are few; more of them are joined by a shuffle.
+
+    They are counted unless ``count`` bounds them, so pass rows that are cheap to read again.
+    """
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)
