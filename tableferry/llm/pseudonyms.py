@@ -37,6 +37,9 @@ MONTHS = (
 # The areas, groups and serials of United States social security numbers.
 _SSN_PARTS = [[area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)]
 
+# The first digits of payment cards.
+_CARD_INDUSTRIES = "23456"
+
 # The values of an address byte by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
@@ -92,7 +95,7 @@ def _email(match: re.Match, permute: Permute) -> str:
 
 def _card(match: re.Match, permute: Permute) -> str | None:
     digits = _bare(match[0])
-    if _luhn_digit(digits[:-1]) != digits[-1]:
+    if digits[0] not in _CARD_INDUSTRIES or _luhn_digit(digits[:-1]) != digits[-1]:
         return None
     payload = digits[0] + _scramble(digits[1:-1], permute)
     return _punctuated_like(match[0], payload + _luhn_digit(payload))
