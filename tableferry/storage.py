@@ -6,9 +6,10 @@ hands out folders for Spark to write to.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,29 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
+def merge_into(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to ``target`` or, if that is a folder already, its contents into it."""
+    if not exists(spark, target):
+        move(spark, path, target)
+        return
+    for name in list_names(spark, path):
+        merge_into(spark, f"{path}/{name}", f"{target}/{name}")
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """Count the names in a path's absolute form, up to the first that holds a wildcard."""
+    system, location = _locate(spark, re.split(r"[^/]*[*?{\[]", path)[0] or ".")
+    return system.makeQualified(location).depth()
+
+
+def data_bytes(spark: SparkSession, folder: str) -> int:
+    """Add up the sizes of a folder's files, leaving out its entries that begin with "_"."""
+    system, location = _locate(spark, folder)
+    hidden = [status.getPath() for status in system.globStatus(location.suffix("/_*")) or []]
+    total, *others = (system.getContentSummary(path).getLength() for path in [location, *hidden])
+    return total - sum(others)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Return the contents of a small file."""
     system, location = _locate(spark, path)
@@ -66,12 +90,13 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, creating its folder if needed."""
+def write_bytes(spark: SparkSession, path: str, content: bytes | Iterable[bytes]) -> None:
+    """Write a small file, whole or piece by piece, creating its folder if needed."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(content)
+        for piece in [content] if isinstance(content, bytes) else content:
+            stream.write(piece)
     finally:
         stream.close()
 
