@@ -8,6 +8,7 @@ room in all three. Only a document that is longer than a sequence is ever cut.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
@@ -22,7 +23,8 @@ from tableferry.functions.schemas import extend
 from tableferry.llm.arrays import binary_slices, offsets_of
 from tableferry.llm.encoding import Encoder
 from tableferry.llm.tasks import document_id, map_texts, settle, ship_package, whole_text
-from tableferry.storage import unique_id
+
+_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -93,35 +95,49 @@ def cut_pieces(
     return map_texts(documents.select(document_id(), whole_text()), cut, schema)
 
 
+def estimate_pieces(documents: DataFrame, max_tokens: int = 2048) -> int:
+    """Estimate generously, without encoding anything, how many pieces ``cut_pieces`` will make."""
+    pieces = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / max_tokens) + 1
+    return documents.agg(F.sum(pieces)).first()[0] or 0
+
+
 def pack_pieces(
-    pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = 8192
+    pieces: DataFrame,
+    capacity: Capacity = Capacity(),
+    *,
+    pool_pieces: int = 8192,
+    expected_pieces: int | None = None,
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, replacing columns of these names.
 
-    Only ``length`` is read, null counting as 0, and the other columns travel along. Pieces are
-    dealt into pools of about ``pool_pieces`` whatever their ids, lengths or sources, and each pool
-    is packed by one task. That costs about one part-filled sequence for each pool. Every row is
-    placed, repeated or not; among equally good sequences it takes the oldest. No rows give no rows.
+    Pieces are dealt in turn into pools of about ``pool_pieces``, whatever their ids, lengths or
+    sources, and each pool is packed by one task. That costs about one part-filled sequence for each
+    pool. Unless ``expected_pieces`` is given, they are first stored in order to be counted.
+
+    A null ``length`` counts as 0, and equal lengths go by ``doc_id`` and ``piece``. Other columns
+    travel along. Every row is placed, repeated or not; among equally good sequences it takes the
+    oldest. No rows give no rows.
     """
     if pool_pieces < 1:
         raise OptionError("pool_pieces must be positive")
     ship_package(pieces.sparkSession)
-    row, pool = f"_{unique_id()}", f"_{unique_id()}"
     pieces = pieces.drop("sequence_id", "offset")
+    if expected_pieces is None:
+        pieces = settle(pieces)
+        expected_pieces = pieces.count()
+    pools = max(1, math.ceil(expected_pieces / pool_pieces))
     schema = extend(pieces.schema.toNullable(), "sequence_id BIGINT, offset BIGINT")
-    numbered = settle(pieces.withColumn(row, F.monotonically_increasing_id()))
-    pools = max(1, math.ceil(numbered.count() / pool_pieces))
-
-    def pack(members: pa.Table) -> pa.Table:
-        lengths = members["length"].fill_null(0).to_numpy()
-        longest_first = np.lexsort([members[row].to_numpy(), -lengths])
-        sequences, offsets = best_fit(lengths[longest_first], capacity)[:, longest_first.argsort()]
-        sequences = sequences * pools + members[pool][0].as_py()
-        columns = [*members.drop_columns([row, pool]).columns, sequences, offsets]
-        return pa.table(columns, schema.names)
-
-    dealt = numbered.withColumn(pool, F.pmod(F.xxhash64(row), F.lit(pools)))
-    return dealt.repartition(pools, pool).groupBy(pool).applyInArrow(pack, schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            pool = pa.Table.from_batches(batches).sort_by(_LONGEST_FIRST)
+            sequences, offsets = best_fit(pool["length"].fill_null(0).to_numpy(), capacity)
+            *columns, numbers = pool.columns
+            sequences = sequences * pools + numbers[0].as_py()
+            yield from pa.table([*columns, sequences, offsets], schema.names).to_batches(1024)
+
+    dealt = pieces.repartition(pools).withColumn("sequence_id", F.spark_partition_id())
+    return dealt.mapInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
