@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.frames import broadcast_if_small, columns
-from tableferry.llm import drop_near_duplicates, mask_secrets, pack_pieces, queries
+from tableferry.llm import drop_near_duplicates, mask_secrets, queries
+from tableferry.llm.packing import estimate_pieces, pack_pieces
 from tableferry.llm.tasks import settle
 from tableferry.storage import unique_id
 
@@ -52,7 +53,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every piece of every row, with its token ids and its place in a sequence."""
-    packed = pack_pieces(queries.training_pieces(docs), queries.SEQUENCE)
+    expected = estimate_pieces(docs, queries.SEQUENCE.tokens)
+    packed = pack_pieces(queries.training_pieces(docs), queries.SEQUENCE, expected_pieces=expected)
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
