@@ -7,18 +7,14 @@ from datetime import date
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.errors import OptionError
 from tableferry.functions.sqltext import literal
 
 Condition = str | Column
 
-# More partitions than this mean that the wrong column was named as the deciding one.
-MAX_PARTITIONS = 200_000
-
 # So many rows of keys and figures take some tens of megabytes on every executor.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -54,8 +50,10 @@ def holds(condition: Condition) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one of the conditions is."""
-    return reduce(lambda left, right: left | right, conditions, F.lit(False))
+    """True where at least one of the conditions is. Thousands of them still make a flat tree."""
+    conditions = list(conditions) or [F.lit(False)]
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:]) if middle else conditions[0]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -108,14 +106,6 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.table(values), schema)
 
 
-def collect_per_partition(summary: DataFrame) -> list[Row]:
-    """Fetch a summary that has one row for each partition of a table, if that is a sane number."""
-    found = summary.take(MAX_PARTITIONS + 1)
-    if len(found) > MAX_PARTITIONS:
-        raise OptionError(f"the rows fall into more than {MAX_PARTITIONS} partitions")
-    return found
-
-
 class Tally:
     """Figures that are gathered while ``rows`` is written, at no extra pass over the data.
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Container, Iterable, Mapping
+import calendar
+import re
+from collections import defaultdict
+from collections.abc import Container, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Any
@@ -12,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import OptionError
-from tableferry.frames import all_of, any_of, column, columns, constant
+from tableferry.frames import any_of, column, columns, constant, quoted
 from tableferry.functions.datetimes import COMPACT_DATE, format_date
+from tableferry.functions.sqltext import literal
 
 PARTITION = "partition_name"
 SUBPARTITION = "subpartition_name"
@@ -21,10 +25,12 @@ SUBPARTITION = "subpartition_name"
 RULES = ("day", "half_month", "month", "range", "value")
 FIRST_HALF_DAYS = 15
 
-# Beyond this many partitions, a scan is narrowed only by their overall span of days.
-_MAX_COMPARED_PARTITIONS = 32
-
-_OPERATORS = {"=": operator.eq, ">=": operator.ge, "<": operator.lt}
+_MONTHS = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
+_NAMES = {
+    "day": r"P(?P<year>[0-9]{4})(?P<month>[0-9]{2})(?P<day>[0-9]{2})",
+    "half_month": r"(?P<month>[A-Z]{3})_(?P<year>[0-9]{2})(?P<half>[12])",
+    "month": r"M(?P<year>[0-9]{4})(?P<month>[0-9]{2})",
+}
 
 
 @dataclass(frozen=True)
@@ -117,14 +123,48 @@ class Partitioning:
         middle = F.date_add(F.trunc(day, "month"), FIRST_HALF_DAYS - 1)
         return F.when(day <= middle, middle).otherwise(F.last_day(day))
 
-    def _of_range(self, day: Column, attribute: str) -> Column:
-        """Return an attribute of the named range that covers a day; null after the last range."""
+    def partition_named(self, name: str, level: str = PARTITION) -> Partition:
+        """Work out from its name which rows a partition holds. Two-digit years are 1950 to 2049.
+
+        Values come back as text. Those of a ``value`` subpartition stay unknown unless its name
+        holds exactly one underscore.
+        """
+        if not self.by_calendar:
+            values = [name] if level == PARTITION else name.split("_")
+            known = len(values) == self.levels.index(level) + 1
+            return Partition(name, None, None, *values) if known else Partition(name)
+        own = _NAMES.get(self.rule) or "|".join(map(re.escape, self.last_days))
+        sub_value = "(?P<sub>)" if level == PARTITION else "(?:_(?P<sub>.*))?"
+        if found := re.fullmatch(f"(?P<own>{own}){sub_value}", name, re.DOTALL):
+            with suppress(ValueError):
+                days = self._days_of(found)
+                return Partition(name, *days, sub_value=None if level == PARTITION else found["sub"])
+        raise OptionError(f"{name!r} is no name of a partition by {self.rule}")
+
+    def _days_of(self, name: re.Match) -> tuple[date, date]:
+        if self.rule == "range":
+            return next((x.first_day, x.last_day) for x in self._ranges() if x.name == name["own"])
+        if self.rule == "half_month":
+            year, month = 1950 + (int(name["year"]) - 50) % 100, _MONTHS.index(name["month"]) + 1
+        else:
+            year, month = int(name["year"]), int(name["month"])
+        first, last = 1, calendar.monthrange(year, month)[1]
+        if self.rule == "day":
+            first = last = int(name["day"])
+        elif self.rule == "half_month":
+            first, last = (1, FIRST_HALF_DAYS) if name["half"] == "1" else (FIRST_HALF_DAYS + 1, last)
+        return date(year, month, first), date(year, month, last)
+
+    def _ranges(self) -> list[Partition]:
         ends = sorted((date.fromisoformat(str(end)), name) for name, end in self.last_days.items())
         starts = [date.min, *[end + timedelta(days=1) for end, _ in ends[:-1]]]
-        ranges = [Partition(name, start, end) for start, (end, name) in zip(starts, ends)]
+        return [Partition(name, start, end) for start, (end, name) in zip(starts, ends)]
+
+    def _of_range(self, day: Column, attribute: str) -> Column:
+        """Return an attribute of the named range that covers a day; null after the last range."""
         cases = [
             F.when(day <= constant(named.last_day), constant(getattr(named, attribute)))
-            for named in ranges
+            for named in self._ranges()
         ]
         return F.coalesce(*cases)
 
@@ -180,17 +220,44 @@ class PartitionSet:
         return chosen | F.col(self.level).isNull() if None in self.names else chosen
 
     def by_value(self, partitioning: Partitioning) -> Column:
-        """Plain comparisons that those rows pass too, and that files and databases can apply."""
-        members = self.members
-        if len(members) > _MAX_COMPARED_PARTITIONS:
-            if any(member.first_day is None for member in members):
-                return F.lit(True)
-            span = min(m.first_day for m in members), max(m.last_day for m in members)
-            members = [Partition(None, *span)]
+        """Plain comparisons that those rows pass too, and that files and databases can apply.
+
+        Neighbouring days merge into ranges and values into lists, however many partitions there are.
+        """
+        by_sub_value = defaultdict(list)
+        for member in self.members:
+            by_sub_value[member.sub_value].append(member)
+        sharing_cover = defaultdict(list)
+        for sub_value, members in by_sub_value.items():
+            sharing_cover[_cover(members)].append(sub_value)
         return any_of(
-            all_of(
-                _OPERATORS[sign](column(name), constant(bound))
-                for name, sign, bound in member.comparisons(partitioning)
-            )
-            for member in members
+            _within(partitioning, cover) & _among(partitioning.sub_column, sub_values)
+            for cover, sub_values in sharing_cover.items()
         )
+
+
+def _cover(members: Sequence[Partition]) -> tuple[Partition, ...]:
+    """Describe the days or values of partitions by as few nameless ones as possible."""
+    merged: list[Partition] = []
+    for member in sorted(members, key=lambda member: member.first_day or date.min):
+        before = merged[-1].last_day if merged else None
+        if before and member.first_day and (member.first_day - before).days <= 1:
+            merged[-1] = Partition(None, merged[-1].first_day, max(before, member.last_day))
+        else:
+            merged.append(Partition(None, member.first_day, member.last_day, member.value))
+    return tuple(merged)
+
+
+def _within(partitioning: Partitioning, cover: Sequence[Partition]) -> Column:
+    if not partitioning.by_calendar:
+        return _among(partitioning.column, [part.value for part in cover])
+    spans = (
+        [f"{quoted(name)} {sign} {literal(day)}" for name, sign, day in part.comparisons(partitioning)]
+        for part in cover
+    )
+    return F.expr(" OR ".join(" AND ".join(bounds) or "true" for bounds in spans))
+
+
+def _among(name: str | None, values: Sequence[Any]) -> Column:
+    """None stands for a value that is null or not known, and so rules nothing out."""
+    return F.lit(True) if None in values else column(name).isin([*map(constant, values)])

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
+from decimal import Decimal
 
 from tableferry.errors import OptionError
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STANDARD_QUOTED = "'[^']*'|\"[^\"]*\""
-_MARKER = re.compile(rf"{_COMMENT}|{_QUOTED}|(?<![:\w]):(?P<name>[A-Za-z_]\w*)", re.DOTALL)
+# A name that goes on after a point, like a trigger's :new.amount, is no parameter.
+_MARKER = r"(?<![:\w]):(?P<name>[A-Za-z_]\w*+)(?!\.\w)"
 
 
 def without_semicolon(statement: str) -> str:
@@ -19,13 +22,18 @@ def without_semicolon(statement: str) -> str:
     return statement.strip().removesuffix(";").rstrip()
 
 
-def split_statements(script: str, backslash_escapes: bool = True) -> list[str]:
-    """Cut a script at the semicolons that stand outside quotes and comments.
+def split_statements(
+    script: str, backslash_escapes: bool = True, terminator: str = ";"
+) -> list[str]:
+    """Cut a script at the terminators that stand outside quotes and comments.
 
-    In Spark SQL a backslash can escape a quote; in standard SQL it is an ordinary character.
+    Any terminator but the semicolon must have a line to itself, so that ``/`` can also divide. In
+    Spark SQL a backslash can escape a quote; in standard SQL it is an ordinary character.
     """
-    in_quotes = _QUOTED if backslash_escapes else _STANDARD_QUOTED
-    statements = map(str.strip, re.findall(rf"(?:{_COMMENT}|{in_quotes}|[^;])+", script, re.DOTALL))
+    ending = ";" if terminator == ";" else rf"(?m:^[ \t]*{re.escape(terminator)}[ \t\r]*$)"
+    found = _outside_quotes(f"(?P<end>{ending})", backslash_escapes).finditer(script)
+    cuts = [0, *(place for match in found if match["end"] for place in match.span()), len(script)]
+    statements = (script[start:end].strip() for start, end in zip(cuts[::2], cuts[1::2]))
     return [text for text in statements if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()]
 
 
@@ -44,14 +52,57 @@ def literal(value: object) -> str:
     return f"({value})"
 
 
+def jdbc_literal(value: object) -> str:
+    """Write a value in the syntax that all JDBC databases read alike."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ')}'}}"
+    if isinstance(value, date):
+        return f"{{d '{value.isoformat()}'}}"
+    if isinstance(value, (int, float, Decimal)) and math.isfinite(value):
+        return f"({Decimal(str(value) if isinstance(value, float) else value):f})"
+    if isinstance(value, str) and "\\" not in value:
+        return "'" + value.replace("'", "''") + "'"
+    raise OptionError(f"{value!r} cannot be written into SQL for a database")
+
+
 def bind(condition: str, parameters: Mapping[str, object]) -> str:
     """Fill the ``:name`` markers of an expression, which Spark does only for whole statements."""
+    return fill_markers(condition, parameters, literal, backslash_escapes=True)
+
+
+def fill_markers(
+    sql: str,
+    parameters: Mapping[str, object],
+    write: Callable[[object], str],
+    backslash_escapes: bool = False,
+) -> str:
+    """Replace each ``:name`` outside quotes and comments by what ``write`` makes of its value."""
 
     def fill(found: re.Match) -> str:
         if found["name"] is None:
             return found[0]
         if found["name"] not in parameters:
             raise OptionError(f"parameter {found['name']!r} has no value")
-        return literal(parameters[found["name"]])
+        return write(parameters[found["name"]])
+
+    return _outside_quotes(_MARKER, backslash_escapes).sub(fill, sql)
 
-    return _MARKER.sub(fill, condition)
+
+def fill_names(sql: str, parameters: Mapping[str, object]) -> str:
+    """Replace ``IDENTIFIER(:name)`` by a table's name, which a database cannot take bound."""
+
+    def checked(name: object) -> str:
+        if not re.fullmatch(r'(?:(?:[\w$#]+|"[^"]+")(?:\.(?!$)|$))+', str(name)):
+            raise OptionError(f"{name!r} is no name of a table")
+        return str(name)
+
+    def fill(found: re.Match) -> str:
+        return fill_markers(found["marker"], parameters, checked) if found["marker"] else found[0]
+
+    return _outside_quotes(r"\b(?i:IDENTIFIER)\((?P<marker>:\w+)\)", False).sub(fill, sql)
+
+
+def _outside_quotes(pattern: str, backslash_escapes: bool) -> re.Pattern:
+    """Match comments and quoted text as wholes, so that ``pattern`` is only found outside them."""
+    in_quotes = _QUOTED if backslash_escapes else _STANDARD_QUOTED
+    return re.compile(f"{_COMMENT}|{in_quotes}|{pattern}", re.DOTALL)

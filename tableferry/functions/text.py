@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,30 @@ def from_text(text: Column, field: T.StructField, masks: Sequence[str]) -> Colum
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), value) if pattern else value
 
 
+def pack_row(schema: T.StructType) -> Column:
+    """Write a row's flat values, whatever they are, as hexadecimal digits for ``unpack_rows``."""
+    values = [
+        F.unix_micros(column(field.name)) if _has_zone(field) else column(field.name)
+        for field in schema
+    ]
+    return F.hex(F.to_json(F.array([value.cast("string") for value in values])))
+
+
+def unpack_rows(packed: DataFrame, schema: T.StructType) -> DataFrame:
+    """Restore rows from a single column that ``pack_row`` wrote."""
+    texts = F.from_json(F.unhex(packed[0]).cast("string"), "array<string>")
+    values = []
+    for place, field in enumerate(schema):
+        text = F.col("texts")[place]
+        value = F.timestamp_micros(text.cast("long")) if _has_zone(field) else text
+        values.append(value.cast(field.dataType).alias(field.name, metadata=field.metadata))
+    return packed.select(texts.alias("texts")).select(values)
+
+
+def _has_zone(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.TimestampType)
+
+
 def _number_pattern(data_type: T.DataType) -> str | None:
     if isinstance(data_type, T.IntegralType):
         return "-?[0-9]+"

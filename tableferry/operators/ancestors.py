@@ -1,7 +1,7 @@
 """Following parents to their end in a forest of any depth, by pointer jumping.
 
-Each node points at an ancestor, and every pass replaces that pointer by the ancestor's own, which
-doubles the distance it spans. A tree of depth d so takes about log2(d) passes, and no step ever
+Each node points at an ancestor, and every pass follows that pointer through four more, which makes
+it span five times the distance. A tree of depth d so takes about log5(d) passes, and no step ever
 holds a tree, a path or a node's children in one place. Each pass is written to shared storage, so a
 lost executor costs part of one pass.
 """
@@ -19,10 +19,8 @@ from tableferry.frames import Tally
 # Where following a node's parents leads.
 OK, OTHER_ROOT, MISSING_PARENT, CYCLE = "ok", "other_root", "missing_parent", "cycle"
 
-# In a forest of up to this many nodes, starting a pass costs more than its joins. It then makes
-# several jumps per pass, and covers 25 levels in two.
-FEW_NODES = 200_000
-JUMPS_WITH_FEW_NODES = 4
+# The jumps of a pass all look up the same pointers, so these are shuffled and written once for all.
+JUMPS_PER_PASS = 4
 
 
 def climb(
@@ -55,13 +53,12 @@ def climb(
     after_jump = _after_jump([*state.columns, "passed"], summed)
     ended = F.col("ancestor").isNull()
 
-    jumps = JUMPS_WITH_FEW_NODES if nodes.count() <= FEW_NODES else 1
     reach, previous = 1, None
     while True:
         above = pointers.select(fetched)
         state = state.withColumn("passed", F.array().cast("array<string>"))
         jumped = state.where(~ended)
-        for _ in range(jumps):
+        for _ in range(JUMPS_PER_PASS):
             jumped = jumped.join(above, is_ancestor, "left").select(after_jump)
         jumped = jumped.unionByName(state.where(ended))
         progress = Tally(
@@ -74,7 +71,7 @@ def climb(
         state = _pass_up(pointers, tree, subtree_sums) if subtree_sums else pointers
         if previous is not None:
             previous.remove()
-        reach, previous = reach * (jumps + 1), folder
+        reach, previous = reach * (JUMPS_PER_PASS + 1), folder
         # All paths shorter than the reach have ended. Unless one of them has the greatest such
         # length there is no longer path, and whatever still climbs is caught in a cycle.
         if progress["climbing"] == 0 or progress["deepest"] < reach - 1:

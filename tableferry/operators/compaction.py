@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tableferry.frames import collect_per_partition
 from tableferry.functions.partitions import PartitionSet
 from tableferry.sources import CatalogTable
 
@@ -20,12 +19,13 @@ def compact_partitions(
     write to them meanwhile, since its rows would not be carried over.
     """
     level = table.require_partitioning().levels[-1]
+    table.recover()
     files = table.read_labelled().select(level, "_metadata.file_path", "_metadata.file_size")
     sizes = files.distinct().groupBy(level).agg(
         F.count("*").alias("files"), F.avg("file_size").alias("usual_size")
     )
     scattered = sizes.where((F.col("files") > 1) & (F.col("usual_size") < small_file_bytes))
-    chosen = PartitionSet.named([row[level] for row in collect_per_partition(scattered)], level)
+    chosen = PartitionSet.named([row[level] for row in scattered.collect()], level)
     if chosen.members:
         table.rewrite(table.regroup(table.read(chosen)), chosen)
     return chosen.names

@@ -19,9 +19,8 @@ from tableferry.operators.load import LoadReport, Mode, load_rows
 from tableferry.operators.matching import Match
 from tableferry.operators.rejects import Rejects
 from tableferry.operators.selection import RecentDays, select_rows
-from tableferry.operators.shards import plan_ranges
-from tableferry.sources import CatalogTable, Database, Table, Target, View
-from tableferry.storage import materialize
+from tableferry.operators.shards import ShardTally, plan_ranges
+from tableferry.sources import CatalogTable, Database, DatabaseTable, Table, Target, View
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +62,7 @@ def copy_table(
         source, partition=partition, subpartition=subpartition, recent=recent, where=where, cap=cap
     )
     return load_rows(
-        # Rejects are found in a pass of their own, which must see the same capped rows.
-        materialize(chosen.rows) if cap and rejects else chosen.rows,
+        chosen.rows,
         target,
         mode=mode,
         match=match,
@@ -84,8 +82,8 @@ def _destination(
     if not partition and not subpartition:
         return None
     level = PARTITION if partition else SUBPARTITION
-    target.require_partitioning(level)
-    return PartitionSet.named([partition or subpartition], level)
+    named = target.require_partitioning(level).partition_named(partition or subpartition, level)
+    return PartitionSet(level, (named,))
 
 
 def copy_tables(
@@ -110,18 +108,21 @@ def copy_by_name(
     to_schema: str | None = None,
     to_table: str | None = None,
     partitioning: Partitioning | None = None,
+    split_on: str | Mapping[str, str] | None = None,
     **options,
 ) -> list[LoadReport]:
     """Copy tables named ``schema.table``. The target's schema and name default to the source's.
 
     A side without a database is Spark's catalog. ``partitioning`` applies to database tables, which
-    do not record their own. Further options go to ``copy_tables``.
+    do not record their own. ``split_on`` spreads their reading over several connections; it names
+    one column for all tables, or one for each. Further options go to ``copy_tables``.
     """
     if to_table is not None and len(tables) != 1:
         raise OptionError("a target table can be named for a single source only")
 
     def look_up(database: Database | None, name: str) -> Target:
-        return database.table(name, partitioning) if database else CatalogTable(spark, name)
+        split = split_on.get(name) if isinstance(split_on, Mapping) else split_on
+        return database.table(name, partitioning, split) if database else CatalogTable(spark, name)
 
     pairs = []
     for source in tables:
@@ -178,16 +179,19 @@ def copy_sharded(
 ) -> ShardedReport:
     """Copy a table as ranges of ``key`` that hold near-equal numbers of rows.
 
-    A database source is read through one connection per range, and a file target's files end up
-    grouped by range. All shards belong to one write, so if any fails, none is loaded. Further
-    options go to ``load_rows``.
+    A database source is read through one connection per range. Files are read side by side as they
+    are, so their rows are only counted by range while they pass. All shards belong to one write, so
+    if any fails, none is loaded. Further options go to ``load_rows``.
     """
     chosen = select_rows(source, partition=partition, subpartition=subpartition, where=where)
-    ranges = plan_ranges(chosen.rows, key, shards)
-    rows = source.read_ranges(key, ranges, chosen.partitions).drop(SHARD)
-    if where is not None:
-        rows = rows.where(where)
-    load = load_rows(rows, target, partitions=chosen.partitions, where=where, **options)
+    options |= {"partitions": chosen.partitions, "where": where}
+    if isinstance(source, DatabaseTable):
+        ranges = plan_ranges(chosen.rows, key, shards)
+        rows = source.read_ranges(key, ranges, chosen.partitions).drop(SHARD)
+        load = load_rows(rows if where is None else rows.where(where), target, **options)
+    else:
+        tally = ShardTally(chosen.rows, key, shards)
+        load, ranges = load_rows(tally.rows, target, **options), tally.ranges()
     for key_range in ranges:
         log.info("%s: %s", target.name, key_range)
     return ShardedReport(load, ranges)

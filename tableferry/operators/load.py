@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import StrEnum
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import OptionError, TargetNotEmpty
-from tableferry.frames import Condition, Tally, first_that_applies
+from tableferry.frames import Condition, Tally, expression, first_that_applies, small_frame
 from tableferry.functions.partitions import PartitionSet
+from tableferry.functions.schemas import pick
 from tableferry.operators.matching import ColumnMap, Match, match_columns
 from tableferry.operators.rejects import REASON, Rejects, column_faults, partition_fault
 from tableferry.sources import Target
+from tableferry.storage import materialized
 
 log = logging.getLogger(__name__)
 
@@ -82,19 +86,25 @@ def load_rows(
         raise OptionError("replacing partitions needs a choice of partitions")
     if mode is Mode.REPLACE_WHERE and where is None:
         raise OptionError("replacing the rows that pass a filter needs a filter")
-    if mode is Mode.IF_EMPTY and not target.read().isEmpty():
-        raise TargetNotEmpty(f"{target.name} holds rows already")
-    if mode is Mode.CREATE:
-        target.create(rows.schema)
-        match = Match.POSITION
-
-    mapping = match_columns(rows.schema, target.schema, match)
-    rejected = 0
-    if rejects is not None:
-        rows, rejected = _divert_rejects(rows, mapping, target, partitions, rejects)
-    before = target.count() if count_target else None
-    fitted = mapping.apply(rows)
-    written = _write(target.regroup(fitted) if regroup else fitted, target, mode, partitions, where)
+    if mode is Mode.REPLACE and partitions is not None:
+        raise OptionError("'replace' would also empty the other partitions; use replace_partitions")
+    with ExitStack() as temporary:
+        if mode is Mode.CREATE:
+            temporary.enter_context(target.creating(rows.schema))
+            match = Match.POSITION
+        target.recover()
+        if mode is Mode.IF_EMPTY and not target.read().isEmpty():
+            raise TargetNotEmpty(f"{target.name} holds rows already")
+        mapping = match_columns(rows.schema, target.schema, match)
+        if mode is Mode.REPLACE_WHERE:
+            _require_copied(where, mapping, target)
+        rejected = 0
+        if rejects is not None:
+            checked = _with_reasons(rows, mapping, target, partitions, rejects)
+            rows, rejected = _divert(temporary.enter_context(materialized(checked)), rejects)
+        before = target.count() if count_target else None
+        fitted = target.regroup(mapping.apply(rows)) if regroup else mapping.apply(rows)
+        written = _write(fitted, target, mode, partitions, where)
     report = LoadReport(
         target=target.name,
         rows_written=written,
@@ -109,18 +119,30 @@ def load_rows(
     return report
 
 
-def _divert_rejects(
+def _require_copied(where: Condition, mapping: ColumnMap, target: Target) -> None:
+    """New rows that lack a column of the filter would not be found again by the next run."""
+    try:
+        small_frame(target.spark, [], pick(target.schema, *mapping.feeds)).where(expression(where))
+    except AnalysisException as error:
+        if error.getCondition().startswith("UNRESOLVED_COLUMN"):
+            raise OptionError(f"the filter may only name {list(mapping.feeds)}") from error
+
+
+def _with_reasons(
     rows: DataFrame,
     mapping: ColumnMap,
     target: Target,
     partitions: PartitionSet | None,
     rejects: Rejects,
-) -> tuple[DataFrame, int]:
-    """Write the rejected rows, and return the others with the number rejected."""
+) -> DataFrame:
     faults = list(column_faults(mapping, rejects.labels))
     if partitions and target.partitioning and partitions.level in target.partitioning.levels:
         faults.append(partition_fault(mapping, target.partitioning, partitions))
-    checked = rows.withColumn(REASON, first_that_applies(faults))
+    return rows.withColumn(REASON, first_that_applies(faults))
+
+
+def _divert(checked: DataFrame, rejects: Rejects) -> tuple[DataFrame, int]:
+    """Write the rejected rows, and return the others with the number rejected."""
     rejected = Tally(checked.where(F.col(REASON).isNotNull()))
     rejected.rows.write.parquet(rejects.folder)
     rejects.enforce(rejected.row_count)

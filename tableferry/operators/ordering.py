@@ -11,15 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.frames import columns, small_frame
+from tableferry.frames import broadcast_if_small, columns, small_frame
 from tableferry.functions.schemas import extend, pick
 from tableferry.storage import checkpoint, materialize
 
 Order = Sequence[str | Column]
 
-# Offsets of up to this many runs, some tens of megabytes at most, are sent to every executor.
-MAX_BROADCAST_RUNS = 200_000
-
 # A limit merges the candidates of at most this many tasks, however many files are read.
 MAX_LIMIT_TASKS = 10_000
 
@@ -54,9 +51,14 @@ class SortedRows:
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's number in its group, from 1. Ungrouped rows stay in order."""
-        if self._grouped:
-            return self.with_running_total(F.lit(1), name)
-        return _number_runs(self._rows.drop(_GROUP), [_SLICE], name)
+        if not self._grouped:
+            return _number_runs(self._rows.drop(_GROUP), [_SLICE], name)
+        runs = self._rows.groupBy(_GROUP, _SLICE)
+        runs = runs.agg(F.max(_PLACE).alias(_PLACE), F.count("*").alias("size"))
+        last_number = F.sum("size").over(Window.partitionBy(_GROUP).orderBy(_SLICE))
+        offset = (last_number - F.col(_PLACE)).alias(_OFFSET)
+        offsets = broadcast_if_small(materialize(runs.select(_GROUP, _SLICE, offset)))
+        return _add_offsets(self._rows, offsets, [_GROUP, _SLICE], name)
 
     def total(self, weight: Column) -> int:
         """Return the sum of all rows' weights."""
@@ -100,23 +102,21 @@ def _number_runs(placed: DataFrame, run: Sequence[str], name: str) -> DataFrame:
         offsets.append((*key, next_number - first_place))
         next_number += size
     schema = extend(pick(placed.schema, *run), f"{_OFFSET} BIGINT")
-    lookup = small_frame(placed.sparkSession, offsets, schema)
-    if len(offsets) <= MAX_BROADCAST_RUNS:
-        lookup = F.broadcast(lookup)
-    numbered = placed.join(lookup, list(run)).withColumn(name, F.col(_PLACE) + F.col(_OFFSET))
-    return numbered.drop(*run, _PLACE, _OFFSET)
+    lookup = broadcast_if_small(small_frame(placed.sparkSession, offsets, schema), len(offsets))
+    return _add_offsets(placed, lookup, run, name)
 
 
-def limit_rows(rows: DataFrame, limit: int, order: Order = ()) -> DataFrame:
-    """Keep the first rows of an order, or any rows. Every task passes on only its own first."""
-    rows = rows.coalesce(MAX_LIMIT_TASKS)
-    return (rows.orderBy(*order) if order else rows).limit(limit)
+def _add_offsets(placed: DataFrame, offsets: DataFrame, run: Sequence[str], name: str) -> DataFrame:
+    numbered = placed.join(offsets, list(run)).withColumn(name, F.col(_PLACE) + F.col(_OFFSET))
+    return numbered.drop(*run, _PLACE, _OFFSET)
 
 
 def first_rows(rows: DataFrame, order: Order, limit: int, name: str = "row_no") -> DataFrame:
     """Return the first ``limit`` rows of an order, with their place from 1 in a leading column.
 
-    The window has no partitions, but sees only those rows.
+    This is for short reports. Every task passes on only its own first rows, and the window sees
+    only the winners.
     """
     place = F.row_number().over(Window.orderBy(*order))
-    return limit_rows(rows, limit, order).select(place.alias(name), "*")
+    winners = rows.coalesce(MAX_LIMIT_TASKS).orderBy(*order).limit(limit)
+    return winners.select(place.alias(name), "*")

@@ -17,7 +17,6 @@ from tableferry.errors import CountMismatch
 from tableferry.frames import (
     aggregate_to_rows,
     any_of,
-    collect_per_partition,
     column,
     columns,
     small_frame,
@@ -84,7 +83,7 @@ def compare_counts(source: Table, target: Table) -> DataFrame:
 
 def verify_counts(source: Table, target: Table) -> int:
     """Fail unless every partition has equally many rows on both sides; return the total."""
-    counts = {row[PARTITION]: row for row in collect_per_partition(compare_counts(source, target))}
+    counts = {row[PARTITION]: row for row in compare_counts(source, target).collect()}
     if gaps := {name: row.difference for name, row in counts.items() if row.difference}:
         raise CountMismatch(f"{target.name} differs from {source.name} by {gaps} rows")
     return counts[WHOLE_TABLE].target_rows
@@ -183,6 +182,7 @@ def repair_partitions(
     that pass this are also compared row by row, which rules out a chance match of checksums.
     """
     partitioning = target.require_partitioning()
+    target.recover()
     mapping = match_columns(source.schema, target.schema, match)
     compared = list(mapping.feeds)
     available = find_partitions(source)
@@ -196,7 +196,7 @@ def repair_partitions(
         suspects = available.only(alike)
         unequal = _unequal(source_rows(suspects), target.read(suspects), compared)
         differing = partitioning.label(unequal).select(PARTITION).distinct()
-        alike -= {row[PARTITION] for row in collect_per_partition(differing)}
+        alike -= {row[PARTITION] for row in differing.collect()}
 
     stale = available.only(set(available.names) - alike)
     if stale.members:
@@ -219,4 +219,4 @@ def _checksums(sides: DataFrame, names: Sequence[str]) -> list[Row]:
     sign = F.when(F.col(_IN_SOURCE), 1).otherwise(-1)
     differs = any_of(F.sum(sign * term) != 0 for term in [F.lit(1), *pieces])
     hashed = sides.withColumn("_hash", row_hash).groupBy(PARTITION)
-    return collect_per_partition(hashed.agg(*_row_counts(F.lit(1)), (~differs).alias("alike")))
+    return hashed.agg(*_row_counts(F.lit(1)), (~differs).alias("alike")).collect()

@@ -3,22 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import NoSuchPartition, OptionError
-from tableferry.frames import (
-    Condition,
-    collect_per_partition,
-    column,
-    columns,
-    expression,
-    small_frame,
-)
+from tableferry.frames import Condition, column, columns, computed_once, expression, small_frame
 from tableferry.functions.partitions import (
     PARTITION,
     SUBPARTITION,
@@ -26,14 +18,13 @@ from tableferry.functions.partitions import (
     Partitioning,
     PartitionSet,
 )
-from tableferry.operators.ordering import Order, SortedRows, limit_rows
+from tableferry.operators.caps import cap_rows
+from tableferry.operators.ordering import Order
 from tableferry.sources import Table
 
 # How many days back a range without an end reaches.
 OPEN_END_DAYS = 750
 
-_CAP_LANES = 1024
-
 
 @dataclass(frozen=True)
 class RecentDays:
@@ -82,8 +73,7 @@ def select_rows(
     partitions that cover any of its days. Only partitions that hold rows are ever chosen.
 
     ``cap`` limits the rows that pass ``where``, in each chosen partition or else overall; 0
-    keeps all. The first rows by ``cap_order`` are kept, or any if there is no such order, and
-    then not necessarily the same ones each time they are computed.
+    keeps all. The first rows by ``cap_order`` are kept, or any if there is no such order.
     """
     if cap < 0:
         raise OptionError("a cap cannot be negative")
@@ -92,7 +82,8 @@ def select_rows(
     if where is not None:
         rows = rows.where(expression(where))
     if cap:
-        rows = cap_rows(rows, cap, cap_order, partitions and partitions.level)
+        group = partitions and partitions.level
+        rows = cap_rows(rows, cap, cap_order, group, from_parquet=source.file_format == "parquet")
     return Selection(rows.select(columns(source.schema.names)), rows, partitions)
 
 
@@ -107,11 +98,11 @@ def choose_partitions(
         raise OptionError("give only one of partition, subpartition and recent")
     if recent is not None:
         names = _names_of_days(source, *recent.bounds())
-        return find_partitions(source, PARTITION, lambda name: name in names)
+        return find_partitions(source, PARTITION, F.col(PARTITION).isin(list(names)))
     if partition is not None:
-        chosen = find_partitions(source, PARTITION, re.compile(partition).fullmatch)
+        chosen = find_partitions(source, PARTITION, F.col(PARTITION).rlike(rf"\A(?:{partition})\z"))
     elif subpartition is not None:
-        chosen = find_partitions(source, SUBPARTITION, re.compile(subpartition).search)
+        chosen = find_partitions(source, SUBPARTITION, F.col(SUBPARTITION).rlike(subpartition))
     else:
         return None
     if not chosen.members:
@@ -120,22 +111,19 @@ def choose_partitions(
 
 
 def find_partitions(
-    table: Table, level: str = PARTITION, wanted: Callable[[str], object] | None = None
+    table: Table, level: str = PARTITION, wanted: Column | None = None
 ) -> PartitionSet:
     """List the partitions that hold rows and whose name passes ``wanted``, oldest first.
 
     Only the deciding columns are scanned, and in a stored table only those of wanted partitions.
+    Nothing is fetched about the others, so there may be any number of them.
     """
     partitioning = table.require_partitioning(level)
-
-    def accepts(name: str | None) -> bool:
-        return wanted is None or (name is not None and bool(wanted(name)))
-
-    rows = table.partition_values(level, accepts)
-    found = collect_per_partition(count_by_partition(rows, partitioning, level))
-    members = [Partition(*described) for *described, _ in found]
+    wanted = F.lit(True) if wanted is None else wanted
+    found = count_by_partition(table.partition_values(level, wanted), partitioning, level)
+    members = [Partition(*described) for *described, _ in found.where(wanted).collect()]
     members.sort(key=lambda member: (member.first_day or date.min, member.name or ""))
-    return PartitionSet(level, tuple(member for member in members if accepts(member.name)))
+    return PartitionSet(level, tuple(members))
 
 
 def count_by_partition(rows: DataFrame, partitioning: Partitioning, level: str) -> DataFrame:
@@ -152,7 +140,7 @@ def count_by_partition(rows: DataFrame, partitioning: Partitioning, level: str)
     ).agg(F.count("*").alias("row_count"))
     deciding = F.col("first_day" if by_calendar else "value")
     return counts.select(
-        partitioning.name(level, deciding, F.col("sub_value")).alias(level),
+        computed_once(partitioning.name(level, deciding, F.col("sub_value"))).alias(level),
         "first_day",
         partitioning.last_day(F.col("first_day")).alias("last_day"),
         "value",
@@ -171,24 +159,6 @@ def _names_of_days(table: Table, first: date, last: date) -> set[str]:
     return {row[0] for row in calendar.select(partitioning.name(PARTITION, F.col("day"))).collect()}
 
 
-def cap_rows(rows: DataFrame, cap: int, order: Order = (), group: str | None = None) -> DataFrame:
-    """Keep ``cap`` rows overall or of each group, without sending a whole group to one task."""
-    if group is None:
-        return limit_rows(rows, cap, order)
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if cap > threshold:
-        numbered = SortedRows(rows, order, by=[group]).numbered("_rank")
-        return numbered.where(F.col("_rank") <= cap).drop("_rank")
-
-    # Up to its threshold, Spark applies the cap in every task before shuffling. The lanes thin out
-    # the survivors of very many tasks once more before a group meets in one place.
-    rows = rows.withColumn("_lane", F.spark_partition_id() % _CAP_LANES)
-    for keys in ([group, "_lane"], [group]):
-        rank = F.row_number().over(Window.partitionBy(columns(keys)).orderBy(*order, "_lane"))
-        rows = rows.withColumn("_rank", rank).where(F.col("_rank") <= cap).drop("_rank")
-    return rows.drop("_lane")
-
-
 def created_since(name: str, as_of: date, days_back: int) -> Condition:
     """True where a timestamp column is later than midnight ``days_back`` days before ``as_of``."""
     return column(name) > F.lit(as_of - timedelta(days=days_back))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from tableferry.functions.partitions import PARTITION, Partition
 from tableferry.operators.matching import Match, match_columns
 from tableferry.operators.selection import find_partitions
 from tableferry.sources import CatalogTable, Table
+from tableferry.sources.catalog import StagedRows
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +73,8 @@ def copy_resumable(
         wave = partitions.only(names)
         staged = target.stage(mapping.apply(source.read(wave)), wave)
         for name in names:
-            own = [stored for stored in staged.partitions if target.name_of(stored) == name]
-            target.publish(replace(staged, partitions=own))
+            own = {x for x in staged.filled | staged.replaced if target.name_of(x) == name}
+            target.publish(StagedRows(staged.folder, staged.filled & own, staged.replaced & own))
             if on_written is not None:
                 on_written(wave.only([name]).members[0])
             progress.record(name, attempt)

@@ -5,44 +5,49 @@ under ``_versions``. Only then is the table, or each affected partition, pointed
 with ``ALTER TABLE ... SET LOCATION``. So a failed load changes nothing, a table can be rewritten
 from its own rows in one pass, and running readers keep their files.
 
-The switch is atomic for an unpartitioned table and for each partition, but not across partitions.
+Partitions are switched one by one, so their old folders are noted first. If a switch fails they are
+restored at once, and if the job is killed, by the next write. Only a reader in between can see a mix.
 Superseded files are never deleted here; ``superseded_files`` lists them.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry import storage
+from tableferry.concurrency import run_all
 from tableferry.errors import TargetExists, WrongPartition
-from tableferry.frames import (
-    Condition,
-    Tally,
-    collect_per_partition,
-    columns,
-    expression,
-    holds,
-    quoted,
-    small_frame,
-)
+from tableferry.frames import Condition, Tally, columns, expression, holds, quoted, small_frame
 from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
 from tableferry.functions.sqltext import literal
 from tableferry.sources.table import Target, staging_name
 
+log = logging.getLogger(__name__)
+
 VERSIONS = "_versions"
 
 # The field metadata under which a table's partition column records the rule that fills it.
 _RULE = "partitioning"
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The table property that, while partitions are being switched, names the note of their old folders.
+_UNDO = "tableferry.undo"
+# The file that marks a folder as handed to another table.
+_HANDED_OVER = "_handed_over"
+
+# The catalog takes requests about one partition at a time, so several are sent side by side.
+_CATALOG_WORKERS = 8
 
 
 @dataclass(frozen=True)
@@ -61,12 +66,12 @@ class StoredPartition:
 class StagedRows:
     """Rows that are completely written, but not yet part of their table.
 
-    ``existing`` holds the partitions that the table had when they were written.
+    They lie in the ``filled`` partitions, and take the place of the table's ``replaced`` ones.
     """
 
     folder: str
-    partitions: Sequence[StoredPartition]
-    existing: frozenset[StoredPartition]
+    filled: frozenset[StoredPartition]
+    replaced: frozenset[StoredPartition]
 
 
 class CatalogTable(Target):
@@ -89,9 +94,18 @@ class CatalogTable(Target):
         """Create the table as Parquet without rows; fail if it exists."""
         if partitioning is not None:
             return self.create_as(small_frame(self.spark, [], schema), partitioning, location)
-        self._require_absent()
-        self.spark.catalog.createTable(self.name, location, "parquet", schema)
-        return self
+        create = partial(self.spark.catalog.createTable, self.name, source="parquet", schema=schema)
+        return self._create_at(location, create)
+
+    @contextmanager
+    def creating(self, schema: StructType) -> Iterator[None]:
+        self.create(schema)
+        try:
+            yield
+        except Exception:
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self.__dict__ = vars(CatalogTable(self.spark, self.name))
+            raise
 
     def create_as(
         self,
@@ -101,16 +115,13 @@ class CatalogTable(Target):
         **file_options: str,
     ) -> Self:
         """Create the table as Parquet from rows; fail if it exists."""
-        self._require_absent()
         stored = partitioning.columns if partitioning else None
         if partitioning and partitioning.by_calendar:
             rule = json.dumps(asdict(partitioning), default=str)
             rows = partitioning.label(rows).withMetadata(PARTITION, {_RULE: rule})
             stored = partitioning.levels
-        if location is not None:
-            file_options["path"] = location
-        rows.write.saveAsTable(self.name, "parquet", partitionBy=stored, **file_options)
-        return self
+        save = partial(rows.write.saveAsTable, self.name, "parquet", partitionBy=stored)
+        return self._create_at(location, partial(save, **file_options))
 
     def create_like(self, model: CatalogTable, location: str | None = None) -> Self:
         """Create the table without rows from another one's definition; fail if it exists."""
@@ -133,6 +144,11 @@ class CatalogTable(Target):
     def file_format(self) -> str:
         return self._describe()["provider"].lower()
 
+    @cached_property
+    def is_external(self) -> bool:
+        """Whether dropping the table would leave its files alone."""
+        return self._describe()["type"] == "EXTERNAL"
+
     @cached_property
     def partitioning(self) -> Partitioning | None:
         if not self.partition_columns:
@@ -155,12 +171,20 @@ class CatalogTable(Target):
             rows = partitioning.label(rows)
         return rows if partitions is None else rows.where(partitions.by_name())
 
-    def stored_partitions(self) -> list[StoredPartition]:
-        """Return the catalog's list of partitions, empty ones included."""
+    def stored_partitions(self, partitions: PartitionSet | None = None) -> set[StoredPartition]:
+        """Return the catalog's entries for the chosen partitions or for all, empty ones included."""
         if not self.partition_columns:
-            return []
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [StoredPartition(row.partition) for row in listing]
+            return set()
+        if partitions is None:
+            return self._listed([""])
+        if partitions.level == PARTITION:
+            key = self.partition_columns[0]
+        elif self.require_partitioning(partitions.level).by_calendar:
+            key = self.partition_columns[1]
+        else:
+            # Such a name joins two values, so the catalog cannot look it up.
+            return self._among(self._listed([""]), partitions)
+        return self._listed(f"PARTITION ({quoted(key)} = {literal(x)})" for x in partitions.names)
 
     def name_of(self, stored: StoredPartition, level: str = PARTITION) -> str | None:
         """Return the partition or subpartition name of the rows in a stored partition."""
@@ -171,19 +195,15 @@ class CatalogTable(Target):
             return stored.values[1]
         return "_".join(value for value in stored.values[:2] if value is not None)
 
-    def listed_partitions(self, level: str = PARTITION) -> list[str | None]:
-        """Return the names of the stored partitions or subpartitions."""
-        return [self.name_of(stored, level) for stored in self.stored_partitions()]
-
-    def partition_values(self, level: str, wanted: Callable[[str | None], bool]) -> DataFrame:
-        return self.read(PartitionSet.named(filter(wanted, self.listed_partitions(level)), level))
+    def partition_values(self, level: str, wanted: Column) -> DataFrame:
+        return self.read_labelled().where(wanted)
 
     def partitions_of(self, rows: DataFrame) -> PartitionSet | None:
         """Return the finest partitions that rows belong in; None if the table has none."""
         if self.partitioning is None:
             return None
         level = self.partitioning.levels[-1]
-        names = collect_per_partition(self.partitioning.label(rows).select(level).distinct())
+        names = self.partitioning.label(rows).select(level).distinct().collect()
         return PartitionSet.named([row[level] for row in names], level)
 
     def location(self, values: Sequence[str | None] = ()) -> str:
@@ -198,17 +218,25 @@ class CatalogTable(Target):
         """Create a folder for a new version of the table's rows."""
         return storage.FreshFolder(self.spark, f"{self._home()}/{VERSIONS}", "load")
 
+    def hand_over(self, folder: str) -> None:
+        """Note that another table is going to read one of this table's folders."""
+        storage.write_bytes(self.spark, f"{folder}/{_HANDED_OVER}", b"")
+
     def superseded_files(self) -> list[str]:
-        """List the data files in the table's folder that it no longer reads, for a retention job.
+        """List the data files in the table's folder that nothing reads, for a retention job.
 
-        The files of a load in progress, and those handed to another table by an exchange, are
-        among them.
+        Run it between loads, since it cannot know their files yet. Folders that an exchange has
+        ever handed to another table are left out.
         """
+        self.recover()
         home = self._home()
         versions = storage.list_names(self.spark, f"{home}/{VERSIONS}")
         folders = [home, *[f"{home}/{VERSIONS}/{name}" for name in versions]]
         stored = self.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-        return sorted(set(stored.inputFiles()) - set(self.read().inputFiles()))
+        unread = set(stored.inputFiles()) - set(self.read().inputFiles())
+        parents = {path.rpartition("/")[0] for path in unread}
+        own = {x for x in parents if not storage.exists(self.spark, f"{unquote(x)}/{_HANDED_OVER}")}
+        return sorted(path for path in unread if path.rpartition("/")[0] in own)
 
     def add_partitions(self, folders: Iterable[tuple[Sequence[str | None], str]]) -> None:
         """Register new partitions, each given as its values and its folder."""
@@ -217,6 +245,7 @@ class CatalogTable(Target):
             self._alter(f"ADD {' '.join(clauses)}")
 
     def append(self, rows: DataFrame) -> int:
+        self.recover()
         tally = Tally(rows)
         self._insert(tally.rows)
         return tally.row_count
@@ -232,6 +261,7 @@ class CatalogTable(Target):
         With a condition alone, only the partitions that lose or gain a row are rewritten.
         """
         if where is not None and partitions is None:
+            self.recover()
             partitions = self.partitions_of(rows.unionByName(self.read().where(expression(where))))
         tally = Tally(rows)
         contents = tally.rows
@@ -256,21 +286,24 @@ class CatalogTable(Target):
         A chosen partition that gets no row is staged as empty, or left out with ``keep_others``.
         ``check`` sees the loaded staging table and can call off the load by raising an error.
         """
-        existing = self.stored_partitions()
-        replaced = self._among([] if keep_others else existing, partitions)
+        self.recover()
         folder = self.fresh_folder()
         staging = CatalogTable(self.spark, staging_name(self.name)).create_like(self, folder.path)
         try:
             staging._insert(rows)
-            filled = set(staging.stored_partitions())
+            filled = staging.stored_partitions()
             if strays := filled - self._among(filled, partitions):
                 folders = sorted(stray.folder for stray in strays)
                 raise WrongPartition(f"rows for {self.name} also fall into {folders}")
             if check is not None:
                 check(staging)
+            if keep_others:
+                replaced = self._listed(self._clause(stored.values) for stored in filled)
+            else:
+                replaced = self.stored_partitions(partitions)
             for stored in replaced - filled:
                 storage.make_folder(self.spark, f"{folder.path}/{stored.folder}")
-            return StagedRows(folder.path, [*filled | replaced], frozenset(existing))
+            return StagedRows(folder.path, frozenset(filled), frozenset(replaced))
         except Exception:
             folder.remove()
             raise
@@ -279,17 +312,79 @@ class CatalogTable(Target):
             self.spark.sql(f"DROP TABLE {staging.name}")
 
     def publish(self, staged: StagedRows) -> None:
-        """Switch the table, or each staged partition, over to the staged rows."""
+        """Switch the table, or all staged partitions or none, over to the staged rows."""
         if not self.partition_columns:
             self.set_location(staged.folder)
             return
-        new = []
-        for stored in staged.partitions:
-            if stored in staged.existing:
-                self.set_location(f"{staged.folder}/{stored.folder}", stored.values)
-            else:
-                new.append((stored.values, f"{staged.folder}/{stored.folder}"))
-        self.add_partitions(new)
+        added, replaced = list(staged.filled - staged.replaced), list(staged.replaced)
+        old_folders = self._for_each(lambda stored: self.location(stored.values), replaced)
+        note = {
+            "added": [stored.folder for stored in added],
+            "replaced": {stored.folder: old for stored, old in zip(replaced, old_folders)},
+        }
+        path = f"{staged.folder}/_undo.json"
+        storage.write_bytes(self.spark, path, json.dumps(note).encode())
+        self.set_properties({_UNDO: path})
+        try:
+            self._switch({stored.folder: f"{staged.folder}/{stored.folder}" for stored in replaced})
+            self.add_partitions((new.values, f"{staged.folder}/{new.folder}") for new in added)
+            self._alter(f"UNSET TBLPROPERTIES ({literal(_UNDO)})")
+        except Exception:
+            self.recover()
+            raise
+
+    def drop_emptied(self, published: StagedRows) -> None:
+        """Take the partitions that a published load left without rows off the catalog's list.
+
+        Those with old files at their default place stay listed, or an append would revive the files.
+        """
+        home, emptied = self.location(), published.replaced - published.filled
+        self._drop_partitions(
+            stored for stored in emptied if not storage.exists(self.spark, f"{home}/{stored.folder}")
+        )
+
+    def recover(self) -> None:
+        """Put the old rows back if a switch of partitions was interrupted."""
+        path = self.partition_columns and self.properties().get(_UNDO)
+        if not path:
+            return
+        log.warning("%s: undoing an interrupted load", self.name)
+        note = json.loads(storage.read_bytes(self.spark, path))
+        added = self._listed(self._clause(StoredPartition(name).values) for name in note["added"])
+        # Dropping a partition may delete its folder, so each first gets a new, empty one.
+        empty = self.fresh_folder().path
+        self._switch(note["replaced"] | {new.folder: f"{empty}/{new.folder}" for new in added})
+        self._drop_partitions(added)
+        self._alter(f"UNSET TBLPROPERTIES ({literal(_UNDO)})")
+
+    def properties(self) -> dict[str, str]:
+        """Return the table's properties in the catalog."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def set_properties(self, properties: dict[str, str]) -> None:
+        """Set properties of the table, all at once."""
+        pairs = (f"{literal(name)} = {literal(value)}" for name, value in properties.items())
+        self._alter(f"SET TBLPROPERTIES ({', '.join(pairs)})")
+
+    def _switch(self, folders: dict[str, str]) -> None:
+        def switch(name: str) -> None:
+            self.set_location(folders[name], StoredPartition(name).values)
+
+        self._for_each(switch, folders)
+
+    def _drop_partitions(self, partitions: Iterable[StoredPartition]) -> None:
+        if clauses := [self._clause(stored.values) for stored in partitions]:
+            self._alter(f"DROP IF EXISTS {', '.join(clauses)}")
+
+    def _listed(self, clauses: Iterable[str]) -> set[StoredPartition]:
+        def show(clause: str) -> list:
+            return self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}").collect()
+
+        return {StoredPartition(row[0]) for rows in self._for_each(show, clauses) for row in rows}
+
+    def _for_each(self, request: Callable, subjects: Iterable) -> list:
+        requests = [partial(request, subject) for subject in subjects]
+        return list(run_all(self.spark, requests, max(1, min(len(requests), _CATALOG_WORKERS))))
 
     def _among(
         self, candidates: Iterable[StoredPartition], partitions: PartitionSet | None
@@ -320,6 +415,18 @@ class CatalogTable(Target):
             rows = self.partitioning.label(rows)
         rows.select(columns(self._stored_schema.names)).write.insertInto(self.name)
 
+    def _create_at(self, location: str | None, create: Callable) -> Self:
+        """Dropping a table leaves its superseded files. A namesake starts in a new folder there."""
+        self._require_absent()
+        try:
+            create(**({"path": location} if location else {}))
+        except SparkRuntimeException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            home = error.getMessageParameters()["location"].strip("'")
+            create(path=storage.FreshFolder(self.spark, f"{home}/{VERSIONS}", "load").path)
+        return self
+
     def _require_absent(self) -> None:
         if self.exists():
             raise TargetExists(f"table {self.name} exists already")

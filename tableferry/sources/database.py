@@ -8,6 +8,7 @@ sent, one transaction in the database deletes the old rows and inserts the new o
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
@@ -18,16 +19,16 @@ from typing import Self
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry import storage
 from tableferry.errors import CountMismatch, OptionError, TargetExists
-from tableferry.frames import Condition, quoted, small_frame
+from tableferry.frames import Condition, holds, quoted, small_frame
 from tableferry.functions.keys import KeyRange, with_shard_numbers
 from tableferry.functions.partitions import PARTITION, Partition, Partitioning, PartitionSet
 from tableferry.functions.schemas import declared_length, field_named, type_class
-from tableferry.functions.sqltext import without_semicolon
+from tableferry.functions.sqltext import fill_markers, fill_names, jdbc_literal, without_semicolon
 from tableferry.sources.table import Target, View, staging_name
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,10 @@ MAX_CONNECTIONS = 20
 
 STAGING_ATTEMPTS = 3
 
+# The column types that are declared with a precision and a scale, and those with a length.
+_SCALED_TYPES = {"DECIMAL", "NUMERIC", "NUMBER"}
+_SIZED_TYPES = {"CHAR", "NCHAR", "VARCHAR", "NVARCHAR", "VARCHAR2", "NVARCHAR2", "CLOB", "RAW"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -71,10 +76,54 @@ class Database:
         """Return a table of this database."""
         return DatabaseTable(self, name, partitioning, split_on)
 
-    def query(self, sql: str) -> View:
-        """Have the database evaluate a SELECT in its own dialect and describe the result."""
+    def query(
+        self, sql: str, parameters: Mapping[str, object] | None = None, split_on: str | None = None
+    ) -> View:
+        """Have the database evaluate a SELECT in its own dialect and describe the result.
+
+        It takes ``IDENTIFIER(:name)`` for tables and ``:name`` for values. Spark's reader cannot
+        bind those, so they are written as literals. With ``split_on``, a column of the result, each
+        connection evaluates the query for one span of it.
+        """
+        parameters = parameters or {}
+        sql = fill_markers(fill_names(without_semicolon(sql), parameters), parameters, jdbc_literal)
         # The line break keeps a comment at the query's end from swallowing the bracket.
-        return View(self.table(f"({without_semicolon(sql)}\n) selected").read(), "query")
+        return View(self.table(f"({sql}\n) selected", split_on=split_on).read(), "query")
+
+    def table_names(self, schema: str) -> list[str]:
+        """List the tables of a schema, spelled as the database stores them."""
+        with self.transaction() as cursor:
+            catalog = cursor.getConnection().getMetaData()
+            stored = _as_stored(catalog, schema)
+            tables = catalog.getTables(None, stored, "%", None)
+            found = _fetch(tables, "TABLE_SCHEM", "TABLE_TYPE", "TABLE_NAME")
+        return sorted(name for owner, kind, name in found if owner == stored and kind == "TABLE")
+
+    def prepare(self, sql: str, parameters: Mapping[str, object]) -> Callable[[], int]:
+        """Check a statement's parameters, and return a function that runs it with the values bound.
+
+        That function commits, and returns the number of rows changed.
+        """
+        values = []
+
+        def placeholder(value: object) -> str:
+            values.append(self._to_java(value))
+            return "?"
+
+        text = fill_markers(fill_names(sql, parameters), parameters, placeholder)
+
+        def run() -> int:
+            with self.transaction() as cursor:
+                if not values:
+                    cursor.execute(text)
+                    return max(cursor.getUpdateCount(), 0)
+                with closing(cursor.getConnection().prepareStatement(text)) as prepared:
+                    for place, value in enumerate(values, start=1):
+                        prepared.setObject(place, value)
+                    prepared.execute()
+                    return max(prepared.getUpdateCount(), 0)
+
+        return run
 
     def execute(self, *statements: str) -> list[int]:
         """Run statements in one transaction and return the number of rows that each changed."""
@@ -111,6 +160,13 @@ class Database:
                 raise
             connection.commit()
 
+    def _to_java(self, value: object) -> object:
+        if isinstance(value, datetime):
+            return self.spark._jvm.java.sql.Timestamp.valueOf(value.isoformat(" "))
+        if isinstance(value, date):
+            return self.spark._jvm.java.sql.Date.valueOf(value.isoformat())
+        return value
+
 
 class DatabaseTable(Target):
     """A table whose columns are discovered from its database. Loads keep its definition.
@@ -149,7 +205,26 @@ class DatabaseTable(Target):
         """Have the database count the rows."""
         return int(self.database.fetch_row(f"SELECT COUNT(*) FROM {self.name}")[0])
 
-    def partition_values(self, level: str, wanted: Callable[[str | None], bool]) -> DataFrame:
+    def column_definitions(self) -> list[str]:
+        """Describe each column as the database declares it: name, type, size and NOT NULL."""
+        with self.database.transaction() as cursor:
+            shape = cursor.executeQuery(f"SELECT * FROM {self.name} WHERE 1 = 0").getMetaData()
+            return [
+                f"{self.database.quote(shape.getColumnName(place))} {_declared_type(shape, place)}"
+                for place in range(1, shape.getColumnCount() + 1)
+            ]
+
+    def primary_key(self) -> list[str]:
+        """Return the columns of the table's primary key in order; none if it has no such key."""
+        with self.database.transaction() as cursor:
+            connection = cursor.getConnection()
+            catalog = connection.getMetaData()
+            *owner, table = (_as_stored(catalog, x) for x in re.findall('"[^"]+"|[^.]+', self.name))
+            key = catalog.getPrimaryKeys(None, owner[-1] if owner else connection.getSchema(), table)
+            members = _fetch(key, "KEY_SEQ", "COLUMN_NAME")
+        return [name for _, name in sorted(members, key=lambda member: int(member[0]))]
+
+    def partition_values(self, level: str, wanted: Column) -> DataFrame:
         names = ", ".join(map(self._quoted, self.require_partitioning(level).columns))
         return self.database.query(f"SELECT DISTINCT {names} FROM {self.name}").read()
 
@@ -161,7 +236,7 @@ class DatabaseTable(Target):
             raise OptionError(f"at most {MAX_CONNECTIONS} ranges can be read side by side")
         name = self._quoted(key)
         predicates = [
-            f"{name} BETWEEN {_literal(shard.low)} AND {_literal(shard.high)}"
+            f"{name} BETWEEN {jdbc_literal(shard.low)} AND {jdbc_literal(shard.high)}"
             for shard in ranges
             if shard.low is not None
         ]
@@ -175,6 +250,23 @@ class DatabaseTable(Target):
         self._write_new(small_frame(self.spark, [], schema), _text_types(schema))
         return self
 
+    @contextmanager
+    def creating(self, schema: StructType) -> Iterator[None]:
+        with self.create(schema)._dropped_on_failure():
+            yield
+
+    @contextmanager
+    def creating_like(self, model: DatabaseTable) -> Iterator[None]:
+        """Like ``creating``, with the columns and primary key of a table in a similar database."""
+        if self.exists():
+            raise TargetExists(f"table {self.name} exists already")
+        parts = model.column_definitions()
+        if key := ", ".join(map(self.database.quote, model.primary_key())):
+            parts.append(f"CONSTRAINT pk_{storage.unique_id()} PRIMARY KEY ({key})")
+        self.database.execute(f"CREATE TABLE {self.name} ({', '.join(parts)})")
+        with self._dropped_on_failure():
+            yield
+
     def append(self, rows: DataFrame) -> int:
         return self._load(rows, deletions=[])
 
@@ -184,7 +276,12 @@ class DatabaseTable(Target):
         partitions: PartitionSet | None = None,
         where: Condition | None = None,
     ) -> int:
-        """Replace rows in one transaction. ``where`` is SQL text that the database evaluates."""
+        """Replace rows in one transaction. ``where`` is SQL text that both engines can read.
+
+        Spark's reading counts, since it chose the new rows. Old rows that only the database takes
+        to pass, say by ignoring case or trailing spaces, are loaded again with the new ones. If the
+        database would not find the new rows again, the load is refused.
+        """
         if where is not None and (not isinstance(where, str) or "\\" in where):
             raise OptionError("a condition for a database must be SQL text without backslashes")
         spans = ["1 = 1"]
@@ -192,7 +289,12 @@ class DatabaseTable(Target):
             spans = [self._condition(member, partitions.level) for member in partitions.members]
         narrowed = f" AND ({where})" if where else ""
         deletions = [f"DELETE FROM {self.name} WHERE {span}{narrowed}" for span in spans]
-        return self._load(rows, deletions)
+        if where is None:
+            return self._load(rows, deletions)
+        deleted = self.database.query(f"SELECT * FROM {self.name} WHERE {where}").read()
+        spared = View(deleted, self.name, self.partitioning).read(partitions).where(~holds(where))
+        with storage.materialized(spared) as spared:
+            return self._load(rows.unionByName(spared), deletions, where) - spared.count()
 
     def _scan(self) -> DataFrame:
         if self._split_on is None:
@@ -221,9 +323,12 @@ class DatabaseTable(Target):
             raise OptionError(f"{self.name} cannot tell which of its rows are in {partition.name}")
         tests = []
         for name, sign, bound in comparisons:
-            if type(bound) is date and type_class(field_named(self.schema, name)) == "timestamp":
+            kind = type_class(field_named(self.schema, name))
+            if isinstance(bound, str):
+                bound = {"number": Decimal, "date": date.fromisoformat}.get(kind, str)(bound)
+            if type(bound) is date and kind == "timestamp":
                 bound = datetime.combine(bound, time())
-            tests.append(f"{self._quoted(name)} {sign} {_literal(bound)}")
+            tests.append(f"{self._quoted(name)} {sign} {jdbc_literal(bound)}")
         return " AND ".join(tests)
 
     def _write_new(self, rows: DataFrame, column_types: str) -> None:
@@ -232,18 +337,20 @@ class DatabaseTable(Target):
             options["createTableColumnTypes"] = column_types
         rows.write.jdbc(self.database.url, self.name, "errorifexists", options)
 
-    def _load(self, rows: DataFrame, deletions: list[str]) -> int:
+    def _load(self, rows: DataFrame, deletions: list[str], where: str | None = None) -> int:
         # Written out first, the rows are computed once and by the whole cluster, however few
         # connections then carry them and however often.
         with storage.materialized(rows) as ready:
             sent = ready.count()
             for _ in range(STAGING_ATTEMPTS):
-                if self._load_through_staging(ready, sent, deletions):
+                if self._load_through_staging(ready, sent, deletions, where):
                     return sent
                 log.warning("a repeated task doubled rows for %s; staging them again", self.name)
         raise CountMismatch(f"rows for {self.name} were doubled in {STAGING_ATTEMPTS} attempts")
 
-    def _load_through_staging(self, rows: DataFrame, sent: int, deletions: list[str]) -> bool:
+    def _load_through_staging(
+        self, rows: DataFrame, sent: int, deletions: list[str], where: str | None
+    ) -> bool:
         staging = self.database.table(staging_name(self.name))
         # Spark sends Derby a null text as a null CLOB, which a VARCHAR column refuses.
         types = "" if self.database.url.startswith("jdbc:derby:") else _text_types(self.schema)
@@ -253,11 +360,35 @@ class DatabaseTable(Target):
                 return False
             names = ", ".join(self.database.quote(name) for name in self.schema.names)
             insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging.name}"
-            self.database.execute(*deletions, insert)
+            self._swap_rows(deletions, insert, where, rows.where(where).count() if where else 0)
             return True
         finally:
             staging._drop()
 
+    def _swap_rows(self, deletions: list[str], insert: str, where: str | None, passing: int) -> None:
+        """Delete and insert in one transaction, if ``where`` then finds so many of the new rows."""
+        with self.database.transaction() as cursor:
+
+            def found() -> int:
+                counting = f"SELECT COUNT(*) AS n FROM {self.name} WHERE {where}"
+                return int(_fetch(cursor.executeQuery(counting), "n")[0][0]) if where else 0
+
+            for deletion in deletions:
+                cursor.executeUpdate(deletion)
+            before = found()
+            cursor.executeUpdate(insert)
+            if found() - before < passing:
+                raise OptionError(f"{self.name} does not read the filter {where!r} as Spark does")
+
+    @contextmanager
+    def _dropped_on_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception:
+            self._drop()
+            vars(self).pop("schema", None)
+            raise
+
     def _drop(self) -> None:
         try:
             self.database.execute(f"DROP TABLE {self.name}")
@@ -265,25 +396,34 @@ class DatabaseTable(Target):
             log.warning("could not drop %s: %s", self.name, error.java_exception.getMessage())
 
 
+def _fetch(result: JavaObject, *names: str) -> list[tuple]:
+    """Read some columns of a short answer, as text."""
+    return [tuple(map(result.getString, names)) for _ in iter(result.next, False)]
+
+
+def _as_stored(catalog: JavaObject, name: str) -> str:
+    if name.startswith('"'):
+        return name.strip('"')
+    if catalog.storesUpperCaseIdentifiers():
+        return name.upper()
+    return name.lower() if catalog.storesLowerCaseIdentifiers() else name
+
+
+def _declared_type(shape: JavaObject, place: int) -> str:
+    name, size = shape.getColumnTypeName(place), shape.getPrecision(place)
+    if size and name.upper() in _SCALED_TYPES:
+        name += f"({size}, {shape.getScale(place)})"
+    elif 0 < size < 2**31 - 1 and name.upper() in _SIZED_TYPES:
+        name += f"({size})"
+    return name if shape.isNullable(place) else f"{name} NOT NULL"
+
+
 def _text_types(schema: StructType) -> str:
     """List the text columns that have a declared length, as ``name VARCHAR(n)``."""
     lengths = {column.name: declared_length(column) for column in schema}
     return ", ".join(f"{quoted(name)} VARCHAR({size})" for name, size in lengths.items() if size)
 
 
-def _literal(value: object) -> str:
-    """Write a value in the syntax that all JDBC databases read alike."""
-    if isinstance(value, datetime):
-        return f"{{ts '{value.isoformat(' ')}'}}"
-    if isinstance(value, date):
-        return f"{{d '{value.isoformat()}'}}"
-    if isinstance(value, (int, Decimal)):
-        return format(Decimal(value), "f")
-    if isinstance(value, str) and "\\" not in value:
-        return "'" + value.replace("'", "''") + "'"
-    raise OptionError(f"{value!r} cannot be sent to a database as a bound or partition value")
-
-
 @contextmanager
 def embedded_database(spark: SparkSession, **settings: int) -> Iterator[Database]:
     """Provide an empty in-memory Derby database, which ships with Spark, and drop it afterwards.

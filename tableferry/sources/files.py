@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import PurePosixPath
 from typing import Self
@@ -37,28 +38,35 @@ class FileTable(Target):
         self.name = PurePosixPath(path).stem
         self.path = path
         self.partitioning = partitioning
-        self._file_format = file_format
+        self.file_format = file_format
         self._lengths = lengths or {}
 
     @cached_property
     def schema(self) -> StructType:
-        stored = self.spark.read.load(self.path, format=self._file_format).schema
+        stored = self.spark.read.load(self.path, format=self.file_format).schema
         return with_lengths(stored, self._lengths)
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.load(self.path, format=self._file_format, schema=self.schema)
+        return self.spark.read.load(self.path, format=self.file_format, schema=self.schema)
 
     def create(self, schema: StructType) -> Self:
-        if storage.exists(self.spark, self.path):
-            raise TargetExists(f"{self.path} exists already")
-        small_frame(self.spark, [], schema).write.save(self.path, format=self._file_format)
+        with self.creating(schema):
+            self.append(small_frame(self.spark, [], schema))
         return self
 
+    @contextmanager
+    def creating(self, schema: StructType) -> Iterator[None]:
+        """The table exists only through its files, so a failed load leaves nothing to take back."""
+        if any(not name.startswith("_") for name in storage.list_names(self.spark, self.path)):
+            raise TargetExists(f"{self.path} exists already")
+        self.schema = schema
+        yield
+
     def append(self, rows: DataFrame) -> int:
         if any("=" in name for name in storage.list_names(self.spark, self.path)):
             raise OptionError(f"{self.path} has partition folders; load it as a catalog table")
         tally = Tally(rows)
-        tally.rows.write.save(self.path, format=self._file_format, mode="append")
+        tally.rows.write.save(self.path, format=self.file_format, mode="append")
         return tally.row_count
 
     def replace(

@@ -3,30 +3,31 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.errors import OptionError
 from tableferry.frames import Condition, columns
-from tableferry.functions.keys import SHARD, KeyRange, with_shard_numbers
 from tableferry.functions.partitions import PARTITION, Partitioning, PartitionSet
 from tableferry.functions.sqltext import without_semicolon
 from tableferry.storage import unique_id
 
 
 class Table(ABC):
-    """Named rows that can be read whole, by partition or by key range.
+    """Named rows that can be read whole or by partition.
 
     A table can have a ``partitioning`` without being stored that way. Its partition names are then
-    derived while reading.
+    derived while reading. Only a table that lies in files has a ``file_format``.
     """
 
     spark: SparkSession
     name: str
     partitioning: Partitioning | None = None
+    file_format: str | None = None
 
     @abstractmethod
     def _scan(self) -> DataFrame:
@@ -50,23 +51,14 @@ class Table(ABC):
         narrowed = self._scan().where(partitions.by_value(partitioning))
         return partitioning.label(narrowed).where(partitions.by_name())
 
-    def read_ranges(
-        self, key: str, ranges: Sequence[KeyRange], partitions: PartitionSet | None = None
-    ) -> DataFrame:
-        """Like ``read``, with each row's ``shard_no`` and each shard in tasks of its own.
-
-        One scan feeds all shards, and a large shard is spread over as many tasks as it needs.
-        """
-        return with_shard_numbers(self.read(partitions), key, ranges).hint("rebalance", SHARD)
-
     def count(self) -> int:
         """Count the rows."""
         return self._scan().count()
 
-    def partition_values(self, level: str, wanted: Callable[[str | None], bool]) -> DataFrame:
+    def partition_values(self, level: str, wanted: Column) -> DataFrame:
         """Return, as cheaply as possible, all values that put rows into the wanted partitions.
 
-        Repeats, further columns and the values of other partitions may come along.
+        ``wanted`` tests their names. Repeats, further columns and other values may come along.
         """
         return self._scan()
 
@@ -88,6 +80,13 @@ class Target(Table):
     def create(self, schema: StructType) -> Self:
         """Create the table without rows; fail if it exists."""
 
+    @abstractmethod
+    def creating(self, schema: StructType) -> AbstractContextManager[None]:
+        """Create the table for a first load in a ``with`` block, and take it back if that fails."""
+
+    def recover(self) -> None:
+        """Undo what a killed load left half done. Every write begins with this."""
+
     @abstractmethod
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many."""

@@ -122,7 +122,7 @@ def copy_query_create_target(
     """Create a table shaped like a query over one subpartition of the fails, and load it."""
     box = Sandbox(spark, data_dir)
     fails, target = box.source("fail_history"), box.table("ledger_amounts")
-    named = find_partitions(fails, SUBPARTITION, lambda name: name == subpartition)
+    named = find_partitions(fails, SUBPARTITION, F.col(SUBPARTITION) == subpartition)
     parameters = {"fails": box.view("fails", fails.read(named))}
     ferry.copy_query(spark, LEDGER_AMOUNTS, target, parameters=parameters, mode="create")
     return target.read()

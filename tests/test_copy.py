@@ -29,7 +29,6 @@ def target(spark, table):
     "mode, once, twice",
     [
         ("append", [1, 2, 3, 4, 5, 10], [1, 2, 3, 4, 5, 10, 10]),
-        ("replace", [10], [10]),
         ("replace_partitions", [5, 10], [5, 10]),
         ("replace_where", [2, 3, 5, 10], [2, 3, 5, 10]),
     ],
@@ -41,6 +40,33 @@ def test_modes(source, target, mode, once, twice):
         assert (report.rows_written, report.partitions) == (1, ("A", "B"))
 
 
+def test_replace_takes_the_whole_target_and_so_refuses_a_choice_of_partitions(source, target):
+    with pytest.raises(errors.OptionError):
+        ferry.copy_table(source, target, partition="[AB]", mode="replace")
+    assert ids(target) == [1, 2, 3, 4, 5]
+    for _ in range(2):
+        assert ferry.copy_table(source, target, where="id = 10", mode="replace").rows_written == 1
+        assert ids(target) == [10]
+
+
+def test_replacing_by_a_column_that_is_not_copied_is_refused(spark, target):
+    narrower = ferry.View(frame(spark, "id INT, flag VARCHAR(1), part STRING", NEW))
+    with pytest.raises(errors.OptionError):
+        ferry.copy_table(narrower, target, where="flag = 'x'", mode="replace_where")
+    assert ids(target) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("kind", ["catalog", "files", "database"])
+def test_a_failed_creation_does_not_block_the_next_try(spark, table, tmp_path, source, kind):
+    with ferry.embedded_database(spark) as database:
+        files = ferry.FileTable(spark, f"{tmp_path}/new")
+        new = {"catalog": table("new"), "files": files, "database": database.table("t")}[kind]
+        with pytest.raises(PySparkException):
+            ferry.load_rows(spark.range(3).where("assert_true(id < 2) IS NULL"), new, mode="create")
+        ferry.copy_table(source, new, mode="create")
+        assert ids(new) == [10, 11, 12, 13, 14]
+
+
 @pytest.mark.parametrize("partitioning", [BY_PART, None])
 @pytest.mark.parametrize("mode", ["append", "replace", "replace_where"])
 def test_a_failed_load_changes_nothing(spark, table, tmp_path, source, partitioning, mode):

@@ -82,6 +82,11 @@ def test_scripts_are_split_outside_quotes_and_comments():
     assert split_statements("A 'c:\\'; B ''", backslash_escapes=False) == ["A 'c:\\'", "B ''"]
 
 
+def test_another_terminator_lets_a_block_through_whole():
+    block = "BEGIN delete from t where a = b /\n 2 or c = '\n/\n'; commit; END;"
+    assert split_statements(f"{block}\n /\r\nB\n/", False, terminator="/") == [block, "B"]
+
+
 def test_bound_values_arrive_unchanged(spark):
     texts = ["O'RBIT \\ ${x} :a", "'", "", "\\'"]
     for value in [*texts, -3, True, None, date(2024, 2, 29), datetime(2024, 1, 2, 3)]:

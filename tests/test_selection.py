@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 import tableferry as ferry
 from tableferry.errors import OptionError
 from tableferry.functions.partitions import Partition
-from tableferry.operators.selection import cap_rows, find_partitions
+from tableferry.operators import caps
+from tableferry.operators.caps import cap_rows
+from tableferry.operators.selection import find_partitions
 from tests.helpers import frame, plan
 
 
@@ -119,9 +121,70 @@ def test_caps_keep_the_first_rows_of_each_group(spark, like_a_cluster, cap):
     assert Counter(row.g for row in any_rows) == {0: 1, 1: 1, 2: cap}
 
 
-def test_small_caps_apply_before_the_shuffle(spark):
-    capped = cap_rows(spark.range(100).withColumn("g", F.col("id") % 2), 5, group="g")
-    assert "row_number(), 5, Partial" in plan(capped)
+def test_small_ordered_caps_apply_before_the_shuffle(spark, monkeypatch):
+    plans, sort = [], caps.SortedRows
+    monkeypatch.setattr(caps, "SortedRows", lambda x, *by: plans.append(plan(x)) or sort(x, *by))
+    cap_rows(spark.range(100).withColumn("g", F.col("id") % 2), 5, ["id"], "g")
+    assert "row_number(), 5, Partial" in plans[0]
+
+
+def test_a_large_cap_is_exact_and_written_by_several_tasks(spark, table):
+    rows = spark.range(0, 3_000_000, 1, 16)
+    target = table("t").create(rows.schema)
+    assert ferry.copy_table(ferry.View(rows), target, cap=2_000_000).rows_written == 2_000_000
+    assert target.read().distinct().count() == 2_000_000 and len(target.read().inputFiles()) > 1
+
+
+@pytest.mark.parametrize("cap", [1, 64, 700, 5000])
+def test_files_are_capped_without_sorting_or_moving_rows(spark, tmp_path, monkeypatch, cap):
+    monkeypatch.setattr(caps, "STRETCH_ROWS", 128)
+    rows = spark.range(0, 4000, 1, 5).withColumn("g", (F.col("id") % 40 > 0).cast("int"))
+    rows.write.parquet(f"{tmp_path}/t")
+    source = ferry.FileTable(spark, f"{tmp_path}/t", partitioning=ferry.Partitioning("value", "g"))
+    capped = ferry.select_rows(source, partition=".*", where="id % 2 = 0", cap=cap).rows
+    assert "Sort" not in plan(capped) and " Exchange" not in plan(capped)
+    kept = {row for row in capped.collect() if row.id % 2 == 0}
+    assert Counter(row.g for row in kept) == {0: min(cap, 100), 1: min(cap, 1900)}
+    assert capped.count() == len(kept)
+
+
+def test_a_narrow_mask_works_among_any_number_of_partitions(spark):
+    source = ferry.View(spark.range(300_000), partitioning=ferry.Partitioning("value", "id"))
+    assert ferry.select_rows(source, partition="27182").rows.collect() == [(27182,)]
+
+
+@pytest.mark.parametrize(
+    "rule, deciding, mask, pushed, times",
+    [("value", "id", ".*[02468]", "In(id, [", 1), ("day", "day", "P.*", "LessThan(day,", 1000)],
+)
+def test_hundreds_of_scattered_partitions_reach_the_files(
+    spark, tmp_path, configure, rule, deciding, mask, pushed, times
+):
+    configure({"spark.sql.maxMetadataStringLength": 10**6})
+    day = F.expr("date_add(DATE'2020-01-01', 2 * id::INT)")
+    spark.range(1000).withColumn("day", day).write.parquet(f"{tmp_path}/t")
+    source = ferry.FileTable(spark, f"{tmp_path}/t", partitioning=ferry.Partitioning(rule, deciding))
+    chosen = ferry.select_rows(source, partition=mask)
+    assert plan(chosen.rows).partition("PushedFilters")[2].count(pushed) == times
+    assert chosen.rows.count() == len(chosen.partitions.names) >= 500
+
+
+@pytest.mark.parametrize(
+    "rule, name, first, last",
+    [
+        ("day", "P20240229", date(2024, 2, 29), date(2024, 2, 29)),
+        ("half_month", "FEB_242", date(2024, 2, 16), date(2024, 2, 29)),
+        ("half_month", "DEC_501", date(1950, 12, 1), date(1950, 12, 15)),
+        ("month", "M202302", date(2023, 2, 1), date(2023, 2, 28)),
+    ],
+)
+def test_a_name_tells_a_partitions_days(rule, name, first, last):
+    partitioning = ferry.Partitioning(rule, "day", "feed")
+    assert partitioning.partition_named(name) == Partition(name, first, last)
+    assert partitioning.partition_named(f"{name}_A_B", "subpartition_name").sub_value == "A_B"
+    for unfit in ("P20230229", "XYZ_241", "M202413", f"{name}_A"):
+        with pytest.raises(OptionError):
+            partitioning.partition_named(unfit)
 
 
 def test_derived_partitions_and_filters_reach_the_files(spark, tmp_path, days, configure):
