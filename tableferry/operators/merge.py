@@ -10,20 +10,25 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.errors import OptionError, SchemaMismatch
-from tableferry.frames import Condition, Tally, column, columns, expression, holds
+from tableferry.frames import Condition, Tally, column, columns, expression, holds, union_all
 from tableferry.operators.matching import ColumnMap, Match, match_columns
 from tableferry.sources import CatalogTable, Table
 
 log = logging.getLogger(__name__)
 
+# An upsert keeps keys with more than about this many rows out of its shuffle: the commonest of them.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 1000
+
 
 def delete_rows(table: CatalogTable, where: Condition) -> int:
     """Delete the rows for which a condition is true, and return how many there were."""
+    table.recover()
     affected = table.partitions_of(table.read().where(expression(where)))
     tally = Tally(table.read(affected).withColumn("_hit", holds(where)), hits=F.count_if("_hit"))
     table.rewrite(tally.rows.where(~F.col("_hit")), affected)
@@ -44,6 +49,7 @@ def update_rows(
     values = {
         name: expression(value).cast(schema[name].dataType) for name, value in assignments.items()
     }
+    table.recover()
     hit_rows = table.read().where(expression(where))
     affected = table.partitions_of(hit_rows.unionByName(hit_rows.withColumns(values)))
     tally = Tally(table.read(affected).withColumn("_hit", holds(where)), hits=F.count_if("_hit"))
@@ -87,45 +93,68 @@ def upsert(
     if missing := set(key) - set(mapping.feeds):
         raise SchemaMismatch(f"the key columns {sorted(missing)} are not copied")
 
-    affected = target.partitions_of(mapping.apply(source.read()))
+    target.recover()
+    rows = source.read() if source.file_format else storage.materialize(source.read())
+    affected = target.partitions_of(mapping.apply(rows))
+    values = [value.alias(name) for name, value in mapping.values().items()]
+    new = rows.select(*values, F.struct(columns(latest_by)).alias("_rank"))
     old = target.read(affected)
+
+    settled, hot_keys, hot_replaced = [], 0, 0
+    key_hash = F.xxhash64(*columns(key))
+    if hashes := _frequent(new.select(key_hash).union(old.select(key_hash))):
+        is_hot = key_hash.isin(hashes)
+        settled, hot_keys, hot_replaced = _settle_hot(new.where(is_hot), old.where(is_hot), key)
+        new, old = new.where(~is_hot), old.where(~is_hot)
+
+    is_new = F.col("_rank").isNotNull()
     tally = Tally(
-        _winners(source.read(), mapping, old, key, latest_by), replaced=F.count_if("_known")
+        _settle(new, old, key, target),
+        keys=F.count_if(is_new),
+        replaced=F.count_if(is_new & F.col("_known")),
     )
-    with storage.materialized(tally.rows) as winners:
-        same_key = [column(name).eqNullSafe(F.col("_row")[name]) for name in key]
-        kept = old.join(winners.where("_known"), same_key, "left_anti")
-        target.rewrite(target.regroup(winners.select("_row.*").unionByName(kept)), affected)
-    report = UpsertReport(tally.row_count - tally["replaced"], tally["replaced"], mapping.left_out)
+    parts = [part.select(columns(old.columns)) for part in [tally.rows, *settled]]
+    target.rewrite(union_all(parts), affected)
+    replaced = tally["replaced"] + hot_replaced
+    report = UpsertReport(tally["keys"] + hot_keys - replaced, replaced, mapping.left_out)
     log.info("%s: %s", target.name, report)
     return report
 
 
-def _winners(
-    rows: DataFrame,
-    mapping: ColumnMap,
-    old: DataFrame,
-    key: Sequence[str],
-    latest_by: Sequence[str],
-) -> DataFrame:
-    """Return each key's latest ``_row`` in the target's shape, and whether the key is ``_known``.
+def _settle(new: DataFrame, old: DataFrame, key: Sequence[str], target: CatalogTable) -> DataFrame:
+    """Keep each key's new row of highest ``_rank``, or else its old rows, in one shuffle and sort.
 
-    One aggregation over the rows and the old keys answers both. Every task reduces its share of a
-    frequent key to one row before the shuffle.
+    The shuffle goes by ranges of the partition columns first, so a task writes to few partitions.
     """
-    values = mapping.values()
-    candidates = rows.select(
-        *[values[name].alias(name) for name in key],
-        F.struct([value.alias(name) for name, value in values.items()]).alias("_row"),
-        F.struct(columns(latest_by)).alias("_rank"),
-    )
-    return (
-        candidates.unionByName(old.select(columns(key)), allowMissingColumns=True)
-        .groupBy(columns(key))
-        .agg(
-            F.max_by("_row", "_rank").alias("_row"),
-            F.bool_or(F.col("_rank").isNull()).alias("_known"),
-        )
-        .where(F.col("_row").isNotNull())
-        .select("_row", "_known")
-    )
+    leading = target.partitioning.columns if target.partitioning else []
+    keys = columns(dict.fromkeys([*leading, *key]))
+    both = new.unionByName(old, allowMissingColumns=True)
+    latest_first = Window.partitionBy(keys).orderBy(F.desc_nulls_last("_rank"))
+    whole_key = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_old = F.col("_rank").isNull()
+    stays = (F.row_number().over(latest_first) == 1) | F.bool_and(is_old).over(whole_key)
+    flags = {"_stays": stays, "_known": F.bool_or(is_old).over(whole_key)}
+    return (both.repartitionByRange(*keys) if leading else both).withColumns(flags).where("_stays")
+
+
+def _frequent(hashes: DataFrame) -> list[int]:
+    """Spot hot keys in a sample. That only decides which way a key takes, never its outcome."""
+    share = min(1.0, 100 / HOT_KEY_ROWS)
+    counts = hashes.toDF("hash").sample(share, seed=0).groupBy("hash").count()
+    hot = counts.where(F.col("count") >= share * HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return [row.hash for row in hot.take(MAX_HOT_KEYS)]
+
+
+def _settle_hot(
+    new: DataFrame, old: DataFrame, key: Sequence[str]
+) -> tuple[list[DataFrame], int, int]:
+    """Return the rows that stay of a few hot keys, and how many keys are new and replaced.
+
+    Every task reduces its new rows to one for each key, and the old rows do not move.
+    """
+    packed = F.struct(columns(key))
+    winner = F.max_by(F.struct(columns(old.columns)), "_rank").alias("_row")
+    winners = storage.materialize(new.groupBy(packed.alias("_key")).agg(winner))
+    kept = old.join(F.broadcast(winners), packed == F.col("_key"), "anti")
+    replaced = old.join(F.broadcast(winners), packed == F.col("_key")).select("_key").distinct()
+    return [winners.select("_row.*"), kept], winners.count(), replaced.count()

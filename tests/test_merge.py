@@ -3,6 +3,7 @@ from pyspark.errors import PySparkException
 
 import tableferry as ferry
 from tableferry.errors import OptionError, SchemaMismatch
+from tableferry.operators import merge
 from tests.helpers import bag, frame, ids
 
 COLUMNS = "id INT, version INT, part STRING"
@@ -59,3 +60,14 @@ def test_upsert_refuses_a_key_that_can_span_partitions(spark, table):
     target = table("t").create_as(frame(spark, COLUMNS, ROWS), BY_PART)
     with pytest.raises(OptionError):
         ferry.upsert(target, target, ["id"], ["version"])
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 10**6])
+def test_hot_keys_take_another_way_to_the_same_rows(spark, table, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(merge, "HOT_KEY_ROWS", hot_key_rows)
+    old = [(1, 0, "A")] * 30 + [(2, 0, "A")] * 30 + [(None, 0, "B")] * 30 + [(5, 0, "B")]
+    new = [(3, n, "A") for n in range(30)] + [(1, 7, "A"), (None, 8, "B"), (5, 9, "B"), (6, 1, "B")]
+    target = table("hot").create_as(frame(spark, COLUMNS, old), BY_PART)
+    report = ferry.upsert(ferry.View(frame(spark, COLUMNS, new)), target, ["id", "part"], ["version"])
+    assert bag(target.read()) == {(2, 0, "A"): 30} | dict.fromkeys(new[29:], 1)
+    assert (report.keys_inserted, report.keys_replaced) == (2, 3)
