@@ -73,14 +73,14 @@ def load_arriving_files(
     # By default Spark passes over a file that was last changed a week before the newest one.
     reader = target.spark.readStream.option("maxFileAge", "36500d")
     reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    parsed = parse_records(reader, folder, fields_of(target, file_column, LOAD_ID), record_format)
+    fields = fields_of(target, file_column, LOAD_ID)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        with stored(batch) as records:
+        with stored(parse_records(batch, fields, record_format)) as records:
             append_once(typed_rows(with_outcome(records, GOOD), file_column), target, load_id)
             append_once(with_outcome(records, BAD), rejects, load_id)
 
-    return run.start(parsed, load)
+    return run.start(record_format.read(reader, folder), load)
 
 
 def keep_latest(

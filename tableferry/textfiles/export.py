@@ -20,12 +20,14 @@ from tableferry.concurrency import run_all
 from tableferry.errors import OptionError, SchemaMismatch, TargetExists
 from tableferry.frames import Condition, Tally, column, columns
 from tableferry.functions.schemas import pick
-from tableferry.operators.ordering import Order, SortedRows, sort_evenly
+from tableferry.functions.text import pack_row, unpack_rows
+from tableferry.operators.ordering import Order, SortedRows, number_as_read, sort_evenly
 from tableferry.operators.selection import select_rows
+from tableferry.session import setting
 from tableferry.sources import Table, View
 from tableferry.textfiles.formats import Delimited, RecordFormat
 from tableferry.textfiles.manifest import MANIFEST_FILE, SET_ASIDE_FOLDER, Export, Manifest
-from tableferry.textfiles.records import RECORD, write_records
+from tableferry.textfiles.records import BLOCK_START, FILE_PATH, RECORD, read_records, write_records
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,8 @@ ROW_NUMBER = "##"
 # Spark numbers its files with five digits, so only this many sort by name as they do by number.
 MAX_SORTED_FILES = 100_000
 
+_MISFIT = "is_set_aside"
+
 
 def export_rows(
     rows: DataFrame,
@@ -56,35 +60,56 @@ def export_rows(
     """
     spark = rows.sparkSession
     schema = pick(rows.schema, *names or [other for other in rows.columns if other != split_by])
-    record_format = record_format.fitted_to(schema)
+    record_format = replace(record_format.fitted_to(schema), leading_header=False)
     manifest = Manifest(name, schema, record_format, compression, header, split_by)
     manifest = _continuing(spark, folder, manifest, append)
 
-    split = [split_by] if split_by else []
-    arranged, options = rows, {"compression": compression or "none"}
-    if order_by:
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = MAX_SORTED_FILES if configured > MAX_SORTED_FILES else None
-        arranged = sort_evenly(rows, [*columns(split), *order_by], slices)
-        options["maxRecordsPerFile"] = "0"
-
-    misfit = record_format.misfit(schema)
-    tally = Tally(arranged.withColumn("_misfit", misfit), set_aside=F.count_if("_misfit"))
-    records = tally.rows.where(~F.col("_misfit")).withColumn(RECORD, record_format.encode(schema))
-    write_records(records, folder, record_format.terminator, split, **options)
-    if tally["set_aside"]:
-        set_aside = rows.where(misfit).select(columns([*split, *schema.names]))
-        set_aside.write.parquet(f"{folder}/{SET_ASIDE_FOLDER}", mode="append")
-
+    written, set_aside = _write(rows, folder, manifest, order_by)
     manifest = replace(
         manifest,
-        record_count=manifest.record_count + tally.row_count - tally["set_aside"],
-        set_aside_count=manifest.set_aside_count + tally["set_aside"],
+        record_count=manifest.record_count + written,
+        set_aside_count=manifest.set_aside_count + set_aside,
     )
     _finish(spark, folder, manifest)
     return Export(spark, folder)
 
 
+def _write(rows: DataFrame, folder: str, manifest: Manifest, order_by: Order) -> tuple[int, int]:
+    """Write the records and the rows set aside in one pass, and return how many of each.
+
+    A task writes one kind of file, so the rows set aside make a detour through hexadecimal text.
+    """
+    spark, schema, record_format = rows.sparkSession, manifest.schema, manifest.record_format
+    split = [manifest.split_by] if manifest.split_by else []
+    whole = pick(rows.schema, *split, *schema.names)
+    options = {"compression": manifest.compression or "none"}
+    rows = rows.withColumn(_MISFIT, record_format.misfit(schema))
+    if order_by:
+        rows = _sorted_across_files(rows, [*columns([_MISFIT, *split]), *order_by])
+        options["maxRecordsPerFile"] = "0"
+    tally = Tally(rows, set_aside=F.count_if(_MISFIT))
+    text = F.when(F.col(_MISFIT), pack_row(whole)).otherwise(record_format.encode(schema))
+    ending, unfinished = record_format.terminator, storage.FreshFolder(spark, folder, "_unfinished")
+    try:
+        # With several files open at once, a task need not sort its rows by their folder.
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "0" if split else "3"):
+            records = tally.rows.withColumn(RECORD, text)
+            write_records(records, unfinished.path, ending, [_MISFIT, *split], **options)
+        if tally["set_aside"]:
+            packed = spark.read.text(f"{unfinished.path}/{_MISFIT}=true", lineSep=ending)
+            unpack_rows(packed, whole).write.parquet(f"{folder}/{SET_ASIDE_FOLDER}", mode="append")
+        if written := tally.row_count - tally["set_aside"]:
+            storage.merge_into(spark, f"{unfinished.path}/{_MISFIT}=false", folder)
+    finally:
+        unfinished.remove()
+    return written, tally["set_aside"]
+
+
+def _sorted_across_files(rows: DataFrame, order: Order) -> DataFrame:
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sort_evenly(rows, order, MAX_SORTED_FILES if configured > MAX_SORTED_FILES else None)
+
+
 def _continuing(spark: SparkSession, folder: str, manifest: Manifest, append: bool) -> Manifest:
     """Return the manifest to carry on from: the new one, or that of the export being extended."""
     present = storage.list_names(spark, folder)
@@ -106,6 +131,7 @@ def _finish(spark: SparkSession, folder: str, manifest: Manifest) -> None:
         for output in [folder, *[f"{folder}/{entry}" for entry in entries if "=" in entry]]:
             if not storage.exists(spark, f"{output}/{name}"):
                 storage.write_bytes(spark, f"{output}/{name}", content)
+    manifest = replace(manifest, byte_count=storage.data_bytes(spark, folder))
     storage.write_bytes(spark, f"{folder}/{MANIFEST_FILE}", manifest.to_json().encode())
     counts = manifest.record_count, manifest.set_aside_count
     log.info("%s: %d records, %d rows set aside", folder, *counts)
@@ -138,8 +164,7 @@ def export_table(
         cap_order=order_by,
     )
     return export_rows(
-        # Rows are set aside in a pass of their own, which must see the same capped rows.
-        storage.materialize(chosen.labelled) if cap else chosen.labelled,
+        chosen.labelled,
         folder,
         record_format,
         name=source.name,
@@ -198,3 +223,18 @@ def export_numbered(
     return export_rows(
         numbered, folder, record_format, order_by=restored, split_by=split_by, **options
     )
+
+
+def export_lines(rows: DataFrame, name: str, order_by: Order, folder: str) -> DataFrame:
+    """Write a text column in order as plain lines, whatever they hold, for instance as a script.
+
+    Returns the ``line_no`` and ``line`` of what was written; a text with line breaks makes several.
+    """
+    spark = rows.sparkSession
+    if storage.list_names(spark, folder):
+        raise TargetExists(f"{folder} is not empty")
+    lines = _sorted_across_files(rows, order_by).withColumn(RECORD, column(name))
+    write_records(lines, folder, "\n", maxRecordsPerFile="0")
+    stored = read_records(spark.read, folder, "\n").select(FILE_PATH, BLOCK_START, RECORD)
+    numbered = number_as_read(stored, [FILE_PATH, BLOCK_START], "line_no")
+    return numbered.select("line_no", F.col(RECORD).alias("line"))

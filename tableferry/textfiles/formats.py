@@ -18,28 +18,44 @@ from tableferry.functions import datetimes
 from tableferry.functions.schemas import declared_length, type_class
 from tableferry.functions.text import to_text
 from tableferry.storage import unique_id
-from tableferry.textfiles.records import RECORD, Reader, origin, read_records
+from tableferry.textfiles.records import (
+    BYTE_ORDER_MARK,
+    IS_FIRST,
+    RECORD,
+    Reader,
+    mark_first_records,
+    read_records,
+    with_origin,
+)
 
 # The widths of fixed-width fields by type. Text takes its declared length.
 FIELD_WIDTHS = {"number": 32, "date": 28, "timestamp": 28, "boolean": 5}
 
 LINE_BREAKS = ("\n", "\r")
 
+HAD_HEADER = "had_header"
+
+_QUOTED_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+
 
 def field_name(place: int) -> str:
-    """The column in which ``RecordFormat.read`` returns the text of a field."""
+    """The column in which ``RecordFormat.with_fields`` returns the text of a field."""
     return f"field_{place}"
 
 
 @dataclass(frozen=True, kw_only=True)
 class RecordFormat(ABC):
-    """How rows become records. The first mask of a kind is written, and all are read."""
+    """How rows become records. The first mask of a kind is written, and all are read.
+
+    With ``leading_header``, a load skips the first line of every file, whatever it holds.
+    """
 
     kind: ClassVar[str]
 
     terminator: str = "\n"
     date_masks: Sequence[str] = (datetimes.LONG_DATE,)
     timestamp_masks: Sequence[str] = (datetimes.LONG_TIMESTAMP,)
+    leading_header: bool = False
 
     @abstractmethod
     def encode(self, schema: StructType) -> Column:
@@ -54,8 +70,18 @@ class RecordFormat(ABC):
         """Return the line of column names, without its ending."""
 
     @abstractmethod
-    def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
-        """Read records with their origin and each field's text, which is null if it is absent."""
+    def with_fields(self, records: DataFrame, schema: StructType) -> DataFrame:
+        """Add the text of each field of the records, which is null if it is absent."""
+
+    def read(self, reader: Reader, path: str) -> DataFrame:
+        """Read records as they stand, with their origin, as a batch or a stream."""
+        return read_records(reader, path, self.terminator)
+
+    def without_headers(self, records: DataFrame) -> DataFrame:
+        """Cut header lines off a batch and mark where. A record that was only a header is null."""
+        if not self.leading_header:
+            return records.withColumn(HAD_HEADER, F.lit(False))
+        return _cut_first_line(mark_first_records(records), F.col(IS_FIRST))
 
     def record_faults(self, schema: StructType) -> list[tuple[Column, str]]:
         """Return tests that a record as a whole must not pass, each with a name."""
@@ -81,6 +107,17 @@ class RecordFormat(ABC):
         return LINE_BREAKS if self.terminator == "\n" else (self.terminator,)
 
 
+def _cut_first_line(records: DataFrame, has_header: Column) -> DataFrame:
+    rest = F.when(has_header, F.get(F.split(RECORD, "\n", 2), 1)).otherwise(F.col(RECORD))
+    return records.withColumns({HAD_HEADER: has_header, RECORD: rest})
+
+
+def _starts_with_mark(field: StructField) -> Column:
+    """True where a record would lose its first character if a part happened to begin with it."""
+    is_text = type_class(field) == "text"
+    return holds(column(field.name).startswith(BYTE_ORDER_MARK)) if is_text else F.lit(False)
+
+
 def _any_text_contains(schema: StructType, needles: Sequence[str]) -> Column:
     texts = [column(field.name) for field in schema if type_class(field) == "text"]
     return holds(any_of(text.contains(needle) for text in texts for needle in needles))
@@ -91,8 +128,11 @@ class Delimited(RecordFormat):
     """Unquoted fields between separators of any length. Empty text reads back as null.
 
     Missing fields are null and extra ones are ignored, unless ``exact_fields`` rejects both.
-    ``leading_header`` drops a line of column names from the front of a record. Text of only spaces
-    is null in columns declared longer than ``blank_is_null_above``.
+    Text of only spaces is null in columns declared longer than ``blank_is_null_above``.
+
+    Where only some files have a header, or several were joined, ``header_prefix`` tells a header by
+    its beginning instead. Such a line must end in a bare newline inside a record, so no record is
+    ever taken for one.
     """
 
     kind: ClassVar[str] = "delimited"
@@ -100,18 +140,21 @@ class Delimited(RecordFormat):
     separator: str = "|"
     terminator: str = "~\n"
     exact_fields: bool = False
-    leading_header: bool = False
+    header_prefix: str | None = None
     blank_is_null_above: int | None = None
 
     def __post_init__(self):
         if not self.separator or self.terminator in self.separator:
             raise OptionError("fields and records need two different, non-empty terminators")
+        if self.header_prefix and (self.leading_header or self.terminator in ("\n", "\r\n")):
+            raise OptionError("a header that is a file's first line is skipped by leading_header")
 
     def encode(self, schema: StructType) -> Column:
         return F.concat_ws(self.separator, *map(self._text, schema))
 
     def misfit(self, schema: StructType) -> Column:
         inside = _any_text_contains(schema, [self.separator, *self._record_endings()])
+        inside |= _starts_with_mark(schema[0])
         if self._only_texts_collide():
             return inside
         record = self.encode(schema)
@@ -122,10 +165,13 @@ class Delimited(RecordFormat):
     def header(self, schema: StructType) -> str:
         return self.separator.join(name.upper() for name in schema.names)
 
-    def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
-        records = read_records(reader, path, self.terminator)
-        if self.leading_header:
-            records = self._without_header(records, schema)
+    def without_headers(self, records: DataFrame) -> DataFrame:
+        if not self.header_prefix:
+            return super().without_headers(records)
+        text = F.col(RECORD)
+        return _cut_first_line(records, text.startswith(self.header_prefix) & text.contains("\n"))
+
+    def with_fields(self, records: DataFrame, schema: StructType) -> DataFrame:
         texts = {}
         for place, field in enumerate(schema):
             text = F.get("fields", place)
@@ -153,14 +199,6 @@ class Delimited(RecordFormat):
         limit = self.blank_is_null_above
         return limit is not None and (declared_length(field) or 0) > limit
 
-    def _without_header(self, records: DataFrame, schema: StructType) -> DataFrame:
-        record = F.col(RECORD)
-        first_name = schema.names[0].upper() + (self.separator if len(schema) > 1 else "\n")
-        if self.terminator in ("\n", "\r\n"):
-            return records.where(~F.concat(record, F.lit("\n")).startswith(first_name))
-        rest = F.when(record.startswith(first_name), F.substr(record, F.instr(record, "\n") + 1))
-        return records.withColumn(RECORD, F.coalesce(rest, record))
-
 
 @dataclass(frozen=True, kw_only=True)
 class FixedWidth(RecordFormat):
@@ -209,7 +247,8 @@ class FixedWidth(RecordFormat):
                 too_long.append(F.length(self._text(field)) > width)
             elif datetimes.mask_width(self.masks(field)[0]) > width:
                 raise OptionError(f"the mask of {field.name} is wider than its {width} places")
-        return any_of(too_long) | _any_text_contains(schema, self._record_endings())
+        marked = _starts_with_mark(self._layout(schema)[0][0])
+        return any_of([*too_long, marked, _any_text_contains(schema, self._record_endings())])
 
     def header(self, schema: StructType) -> str:
         line = ""
@@ -217,13 +256,13 @@ class FixedWidth(RecordFormat):
             line = line.ljust(start - 1) + field.name.upper().ljust(width)[:width]
         return line
 
-    def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
+    def with_fields(self, records: DataFrame, schema: StructType) -> DataFrame:
         texts = {}
         for field, start, width in self._layout(schema):
             trim = F.trim if self.trim_text or type_class(field) != "text" else F.rtrim
             text = F.nullif(trim(F.substring(RECORD, start, width)), F.lit(""))
             texts[field_name(schema.names.index(field.name))] = text
-        return read_records(reader, path, self.terminator).withColumns(texts)
+        return records.withColumns(texts)
 
     def _layout(self, schema: StructType) -> list[tuple[StructField, int, int]]:
         """Return each field with its start and width, from left to right."""
@@ -238,13 +277,15 @@ class Quoted(RecordFormat):
 
     Text is always quoted and null is an unquoted empty field, so the two stay distinct. A record's
     end cannot be found from the middle of a file, so each file is read by a single task.
+
+    A record with too few or too many fields, or with text after a closing quote, is bad. An empty
+    line is no record.
     """
 
     kind: ClassVar[str] = "quoted"
 
     date_masks: Sequence[str] = (datetimes.ISO_DATE,)
     timestamp_masks: Sequence[str] = (datetimes.ISO_TIMESTAMP,)
-    leading_header: bool = False
 
     def encode(self, schema: StructType) -> Column:
         texts = []
@@ -260,21 +301,46 @@ class Quoted(RecordFormat):
     def header(self, schema: StructType) -> str:
         return ",".join('"' + name.upper().replace('"', '""') + '"' for name in schema.names)
 
-    def read(self, reader: Reader, path: str, schema: StructType) -> DataFrame:
-        names = [field_name(place) for place in range(len(schema))]
-        texts = reader.csv(
+    def read(self, reader: Reader, path: str) -> DataFrame:
+        """Spark's reader finds where records end, but hands over their text only if it fails them.
+
+        So it is told to expect a single field. A record that has just one is quoted anew.
+        """
+        rows = reader.csv(
             path,
-            schema=", ".join(f"{name} STRING" for name in names),
-            header=self.leading_header,
+            schema=f"sole STRING, {RECORD} STRING",
+            columnNameOfCorruptRecord=RECORD,
+            # Left at its default, this would also turn quoted empty text into null.
+            nullValue=unique_id(),
             escape='"',
             lineSep=self.terminator,
             multiLine=True,
             recursiveFileLookup=True,
-            # Left at its default, this would also turn quoted empty text into null.
-            nullValue=unique_id(),
         )
-        record = self._join([self._quote(F.col(name)) for name in names])
-        return texts.select(*origin(), record.alias(RECORD), *names)
+        text = F.coalesce(RECORD, self._quote(F.col("sole")))
+        if self.terminator not in ("\n", "\r\n"):
+            text = F.regexp_replace(text, rf"{re.escape(self.terminator)}\z", "")
+        return with_origin(rows, path).withColumn(RECORD, text).drop("sole")
+
+    def without_headers(self, records: DataFrame) -> DataFrame:
+        # The header is the whole first record, even if a name in it holds a line break.
+        marked = super().without_headers(records)
+        return marked.withColumn(RECORD, F.when(~F.col(HAD_HEADER), F.col(RECORD)))
+
+    def with_fields(self, records: DataFrame, schema: StructType) -> DataFrame:
+        fields = F.regexp_extract_all(F.concat(RECORD, F.lit(",")), F.lit(_QUOTED_FIELD), 1)
+        texts = {}
+        for place in range(len(schema)):
+            text = F.get("fields", place)
+            inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+            texts[field_name(place)] = F.when(text.startswith('"'), inside).when(text != "", text)
+        return records.withColumn("fields", fields).withColumns(texts)
+
+    def record_faults(self, schema: StructType) -> list[tuple[Column, str]]:
+        return [
+            (F.array_join("fields", ",") != F.col(RECORD), "quotes"),
+            (F.size("fields") != len(schema), "field_count"),
+        ]
 
     @staticmethod
     def _quote(text: Column) -> Column:

@@ -17,13 +17,13 @@ from pyspark.sql.types import StructType
 
 from tableferry import storage
 from tableferry.errors import OptionError, TargetExists
-from tableferry.frames import Tally, small_frame
+from tableferry.frames import small_frame
 from tableferry.operators.copy import copy_tables
 from tableferry.operators.load import LoadReport, load_rows
 from tableferry.operators.matching import Match
 from tableferry.operators.rejects import Rejects
 from tableferry.sources import Target
-from tableferry.textfiles.formats import RecordFormat
+from tableferry.textfiles.formats import HAD_HEADER, RecordFormat
 from tableferry.textfiles.manifest import Export
 from tableferry.textfiles.parsing import (
     BAD,
@@ -37,7 +37,7 @@ from tableferry.textfiles.parsing import (
     typed_rows,
     with_outcome,
 )
-from tableferry.textfiles.records import FILE_NAME, RECORD, write_records
+from tableferry.textfiles.records import FILE_NAME, RECORD, folder_value, write_in_parts
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,7 @@ def load_files(
     ``discards`` if that is given. Further options go to ``load_rows``.
     """
     records = parse_records(
-        target.spark.read,
-        path,
+        record_format.read(target.spark.read, path),
         schema or fields_of(target, file_column),
         record_format,
         discard_blank=discards is not None,
@@ -89,25 +88,32 @@ def load_each_file(
     *,
     schema: StructType | None = None,
     file_column: str | None = None,
+    discards: str | None = None,
     **options,
 ) -> DataFrame:
     """Like ``load_files``, but apply the error limit to each file by itself.
 
     A file past the limit leaves no row in the target and stops no other file. Returns each
-    ``file_name`` with its ``good_records``, ``bad_records`` and ``outcome``: loaded or refused.
+    ``file_name`` with its ``good_records``, ``bad_records``, ``outcome`` (loaded or refused),
+    ``blank_records`` and ``skipped_lines``.
     """
     schema = schema or fields_of(target, file_column)
-    records = parse_records(target.spark.read, path, schema, record_format)
+    records = record_format.read(target.spark.read, path)
+    records = parse_records(records, schema, record_format, discard_blank=discards is not None)
     is_bad = F.col(OUTCOME) == BAD
     past_limit = F.lit(False) if rejects.limit is None else F.count_if(is_bad) > rejects.limit
 
     with stored(records) as parsed:
         _set_aside(parsed, BAD, rejects.folder, record_format)
+        if discards is not None:
+            _set_aside(parsed, BLANK, discards, record_format)
         files = storage.materialize(
             parsed.groupBy(FILE_NAME).agg(
-                F.count_if(~is_bad).alias("good_records"),
+                F.count_if(F.col(OUTCOME) == GOOD).alias("good_records"),
                 F.count_if(is_bad).alias("bad_records"),
                 F.when(past_limit, "refused").otherwise("loaded").alias(OUTCOME),
+                F.count_if(F.col(OUTCOME) == BLANK).alias("blank_records"),
+                F.count_if(HAD_HEADER).alias("skipped_lines"),
             )
         )
         refused = with_outcome(files, "refused")
@@ -124,28 +130,27 @@ def fields_of(target: Target, *other_columns: str | None) -> StructType:
 def _set_aside(parsed: DataFrame, outcome: str, folder: str, record_format: RecordFormat) -> int:
     if storage.list_names(parsed.sparkSession, folder):
         raise TargetExists(f"{folder} is not empty")
-    tally = Tally(with_outcome(parsed, outcome))
+    records = with_outcome(parsed, outcome)
     levels = [BAD_FIELD, FILE_NAME] if outcome == BAD else [FILE_NAME]
-    write_records(tally.rows, folder, record_format.terminator, levels)
-    return tally.row_count
+    write_in_parts(records, folder, record_format.terminator, levels)
+    return records.count()
 
 
 def read_rejected_records(
     spark: SparkSession, folder: str, record_format: RecordFormat
 ) -> DataFrame:
     """Return the ``file_name``, ``record_text`` and ``bad_field`` of a load's bad records."""
-    schema = f"{FILE_NAME} STRING, {RECORD} STRING, {BAD_FIELD} STRING"
     if not any(name.startswith(BAD_FIELD) for name in storage.list_names(spark, folder)):
-        return small_frame(spark, [], schema)
-    records = spark.read.schema(schema).text(folder, lineSep=record_format.terminator)
-    return records.select(F.coalesce(FILE_NAME, F.lit("")).alias(FILE_NAME), RECORD, BAD_FIELD)
+        return small_frame(spark, [], f"{FILE_NAME} STRING, {RECORD} STRING, {BAD_FIELD} STRING")
+    records = record_format.read(spark.read, folder)
+    return records.select(FILE_NAME, RECORD, folder_value(BAD_FIELD).alias(BAD_FIELD))
 
 
 def load_exports(folders: Sequence[str], targets: Sequence[Target], **options) -> list[LoadReport]:
     """Load exports into targets, paired in order, by what their manifests say.
 
     Every field is parsed before columns are matched, so one that a target lacks shifts no other.
-    The options are those of ``copy_tables``.
+    An export with missing or surplus records is refused. The options are those of ``copy_tables``.
     """
     if len(folders) != len(targets):
         raise OptionError(f"{len(folders)} exports cannot be paired with {len(targets)} targets")

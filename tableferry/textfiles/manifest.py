@@ -37,6 +37,7 @@ class Manifest:
     split_by: str | None
     record_count: int = 0
     set_aside_count: int = 0
+    byte_count: int | None = None
 
     def to_json(self) -> str:
         """Return the manifest as it is stored."""
@@ -70,7 +71,10 @@ class Manifest:
 
 
 class Export(Table):
-    """An export's folder. As the source of a copy it yields the typed rows that were exported."""
+    """An export's folder. As the source of a copy it yields the typed rows that were exported.
+
+    It refuses to yield any if files have gone missing, been cut short or been added.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -99,7 +103,7 @@ class Export(Table):
 
     def records(self) -> DataFrame:
         """Return each ``record_text``, after the name of its output if the export is split."""
-        records = self.manifest.record_format.read(self.spark.read, self.folder, self.schema)
+        records = self.manifest.record_format.read(self.spark.read, self.folder)
         return records.select(*self._output_name(), RECORD)
 
     def read_outputs(self) -> DataFrame:
@@ -131,8 +135,10 @@ class Export(Table):
         return [folder_value(split_by).alias(split_by)] if split_by else []
 
     def _parsed(self) -> DataFrame:
+        # While the files have the size they were written with, their records need no counting.
+        if storage.data_bytes(self.spark, self.folder) != self.manifest.byte_count:
+            self.verify()
+        record_format = self.manifest.record_format
+        records = record_format.read(self.spark.read, self.folder)
         # The values were valid in their table, whatever that declares, so only types are checked.
-        parsed = parse_records(
-            self.spark.read, self.folder, self.schema, self.manifest.record_format, enforce=False
-        )
-        return failing_on_bad(parsed)
+        return failing_on_bad(parse_records(records, self.schema, record_format, enforce=False))

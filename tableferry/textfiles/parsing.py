@@ -12,39 +12,32 @@ from tableferry.frames import any_of, computed_once, first_that_applies
 from tableferry.functions.schemas import declared_length, is_required
 from tableferry.functions.text import from_text
 from tableferry.storage import materialized
-from tableferry.textfiles.formats import RecordFormat, field_name
-from tableferry.textfiles.records import (
-    BLOCK_START,
-    FILE_NAME,
-    FILE_PATH,
-    RECORD,
-    Reader,
-    delivered_name,
-)
+from tableferry.textfiles.formats import HAD_HEADER, RecordFormat, field_name
+from tableferry.textfiles.records import BLOCK_START, FILE_NAME, FILE_PATH, RECORD
 
 ROW = "row"
 BAD_FIELD = "bad_field"
 OUTCOME = "outcome"
-GOOD, BAD, BLANK = "good", "bad", "blank"
+GOOD, BAD, BLANK, HEADER = "good", "bad", "blank", "header"
 
 
 def parse_records(
-    reader: Reader,
-    path: str,
+    records: DataFrame,
     schema: StructType,
     record_format: RecordFormat,
     *,
     enforce: bool = True,
     discard_blank: bool = False,
 ) -> DataFrame:
-    """Read files, as a batch or a stream, and check every record without failing on any.
+    """Check every record that the format has read, without failing on any.
 
     Each record keeps its ``file_name`` and ``record_text`` and gets an ``outcome``. A good one has
     its values in the struct ``row``; a bad one names the first rule it breaks in ``bad_field``.
     ``enforce`` adds the schema's required columns and declared lengths to the rules. With
-    ``discard_blank``, a record without any value is blank rather than good or bad.
+    ``discard_blank``, a record without any value is blank rather than good or bad. Where a header
+    line was skipped, ``had_header`` is true.
     """
-    records = record_format.read(reader, path, schema)
+    records = record_format.with_fields(record_format.without_headers(records), schema)
     texts = [F.col(field_name(place)) for place in range(len(schema))]
     parsed, members, faults = {}, [], record_format.record_faults(schema)
     for place, (field, text) in enumerate(zip(schema, texts)):
@@ -61,12 +54,13 @@ def parse_records(
     outcome = F.when(F.col(BAD_FIELD).isNull(), GOOD).otherwise(BAD)
     if discard_blank:
         outcome = F.when(any_of(text.isNotNull() for text in texts), outcome).otherwise(BLANK)
+    outcome = F.when(F.col(RECORD).isNull(), HEADER).otherwise(outcome)
     return (
         records.withColumns(parsed)
         .withColumn(BAD_FIELD, first_that_applies(faults))
         .withColumn(OUTCOME, computed_once(outcome))
-        .withColumns({FILE_NAME: delivered_name(), ROW: F.struct(members)})
-        .select(FILE_PATH, BLOCK_START, FILE_NAME, RECORD, OUTCOME, BAD_FIELD, ROW)
+        .withColumn(ROW, F.struct(members))
+        .select(FILE_PATH, BLOCK_START, FILE_NAME, RECORD, HAD_HEADER, OUTCOME, BAD_FIELD, ROW)
     )
 
 
@@ -77,7 +71,7 @@ def stored(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
     is not kept.
     """
     text = F.when(F.col(OUTCOME) != GOOD, F.col(RECORD)).alias(RECORD)
-    return materialized(parsed.select(FILE_NAME, text, OUTCOME, BAD_FIELD, ROW))
+    return materialized(parsed.select(FILE_NAME, text, HAD_HEADER, OUTCOME, BAD_FIELD, ROW))
 
 
 def with_outcome(parsed: DataFrame, outcome: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Reading and writing files as plain records, before any field is looked at.
 
 Only the given terminator ends a record, so a field may hold newlines. Uncompressed files are split
-among tasks, however large they are.
+among tasks, however large they are. A file may also come as parts below a folder ``file_name=...``,
+which are taken in the order of their paths.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tableferry.frames import columns
+from tableferry import storage
+from tableferry.frames import broadcast_if_small, column, columns
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -20,23 +22,54 @@ RECORD = "record_text"
 FILE_NAME = "file_name"
 FILE_PATH = "file_path"
 BLOCK_START = "block_start"
+IS_FIRST = "is_first"
+
+# Spark's readers drop this from the start of every physical file.
+BYTE_ORDER_MARK = "\ufeff"
 
 # What Spark calls the folder of an empty partition value.
 _EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A written part holds the records whose places differ only in so many low bits.
+_PART_BITS = 20
+
+
+def with_origin(rows: DataFrame, path: str) -> DataFrame:
+    """Add which file, and which stretch of it, each row was read from.
 
-def origin() -> list[Column]:
-    """The columns that tell which file, and which stretch of it, a row was read from."""
-    return [
-        F.col("_metadata.file_path").alias(FILE_PATH),
-        F.col("_metadata.file_block_start").alias(BLOCK_START),
-    ]
+    A file's name is its path below ``path``, so namesakes in different folders stay apart.
+    """
+    above = storage.depth(rows.sparkSession, path)
+    own_path = F.col("_metadata.file_path")
+    below = F.regexp_replace(own_path, rf"^[^/]*(?://[^/]*)?+(?:/[^/]++){{0,{above}}}/", "")
+    # Folders of the form key=value only sort a file's parts, and are no part of its name.
+    plain_folders = F.regexp_replace(below, rf"(?<![^/])(?:{FILE_NAME}=.*|[^/=]*+=[^/]*+/)", "")
+    in_parts = F.concat(_unescape(plain_folders), folder_value(FILE_NAME, own_path))
+    return rows.withColumns(
+        {
+            FILE_PATH: own_path,
+            BLOCK_START: F.col("_metadata.file_block_start"),
+            FILE_NAME: F.coalesce(in_parts, _unescape(below)),
+        }
+    )
 
 
 def read_records(reader: Reader, path: str, terminator: str) -> DataFrame:
     """Read every file at or below ``path``, as a batch or a stream."""
     lines = reader.text(path, lineSep=terminator, recursiveFileLookup=True)
-    return lines.select(*origin(), F.col("value").alias(RECORD))
+    return with_origin(lines, path).withColumnRenamed("value", RECORD)
+
+
+def mark_first_records(records: DataFrame) -> DataFrame:
+    """Add ``is_first``, which is true for the one record that begins each file.
+
+    Text files do not number their records, so these are stored with the order they were read in.
+    """
+    placed = storage.materialize(records.withColumn("_place", F.monotonically_increasing_id()))
+    first = F.min_by("_place", F.struct(FILE_PATH, "_place")).alias("_place")
+    firsts = storage.materialize(placed.where(F.col(BLOCK_START) == 0).groupBy(FILE_NAME).agg(first))
+    firsts = broadcast_if_small(firsts.select("_place", F.lit(True).alias(IS_FIRST)))
+    return placed.join(firsts, "_place", "left").fillna({IS_FIRST: False}).drop("_place")
 
 
 def write_records(
@@ -47,21 +80,32 @@ def write_records(
     writer.options(**options).text(folder, lineSep=terminator)
 
 
-def _unescape(text: Column) -> Column:
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+def write_in_parts(
+    records: DataFrame, folder: str, terminator: str, by: Sequence[str], place: Column | None = None
+) -> None:
+    """Like ``write_records``, but so that any text reads back exactly, in the order of ``place``.
+
+    A part whose first record begins with a byte order mark gets another one for the reader to drop.
+    """
+    place = F.monotonically_increasing_id() if place is None else place
+    part = F.format_string("%011x", F.shiftright("_place", _PART_BITS) + (1 << 63 - _PART_BITS))
+    # Spark would sort the rows again, and not stably, by folder names that can be null.
+    names = {name: F.nullif(column(name).cast("string"), F.lit("")) for name in by}
+    rows = records.withColumn("_place", place).withColumn("part", F.coalesce(part, F.lit("")))
+    rows = rows.withColumns({name: F.coalesce(names[name], F.lit(_EMPTY_FOLDER)) for name in by})
+    number = F.row_number().over(Window.partitionBy(*columns(by), "part").orderBy("_place"))
+    exposed = (number == 1) & F.col(RECORD).startswith(BYTE_ORDER_MARK)
+    shielded = F.concat(F.when(exposed, BYTE_ORDER_MARK).otherwise(""), RECORD)
+    write_records(rows.withColumn(RECORD, shielded), folder, terminator, [*by, "part"])
 
 
-def folder_value(name: str) -> Column:
-    """The value in a record's enclosing ``name=value`` folder; null if it has no such folder."""
-    folder = F.substring_index(F.substring_index(FILE_PATH, "/", -2), "/", 1)
-    # Spark escapes a value to make it a folder name, and the path is escaped again as a URI.
-    value = _unescape(_unescape(F.substring_index(folder, "=", -1)))
-    is_empty = folder == f"{name}={_EMPTY_FOLDER}"
-    return F.when(is_empty, "").when(folder.startswith(f"{name}="), value)
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def delivered_name() -> Column:
-    """The name of a record's file. A large file may come as parts in a ``file_name=...`` folder."""
-    own_name = _unescape(F.substring_index(FILE_PATH, "/", -1))
-    return F.coalesce(folder_value(FILE_NAME), own_name)
+def folder_value(name: str, path: Column | str = FILE_PATH) -> Column:
+    """The value in a record's innermost ``name=value`` folder; null if it has no such folder."""
+    folder = F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)
+    # Spark escapes a value to make it a folder name, and the path is escaped again as a URI.
+    value = _unescape(_unescape(F.replace(folder, F.lit(_EMPTY_FOLDER))))
+    return F.when(F.contains(path, F.lit(f"/{name}=")), value)

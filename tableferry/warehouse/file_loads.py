@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import tableferry as ferry
+from tableferry.frames import union_all
 from tableferry.functions import datetimes
+from tableferry.functions.schemas import pick
 from tableferry.textfiles.load import read_rejected_records
-from tableferry.textfiles.records import FILE_NAME, write_records
+from tableferry.textfiles.records import FILE_NAME, write_in_parts
 from tableferry.warehouse.sandbox import Sandbox
 
 # Text of only spaces is null in columns declared longer than this.
@@ -20,7 +22,7 @@ BLANK_IS_NULL_ABOVE = 265
 SECURITIES = ferry.Delimited(
     separator="#|",
     terminator="~\n",
-    leading_header=True,
+    header_prefix="SECURITY_ID#|",
     blank_is_null_above=BLANK_IS_NULL_ABOVE,
     date_masks=(datetimes.SHORT_DATE, "DD-MON-YYYY"),
 )
@@ -38,6 +40,18 @@ TEAMS = ferry.FixedWidth(
 )
 LAYOUTS = {"delimited": SECURITIES, "piped": DEALS, "fixed": TEAMS}
 
+# For staging, every field is text and every file's first line is taken for its header.
+STAGING_FIELDS = [f"field_{number}" for number in range(1, 7)]
+STAGING_LAYOUTS = {
+    "piped": (replace(DEALS, leading_header=True), STAGING_FIELDS),
+    "fixed": (
+        replace(
+            TEAMS, positions=dict(zip(STAGING_FIELDS, TEAMS.positions.values())), leading_header=True
+        ),
+        STAGING_FIELDS[:3],
+    ),
+}
+
 SECURITY_COLUMNS = """
     file_name STRING, security_id BIGINT NOT NULL, description VARCHAR(300), maturity_date DATE,
     face_amount DECIMAL(19,2)
@@ -63,9 +77,9 @@ def delivered_records(box: Sandbox, layout: str) -> DataFrame:
 
 
 def _landing_folder(box: Sandbox, layout: str) -> str:
-    """Lay the delivered records out as text. Each file is a folder of parts, one per task."""
-    folder = box.path("landing")
-    write_records(delivered_records(box, layout), folder, LAYOUTS[layout].terminator, [FILE_NAME])
+    """Lay the delivered records out as text, in order. Each file is a folder of parts."""
+    folder, records = box.path(f"landing_{layout}"), delivered_records(box, layout)
+    write_in_parts(records, folder, LAYOUTS[layout].terminator, [FILE_NAME], F.col("record_id"))
     return folder
 
 
@@ -93,7 +107,7 @@ def reload_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the securities files, then their rejects once more, this time accepting ISO dates."""
     box = Sandbox(spark, data_dir)
     target, rejects = _load_securities(box)
-    lenient = replace(SECURITIES, leading_header=False, date_masks=[datetimes.ISO_DATE])
+    lenient = replace(SECURITIES, header_prefix=None, date_masks=[datetimes.ISO_DATE])
     remaining = ferry.Rejects(box.path("remaining_rejects"), limit=None)
     ferry.load_files(rejects.folder, lenient, target, file_column=FILE_NAME, rejects=remaining)
     return target.read()
@@ -106,6 +120,7 @@ def load_error_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, rejects = _landing_folder(box, "delimited"), ferry.Rejects(box.path("rejects"))
     files = ferry.load_each_file(landing, SECURITIES, target, rejects, file_column=FILE_NAME)
     loaded = target.read().groupBy(FILE_NAME).agg(F.count("*").alias("rows_loaded"))
+    files = files.drop("blank_records", "skipped_lines")
     return files.join(loaded, FILE_NAME, "left").fillna({"rows_loaded": 0})
 
 
@@ -127,3 +142,29 @@ def load_external_file(spark: SparkSession, data_dir: str) -> DataFrame:
         rejects = ferry.Rejects(box.path(f"{run}_rejects"), limit=None)
         ferry.load_files(landing, DEALS, target, rejects=rejects, mode="replace", count_target=True)
     return target.read()
+
+
+def load_skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the deal and team files as text, skipping each file's first line whatever it holds.
+
+    Beside each staging table lies a report that accounts for every line of every file.
+    """
+    box = Sandbox(spark, data_dir)
+    texts = ferry.declare(", ".join(f"{name} STRING" for name in [FILE_NAME, *STAGING_FIELDS]))
+
+    def stage(layout: str) -> DataFrame:
+        record_format, fields = STAGING_LAYOUTS[layout]
+        target = box.table(layout).create(texts)
+        report = ferry.load_each_file(
+            _landing_folder(box, layout),
+            record_format,
+            target,
+            ferry.Rejects(box.path(f"rejects_{layout}"), limit=None),
+            schema=pick(texts, *fields),
+            file_column=FILE_NAME,
+            discards=box.path(f"discards_{layout}"),
+        )
+        box.table(f"{layout}_report").create_as(report)
+        return target.read().select(FILE_NAME, F.lit(layout).alias("file_layout"), *STAGING_FIELDS)
+
+    return union_all(map(stage, STAGING_LAYOUTS))

@@ -110,3 +110,20 @@ GOOD_TEAMS = rf"""
     WHERE (created = '' OR created_ts IS NOT NULL) AND (head_count = '' OR reports IS NOT NULL)
       AND created || head_count || team <> ''
 """
+
+STAGED_LINES = f"""
+    WITH lines AS (
+        SELECT file_name, file_layout, line
+        FROM landing_records, unnest(string_split(record_text, chr(10))) WITH ORDINALITY AS _(line, n)
+        WHERE file_layout IN ('piped', 'fixed')
+        QUALIFY row_number() OVER (PARTITION BY file_name, file_layout ORDER BY record_id, n) > 1
+    ), split AS (
+        SELECT *, CASE WHEN file_layout = 'piped' THEN string_split(line, '|') ELSE
+            [trim(line[1:28], ' '), trim(line[29:40], ' '), trim(line[41:219], ' '), '', '', '']
+        END AS f
+        FROM lines
+    )
+    SELECT file_name, file_layout,
+           {", ".join(f"nullif(f[{n}], '') AS field_{n}" for n in range(1, 7))}
+    FROM split WHERE len(f) = 6 AND array_to_string(f, '') <> ''
+"""

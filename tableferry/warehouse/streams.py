@@ -14,7 +14,7 @@ from tableferry.functions.keys import hash_bucket, stripe
 from tableferry.functions.partitions import PARTITION
 from tableferry.streaming.jobs import REJECT_COLUMNS
 from tableferry.streaming.sinks import LOAD_ID
-from tableferry.textfiles.records import FILE_NAME, write_records
+from tableferry.textfiles.records import FILE_NAME, write_in_parts
 from tableferry.warehouse import file_loads
 from tableferry.warehouse.sandbox import Sandbox, with_names
 
@@ -78,7 +78,7 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(box)
     lines = file_loads.delivered_records(box, "piped")
     lines = lines.withColumn("arrival", hash_bucket([FILE_NAME], ARRIVALS))
-    write_records(lines, replay.waiting, file_loads.DEALS.terminator, ["arrival", FILE_NAME])
+    write_in_parts(lines, replay.waiting, file_loads.DEALS.terminator, ["arrival", FILE_NAME])
     replay.play(
         lambda: ferry.load_arriving_files(
             replay.inbox, file_loads.DEALS, deals, rejects, replay.run, file_column=FILE_NAME

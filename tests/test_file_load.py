@@ -1,4 +1,5 @@
 import gzip
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tests.helpers import bag, frame, ids, plan
 
 COLUMNS = "id INT NOT NULL, note VARCHAR(300), day DATE"
 FORMAT = ferry.Delimited(
-    separator="#|", leading_header=True, blank_is_null_above=265, date_masks=["DD-MON-RR"]
+    separator="#|", header_prefix="ID#|", blank_is_null_above=265, date_masks=["DD-MON-RR"]
 )
 
 # These records are made up for the tests, and the bad ones are broken on purpose.
@@ -92,9 +93,9 @@ def test_the_limit_can_apply_to_each_file(tmp_path, landing, target):
     (landing / "packed.gz").write_bytes(gzip.compress(b"3~\n3~\n"))
     files = ferry.load_each_file(str(landing), FORMAT, target, ferry.Rejects(f"{tmp_path}/rejects"))
     assert sorted(files.collect()) == [
-        ("eleven.dat", 1, 11, "refused"),
-        ("packed.gz", 2, 0, "loaded"),
-        ("ten.dat", 1, 10, "loaded"),
+        ("eleven.dat", 1, 11, "refused", 0, 0),
+        ("packed.gz", 2, 0, "loaded", 0, 0),
+        ("ten.dat", 1, 10, "loaded", 0, 0),
     ]
     assert ids(target) == [1, 3, 3]
 
@@ -149,6 +150,76 @@ def test_exports_pair_with_targets_in_order(spark, table, tmp_path):
 
 
 def test_a_record_is_split_once_and_never_shuffled(spark, landing):
-    parsed = parse_records(spark.read, str(landing), ferry.declare(COLUMNS), FORMAT)
+    parsed = parse_records(FORMAT.read(spark.read, str(landing)), ferry.declare(COLUMNS), FORMAT)
     text = plan(typed_rows(with_outcome(parsed, GOOD)))
-    assert text.count("split(") == 1 and "Exchange" not in text
+    assert text.count(r"\#\|, -1)") == 1 and "Exchange" not in text
+
+
+@pytest.mark.parametrize(
+    "record_format, lines",
+    [
+        (ferry.Delimited(terminator="\n"), ["KIND|N\n", "KIND|1\n"]),
+        (ferry.Delimited(terminator="~\n"), ["any title\n", "KIND|1~\n"]),
+        (ferry.FixedWidth(positions={"kind": (1, 4), "n": (5, 5)}), ["KIND1\n", "KIND1\n"]),
+        (ferry.Quoted(), ['"two\nlines",N\r\n', "KIND,1\n"]),
+    ],
+)
+def test_only_a_files_first_line_is_its_header(
+    table, tmp_path, landing, configure, record_format, lines
+):
+    configure({"spark.sql.files.maxPartitionBytes": 100})
+    header, record = lines
+    (landing / "long.dat").write_text(header + record * 50)
+    (landing / "short.gz").write_bytes(gzip.compress((header + record).encode()))
+    target = table("t").create(ferry.declare("kind STRING, n INT"))
+    headed, rejects = replace(record_format, leading_header=True), ferry.Rejects(f"{tmp_path}/bad")
+    assert sorted(ferry.load_each_file(str(landing), headed, target, rejects).collect()) == [
+        ("long.dat", 50, 0, "loaded", 0, 1),
+        ("short.gz", 1, 0, "loaded", 0, 1),
+    ]
+    assert bag(target.read()) == {("KIND", 1): 51}
+
+
+def test_malformed_quoted_records_are_rejected_as_they_came(spark, table, tmp_path, landing):
+    bad = {"1,Smith, John": "field_count", "x,a,b": "field_count", '2,"a"b': "quotes", 'x,"\n"': "id"}
+    good = ['3,"a,""b"""', '4,5" disk', "5,", '6,""', f'7,"{"long\n" * 300_000}"']
+    target = table("t").create(ferry.declare("id INT, name STRING"))
+    path, rejects = deliver(landing / "a", [*bad, *good], "\n"), ferry.Rejects(f"{tmp_path}/bad")
+    ferry.load_files(path, ferry.Quoted(), target, rejects=rejects)
+    names = ['a,"b"', '5" disk', None, "", "long\n" * 300_000]
+    assert sorted(target.read().collect()) == list(enumerate(names, 3))
+    rejected = read_rejected_records(spark, rejects.folder, ferry.Quoted())
+    assert dict(rejected.drop("file_name").collect()) == bad
+
+
+def test_files_of_one_name_are_judged_apart(tmp_path, landing, target):
+    for day, records in {"mon": ["1"], "tue": ["2", "x"], "day=3": ["3"]}.items():
+        (landing / day).mkdir()
+        deliver(landing / day / "d.txt", records)
+    rejects = ferry.Rejects(f"{tmp_path}/rejects", limit=0)
+    files = ferry.load_each_file(f"{landing}/*/d.txt", FORMAT, target, rejects)
+    outcomes = {"mon/d.txt": "loaded", "tue/d.txt": "refused", "day=3/d.txt": "loaded"}
+    assert dict(files.select("file_name", "outcome").collect()) == outcomes
+    assert ids(target) == [1, 3]
+
+
+def test_only_the_start_of_a_delivery_loses_a_byte_order_mark(spark, tmp_path, landing, target):
+    rejects = ferry.Rejects(f"{tmp_path}/rejects")
+    marked = [f"\ufeff{n}" for n in (1, 2, 3)]
+    ferry.load_files(deliver(landing / "a.dat", marked), FORMAT, target, rejects=rejects)
+    kept = read_rejected_records(spark, rejects.folder, FORMAT).collect()
+    assert (ids(target), sorted(row.record_text for row in kept)) == ([1], marked[1:])
+    rows = frame(spark, "text STRING", [(text,) for text in [*marked, "plain"]])
+    export = ferry.export_rows(rows, f"{tmp_path}/out")
+    assert bag(export.read()) + bag(export.set_aside()) == bag(rows)
+
+
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_an_incomplete_export_is_not_loaded(spark, table, tmp_path, mode):
+    ferry.export_rows(spark.range(0, 100, 1, 4), f"{tmp_path}/out")
+    target = table("t").create_as(spark.range(1))
+    # One part is emptied on purpose.
+    next(tmp_path.glob("out/part-*")).write_bytes(b"")
+    with pytest.raises(errors.CountMismatch):
+        ferry.load_exports([f"{tmp_path}/out"], [target], mode=mode)
+    assert ids(target) == [0]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 import tableferry as ferry
 from tableferry import storage
-from tableferry.operators import ancestors
 from tableferry.warehouse import inspections, operations, query_copies
 from tests.helpers import ids, plan
 
@@ -62,6 +61,38 @@ def test_repeated_tasks_leave_no_gap_in_a_numbering(tmp_path, flaky, like_a_clus
     assert sorted(export.read().collect()) == [(n + 1, n) for n in range(100)]
 
 
+def test_repeated_tasks_do_not_change_the_size_of_a_capped_copy(table, flaky):
+    target = table("t").create(flaky.schema)
+    ferry.copy_table(ferry.View(flaky), target, cap=70)
+    assert len(set(ids(target))) == target.count() == 70
+
+
+def test_a_source_is_evaluated_once_although_rows_are_set_aside(spark, table, tmp_path):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10).selectExpr("if(id = 3, 'a|b', 'a') AS text")
+    rows = rows.mapInArrow(count_rows, "text STRING")
+    assert ferry.export_rows(rows, f"{tmp_path}/out").set_aside().collect() == [("a|b",)]
+    target = table("t").create(ferry.declare("text VARCHAR(1)"))
+    report = ferry.load_rows(rows, target, match="name", rejects=ferry.Rejects(f"{tmp_path}/bad"))
+    assert (report.rows_written, report.rows_rejected, evaluated.value) == (9, 1, 20)
+
+
+def test_a_sharded_copy_of_files_does_not_shuffle_and_an_upsert_does_once(spark, table, monkeypatch):
+    rows = spark.range(100).withColumn("part", F.col("id") % 2)
+    source, target = table("s").create_as(rows), table("t").create(rows.schema, BY_PART)
+    plans, insert = [], ferry.CatalogTable._insert
+    monkeypatch.setattr(type(target), "_insert", lambda t, x: plans.append(plan(x)) or insert(t, x))
+    ferry.copy_sharded(source, target, "id", 4)
+    ferry.upsert(source, target, ["id", "part"], latest_by=["id"])
+    assert [text.count("Exchange") for text in plans] == [0, 1]
+
+
 def test_the_join_on_a_dominant_account_is_split(spark, data_root, tiny_skew_limits):
     names = ("trades", "trade_details", "accounts", "markets")
     tables = {name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in names}
@@ -75,7 +106,6 @@ def test_the_join_on_a_dominant_account_is_split(spark, data_root, tiny_skew_lim
 
 
 def test_the_children_of_one_node_are_spread_over_tasks(spark, monkeypatch, tiny_skew_limits):
-    monkeypatch.setattr(ancestors, "FEW_NODES", 0)
     materialize, shares = storage.materialize, []
 
     def measure(*arguments):
