@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,11 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry import storage
 from tableferry.errors import OptionError
-from tableferry.frames import columns
+from tableferry.frames import columns, first_that_applies
+from tableferry.functions.partitions import PartitionSet
 from tableferry.operators.merge import require_key_decides_partition
 from tableferry.sources import CatalogTable
 
 LOAD_ID = "load_id"
+FOLD_BATCHES = 10
+
+_LOAD = re.compile(r"(?P<stream>.+)-(?P<batch>[0-9]+)")
+# With a stream's id, the table property that holds the last batch folded.
+_FOLDED = "tableferry.folded."
 
 
 @dataclass(frozen=True)
@@ -53,10 +60,53 @@ def require_partitioned_by_load(target: CatalogTable) -> None:
 
 
 def append_once(rows: DataFrame, target: CatalogTable, load_id: str) -> None:
-    """Add rows as the partitions of one load. Adding that load again replaces it."""
+    """Add rows as the partitions of one load. Adding that load again changes nothing.
+
+    Every tenth batch folds the last ten together, every hundredth the last hundred, and so on. So
+    both the number of loads and how often a row is rewritten grow only with the logarithm of time.
+    """
     require_partitioned_by_load(target)
-    staged = target.stage(rows.withColumn(LOAD_ID, F.lit(load_id)), keep_others=True)
+    load = _LOAD.fullmatch(load_id)
+    stream, batch_no = load["stream"], int(load["batch"])
+    if batch_no <= int(target.properties().get(_FOLDED + stream, -1)):
+        return
+    target.publish(target.stage(rows.withColumn(LOAD_ID, F.lit(load_id)), keep_others=True))
+    span = 1
+    while (batch_no + 1) % (span * FOLD_BATCHES) == 0:
+        span *= FOLD_BATCHES
+    if span > 1:
+        fold_loads(target, stream, first_batch=batch_no + 1 - span)
+
+
+def fold_loads(target: CatalogTable, stream: str | None = None, first_batch: int = 0) -> None:
+    """Merge the loads of every stream, or of one, into its newest load.
+
+    The table remembers up to which batch it has folded, so such a batch is not added again. Call
+    this only while no stream writes to the table.
+    """
+    require_partitioned_by_load(target)
+    target.recover()
+    level, folded, newest = target.partitioning.levels[-1], [], {}
+    for stored in target.stored_partitions():
+        # A stored subpartition's name begins with that of its calendar partition.
+        prefix = f"{stored.values[0]}_" if target.partitioning.by_calendar else ""
+        load = _LOAD.fullmatch((stored.values[-1] or "").removeprefix(prefix))
+        if load and stream in (None, load["stream"]) and int(load["batch"]) >= first_batch:
+            folded.append(target.name_of(stored, level))
+            newest[load["stream"]] = max(int(load["batch"]), newest.get(load["stream"], 0))
+    if not folded:
+        return
+    target.set_properties({_FOLDED + name: str(batch_no) for name, batch_no in newest.items()})
+    chosen = PartitionSet.named(folded, level)
+    load_id = first_that_applies(
+        (F.regexp_replace(LOAD_ID, "-[0-9]+$", "") == name, f"{name}-{batch_no}")
+        for name, batch_no in newest.items()
+    )
+    rows = target.read(chosen).withColumn(LOAD_ID, load_id)
+    touched = PartitionSet.named([*folded, *target.partitions_of(rows).names], level)
+    staged = target.stage(target.regroup(rows), touched)
     target.publish(staged)
+    target.drop_emptied(staged)
 
 
 def merge_by_key(
