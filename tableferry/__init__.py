@@ -25,8 +25,15 @@ from tableferry.operators.reconcile import (
     verify_counts,
 )
 from tableferry.operators.rejects import Rejects
+from tableferry.operators.related import Reference, copy_related
+from tableferry.operators.schema_copy import copy_schema
 from tableferry.operators.selection import RecentDays, created_since, select_rows
-from tableferry.operators.swap import clone_table, exchange_partition, safe_copy
+from tableferry.operators.swap import (
+    clone_database_table,
+    clone_table,
+    exchange_partition,
+    safe_copy,
+)
 from tableferry.plans.description import job_from_description
 from tableferry.plans.job import Job, JobFailed, Step, StepResult, run_job
 from tableferry.plans.resume import Progress, copy_resumable
@@ -34,8 +41,10 @@ from tableferry.plans.sql import report_per_parameter, run_script, timed_query
 from tableferry.session import build_session
 from tableferry.sources import CatalogTable, Database, FileTable, View, embedded_database
 from tableferry.streaming.jobs import copy_stream, keep_latest, load_arriving_files, track_lag
-from tableferry.streaming.sinks import StreamRun
+from tableferry.streaming.sinks import StreamRun, fold_loads
+from tableferry.textfiles.archive import archive_partitions, list_archives
 from tableferry.textfiles.export import (
+    export_lines,
     export_numbered,
     export_query,
     export_rows,
@@ -64,12 +73,15 @@ __all__ = [
     "Progress",
     "Quoted",
     "RecentDays",
+    "Reference",
     "Rejects",
     "Step",
     "StepResult",
     "StreamRun",
     "View",
+    "archive_partitions",
     "build_session",
+    "clone_database_table",
     "clone_table",
     "compact_partitions",
     "compare_counts",
@@ -79,7 +91,9 @@ __all__ = [
     "copy_bucket",
     "copy_by_name",
     "copy_query",
+    "copy_related",
     "copy_resumable",
+    "copy_schema",
     "copy_sharded",
     "copy_stream",
     "copy_table",
@@ -89,13 +103,16 @@ __all__ = [
     "delete_rows",
     "embedded_database",
     "exchange_partition",
+    "export_lines",
     "export_numbered",
     "export_query",
     "export_rows",
     "export_table",
     "export_tables",
+    "fold_loads",
     "job_from_description",
     "keep_latest",
+    "list_archives",
     "load_arriving_files",
     "load_each_file",
     "load_exports",

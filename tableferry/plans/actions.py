@@ -14,8 +14,11 @@ from tableferry.operators import compaction, copy, merge, reconcile, swap
 from tableferry.operators.hierarchy import Hierarchy
 from tableferry.operators.load import LoadReport, Mode, load_rows
 from tableferry.operators.matching import Match
+from tableferry.operators.schema_copy import copy_schema
 from tableferry.plans.resume import copy_resumable
 from tableferry.sources import Table, Target
+from tableferry.streaming.sinks import fold_loads
+from tableferry.textfiles.archive import archive_partitions
 from tableferry.textfiles.export import export_table
 from tableferry.textfiles.load import load_each_file, load_files
 
@@ -65,10 +68,14 @@ ACTIONS = {
         Action(copy.copy_sharded, attrgetter("load.rows_written")),
         Action(copy.copy_bucket, _WRITTEN),
         Action(copy_resumable),
+        Action(copy_schema, lambda outcomes: sum(outcome.source_rows for outcome in outcomes)),
         Action(swap.safe_copy, int),
         Action(swap.clone_table),
+        Action(swap.clone_database_table, int),
         Action(swap.exchange_partition),
         Action(compaction.compact_partitions),
+        Action(fold_loads),
+        Action(archive_partitions, lambda outcomes: sum(outcome.rows for outcome in outcomes)),
         Action(reconcile.verify_counts, int),
         Action(reconcile.repair_partitions),
         Action(merge.upsert, lambda report: report.keys_inserted + report.keys_replaced),

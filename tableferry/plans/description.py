@@ -102,6 +102,7 @@ def _run_step(
         "where": lambda text: bind(text, parameters),
         "assignments": lambda texts: {name: bind(texts[name], parameters) for name in texts},
         "recent": lambda given: RecentDays(date.fromisoformat(str(given["as_of"])), given["span"]),
+        "cutoff": lambda day: date.fromisoformat(str(day)),
         "rejects": lambda given: Rejects(**given),
         "progress": partial(Progress, spark),
         "record_format": format_from_settings,
@@ -147,7 +148,7 @@ def _table(
     if "database" in given:
         database = open_database(given.pop("database"))
         if "query" in given:
-            return database.query(given["query"])
+            return database.query(given["query"], parameters, given.get("split_on"))
         return database.table(given.pop("table"), **given)
     if "query" in given:
         return View.of_query(spark, given["query"], parameters)

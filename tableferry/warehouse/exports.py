@@ -166,15 +166,8 @@ def export_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a script that recreates every production table, and return its numbered lines."""
     box = Sandbox(spark, data_dir)
     lines = inventory.definition_lines(box.source("column_catalog").read(), "PROD")
-    export = ferry.export_table(
-        ferry.View(lines, "definitions"),
-        box.path("out"),
-        ferry.Delimited(separator="\t", terminator="\n"),
-        names=["line"],
-        order_by=[*inventory.TABLE, "column_no", "column_name"],
-        header=False,
-    )
-    return export.numbered_rows("line_no")
+    order = [*inventory.TABLE, "column_no", "column_name"]
+    return ferry.export_lines(lines, "line", order, box.path("out"))
 
 
 def load_export(spark: SparkSession, data_dir: str) -> DataFrame:

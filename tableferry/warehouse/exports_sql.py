@@ -172,7 +172,7 @@ def _in_quotes(name: str) -> str:
     return f"""'"' || replace({name}, '"', '""') || '"'"""
 
 
-DEFINITION_SCRIPT = rf"""
+DEFINITION_SCRIPT = f"""
     WITH lines AS (
         SELECT *, concat(
             CASE WHEN lag(column_name) OVER in_table IS NULL THEN
@@ -186,7 +186,7 @@ DEFINITION_SCRIPT = rf"""
         FROM column_catalog WHERE db_name = 'PROD'
         WINDOW in_table AS (PARTITION BY owner_name, table_name ORDER BY column_no, column_name)
     )
-    SELECT row_number() OVER (ORDER BY owner_name, table_name, column_no, column_name) AS line_no,
-           line
-    FROM lines WHERE NOT regexp_matches(line, '[\t\n\r]')
+    SELECT row_number() OVER (ORDER BY owner_name, table_name, column_no, column_name, n) AS line_no,
+           piece AS line
+    FROM lines, unnest(string_split(line, chr(10))) WITH ORDINALITY AS pieces(piece, n)
 """

@@ -8,6 +8,7 @@ import tableferry as ferry
 from tableferry import errors
 from tableferry.functions.keys import KeyRange
 from tableferry.functions.schemas import declared_length
+from tableferry.operators.schema_copy import SchemaCopyFailed
 from tableferry.sources import DatabaseTable
 from tests.helpers import bag, frame, ids
 
@@ -167,3 +168,77 @@ def test_the_login_is_not_shown(spark):
     # The address and the password are made up for this test.
     database = ferry.Database(spark, "jdbc:example://host?password=xyzzy", {"password": "xyzzy"})
     assert "xyzzy" not in repr(database)
+
+
+def test_a_filter_deletes_only_what_spark_would_reload(spark, database, target):
+    database.execute("INSERT INTO t VALUES (2, 'USD'), (3, 'USD ')")
+    source = named(spark, (4, "USD"), (5, "USD "))
+    for _ in range(2):
+        report = ferry.copy_table(source, target, where="name = 'USD'", mode="replace_where")
+        assert (ids(target), report.rows_written) == ([1, 3, 4], 1)
+    with pytest.raises(errors.OptionError):
+        ferry.copy_table(source, target, where="name <> 'USD'", mode="replace_where")
+    assert ids(target) == [1, 3, 4]
+
+
+def test_a_named_partition_is_emptied_even_if_no_row_arrives(spark, database, tmp_path):
+    rows = frame(spark, "id INT, booked DATE", [(n, date(2024, n, 28)) for n in (1, 2, 3)])
+    target = database.table("t", ferry.Partitioning("month", "booked"))
+    ferry.load_rows(rows, target, mode="create")
+    options = {"mode": "replace_partitions", "rejects": ferry.Rejects(f"{tmp_path}/rejects")}
+    with pytest.raises(errors.OptionError):
+        ferry.copy_table(ferry.View(rows), target, to_partition="FEB_242", **options)
+    ferry.copy_table(ferry.View(rows), target, where="id = 1", to_partition="M202402", **options)
+    assert ids(target) == [1, 3]
+
+
+def test_a_clone_has_the_definition_and_a_key_of_its_own(database):
+    database.execute(
+        'CREATE TABLE s."a.b" (n DECIMAL(7,3) NOT NULL, "Code" CHAR(2) NOT NULL, note VARCHAR(9),'
+        ' body CLOB, CONSTRAINT own_key PRIMARY KEY ("Code", n))',
+        """INSERT INTO s."a.b" VALUES (1.5, 'x', NULL, ' é')""",
+    )
+    source, clone = database.table('s."a.b"'), database.table("s.clone")
+    assert ferry.clone_database_table(source, clone) == 1
+    assert clone.primary_key() == ["Code", "N"] and clone.column_definitions() == [
+        '"N" DECIMAL(7, 3) NOT NULL',
+        '"Code" CHAR(2) NOT NULL',
+        '"NOTE" VARCHAR(9)',
+        '"BODY" CLOB',
+    ]
+    with pytest.raises(errors.TargetExists):
+        ferry.clone_database_table(source, clone)
+    assert bag(clone.read()) == bag(source.read())
+
+
+def test_a_script_gets_its_values_bound_and_runs_only_if_it_has_them_all(database, target):
+    script = "INSERT INTO IDENTIFIER(:t) VALUES (2, :name), (3, ':name'); DELETE FROM t WHERE id = :id"
+    parameters = {"t": "app.t", "name": "';\\:x"}
+    for faulty in (parameters, {**parameters, "id": 1, "t": "t; DROP TABLE t"}):
+        with pytest.raises(errors.OptionError):
+            ferry.run_script(database, script, parameters=faulty)
+    assert ids(target) == [1]
+    assert ferry.run_script(database, script, parameters={**parameters, "id": 1}) == [2, 1]
+    assert sorted(target.read().collect()) == [(2, "';\\:x"), (3, ":name")]
+
+
+def test_queries_take_values_and_both_they_and_named_tables_can_be_split(spark, table, database):
+    ferry.load_rows(spark.range(40).toDF("N"), database.table("app.t"), mode="create")
+    query = database.query("SELECT n FROM t WHERE n >= :low", {"low": 10}, split_on="n")
+    assert (ids(query), query.read().rdd.getNumPartitions()) == (list(range(10, 40)), 4)
+    landed = table("t").create(query.schema)
+    schema = landed.name.partition(".")[0]
+    ferry.copy_by_name(spark, ["app.t"], from_database=database, to_schema=schema, split_on="n")
+    assert (landed.count(), len(landed.read().inputFiles())) == (40, 4)
+
+
+def test_a_table_that_fails_stops_no_other_of_its_schema(spark, table, database):
+    for name in ("empty", "odd", "plain"):
+        database.execute(f"CREATE TABLE s_1.{name} (id INT)")
+    database.execute("INSERT INTO s_1.plain VALUES 1, NULL", "CREATE TABLE sx1.other (id INT)")
+    unfit = table("odd").create_as(spark.range(3).toDF("unshared"))
+    with pytest.raises(SchemaCopyFailed) as failure:
+        ferry.copy_schema(database, "s_1", unfit.name.partition(".")[0])
+    outcomes = [(x.table_name, x.action, x.rows_after) for x in failure.value.outcomes]
+    assert outcomes == [("empty", "created", 0), ("odd", "failed", 0), ("plain", "created", 2)]
+    assert (unfit.count(), table("empty").count()) == (3, 0)

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 import tableferry as ferry
 from tableferry.errors import OptionError
+from tableferry.streaming import sinks
 from tableferry.streaming.jobs import REJECT_COLUMNS
 from tests.helpers import bag, frame, ids
 
@@ -128,3 +129,25 @@ def test_the_lag_is_current_after_each_batch(spark, table, stream, arrive, run):
         (LATE, 1, 0, 1, None): 1,
         (None, 1, 1, 0, 1): 1,
     }
+
+
+@pytest.mark.parametrize("partitioning", [BY_LOAD, ferry.Partitioning("month", "day", "load_id")])
+def test_folding_bounds_the_partitions_and_still_ignores_a_repeated_batch(
+    spark, table, monkeypatch, partitioning
+):
+    monkeypatch.setattr(sinks, "FOLD_BATCHES", 3)
+    target = table("t").create(ferry.declare(f"{COLUMNS}, load_id STRING"), partitioning)
+    per_load = len(partitioning.columns)
+
+    def deliver(batch_no):
+        rows = frame(spark, COLUMNS, [(batch_no, EARLY, 0), (batch_no, LATE, 0)]).coalesce(1)
+        sinks.append_once(rows, target, f"stream-{batch_no}")
+
+    for batch_no in range(11):
+        deliver(batch_no)
+    assert len(target.stored_partitions()) == 3 * per_load
+    ferry.fold_loads(target)
+    for batch_no in (0, 9, 10):
+        deliver(batch_no)
+    assert len(target.stored_partitions()) == per_load
+    assert ids(target) == sorted([*range(11)] * 2)
