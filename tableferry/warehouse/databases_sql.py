@@ -1,5 +1,7 @@
 """What the database jobs return, in DuckDB SQL."""
 
+from tableferry.warehouse.tables_sql import AS_REPLICA_ROW, NAMED_REPLICA, NAMED_TRADES
+
 ACCOUNTS_IN_TEST_DATABASE = """
     SELECT * EXCLUDE (customer_code), NULL::VARCHAR AS load_tag FROM accounts
 """
@@ -39,3 +41,48 @@ BOOKING_DELAYS = """
      AND rtrim(d.source_code, ' ') = rtrim(t.source_code, ' ')
     GROUP BY ALL
 """
+
+REPLICA_WITH_SECOND_HALVES = f"""
+    WITH chosen AS (
+        FROM {NAMED_TRADES} WHERE regexp_full_match(partition_name, '(SEP|OCT|DEC)_2[34]2')
+    )
+    FROM {NAMED_REPLICA} WHERE partition_name NOT IN (SELECT partition_name FROM chosen)
+    UNION ALL
+    SELECT partition_name, {AS_REPLICA_ROW} FROM chosen
+"""
+
+OCTOBER_BOOKING_OUTCOMES = """
+    SELECT 'target' AS held_in, trade_id, business_date, source_code, amount, created_ts, load_tag
+    FROM trades_replica WHERE strftime(created_ts, '%Y%m') IS DISTINCT FROM '202410'
+    UNION ALL
+    SELECT CASE WHEN strftime(created_ts, '%Y%m') = '202410' THEN 'target' ELSE 'rejects' END,
+           trade_id, business_date, source_code, amount, created_ts, NULL
+    FROM trades WHERE business_date BETWEEN '2024-10-16' AND '2024-10-31'
+"""
+
+ALL_ACCOUNTS = "FROM accounts"
+
+FAILS_AFTER_WRITE_OFF = """
+    SELECT * REPLACE (
+        CASE WHEN amount < 1000 THEN 'desk''s write-off; see :cutoff'
+             ELSE coalesce(remark, 'none; see :label') END AS remark)
+    FROM fail_history WHERE report_date >= '2024-11-25'
+"""
+
+
+def _landed(name: str, action: str = "created", source: str = "true", before: str = "false") -> str:
+    return f"""
+        SELECT '{name}' AS table_name, '{action}' AS action,
+               count(*) FILTER ({source}) AS source_rows, count(*) FILTER ({before}) AS rows_before,
+               count(*) AS rows_after, coalesce(sum(nulls), 0)::BIGINT AS nulls_after
+        FROM (SELECT *, list_sum([UNPACK((COLUMNS(*) IS NULL)::INT)]) AS nulls FROM {name})
+    """
+
+
+LANDED_TABLE_COUNTS = "UNION ALL".join(
+    [
+        _landed("accounts", "replaced", before="opened_on < '2020-01-01'"),
+        _landed("trades_replica", "target_only", source="false", before="true"),
+        *map(_landed, ["fail_history", "assets", "markets", "entity_xref", "entities", "segments"]),
+    ]
+)

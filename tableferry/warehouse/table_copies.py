@@ -15,6 +15,23 @@ from tableferry.operators.rejects import REASON
 from tableferry.warehouse.sandbox import Sandbox
 from tableferry.warehouse.tables import BUSINESS_KEY, HALF_MONTHS
 
+TRADE_REFERENCES = [
+    ferry.Reference("trades", BUSINESS_KEY, "trade_details"),
+    ferry.Reference("trades", ["account_id"], "accounts"),
+    ferry.Reference("trades", ["asset_key"], "assets"),
+    ferry.Reference("trades", ["market_key"], "markets"),
+    ferry.Reference("trades", ["entity_key"], "entity_xref"),
+    ferry.Reference("entity_xref", ["entity_id"], "entities"),
+    ferry.Reference(
+        "trades",
+        ["segment_key"],
+        "segments",
+        ["trim(child)"],
+        parent="nullif(trim(parent), '')",
+        within=["version_no"],
+    ),
+]
+
 REFRESHED_TABLES = [
     "trades",
     "trade_details",
@@ -163,7 +180,24 @@ def copy_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest version of each trade into the replica by business key."""
     box = Sandbox(spark, data_dir)
-    target = box.replica()
+    target = box.replica(HALF_MONTHS)
     newest = ["created_ts", "amount", "account_id", "category", "currency"]
     ferry.upsert(box.source("trades"), target, BUSINESS_KEY, latest_by=newest)
     return target.read()
+
+
+def copy_related_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a test schema with one quarter's trades and all they refer to, and count its keys."""
+    box = Sandbox(spark, data_dir)
+    sources = map(box.source, ["trades", *(reference.to_table for reference in TRADE_REFERENCES)])
+    tables = {x.name: (x, box.table(x.name).create(x.schema)) for x in sources}
+    quarter = F.col("business_date").between(date(2024, 10, 1), date(2024, 12, 31))
+    ferry.copy_related(tables, "trades", quarter, TRADE_REFERENCES, workers=len(tables))
+    keys = union_all(
+        target.read().select(
+            F.lit(name).alias("table_name"),
+            F.col(target.schema.names[0]).cast("string").alias("key_text"),
+        )
+        for name, (_, target) in tables.items()
+    )
+    return keys.groupBy(keys.columns).agg(F.count("*").alias("row_count"))

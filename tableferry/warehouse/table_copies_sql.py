@@ -75,3 +75,29 @@ REPLICA_WITH_NEWEST_VERSIONS = f"""
                  category DESC NULLS LAST, currency DESC NULLS LAST
     ) = 1
 """
+
+RELATED_KEY_COUNTS = """
+    WITH RECURSIVE quarter AS (
+        FROM trades WHERE business_date BETWEEN '2024-10-01' AND '2024-12-31'
+    ), mapped AS (
+        FROM entity_xref SEMI JOIN quarter USING (entity_key)
+    ), nodes AS (
+        SELECT row_id, version_no, trim(child, ' ') AS node, nullif(trim(parent, ' '), '') AS above
+        FROM segments
+    ), needed(version_no, node) AS (
+        SELECT version_no, node FROM nodes SEMI JOIN quarter ON node = segment_key
+        UNION
+        SELECT version_no, above FROM nodes JOIN needed USING (version_no, node)
+    ), copied(table_name, key_text) AS (
+        SELECT 'trades', trade_id::VARCHAR FROM quarter
+        UNION ALL SELECT 'trade_details', trade_id
+        FROM trade_details SEMI JOIN quarter USING (trade_id, business_date, source_code)
+        UNION ALL SELECT 'accounts', account_id FROM accounts SEMI JOIN quarter USING (account_id)
+        UNION ALL SELECT 'assets', asset_key FROM assets SEMI JOIN quarter USING (asset_key)
+        UNION ALL SELECT 'markets', market_key FROM markets SEMI JOIN quarter USING (market_key)
+        UNION ALL SELECT 'entity_xref', entity_key FROM mapped
+        UNION ALL SELECT 'entities', entity_id FROM entities SEMI JOIN mapped USING (entity_id)
+        UNION ALL SELECT 'segments', row_id FROM nodes SEMI JOIN needed USING (version_no, node)
+    )
+    SELECT *, count(*) AS row_count FROM copied GROUP BY ALL
+"""

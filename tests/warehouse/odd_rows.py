@@ -65,6 +65,7 @@ SEGMENTS = [
 SECURITY_RECORDS = [
     *["SECURITY_ID#|no newline", "SECURITY_ID#|X\n", "SECURITY_ID#|X\nSECURITY_ID#|Y\n1", "1~\n2"],
     *["1\n", "-1", "+1", " 1", "١", "0" * 18, "1" * 19, "1#|\t#|#|", "1#|" + " " * 301, "1#|x~"],
+    *["\ufeff1", "\ufeff2"],
     *[f"1#|x#|{day}" for day in ("29-feb-00", "29-FEB-1900", "1-JAN-24", "01-JAN-24 ", " ")],
     *[f"1#|x#|#|{amount}" for amount in ("-0", "1.", ".5", "1.005", "1e3", "5\n", str(LARGEST))],
 ]
@@ -86,6 +87,13 @@ LANDING_RECORDS = [
     }.items()
     for name in ("_odd/é 100%+.gz", "007", "")
     for record in records
+] + [{"file_layout": "delimited", "file_name": "marked", "record_text": "\ufeff3"}] * 2
+
+COLUMN = {"db_name": "PROD", "owner_name": "ODD", "table_name": 'a"b', "data_type": "VARCHAR2"}
+COLUMNS = [
+    {"db_name": side, "column_name": name, "column_no": number // 2 + 1, "data_length": length}
+    for side, length in (("PROD", 0), ("TEST", 2**31 - 1))
+    for number, name in enumerate(reversed(TEXTS))
 ]
 
 # For each table: its plain row, the odd rows, and the column that must stay unique.
@@ -98,8 +106,9 @@ ADDITIONS = {
     "markets": ({"market_key": "ODD"}, [{"country": text} for text in [*TEXTS, "a/b"]], None),
     "segments": ({"version_no": 3}, SEGMENTS, "row_id"),
     "landing_records": ({"arrived_ts": CLOCK_CHANGE}, LANDING_RECORDS, "record_id"),
+    "column_catalog": (COLUMN, COLUMNS, None),
 }
-UNCHANGED = ["assets", "entity_xref", "entities", "column_catalog"]
+UNCHANGED = ["assets", "entity_xref", "entities"]
 
 
 def write_with_odd_rows(data_dir: Path, folder: Path) -> None:
