@@ -5,20 +5,26 @@ All bits of a key lie in one 64-bit word, so a probe costs one memory access.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property
 
 import numpy as np
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
-from tableferry.llm.arrays import hash_range, offsets_of
+from tableferry.llm.arrays import hash_range, mix, offsets_of
+from tableferry.storage import scratch_folder, unique_id, write_bytes
 
 _BITS_SET = 5
 
+# The lowest 16 bits of a hash choose which bits of its word it sets.
+_PATTERNS = np.bitwise_or.reduce(
+    [np.uint64(1) << ((mix(np.arange(1 << 16) + 1) >> 6 * bit) & 63) for bit in range(_BITS_SET)]
+)
+
 
 def _patterns(hashes: np.ndarray) -> np.ndarray:
-    patterns = np.zeros(len(hashes), np.uint64)
-    for bit in range(_BITS_SET):
-        patterns |= np.uint64(1) << ((hashes >> 6 * bit) & 63)
-    return patterns
+    return _PATTERNS[hashes.view(np.int64) & 0xFFFF]
 
 
 def build_slice(hashes: np.ndarray, bits: int) -> bytes:
@@ -31,14 +37,49 @@ def build_slice(hashes: np.ndarray, bits: int) -> bytes:
 class BloomFilter:
     """Slices numbered below ``count``. One that is not given holds nothing."""
 
-    def __init__(self, slices: Mapping[int, bytes], count: int):
-        parts = [slices.get(number, bytes(8)) for number in range(count)]
-        self._bits = b"".join(parts)
-        self._sizes = np.array([len(part) // 8 for part in parts], np.uint64)
-        self._starts = offsets_of(self._sizes)
+    def __init__(self, bits: bytes | str, lengths: Mapping[int, int], count: int):
+        self._bits = bits
+        self._starts, self._sizes = np.zeros(count, np.int64), np.ones(count, np.uint64)
+        sizes = np.array(list(lengths.values()), np.int64) // 8
+        # The first word is empty, and stands for all slices that are not given.
+        self._starts[list(lengths)], self._sizes[list(lengths)] = 1 + offsets_of(sizes)[:-1], sizes
+
+    @classmethod
+    def of(cls, slices: Mapping[int, bytes], count: int) -> BloomFilter:
+        """Join slices in memory."""
+        lengths = {number: len(bits) for number, bits in slices.items()}
+        return cls(b"".join([bytes(8), *slices.values()]), lengths, count)
+
+    @classmethod
+    def broadcast(
+        cls, spark: SparkSession, slices: Iterable[tuple[int, bytes]], count: int
+    ) -> BloomFilter:
+        """Stream slices into a file that Spark sends to every executor.
+
+        An executor's workers all map that one copy, where a broadcast variable would give each its
+        own. The filter itself is then small enough to travel with the tasks.
+        """
+        name, lengths = f"filter-{unique_id()}.bits", {}
+
+        def pieces() -> Iterator[bytes]:
+            yield bytes(8)
+            for number, bits in slices:
+                lengths[number] = len(bits)
+                yield bits
+
+        path = f"{scratch_folder(spark, 'filter').path}/{name}"
+        write_bytes(spark, path, pieces())
+        spark.sparkContext.addFile(path)
+        return cls(name, lengths, count)
 
     def may_hold(self, slices: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Probe each hash in its slice. False is certain."""
         places = self._starts[slices] + hash_range(hashes, self._sizes[slices])
         patterns = _patterns(hashes)
-        return (np.frombuffer(self._bits, "<u8")[places] & patterns) == patterns
+        return (self._words[places] & patterns) == patterns
+
+    @cached_property
+    def _words(self) -> np.ndarray:
+        if isinstance(self._bits, bytes):
+            return np.frombuffer(self._bits, "<u8")
+        return np.asarray(np.memmap(SparkFiles.get(self._bits), "<u8", mode="r"))

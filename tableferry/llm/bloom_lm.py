@@ -102,8 +102,11 @@ class BloomLanguageModel:
         scorer = _Scorer(self.options, self.train_tokens + self.distinct_tokens + 1)
         if self.size_bytes > max_broadcast_bytes:
             return self._score_at_slices(documents, scorer)
-        whole = _Counts(self.slices.toArrow(), self.slice_count, self.options)
-        shared = documents.sparkSession.sparkContext.broadcast(whole)
+        spark, count = documents.sparkSession, self.slice_count
+        bits = self.slices.select("slice", "bits").toLocalIterator(prefetchPartitions=True)
+        bloom = BloomFilter.broadcast(spark, bits, count)
+        words = self.slices.select("slice", "words", "counts").toArrow()
+        shared = spark.sparkContext.broadcast(_Counts(bloom, words, count, self.options))
         return map_texts(documents, lambda batch: scorer(batch, shared.value.look_up), _SCORES)
 
     def _score_at_slices(self, documents: DataFrame, scorer: _Scorer) -> DataFrame:
@@ -116,7 +119,8 @@ class BloomLanguageModel:
 
         def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
             keys = asked["key"].to_numpy()
-            levels, exact = _Counts(stored, 1, options).look_up(keys.view(np.uint64))
+            bloom = BloomFilter.of(dict(enumerate(stored["bits"].to_pylist())), 1)
+            levels, exact = _Counts(bloom, stored, 1, options).look_up(keys.view(np.uint64))
             return pa.table({"key": keys, "level": levels, "exact": exact}).filter(levels > 0)
 
         def score(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -209,19 +213,14 @@ def _entries(keys: np.ndarray, level: int) -> np.ndarray:
 
 
 class _Counts:
-    """Slices of a model in memory: all of them, or a single one with ``count`` 1."""
+    """The filter and token counts of all slices of a model, or of one with ``count`` 1."""
 
-    def __init__(self, slices: pa.Table, count: int, options: BloomOptions):
-        numbers = slices["slice"].to_numpy() % count
-
-        def parts(name: str) -> dict[int, pa.Buffer]:
-            return {numbers[row]: slices[name][row].as_buffer() for row in np.argsort(numbers)}
-
-        self._count, self._top_level = count, len(options.level_starts()) - 2
-        self._filter = BloomFilter(parts("bits"), count)
-        self._words = np.frombuffer(b"".join(parts("words").values()), np.uint64)
+    def __init__(self, bloom: BloomFilter, slices: pa.Table, count: int, options: BloomOptions):
+        self._filter, self._count, self._top_level = bloom, count, len(options.level_starts()) - 2
+        words, counts = (slices.sort_by("slice")[name].to_pylist() for name in ("words", "counts"))
+        self._words = np.frombuffer(b"".join(words), np.uint64)
         # The last count answers for tokens that are not found.
-        self._counts = np.frombuffer(b"".join([*parts("counts").values(), bytes(8)]), np.int64)
+        self._counts = np.frombuffer(b"".join([*counts, bytes(8)]), np.int64)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slices = hash_range(keys, self._count)

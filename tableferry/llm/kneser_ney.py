@@ -166,7 +166,7 @@ def train_kneser_ney(
         vocabulary,
         _unigram_probabilities(shards, vocabulary.size),
         [_discounts(spectrum) for spectrum in spectra.reshape(-1, 4)],
-        BloomFilter({row.shard: row.bigrams for row in summaries}, shard_count),
+        BloomFilter.of({row.shard: row.bigrams for row in summaries}, shard_count),
     )
     counts = shards.select("shard", "grams", "counts")
     return KneserNeyModel(order, counts, shard_count, context.broadcast(shared))

@@ -47,7 +47,7 @@ def test_slices_are_small_and_never_cut_a_document():
 
 def test_a_bloom_filter_misses_nothing_and_rarely_errs():
     members, strangers = mix(np.arange(20_000)).reshape(2, -1)
-    bloom = BloomFilter({1: build_slice(members, 100_000)}, 2)
+    bloom = BloomFilter.of({1: build_slice(members, 100_000)}, 2)
     ones = np.ones(10_000, int)
     assert bloom.may_hold(ones, members).all() and not bloom.may_hold(ones - 1, members).any()
     assert bloom.may_hold(ones, strangers).mean() < 0.025
