@@ -59,7 +59,7 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def compress(values: np.ndarray) -> bytes:
     """Compress integers for a shuffle. Bytes of equal significance are kept together."""
     planes = values.astype("<u8").reshape(-1).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.copy().reshape(-1), 1)
 
 
 def expand(compressed: bytes) -> np.ndarray:

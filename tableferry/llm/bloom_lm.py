@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from tableferry.errors import OptionError
 from tableferry.llm.arrays import GOLDEN_GAMMA, find, hash_range, mix
 from tableferry.llm.bloom import BloomFilter, build_slice
-from tableferry.llm.hash_sums import HashRanges, Sums
+from tableferry.llm.hash_sums import BLOCK, HashRanges
 from tableferry.llm.tasks import document_id, map_texts, settle, text_bytes, whole_text
 from tableferry.llm.words import Tokens, hash_ngrams, hash_words
 
@@ -158,10 +158,11 @@ def train_bloom_model(
     documents = documents.select(whole_text())
     level_starts, min_counts = options.level_starts(), np.array([1, *options.min_counts])
     start_key = _keys(np.array([_START], np.uint64), 1)[0]
+    ranges = HashRanges(text_bytes(documents) // _BYTES_PER_WORD * max(1, options.order - 1))
 
-    def occurrences(batch: pa.RecordBatch) -> Sums:
+    def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, _ = _all_keys(_tokens(batch["text"]), options.order)
-        return keys, np.ones((1, len(keys)), np.int64)
+        return ranges.blocks(keys)
 
     def build(number: int, keys: np.ndarray, sums: np.ndarray) -> pa.Table:
         counts, orders = sums[0], _orders(keys)
@@ -180,8 +181,7 @@ def train_bloom_model(
         }
         return pa.Table.from_pylist([stored])
 
-    ranges = HashRanges(text_bytes(documents) // _BYTES_PER_WORD * max(1, options.order - 1))
-    slices = settle(ranges.sum(documents, occurrences, build, _SLICE))
+    slices = settle(ranges.sum(map_texts(documents, occurrences, BLOCK), build, _SLICE))
     totals = slices.agg(F.sum(F.length("bits")), F.sum(F.length("words")), F.sum("tokens")).first()
     filter_bytes, word_bytes, tokens = (total or 0 for total in totals)
     size_bytes = filter_bytes + 2 * word_bytes + 24 * ranges.count

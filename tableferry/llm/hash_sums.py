@@ -18,7 +18,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tableferry.llm.arrays import compress, expand, hash_range, run_starts, runs
-from tableferry.llm.tasks import map_texts
 
 KEYS_PER_RANGE = 1_000_000
 FAN_OUT = 512
@@ -26,14 +25,20 @@ FAN_OUT = 512
 # Unsigned keys, and a matrix with one column of values for each key.
 Sums = tuple[np.ndarray, np.ndarray]
 
-_BLOCK = "range BIGINT, lane BIGINT, gaps BINARY, sums BINARY"
+BLOCK = "range BIGINT, lane BIGINT, gaps BINARY, sums BINARY"
 
 
 def _add_up(keys: np.ndarray, values: np.ndarray) -> Sums:
     order = np.argsort(keys)
     keys = keys[order]
     starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(values[:, order], starts, axis=1)
+    return keys[starts], np.add.reduceat(values.take(order, axis=1), starts, axis=1)
+
+
+def _count(keys: np.ndarray) -> Sums:
+    keys = np.sort(keys)
+    starts = run_starts(keys)
+    return keys[starts], np.diff(starts, append=len(keys))[None]
 
 
 def _cut(keys: np.ndarray, sums: np.ndarray, ranges: int, lane: int) -> pa.RecordBatch:
@@ -64,26 +69,26 @@ class HashRanges:
         self._fan_out = math.ceil(wanted ** (1 / self._shuffles))
         self.count = self._fan_out**self._shuffles
 
+    def blocks(self, keys: np.ndarray, values: np.ndarray | None = None) -> pa.RecordBatch:
+        """In a task, add up values by key, or else count the keys, into rows of type ``BLOCK``."""
+        lane = TaskContext.get().partitionId() % (self.count // self._fan_out)
+        sums = _count(keys) if values is None else _add_up(keys, values)
+        return _cut(*sums, self._fan_out, lane)
+
     def sum(
         self,
-        documents: DataFrame,
-        emit: Callable[[pa.RecordBatch], Sums],
+        blocks: DataFrame,
         finish: Callable[[int, np.ndarray, np.ndarray], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Add up what ``emit`` returns for each batch of documents, by key.
+        """Add up all tasks' blocks by key.
 
         ``finish`` gets the number, the sorted keys and the sums of each range that has keys.
         """
 
-        def first_cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-            lane = TaskContext.get().partitionId() % (self.count // self._fan_out)
-            return _cut(*_add_up(*emit(batch)), self._fan_out, lane)
-
-        def last_merge(blocks: pa.Table) -> pa.Table:
-            return finish(blocks["range"][0].as_py(), *_merge(blocks))
+        def last_merge(own: pa.Table) -> pa.Table:
+            return finish(own["range"][0].as_py(), *_merge(own))
 
-        blocks = map_texts(documents, first_cut, _BLOCK)
         for shuffle in range(2, self._shuffles + 1):
             blocks = self._cut_finer(blocks, self._fan_out**shuffle)
         return blocks.groupBy("range").applyInArrow(last_merge, schema)
@@ -95,4 +100,4 @@ class HashRanges:
             lane = blocks["lane"][0].as_py() % (self.count // ranges)
             return pa.table(_cut(*_merge(blocks), ranges, lane))
 
-        return coarse.groupBy("range", "lane").applyInArrow(cut, _BLOCK)
+        return coarse.groupBy("range", "lane").applyInArrow(cut, BLOCK)

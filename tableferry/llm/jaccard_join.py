@@ -25,7 +25,7 @@ from tableferry.errors import OptionError
 from tableferry.frames import broadcast_if_small, columns
 from tableferry.llm.arrays import hash_range, offsets_of, run_starts
 from tableferry.llm.components import connected_components
-from tableferry.llm.hash_sums import HashRanges, Sums
+from tableferry.llm.hash_sums import BLOCK, HashRanges
 from tableferry.llm.tasks import document_id, map_texts, settle, whole_text
 from tableferry.llm.words import hash_ngrams, hash_words
 
@@ -270,12 +270,13 @@ def _count_own_shingles(documents: DataFrame, width: int, all_shingles: int) ->
     Whatever this fails to clear is joined in full.
     """
 
-    def holders(batch: pa.RecordBatch) -> Sums:
+    def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
         counted = [own[own % 2 == 0] for own in _shingle_sets(batch["text"], width)]
         # A row without an id counts as two holders, so that nothing is credited to id 0.
         weights = 1 + batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
         figures = np.stack([weights, batch["doc_id"].fill_null(0).to_numpy()])
-        return np.concatenate(counted), np.repeat(figures, [len(own) for own in counted], axis=1)
+        figures = np.repeat(figures, [len(own) for own in counted], axis=1)
+        return ranges.blocks(np.concatenate(counted), figures)
 
     def sole_holders(_: int, shingles: np.ndarray, sums: np.ndarray) -> pa.Table:
         counts, id_sums = sums
@@ -283,4 +284,4 @@ def _count_own_shingles(documents: DataFrame, width: int, all_shingles: int) ->
         return pa.table({"doc_id": ids, "own": own})
 
     ranges = HashRanges(all_shingles // 2)
-    return ranges.sum(documents, holders, sole_holders, "doc_id BIGINT, own BIGINT")
+    return ranges.sum(map_texts(documents, holders, BLOCK), sole_holders, "doc_id BIGINT, own BIGINT")

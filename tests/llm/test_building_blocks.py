@@ -11,7 +11,7 @@ from tableferry.llm import hash_sums
 from tableferry.llm.arrays import compress, expand, hash_range, mix
 from tableferry.llm.bloom import BloomFilter, build_slice
 from tableferry.llm.components import connected_components
-from tableferry.llm.tasks import SLICE_BYTES, text_slices
+from tableferry.llm.tasks import SLICE_BYTES, map_texts, text_slices
 from tableferry.llm.words import hash_ngrams, hash_words
 from tests.helpers import frame
 from tests.llm.corpus import corpus, lower_words, prose
@@ -61,13 +61,13 @@ def test_sums_pass_through_several_shuffles_when_there_are_many_ranges(spark, mo
     count = ranges.count
 
     def emit(batch):
-        hashes = hash_words(batch["text"]).values
-        return hashes, np.ones((1, len(hashes)), np.int64)
+        return ranges.blocks(hash_words(batch["text"]).values)
 
     def finish(number, keys, sums):
         return pa.table({"uses": sums[0], "at_home": hash_range(keys, count) == number})
 
-    found = ranges.sum(corpus(spark, texts).select("text"), emit, finish, "uses LONG, at_home BOOLEAN")
+    blocks = map_texts(corpus(spark, texts).select("text"), emit, hash_sums.BLOCK)
+    found = ranges.sum(blocks, finish, "uses BIGINT, at_home BOOLEAN")
     expected = Counter(" ".join(texts).split())
     assert count == 27
     assert sorted(found.collect()) == sorted((uses, True) for uses in expected.values())
