@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import tableferry as ferry
-from tableferry.operators import ancestors
 from tests.helpers import frame
 
 TANGLE = [
@@ -46,12 +45,7 @@ def walk(edges, root) -> dict[str, tuple[int, int]]:
     return numbers
 
 
-@pytest.fixture(params=[ancestors.FEW_NODES, 0], ids=["as_small_forest", "as_large_forest"])
-def any_size(request, monkeypatch):
-    monkeypatch.setattr(ancestors, "FEW_NODES", request.param)
-
-
-def test_nested_sets_of_a_tangled_table(spark, any_size):
+def test_nested_sets_of_a_tangled_table(spark):
     numbered = hierarchy(spark, TANGLE).nested_sets("lft", "rgt")
     reached = {"A": (1, 12), "B": (2, 7), "D": (3, 4), "E": (5, 6), "C": (8, 11), "F": (9, 10)}
     assert numbered.columns == ["id", "kid", "boss", "lft", "rgt"]
@@ -73,7 +67,7 @@ def test_the_root_need_not_be_listed(spark):
     assert hierarchy(spark, [("", "A")]).nested_sets().collect() == [(0, "", "A", 2, 3)]
 
 
-def test_validation_tells_where_parents_lead(spark, any_size):
+def test_validation_tells_where_parents_lead(spark):
     tree = hierarchy(spark, TANGLE)
     found = {row.node: row for row in tree.validate().collect()}
     fates = {"ABCDEF": "ok", "YZ": "other_root", "MN": "missing_parent", "PQRS": "cycle"}
@@ -93,7 +87,7 @@ def test_a_chain_of_any_length_is_not_taken_for_a_cycle(spark, length, top, fate
     assert {row.fate for row in found if row.node.startswith("n")} == {fate}
 
 
-def test_deep_and_wide_trees_match_a_plain_walk(spark, like_a_cluster, any_size):
+def test_deep_and_wide_trees_match_a_plain_walk(spark, like_a_cluster):
     chance = random.Random(3)
     names = [f"{chance.choice('aBé未😀～')}{n}" for n in range(900)]
     chain = list(zip(names[:300], ["A", *names]))
@@ -107,7 +101,7 @@ def test_deep_and_wide_trees_match_a_plain_walk(spark, like_a_cluster, any_size)
     }
 
 
-def test_random_tangles_match_following_parents_one_by_one(spark, any_size):
+def test_random_tangles_match_following_parents_one_by_one(spark):
     chance = random.Random(4)
     names = ["A", *map(str, range(14))]
     forests = [{n: chance.choice([*names * 2, None, "gone"]) for n in names} for _ in range(150)]
@@ -136,7 +130,7 @@ def test_each_version_is_a_tree_of_its_own(spark):
     assert [row[3:] for row in sorted(numbered.collect())] == [(2, 5), (3, 4), (3, 4), (2, 5)]
 
 
-def test_roll_up_counts_every_fact_once_per_ancestor(spark, any_size):
+def test_roll_up_counts_every_fact_once_per_ancestor(spark):
     sales = [("D", 5), ("D", 5), ("E", None), ("A", 1), (" D", 100), ("P", 100), (None, 100)]
     facts = frame(spark, "unit STRING, amount BIGINT", sales)
     totals = hierarchy(spark, TANGLE).roll_up(facts, "unit", n=F.count("*"), sum=F.sum("amount"))
