@@ -1,6 +1,6 @@
 """Token ids from a file of the ``tokenizers`` library.
 
-Most of a corpus is the same words again. Texts are therefore cut in front of each word, at places
+Most of a corpus is the same words again. Texts are therefore cut at the end of each word, at places
 that the tokenizer never merges across, and it sees each distinct chunk once per worker.
 """
 
@@ -24,9 +24,8 @@ MAX_CACHE_BYTES = 96 << 20
 _CACHE_ENTRY_BYTES = 130
 _CHUNKS_PER_CALL = 4096
 
-# Bytes that certainly start something other than white space, of ASCII or of Unicode.
-_STARTS_WORD = np.arange(256) > 0x20
-_STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# In UTF-8, all white space outside ASCII has one of these as its last byte but one.
+_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 # A tokenizer that encodes this differently in chunks is given whole texts.
 _PROBE = "It's one of  the 12 345 words.\nIn a\n\nNew York line,\r\n  élan \n (x) \t 中 文 ! "
@@ -63,15 +62,17 @@ class _CachingTokenizer:
         self._cache: dict[bytes, bytes] = {}
         self._cache_bytes = 0
         self._cuts_are_safe = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._cuts_are_safe = self.encode(pa.array([_PROBE])).values.tolist() == whole
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + "".join(f"a {token.content} b" for token in added)
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self._cuts_are_safe = self.encode(pa.array([probe])).values.tolist() == whole
 
     def encode(self, texts: pa.Array) -> Tokens:
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_are_safe:
-            gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[gaps] = _STARTS_WORD[data[gaps + 1]]
+            gaps = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+            is_cut[gaps] = (data[gaps - 1] > ord(" ")) & ~_IN_WIDE_SPACE[data[gaps - 2]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_slices(data, cuts).dictionary_encode()

@@ -5,14 +5,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tableferry.errors import TargetExists
-from tableferry.llm import TokenStore, encoding, perfect_hash, queries, token_store, write_token_store
+from tableferry.llm import encoding, perfect_hash, queries, token_store
 from tableferry.llm.arrays import mix
+from tableferry.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpus import ODD_DOCUMENTS, Document, corpus, prose, stored_documents
 
 BYTE_BPE = encoding.tokenizer_file("byte_bpe_50k.json")
@@ -39,6 +40,7 @@ def test_encoding_by_cached_chunks_equals_encoding_whole_texts(monkeypatch, name
     assert caching._cuts_are_safe != prefix_space
 
     @settings(deadline=None, max_examples=300)
+    @example(["ends in\n\n", "next", "a\n\n<|endoftext|>\n\nb", "a\xa0\n\xa0 b\u3000\n\n"])
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1))
     def compare(texts):
         tokens = caching.encode(pa.array(texts))
