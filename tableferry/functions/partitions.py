@@ -134,11 +134,10 @@ class Partitioning:
             known = len(values) == self.levels.index(level) + 1
             return Partition(name, None, None, *values) if known else Partition(name)
         own = _NAMES.get(self.rule) or "|".join(map(re.escape, self.last_days))
-        sub_value = "(?P<sub>)" if level == PARTITION else "(?:_(?P<sub>.*))?"
+        sub_value = "" if level == PARTITION else "(?:_(?P<sub>.*))?"
         if found := re.fullmatch(f"(?P<own>{own}){sub_value}", name, re.DOTALL):
             with suppress(ValueError):
-                days = self._days_of(found)
-                return Partition(name, *days, sub_value=None if level == PARTITION else found["sub"])
+                return Partition(name, *self._days_of(found), None, found.groupdict().get("sub"))
         raise OptionError(f"{name!r} is no name of a partition by {self.rule}")
 
     def _days_of(self, name: re.Match) -> tuple[date, date]:
@@ -151,8 +150,10 @@ class Partitioning:
         first, last = 1, calendar.monthrange(year, month)[1]
         if self.rule == "day":
             first = last = int(name["day"])
+        elif self.rule == "half_month" and name["half"] == "1":
+            last = FIRST_HALF_DAYS
         elif self.rule == "half_month":
-            first, last = (1, FIRST_HALF_DAYS) if name["half"] == "1" else (FIRST_HALF_DAYS + 1, last)
+            first = FIRST_HALF_DAYS + 1
         return date(year, month, first), date(year, month, last)
 
     def _ranges(self) -> list[Partition]:
@@ -222,7 +223,7 @@ class PartitionSet:
     def by_value(self, partitioning: Partitioning) -> Column:
         """Plain comparisons that those rows pass too, and that files and databases can apply.
 
-        Neighbouring days merge into ranges and values into lists, however many partitions there are.
+        Neighbouring days merge into ranges and values into lists, for any number of partitions.
         """
         by_sub_value = defaultdict(list)
         for member in self.members:
@@ -251,11 +252,12 @@ def _cover(members: Sequence[Partition]) -> tuple[Partition, ...]:
 def _within(partitioning: Partitioning, cover: Sequence[Partition]) -> Column:
     if not partitioning.by_calendar:
         return _among(partitioning.column, [part.value for part in cover])
-    spans = (
-        [f"{quoted(name)} {sign} {literal(day)}" for name, sign, day in part.comparisons(partitioning)]
-        for part in cover
-    )
-    return F.expr(" OR ".join(" AND ".join(bounds) or "true" for bounds in spans))
+
+    def span(part: Partition) -> str:
+        bounds = part.comparisons(partitioning)
+        return " AND ".join(f"{quoted(name)} {sign} {literal(day)}" for name, sign, day in bounds)
+
+    return F.expr(" OR ".join(span(part) or "true" for part in cover))
 
 
 def _among(name: str | None, values: Sequence[Any]) -> Column:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tableferry import storage
 from tableferry.errors import OptionError, SchemaMismatch
 from tableferry.frames import Condition, Tally, column, columns, expression, holds, union_all
-from tableferry.operators.matching import ColumnMap, Match, match_columns
+from tableferry.operators.matching import Match, match_columns
 from tableferry.sources import CatalogTable, Table
 
 log = logging.getLogger(__name__)
 
-# An upsert keeps keys with more than about this many rows out of its shuffle: the commonest of them.
+# An upsert keeps the commonest keys with more than about this many rows out of its shuffle.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 

@@ -46,7 +46,7 @@ def copy_related(
     workers: int = 1,
     **options,
 ) -> dict[str, LoadReport]:
-    """Copy the rows of ``start`` that pass ``where``, and all rows that they need, however remotely.
+    """Copy the rows of ``start`` that pass ``where``, and all that they need, however remotely.
 
     ``tables`` has each table's source and its target, which must be empty. Rows are copied exactly
     as often as their table holds them. Only distinct keys travel from one table to the next, so a
@@ -83,7 +83,9 @@ def _packed(parts: Sequence[str]) -> Column:
     return F.when(all_of(value.isNotNull() for value in values), F.struct(named))
 
 
-def _wanted(referring: DataFrame, rows: DataFrame, reference: Reference) -> tuple[Column, DataFrame]:
+def _wanted(
+    referring: DataFrame, rows: DataFrame, reference: Reference
+) -> tuple[Column, DataFrame]:
     """Return the key of the rows referred to, and those of its distinct values that are needed."""
     to_keys = reference.to_keys or reference.keys
     direct = referring.select(_packed(reference.keys).alias("_key")).dropna().distinct()

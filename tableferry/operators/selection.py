@@ -83,6 +83,9 @@ def select_rows(
         rows = rows.where(expression(where))
     if cap:
         group = partitions and partitions.level
+        if source.has_one_reader and not group and not cap_order:
+            # Its rows pass through one task anyway, which can so stop fetching early.
+            rows = rows.limit(cap)
         rows = cap_rows(rows, cap, cap_order, group, from_parquet=source.file_format == "parquet")
     return Selection(rows.select(columns(source.schema.names)), rows, partitions)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each setting that is being held: its own value, and those that its holders want.
+_changed: dict[tuple[SparkSession, str], tuple[str, list[str]]] = {}
+_changing = Lock()
+
 
 def build_session(
     app_name: str = "tableferry",
@@ -40,10 +45,20 @@ def build_session(
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a session setting for the length of a ``with`` block.
+
+    Blocks in several threads may overlap. The setting is restored when the last of them ends.
+    """
+    with _changing:
+        before, users = _changed.get((spark, name)) or (spark.conf.get(name), [])
+        _changed[spark, name] = before, users
+        users.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _changing:
+            users.remove(value)
+            spark.conf.set(name, users[-1] if users else before)
+            if not users:
+                del _changed[spark, name]

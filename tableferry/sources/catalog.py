@@ -6,7 +6,7 @@ with ``ALTER TABLE ... SET LOCATION``. So a failed load changes nothing, a table
 from its own rows in one pass, and running readers keep their files.
 
 Partitions are switched one by one, so their old folders are noted first. If a switch fails they are
-restored at once, and if the job is killed, by the next write. Only a reader in between can see a mix.
+restored at once, and if the job is killed, by the next write. Only a reader in between sees a mix.
 Superseded files are never deleted here; ``superseded_files`` lists them.
 """
 
@@ -172,7 +172,7 @@ class CatalogTable(Target):
         return rows if partitions is None else rows.where(partitions.by_name())
 
     def stored_partitions(self, partitions: PartitionSet | None = None) -> set[StoredPartition]:
-        """Return the catalog's entries for the chosen partitions or for all, empty ones included."""
+        """Return the catalog's entries for the chosen partitions or all, empty ones included."""
         if not self.partition_columns:
             return set()
         if partitions is None:
@@ -336,12 +336,11 @@ class CatalogTable(Target):
     def drop_emptied(self, published: StagedRows) -> None:
         """Take the partitions that a published load left without rows off the catalog's list.
 
-        Those with old files at their default place stay listed, or an append would revive the files.
+        Those with old files at their default place stay listed, or an append would revive them.
         """
         home, emptied = self.location(), published.replaced - published.filled
-        self._drop_partitions(
-            stored for stored in emptied if not storage.exists(self.spark, f"{home}/{stored.folder}")
-        )
+        occupied = {x for x in emptied if storage.exists(self.spark, f"{home}/{x.folder}")}
+        self._drop_partitions(emptied - occupied)
 
     def recover(self) -> None:
         """Put the old rows back if a switch of partitions was interrupted."""

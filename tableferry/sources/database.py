@@ -186,6 +186,7 @@ class DatabaseTable(Target):
         self.name = name
         self.partitioning = partitioning
         self.database = database
+        self.has_one_reader = split_on is None
         self._split_on = split_on
 
     @cached_property
@@ -220,8 +221,8 @@ class DatabaseTable(Target):
             connection = cursor.getConnection()
             catalog = connection.getMetaData()
             *owner, table = (_as_stored(catalog, x) for x in re.findall('"[^"]+"|[^.]+', self.name))
-            key = catalog.getPrimaryKeys(None, owner[-1] if owner else connection.getSchema(), table)
-            members = _fetch(key, "KEY_SEQ", "COLUMN_NAME")
+            schema = owner[-1] if owner else connection.getSchema()
+            members = _fetch(catalog.getPrimaryKeys(None, schema, table), "KEY_SEQ", "COLUMN_NAME")
         return [name for _, name in sorted(members, key=lambda member: int(member[0]))]
 
     def partition_values(self, level: str, wanted: Column) -> DataFrame:
@@ -365,7 +366,9 @@ class DatabaseTable(Target):
         finally:
             staging._drop()
 
-    def _swap_rows(self, deletions: list[str], insert: str, where: str | None, passing: int) -> None:
+    def _swap_rows(
+        self, deletions: list[str], insert: str, where: str | None, passing: int
+    ) -> None:
         """Delete and insert in one transaction, if ``where`` then finds so many of the new rows."""
         with self.database.transaction() as cursor:
 

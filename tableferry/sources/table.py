@@ -28,6 +28,7 @@ class Table(ABC):
     name: str
     partitioning: Partitioning | None = None
     file_format: str | None = None
+    has_one_reader: bool = False
 
     @abstractmethod
     def _scan(self) -> DataFrame:

@@ -62,7 +62,8 @@ def archive_partitions(
     tasks = [partial(_archive, table, name, folder, before_check) for name in expired]
     outcomes = list(run_all(table.spark, tasks, workers))
     if proven := [outcome.partition for outcome in outcomes if outcome.error is None]:
-        emptied = table.stage(small_frame(table.spark, [], table.schema), PartitionSet.named(proven))
+        no_rows = small_frame(table.spark, [], table.schema)
+        emptied = table.stage(no_rows, PartitionSet.named(proven))
         table.publish(emptied)
         table.drop_emptied(emptied)
     return outcomes
@@ -90,7 +91,7 @@ def _archive(
                 before_check(archive)
         held, expected = _summary(archive.read()), _summary(rows)
         if held != expected:
-            raise CountMismatch(f"the archive's {held[0]} rows are not the partition's {expected[0]}")
+            raise CountMismatch(f"{held[0]} archived rows differ from the {expected[0]} stored")
         if archive.folder != home:
             storage.move(spark, archive.folder, home)
         return Archived(name, held[0])

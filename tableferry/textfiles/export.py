@@ -8,6 +8,7 @@ whole in a quarantine beside the records.
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -89,20 +90,23 @@ def _write(rows: DataFrame, folder: str, manifest: Manifest, order_by: Order) ->
         options["maxRecordsPerFile"] = "0"
     tally = Tally(rows, set_aside=F.count_if(_MISFIT))
     text = F.when(F.col(_MISFIT), pack_row(whole)).otherwise(record_format.encode(schema))
-    ending, unfinished = record_format.terminator, storage.FreshFolder(spark, folder, "_unfinished")
+    # A new export is written beside its place, which it can then take by a single renaming.
+    nearby = folder if storage.exists(spark, folder) else posixpath.dirname(folder.rstrip("/"))
+    unfinished = storage.FreshFolder(spark, nearby or ".", "_unfinished")
+    ending = record_format.terminator
     try:
         # With several files open at once, a task need not sort its rows by their folder.
         with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "0" if split else "3"):
             records = tally.rows.withColumn(RECORD, text)
             write_records(records, unfinished.path, ending, [_MISFIT, *split], **options)
+        storage.make_folder(spark, f"{unfinished.path}/{_MISFIT}=false")
+        storage.merge_into(spark, f"{unfinished.path}/{_MISFIT}=false", folder)
         if tally["set_aside"]:
             packed = spark.read.text(f"{unfinished.path}/{_MISFIT}=true", lineSep=ending)
             unpack_rows(packed, whole).write.parquet(f"{folder}/{SET_ASIDE_FOLDER}", mode="append")
-        if written := tally.row_count - tally["set_aside"]:
-            storage.merge_into(spark, f"{unfinished.path}/{_MISFIT}=false", folder)
     finally:
         unfinished.remove()
-    return written, tally["set_aside"]
+    return tally.row_count - tally["set_aside"], tally["set_aside"]
 
 
 def _sorted_across_files(rows: DataFrame, order: Order) -> DataFrame:

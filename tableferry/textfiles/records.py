@@ -67,7 +67,8 @@ def mark_first_records(records: DataFrame) -> DataFrame:
     """
     placed = storage.materialize(records.withColumn("_place", F.monotonically_increasing_id()))
     first = F.min_by("_place", F.struct(FILE_PATH, "_place")).alias("_place")
-    firsts = storage.materialize(placed.where(F.col(BLOCK_START) == 0).groupBy(FILE_NAME).agg(first))
+    beginnings = placed.where(F.col(BLOCK_START) == 0)
+    firsts = storage.materialize(beginnings.groupBy(FILE_NAME).agg(first))
     firsts = broadcast_if_small(firsts.select("_place", F.lit(True).alias(IS_FIRST)))
     return placed.join(firsts, "_place", "left").fillna({IS_FIRST: False}).drop("_place")
 

@@ -75,7 +75,10 @@ def _landed(name: str, action: str = "created", source: str = "true", before: st
         SELECT '{name}' AS table_name, '{action}' AS action,
                count(*) FILTER ({source}) AS source_rows, count(*) FILTER ({before}) AS rows_before,
                count(*) AS rows_after, coalesce(sum(nulls), 0)::BIGINT AS nulls_after
-        FROM (SELECT *, list_sum([UNPACK((COLUMNS(*) IS NULL)::INT)]) AS nulls FROM {name})
+        FROM (
+            SELECT *, len(texts) - list_count(texts) AS nulls
+            FROM (SELECT *, [UNPACK(COLUMNS(*)::VARCHAR)] AS texts FROM {name})
+        )
     """
 
 

@@ -186,7 +186,7 @@ DEFINITION_SCRIPT = f"""
         FROM column_catalog WHERE db_name = 'PROD'
         WINDOW in_table AS (PARTITION BY owner_name, table_name ORDER BY column_no, column_name)
     )
-    SELECT row_number() OVER (ORDER BY owner_name, table_name, column_no, column_name, n) AS line_no,
-           piece AS line
+    SELECT row_number() OVER (ORDER BY owner_name, table_name, column_no, column_name, n)
+           AS line_no, piece AS line
     FROM lines, unnest(string_split(line, chr(10))) WITH ORDINALITY AS pieces(piece, n)
 """

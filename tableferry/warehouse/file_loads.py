@@ -42,14 +42,10 @@ LAYOUTS = {"delimited": SECURITIES, "piped": DEALS, "fixed": TEAMS}
 
 # For staging, every field is text and every file's first line is taken for its header.
 STAGING_FIELDS = [f"field_{number}" for number in range(1, 7)]
+STAGING_PLACES = dict(zip(STAGING_FIELDS, TEAMS.positions.values()))
 STAGING_LAYOUTS = {
     "piped": (replace(DEALS, leading_header=True), STAGING_FIELDS),
-    "fixed": (
-        replace(
-            TEAMS, positions=dict(zip(STAGING_FIELDS, TEAMS.positions.values())), leading_header=True
-        ),
-        STAGING_FIELDS[:3],
-    ),
+    "fixed": (replace(TEAMS, positions=STAGING_PLACES, leading_header=True), list(STAGING_PLACES)),
 }
 
 SECURITY_COLUMNS = """

@@ -114,7 +114,8 @@ GOOD_TEAMS = rf"""
 STAGED_LINES = f"""
     WITH lines AS (
         SELECT file_name, file_layout, line
-        FROM landing_records, unnest(string_split(record_text, chr(10))) WITH ORDINALITY AS _(line, n)
+        FROM landing_records,
+             unnest(string_split(record_text, chr(10))) WITH ORDINALITY AS _(line, n)
         WHERE file_layout IN ('piped', 'fixed')
         QUALIFY row_number() OVER (PARTITION BY file_name, file_layout ORDER BY record_id, n) > 1
     ), split AS (

@@ -212,7 +212,8 @@ def test_a_clone_has_the_definition_and_a_key_of_its_own(database):
 
 
 def test_a_script_gets_its_values_bound_and_runs_only_if_it_has_them_all(database, target):
-    script = "INSERT INTO IDENTIFIER(:t) VALUES (2, :name), (3, ':name'); DELETE FROM t WHERE id = :id"
+    script = "INSERT INTO IDENTIFIER(:t) VALUES (2, :name), (3, ':name');"
+    script += "DELETE FROM t WHERE id = :id"
     parameters = {"t": "app.t", "name": "';\\:x"}
     for faulty in (parameters, {**parameters, "id": 1, "t": "t; DROP TABLE t"}):
         with pytest.raises(errors.OptionError):

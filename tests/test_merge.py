@@ -68,6 +68,7 @@ def test_hot_keys_take_another_way_to_the_same_rows(spark, table, monkeypatch, h
     old = [(1, 0, "A")] * 30 + [(2, 0, "A")] * 30 + [(None, 0, "B")] * 30 + [(5, 0, "B")]
     new = [(3, n, "A") for n in range(30)] + [(1, 7, "A"), (None, 8, "B"), (5, 9, "B"), (6, 1, "B")]
     target = table("hot").create_as(frame(spark, COLUMNS, old), BY_PART)
-    report = ferry.upsert(ferry.View(frame(spark, COLUMNS, new)), target, ["id", "part"], ["version"])
+    source = ferry.View(frame(spark, COLUMNS, new))
+    report = ferry.upsert(source, target, ["id", "part"], ["version"])
     assert bag(target.read()) == {(2, 0, "A"): 30} | dict.fromkeys(new[29:], 1)
     assert (report.keys_inserted, report.keys_replaced) == (2, 3)

@@ -14,8 +14,9 @@ REFERENCES = [
 def test_rows_are_followed_through_tables_parents_and_cycles(spark, table):
     chain = [(100 + n, 1, f"n{n}", f"n{n + 1}") for n in range(40)]
     needed = [(1, 1, "a", "b"), (2, 1, "a", "n0"), (3, 1, "b", "a"), (4, None, "a", "gone"), *chain]
+    orders = [(1, 7, 8), (1, 7, 7), (2, None, 0), (3, 9, 9)]
     contents = {
-        "orders": ("id INT, buyer INT, seller INT", [(1, 7, 8), (1, 7, 7), (2, None, 0), (3, 9, 9)]),
+        "orders": ("id INT, buyer INT, seller INT", orders),
         "people": ("id INT, unit STRING", [(7, "a"), (7, "a"), (8, None), (9, "c"), (None, "c")]),
         "units": (
             "id INT, version INT, name STRING, parent STRING",

@@ -31,7 +31,8 @@ def test_a_script_has_every_column_whatever_its_name_holds(spark, tmp_path):
 def test_texts_are_profiled_and_searched_for_terminators(spark):
     texts = [(1, "😀😀", "a||b"), (2, "abc", "~\n"), (3, "", None), (4, "a ", "|"), (5, None, "~")]
     rows = frame(spark, "id INT, code VARCHAR(2), note STRING", texts)
-    assert profile_texts(rows).collect() == [("code", 2, 3, 1, 1, 1, 1), ("note", None, 4, 0, 1, 0, 0)]
+    profiles = profile_texts(rows).collect()
+    assert profiles == [("code", 2, 3, 1, 1, 1, 1), ("note", None, 4, 0, 1, 0, 0)]
     hits = count_collisions(rows, "note", ["|", "~\n", "#"]).collect()
     assert hits == [("|", 2, False), ("~\n", 1, False), ("#", 0, True)]
 

@@ -83,7 +83,7 @@ def test_a_source_is_evaluated_once_although_rows_are_set_aside(spark, table, tm
     assert (report.rows_written, report.rows_rejected, evaluated.value) == (9, 1, 20)
 
 
-def test_a_sharded_copy_of_files_does_not_shuffle_and_an_upsert_does_once(spark, table, monkeypatch):
+def test_a_sharded_copy_does_not_shuffle_and_an_upsert_does_once(spark, table, monkeypatch):
     rows = spark.range(100).withColumn("part", F.col("id") % 2)
     source, target = table("s").create_as(rows), table("t").create(rows.schema, BY_PART)
     plans, insert = [], ferry.CatalogTable._insert

@@ -163,7 +163,8 @@ def test_hundreds_of_scattered_partitions_reach_the_files(
     configure({"spark.sql.maxMetadataStringLength": 10**6})
     day = F.expr("date_add(DATE'2020-01-01', 2 * id::INT)")
     spark.range(1000).withColumn("day", day).write.parquet(f"{tmp_path}/t")
-    source = ferry.FileTable(spark, f"{tmp_path}/t", partitioning=ferry.Partitioning(rule, deciding))
+    partitioning = ferry.Partitioning(rule, deciding)
+    source = ferry.FileTable(spark, f"{tmp_path}/t", partitioning=partitioning)
     chosen = ferry.select_rows(source, partition=mask)
     assert plan(chosen.rows).partition("PushedFilters")[2].count(pushed) == times
     assert chosen.rows.count() == len(chosen.partitions.names) >= 500

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,6 +7,7 @@ import pytest
 
 from tableferry import storage
 from tableferry.errors import OptionError
+from tableferry.session import setting
 
 
 def test_lineage_is_cut_in_the_shared_folder_and_tidied_up(spark):
@@ -29,3 +31,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(OptionError):
         storage.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_overlapping_changes_of_a_setting_restore_it(spark):
+    name = "spark.sql.shuffle.partitions"
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(setting(spark, name, "1"))
+    second.enter_context(setting(spark, name, "2"))
+    first.close()
+    assert spark.conf.get(name) == "2"
+    second.close()
+    assert spark.conf.get(name) == "8"
