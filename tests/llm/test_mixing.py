@@ -29,8 +29,8 @@ def test_the_job_brings_each_source_near_its_target(spark, small_dir):
     taken, largest = Counter(), Counter()
     found = sorted(queries.source_mix(spark, small_dir).collect())
     for row, result in zip(documents, found, strict=True):
-        size = len(words_of(row.text))
-        assert result[:4] == (row.doc_id, size, sizes[row.source], pytest.approx(targets[row.source]))
+        size, target = len(words_of(row.text)), pytest.approx(targets[row.source])
+        assert result[:4] == (row.doc_id, size, sizes[row.source], target)
         assert result.taken in (0, size, 2 * size)
         taken[row.source] += result.taken
         largest[row.source] = max(largest[row.source], size)

@@ -34,7 +34,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir, tmp_pa
     documents = corpus(spark, [*stored, *planted])
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     results = []
-    monkeypatch.setattr(corpus_pipeline, "settle", lambda x: results.append(settle(x)) or results[-1])
+
+    def settle_and_note(rows):
+        results.append(settle(rows))
+        return results[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "settle", settle_and_note)
     packed = corpus_pipeline.run(spark, tmp_path).collect()
 
     assert all(rows.dtypes == documents.dtypes for rows in results[:-1])
@@ -53,7 +58,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir, tmp_pa
 def test_every_stage_takes_odd_rows_and_no_rows(spark, small_dir, name, stage):
     documents = corpus(spark, ODD_DOCUMENTS)
     result = stage(spark, documents, small_dir)
-    given, found = (Counter(row.doc_id for row in rows) for rows in (ODD_DOCUMENTS, result.collect()))
+    given = Counter(row.doc_id for row in ODD_DOCUMENTS)
+    found = Counter(row.doc_id for row in result.collect())
     if name == "sequence_packing":
         assert Counter(row.doc_id for row in result.where("piece = 0").collect()) == given
     else:

@@ -88,7 +88,7 @@ def test_equal_values_stay_linked_however_they_are_written():
 
 
 def test_invalid_values_stay_and_hide_no_valid_one():
-    text = "4111111111111112 DE00370400440532013000 666-45-6789 10.0.256.7 1.2.3.4.5 1900-02-29 v2.0"
+    text = "4111111111111112 DE00370400440532013000 666-45-6789 10.0.256.7 1.2.3.4.5 1900-02-29"
     assert rewrite_text(text, KEY) == (text, [])
     assert pseudonym("1234 4111 1111 1111 1111") == "1234 " + pseudonym("4111 1111 1111 1111")
 

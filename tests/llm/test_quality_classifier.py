@@ -42,8 +42,10 @@ class BruteKneserNey:
 
     def ngrams(self, text):
         words = lower_words(text)
-        said_twice = [n > 1 and words[n - 2 : n] == [word] * 2 for n, word in enumerate(words)]
-        words = [w if w in self.known and not again else UNKNOWN for w, again in zip(words, said_twice)]
+        words = [
+            word if word in self.known and words[max(n - 2, 0) : n] != [word] * 2 else UNKNOWN
+            for n, word in enumerate(words)
+        ]
         padded = [*[START] * (self.order - 1), *words, END]
         return [tuple(padded[n : n + self.order]) for n in range(len(words) + 1)]
 
@@ -84,7 +86,8 @@ def test_each_language_has_its_own_threshold_and_only_junk_goes(spark):
     rich = [Document(n, prose(n, 150).replace("w", "r"), None) for n in range(300, 500)]
     foreign = [Document(n, prose(n, 150).replace("w", "f"), "fi") for n in range(500, 510)]
     # Deliberately corrupted texts, and one that is too surprising only for the plain language.
-    junk = [prose(1, 150).replace(" ", "$$ "), "w1 " * 150, prose(2, 150).replace("w", "r"), "", None]
+    junk = [prose(1, 150).replace(" ", "$$ "), "w1 " * 150, prose(2, 150).replace("w", "r")]
+    junk += ["", None]
     rows = [*plain, *rich, *foreign, *(Document(n, text) for n, text in enumerate(junk))]
     documents = corpus(spark, [*rows, plain[0], Document(None, plain[1].text)])
     trusted = documents.where("doc_id BETWEEN 100 AND 499")

@@ -66,7 +66,8 @@ def test_no_rows_give_no_rows_and_measuring_needs_neither_python_nor_a_shuffle(s
 def test_the_job_agrees_with_labels_that_it_never_reads(spark, data_root):
     data_dir = data_root / "sf0.01"
     found = {row.doc_id: row for row in queries.quality_rules(spark, data_dir).collect()}
-    assert [found[n][:7] for n in sorted(found)] == [*map(brute_measures, stored_documents(data_dir))]
+    expected = [brute_measures(row) for row in stored_documents(data_dir)]
+    assert [found[n][:7] for n in sorted(found)] == expected
     labels = pq.read_table(data_dir / "labels.parquet").to_pylist()
     judged = [(found[row["doc_id"]], row["quality"]) for row in labels]
     right = [result.kept == quality for result, quality in judged if not result.base_failed]
