@@ -67,7 +67,7 @@ def append_once(rows: DataFrame, target: CatalogTable, load_id: str) -> None:
     """
     require_partitioned_by_load(target)
     load = _LOAD.fullmatch(load_id)
-    stream, batch_no = load["stream"], int(load["batch"])
+    stream, batch_no = (load["stream"], int(load["batch"])) if load else (load_id, 0)
     if batch_no <= int(target.properties().get(_FOLDED + stream, -1)):
         return
     target.publish(target.stage(rows.withColumn(LOAD_ID, F.lit(load_id)), keep_others=True))
