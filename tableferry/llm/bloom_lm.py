@@ -24,7 +24,9 @@ from tableferry.llm.hash_sums import BLOCK, HashRanges
 from tableferry.llm.tasks import document_id, map_texts, settle, text_bytes, whole_text
 from tableferry.llm.words import Tokens, hash_ngrams, hash_words
 
-MAX_BROADCAST_BYTES = 256 << 20
+# An executor maps one copy of the filter from its disk, but each worker holds the token counts.
+MAX_FILTER_BYTES = 8 << 30
+MAX_BROADCAST_TOKENS = 10_000_000
 
 # The marks around a text hold a space, so no word can be taken for them.
 _START, _END = xxh3_64_intdigest(b" start"), xxh3_64_intdigest(b" end")
@@ -80,14 +82,12 @@ class BloomLanguageModel:
 
     slices: DataFrame
     slice_count: int
-    size_bytes: int
+    filter_bytes: int
     train_tokens: int
     distinct_tokens: int
     options: BloomOptions
 
-    def score(
-        self, documents: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-    ) -> DataFrame:
+    def score(self, documents: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
         """Return ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each row.
 
         ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of
@@ -95,12 +95,13 @@ class BloomLanguageModel:
         A null text is empty and has just its end token. Ids are only passed on, so they may be null
         or repeated. Other columns are ignored, and no rows give no rows.
 
-        A model of up to ``max_broadcast_bytes`` is broadcast. A larger one stays in its slices and
-        the n-grams travel to them, which is slower and gives the same scores.
+        A model is broadcast if it keeps to ``max_filter_bytes`` and ``MAX_BROADCAST_TOKENS``
+        distinct tokens. A larger one stays in its slices and the n-grams travel to them. That gives
+        the same scores but shuffles every n-gram, so consider higher ``min_counts`` first.
         """
         documents = documents.select(document_id(), whole_text())
         scorer = _Scorer(self.options, self.train_tokens + self.distinct_tokens + 1)
-        if self.size_bytes > max_broadcast_bytes:
+        if self.filter_bytes > max_filter_bytes or self.distinct_tokens > MAX_BROADCAST_TOKENS:
             return self._score_at_slices(documents, scorer)
         spark, count = documents.sparkSession, self.slice_count
         bits = self.slices.select("slice", "bits").toLocalIterator(prefetchPartitions=True)
@@ -184,8 +185,7 @@ def train_bloom_model(
     slices = settle(ranges.sum(map_texts(documents, occurrences, BLOCK), build, _SLICE))
     totals = slices.agg(F.sum(F.length("bits")), F.sum(F.length("words")), F.sum("tokens")).first()
     filter_bytes, word_bytes, tokens = (total or 0 for total in totals)
-    size_bytes = filter_bytes + 2 * word_bytes + 24 * ranges.count
-    return BloomLanguageModel(slices, ranges.count, size_bytes, tokens, word_bytes // 8, options)
+    return BloomLanguageModel(slices, ranges.count, filter_bytes, tokens, word_bytes // 8, options)
 
 
 def _tokens(texts: pa.Array) -> Tokens:

@@ -48,11 +48,11 @@ def in_order(rows):
     return sorted(map(tuple, rows), key=lambda row: (str(row[0]), round(row[3], 3)))
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 30, 0], ids=["broadcast", "joined"])
-def test_a_roomy_filter_scores_odd_rows_like_quantised_exact_counts(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("max_filter_bytes", [1 << 30, 0], ids=["broadcast", "joined"])
+def test_a_roomy_filter_scores_odd_rows_like_quantised_exact_counts(spark, max_filter_bytes):
     training = [row.text for row in ODD_DOCUMENTS[:-3]]
     model = train_bloom_model(corpus(spark, training), BloomOptions(bits_per_entry=3000))
-    found = in_order(model.score(corpus(spark, ODD_DOCUMENTS), max_broadcast_bytes).collect())
+    found = in_order(model.score(corpus(spark, ODD_DOCUMENTS), max_filter_bytes).collect())
     brute = BruteModel(training)
     expected = in_order((row.doc_id, *brute.figures(row.text)) for row in ODD_DOCUMENTS)
     assert found == [pytest.approx(row) for row in expected]
@@ -65,7 +65,7 @@ def test_word_order_matters_and_a_tight_filter_scores_alike_either_way(spark):
     scores = sorted(model.score(texts).collect())
     assert scores[0].score > scores[1].score + 30
     assert scores[0].base_score == pytest.approx(scores[1].base_score)
-    assert sorted(model.score(texts, max_broadcast_bytes=0).collect()) == scores
+    assert sorted(model.score(texts, max_filter_bytes=0).collect()) == scores
 
 
 def test_without_rows(spark):
