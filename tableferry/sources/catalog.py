@@ -41,8 +41,9 @@ VERSIONS = "_versions"
 _RULE = "partitioning"
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# The table property that, while partitions are being switched, names the note of their old folders.
-_UNDO = "tableferry.undo"
+# While partitions are being switched, a table property names the new version. A file there lists
+# their old folders.
+_UNDO, _UNDO_NOTE = "tableferry.undo", "_undo.json"
 # The file that marks a folder as handed to another table.
 _HANDED_OVER = "_handed_over"
 
@@ -322,9 +323,8 @@ class CatalogTable(Target):
             "added": [stored.folder for stored in added],
             "replaced": {stored.folder: old for stored, old in zip(replaced, old_folders)},
         }
-        path = f"{staged.folder}/_undo.json"
-        storage.write_bytes(self.spark, path, json.dumps(note).encode())
-        self.set_properties({_UNDO: path})
+        storage.write_bytes(self.spark, f"{staged.folder}/{_UNDO_NOTE}", json.dumps(note).encode())
+        self.set_properties({_UNDO: staged.folder.rpartition("/")[2]})
         try:
             self._switch({stored.folder: f"{staged.folder}/{stored.folder}" for stored in replaced})
             self.add_partitions((new.values, f"{staged.folder}/{new.folder}") for new in added)
@@ -344,10 +344,11 @@ class CatalogTable(Target):
 
     def recover(self) -> None:
         """Put the old rows back if a switch of partitions was interrupted."""
-        path = self.partition_columns and self.properties().get(_UNDO)
-        if not path:
+        version = self.partition_columns and self.properties().get(_UNDO)
+        if not version:
             return
         log.warning("%s: undoing an interrupted load", self.name)
+        path = f"{self._home()}/{VERSIONS}/{version}/{_UNDO_NOTE}"
         note = json.loads(storage.read_bytes(self.spark, path))
         added = self._listed(self._clause(StoredPartition(name).values) for name in note["added"])
         # Dropping a partition may delete its folder, so each first gets a new, empty one.

@@ -9,13 +9,15 @@ import tableferry as ferry
 from tests.helpers import bag, frame, ids
 
 COLUMNS = "id INT, part STRING"
-OLD = [(1, "A"), (2, "B"), (3, None)]
-NEW = [(10, "A"), (12, None), (13, "new")]
+OLD = [(1, "50% a/é"), (2, "B"), (3, None)]
+NEW = [(10, "50% a/é"), (12, None), (13, "new")]
 
 
 @pytest.fixture
 def target(spark, table):
-    return table("t").create_as(frame(spark, COLUMNS, OLD), ferry.Partitioning("value", "part"))
+    # Spark hides table properties that hold "url", as this table's paths do.
+    by_part = ferry.Partitioning("value", "part")
+    return table("hourly").create_as(frame(spark, COLUMNS, OLD), by_part)
 
 
 @contextmanager
