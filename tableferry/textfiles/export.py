@@ -84,10 +84,10 @@ def _write(rows: DataFrame, folder: str, manifest: Manifest, order_by: Order) ->
     split = [manifest.split_by] if manifest.split_by else []
     whole = pick(rows.schema, *split, *schema.names)
     options = {"compression": manifest.compression or "none"}
-    rows = rows.withColumn(_MISFIT, record_format.misfit(schema))
     if order_by:
-        rows = _sorted_across_files(rows, [*columns([_MISFIT, *split]), *order_by])
+        rows = _sorted_across_files(rows, [*columns(split), *order_by])
         options["maxRecordsPerFile"] = "0"
+    rows = rows.withColumn(_MISFIT, record_format.misfit(schema))
     tally = Tally(rows, set_aside=F.count_if(_MISFIT))
     text = F.when(F.col(_MISFIT), pack_row(whole)).otherwise(record_format.encode(schema))
     # A new export is written beside its place, which it can then take by a single renaming.
@@ -96,7 +96,7 @@ def _write(rows: DataFrame, folder: str, manifest: Manifest, order_by: Order) ->
     ending = record_format.terminator
     try:
         # With several files open at once, a task need not sort its rows by their folder.
-        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "0" if split else "3"):
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "16"):
             records = tally.rows.withColumn(RECORD, text)
             write_records(records, unfinished.path, ending, [_MISFIT, *split], **options)
         storage.make_folder(spark, f"{unfinished.path}/{_MISFIT}=false")
