@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from tableferry.errors import OptionError
 from tableferry.frames import broadcast_if_small, columns
-from tableferry.llm.arrays import hash_range, offsets_of, run_starts
+from tableferry.llm.arrays import GOLDEN_GAMMA, hash_range, offsets_of, run_starts
 from tableferry.llm.components import connected_components
 from tableferry.llm.hash_sums import BLOCK, HashRanges
 from tableferry.llm.tasks import document_id, map_texts, settle, whole_text
@@ -111,10 +111,9 @@ class JaccardJoin:
 
     def _that_may_link(self, documents: DataFrame) -> DataFrame:
         """Leave out documents that are proven to share too little with all the others together."""
-        shingles = self._members.agg(F.sum("n_shingles")).first()[0] or 0
-        figures = self._members.select("doc_id", "n_shingles").unionByName(
-            _count_own_shingles(documents, self._width, shingles), allowMissingColumns=True
-        )
+        rows, shingles = self._members.agg(F.count("*"), F.sum("n_shingles")).first()
+        figures = _count_own_shingles(documents, self._width, rows, shingles or 0)
+        figures = figures.unionByName(self._members.drop("digest"), allowMissingColumns=True)
         own = F.coalesce(F.sum("own"), F.lit(0))
         shares_enough = 100 * own <= (100 - self._percent) * F.max("n_shingles")
         # The counts of rows with one id are mixed up, so they prove nothing.
@@ -263,12 +262,16 @@ def _describe_sets(documents: DataFrame, width: int, fragments: int | None = Non
     return map_texts(documents, describe, schema + segments)
 
 
-def _count_own_shingles(documents: DataFrame, width: int, all_shingles: int) -> DataFrame:
-    """Return partial counts of the shingles that only one document has, as (``doc_id``, ``own``).
+def _count_own_shingles(documents: DataFrame, width: int, rows: int, shingles: int) -> DataFrame:
+    """Count the shingles that only one document has, as (``doc_id``, ``own``).
 
     A lower bound is enough to clear a document, so just the shingles with an even hash are counted.
     Whatever this fails to clear is joined in full.
     """
+    by_shingle = HashRanges(shingles // 2)
+    by_document = HashRanges(min(shingles // 2, rows * by_shingle.count))
+    # An odd factor spreads ids over the hash order, and its inverse brings them back.
+    spread, unspread = GOLDEN_GAMMA, np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))
 
     def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
         counted = [own[own % 2 == 0] for own in _shingle_sets(batch["text"], width)]
@@ -276,12 +279,15 @@ def _count_own_shingles(documents: DataFrame, width: int, all_shingles: int) ->
         weights = 1 + batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
         figures = np.stack([weights, batch["doc_id"].fill_null(0).to_numpy()])
         figures = np.repeat(figures, [len(own) for own in counted], axis=1)
-        return ranges.blocks(np.concatenate(counted), figures)
+        return by_shingle.blocks(np.concatenate(counted), figures)
 
-    def sole_holders(_: int, shingles: np.ndarray, sums: np.ndarray) -> pa.Table:
+    def sole_holders(_: int, hashes: np.ndarray, sums: np.ndarray) -> pa.Table:
         counts, id_sums = sums
         ids, own = np.unique(id_sums[counts == 1], return_counts=True)
-        return pa.table({"doc_id": ids, "own": own})
+        return pa.table(by_document.blocks(ids.view(np.uint64) * spread, own[None]))
+
+    def totals(_: int, keys: np.ndarray, sums: np.ndarray) -> pa.Table:
+        return pa.table({"doc_id": (keys * unspread).view(np.int64), "own": sums[0]})
 
-    ranges = HashRanges(all_shingles // 2)
-    return ranges.sum(map_texts(documents, holders, BLOCK), sole_holders, "doc_id BIGINT, own BIGINT")
+    credits = by_shingle.sum(map_texts(documents, holders, BLOCK), sole_holders, BLOCK)
+    return by_document.sum(credits, totals, "doc_id BIGINT, own BIGINT")
