@@ -8,20 +8,21 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tableferry.errors import OptionError
-from tableferry.llm.arrays import binary_slices, flat_bytes
+from tableferry.llm.arrays import binary_slices, flat_bytes, offsets_of
 from tableferry.llm.words import Tokens
 
-MAX_CACHE_BYTES = 96 << 20
+MAX_CACHE_BYTES = 32 << 20
 
-_CACHE_ENTRY_BYTES = 130
 _CHUNKS_PER_CALL = 4096
 
 # In UTF-8, all white space outside ASCII has one of these as its last byte but one.
@@ -59,8 +60,7 @@ class _CachingTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._known_chunks = self._known_ids = pa.array([], pa.binary())
         self._cuts_are_safe = True
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + "".join(f"a {token.content} b" for token in added)
@@ -76,23 +76,30 @@ class _CachingTokenizer:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_slices(data, cuts).dictionary_encode()
-        encoded = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = flat_bytes(encoded.take(chunks.indices))
+        ids, offsets = flat_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
         return Tokens(ids.view("<u4"), offsets[np.searchsorted(cuts, text_offsets)] // 4)
 
-    def _ids_of(self, chunks: list[bytes]) -> pa.Array:
-        if self._cache_bytes > MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        found = list(map(self._cache.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            texts = [chunks[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = self._cache[chunks[place]] = np.array(encoding.ids, "<u4").tobytes()
-                self._cache_bytes += len(chunks[place]) + len(found[place]) + _CACHE_ENTRY_BYTES
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """Return the ids of distinct chunks, adding to the cache those that it lacks."""
+        if self._known_chunks.nbytes + self._known_ids.nbytes > MAX_CACHE_BYTES:
+            # Common words turn up early, so the older half is the one worth keeping.
+            half = len(self._known_chunks) // 2
+            self._known_chunks, self._known_ids = self._known_chunks[:half], self._known_ids[:half]
+        wanted = pc.index_in(self._known_chunks, chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known_chunks) + np.arange(len(new))
+        calls = (new.slice(at, _CHUNKS_PER_CALL) for at in range(0, len(new), _CHUNKS_PER_CALL))
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, calls)])
+        self._known_chunks = pa.concat_arrays([self._known_chunks, new])
+        return self._known_ids.take(places).cast(pa.large_binary())
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), "<u4")
+        return binary_slices(flat, offsets_of([len(own) for own in ids]))
 
 
 @lru_cache(maxsize=1)

@@ -22,7 +22,7 @@ from tableferry.errors import OptionError
 from tableferry.functions.schemas import extend
 from tableferry.llm.arrays import binary_slices, offsets_of
 from tableferry.llm.encoding import Encoder
-from tableferry.llm.tasks import document_id, map_texts, settle, ship_package, whole_text
+from tableferry.llm.tasks import document_id, map_texts, prepare_tasks, settle, whole_text
 
 _LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 
@@ -120,7 +120,7 @@ def pack_pieces(
     """
     if pool_pieces < 1:
         raise OptionError("pool_pieces must be positive")
-    ship_package(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     if expected_pieces is None:
         pieces = settle(pieces)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import OptionError
 from tableferry.llm.feistel import Feistel
-from tableferry.llm.tasks import ship_package
+from tableferry.llm.tasks import prepare_tasks
 from tableferry.storage import unique_id
 
 # Takes values and the choices for each, and returns other values from the same choices.
@@ -206,7 +206,7 @@ def pseudonymise(documents: DataFrame, key: bytes, *, reverse: bool = False) ->
         texts = pc.replace_with_mask(texts, suspect, pa.array(rewritten, texts.type))
         return pa.StructArray.from_arrays([texts, pa.array(spans, _SPANS)], ["text", "spans"])
 
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     result = f"_{unique_id()}"
     rows = documents.withColumn(result, rewrite(F.make_valid_utf8("text")))
     return rows.withColumns({name: F.col(result)[name] for name in ("text", "spans")}).drop(result)

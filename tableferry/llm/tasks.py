@@ -19,14 +19,21 @@ from tableferry.storage import materialize, scratch_folder, unique_id, write_byt
 # A task works on about this much text at once, or on one longer document.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _applications_with_package: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed there."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that it need not be installed there.
+
+    Unless the session has chosen a size for Arrow batches, it also gets a small one. Spark's
+    default would have every worker, and the JVM beside it, hold 64 MB of text several times over.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * SLICE_BYTES))
     context = spark.sparkContext
     if context.applicationId in _applications_with_package:
         return
@@ -63,6 +70,9 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, offsets = flat_bytes(batch["text"])
         for _, extent in runs(offsets[:-1] // SLICE_BYTES):
             yield batch[extent]
+    # A worker outlives its task, and its allocators would keep all that they have ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(
@@ -71,7 +81,7 @@ def map_texts(
     schema: StructType | str,
 ) -> DataFrame:
     """Apply a function to small batches of whole documents."""
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     return documents.mapInArrow(lambda batches: map(function, text_slices(batches)), schema)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.errors import OptionError
-from tableferry.llm.tasks import settle, ship_package
+from tableferry.llm.tasks import prepare_tasks, settle
 
 # No product of two vectors whose squared lengths are below this overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -88,7 +88,7 @@ def search_top_k(
     """
     if min(k, scale, block_values, block_queries) < 1:
         raise OptionError("k, scale and the block sizes must be positive")
-    ship_package(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     vectors, queries = (
         settle(side.withColumn("row", F.monotonically_increasing_id()))
         for side in (_quantised(vectors, scale), _quantised(queries, scale).distinct())

@@ -35,8 +35,8 @@ from tableferry.llm.arrays import binary_slices, mix, offsets_of, runs
 from tableferry.llm.encoding import Encoder
 from tableferry.llm.tasks import (
     document_id,
+    prepare_tasks,
     settle,
-    ship_package,
     text_bytes,
     text_slices,
     whole_text,
@@ -105,7 +105,7 @@ class TokenStore:
                     ids = binary_slices(self._read(batch[extent]), offsets_of(sizes[extent]))
                     yield batch[extent].drop_columns(["offset", "shard"]).append_column("ids", ids)
 
-        ship_package(keys.sparkSession)
+        prepare_tasks(keys.sparkSession)
         return (
             keys.select(document_id())
             .dropna()
@@ -168,7 +168,7 @@ def write_token_store(
     if storage.list_names(spark, folder):
         raise TargetExists(f"{folder} is not empty")
     storage.make_folder(spark, folder)
-    ship_package(spark)
+    prepare_tasks(spark)
     encoder = Encoder(spark, tokenizer_path, end_id)
     id_type = "<u2" if encoder.largest_id < 1 << 16 else "<u4"
 
