@@ -181,6 +181,7 @@ def test_only_a_files_first_line_is_its_header(
 
 
 def test_malformed_quoted_records_are_rejected_as_they_came(spark, table, tmp_path, landing):
+    # These records are made up, and the bad ones are broken on purpose.
     bad = {"1,Smith, John": "field_count", "x,a,b": "field_count"}
     bad |= {'2,"a"b': "quotes", 'x,"\n"': "id"}
     good = ['3,"a,""b"""', '4,5" disk', "5,", '6,""', f'7,"{"long\n" * 300_000}"']
