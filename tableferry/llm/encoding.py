@@ -7,6 +7,7 @@ that the tokenizer never merges across, and it sees each distinct chunk once per
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -25,11 +26,22 @@ MAX_CACHE_BYTES = 32 << 20
 
 _CHUNKS_PER_CALL = 4096
 
+
+def _byte_class(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_GAP, _STOP = _byte_class(b" \n"), _byte_class(b".,;:!?#$%&*)")
+_LETTER = _byte_class(string.ascii_letters.encode())
+
+# After the byte C3, these complete a letter of Latin-1.
+_ACCENTED = _byte_class(bytes(code - 0x40 for code in range(0xC0, 0x100) if chr(code).isalpha()))
+
 # In UTF-8, all white space outside ASCII has one of these as its last byte but one.
-_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_IN_WIDE_SPACE = _byte_class(b"\x80\x81\x9a\xc2")
 
 # A tokenizer that encodes this differently in chunks is given whole texts.
-_PROBE = "It's one of  the 12 345 words.\nIn a\n\nNew York line,\r\n  élan \n (x) \t 中 文 ! "
+_PROBE = "It's one of  the 12 345 words.\nIn a\n\nNew York line,\r\n  élan \n (x) \t 中 文 ! é, a.b; c? "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,8 +83,7 @@ class _CachingTokenizer:
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_are_safe:
-            gaps = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-            is_cut[gaps] = (data[gaps - 1] > ord(" ")) & ~_IN_WIDE_SPACE[data[gaps - 2]]
+            is_cut[_word_ends(data)] = True
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_slices(data, cuts).dictionary_encode()
@@ -99,7 +110,16 @@ class _CachingTokenizer:
         texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         ids = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         flat = np.fromiter(chain.from_iterable(ids), "<u4")
-        return binary_slices(flat, offsets_of([len(own) for own in ids]))
+        return binary_slices(flat, offsets_of(list(map(len, ids))))
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Find where white space follows anything else, and where punctuation follows a letter."""
+    places = 2 + np.flatnonzero(data[2:] < ord("A"))
+    here, last, before = data[places], data[places - 1], data[places - 2]
+    after_letter = _LETTER[last] | (before == 0xC3) & _ACCENTED[last]
+    after_word = (last > ord(" ")) & ~_IN_WIDE_SPACE[before]
+    return places[_GAP[here] & after_word | _STOP[here] & after_letter]
 
 
 @lru_cache(maxsize=1)

@@ -17,7 +17,7 @@ from tableferry.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpus import ODD_DOCUMENTS, Document, corpus, prose, stored_documents
 
 BYTE_BPE = encoding.tokenizer_file("byte_bpe_50k.json")
-PARTS = [*" \n\t\r\x0b\x1c\x85  　́aAé1.'Σ😀«", "  ", "'s", "the", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x0b\x1c\x85  　́aAé×1.,!'Σ😀«", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
