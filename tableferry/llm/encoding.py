@@ -59,9 +59,12 @@ class Encoder:
         if not 0 <= end_id < 2**32:
             raise OptionError("end_id must fit 32 unsigned bits")
         definition = Path(path).read_text(encoding="utf-8")
-        self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self._definition, self._end_id = spark.sparkContext.broadcast(definition), end_id
 
+    def largest_id(self) -> int:
+        """Return the largest id that any text can have."""
+        return max(self._end_id, *Tokenizer.from_str(self._definition.value).get_vocab().values())
+
     def encode(self, texts: pa.Array) -> Tokens:
         """Return the ids of texts that are not null, as little-endian unsigned 32-bit integers."""
         return _load(self._definition.value).encode(texts).append(self._end_id)

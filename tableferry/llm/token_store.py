@@ -170,7 +170,7 @@ def write_token_store(
     storage.make_folder(spark, folder)
     prepare_tasks(spark)
     encoder = Encoder(spark, tokenizer_path, end_id)
-    id_type = "<u2" if encoder.largest_id < 1 << 16 else "<u4"
+    id_type = "<u2" if encoder.largest_id() < 1 << 16 else "<u4"
 
     ranges = max(1, math.ceil(text_bytes(documents) / shard_text_bytes))
     documents = documents.select(document_id(), whole_text())
