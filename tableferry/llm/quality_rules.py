@@ -39,6 +39,8 @@ FUNCTION_WORDS = (
     "el y los del se las por con no una su para es al"
 ).split()
 
+_PLACE_BITS = 31
+
 # Letters, with at most the quotes, brackets and one stop that prose puts around a word.
 _PLAIN_WORD = r"""(?<!\S)["“«(]?\p{L}[\p{L}\p{M}'’-]*+["”»)]?[.,;:!?]?(?!\S)"""
 
@@ -137,7 +139,8 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         documents.select(document_id(), whole_text())
         .withColumn("words", computed_once(F.regexp_extract_all(text, F.lit(WORD), 0)))
         .withColumn("lines", computed_once(F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))))
-        .withColumn("windows", computed_once(_sorted_windows(words)))
+        .withColumn("keys", computed_once(_window_keys(words)))
+        .withColumn("windows", computed_once(_suspect_windows(words, F.col("keys"))))
         .select("doc_id", *(value.cast("bigint").alias(name) for name, value in measures.items()))
     )
 
@@ -180,15 +183,31 @@ def _logit(probability: float) -> float:
     return math.log(probability / (1 - probability))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """List a text's three-word windows with their places, so that equal ones are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
+def _window_keys(words: Column) -> Column:
+    """Sort a text's three-word windows by their hash, which has their place in its lowest bits."""
+
+    def key(word: Column, place: Column) -> Column:
+        hashed = F.xxhash64(word, words[place + 1], words[place + 2])
+        return F.shiftleft(hashed, _PLACE_BITS) + place
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(first_words, key))
+
+
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """Spell out and sort the few windows that share a hash, so that equal ones are neighbours."""
+
+    def shares_hash(key: Column, rank: Column) -> Column:
+        nearby = key, F.get(keys, rank - 1), F.get(keys, rank + 1)
+        own, before, after = (F.shiftright(value, _PLACE_BITS) for value in nearby)
+        return (own == before) | (own == after)
 
-    def window(word: Column, place: Column) -> Column:
-        phrase = F.concat_ws(" ", word, words[place + 1], words[place + 2])
+    def window(key: Column) -> Column:
+        place = key.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        phrase = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
         return F.struct(phrase.alias("phrase"), place.alias("place"))
 
-    return F.sort_array(F.transform(F.slice(words, 1, count), window))
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), window))
 
 
 def _words_in_repeats(windows: Column) -> Column:
