@@ -8,7 +8,7 @@ Scoring probes level after level until one is missing, so it needs no shuffle an
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tableferry.errors import OptionError
-from tableferry.llm.arrays import GOLDEN_GAMMA, find, hash_range, mix
+from tableferry.llm.arrays import (
+    GOLDEN_GAMMA,
+    binary_slices,
+    find,
+    flat_bytes,
+    hash_range,
+    mix,
+    offsets_of,
+    run_starts,
+    runs,
+)
 from tableferry.llm.bloom import BloomFilter, build_slice
 from tableferry.llm.hash_sums import BLOCK, HashRanges
 from tableferry.llm.tasks import document_id, map_texts, settle, text_bytes, whole_text
@@ -36,6 +46,8 @@ _ORDER_BITS = 3
 _BYTES_PER_WORD = 6
 
 _SLICE = "slice BIGINT, bits BINARY, words BINARY, counts BINARY, tokens BIGINT"
+_QUESTIONS = "slice BIGINT, bundle BIGINT, keys BINARY"
+_ANSWERS = "slice BIGINT, bundle BIGINT, levels BINARY, exact BINARY"
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
 # Gives the level of each n-gram key and, if it is a single token's, its exact count.
@@ -75,6 +87,10 @@ class BloomOptions:
         powers = self.base ** np.arange(math.log(2**60, self.base))
         return np.unique(np.ceil([0, *powers])).astype(np.int64)
 
+    def level_type(self) -> np.dtype:
+        """Return the smallest integer type that holds every level."""
+        return np.min_scalar_type(len(self.level_starts()))
+
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
@@ -97,7 +113,7 @@ class BloomLanguageModel:
 
         A model is broadcast if it keeps to ``max_filter_bytes`` and ``MAX_BROADCAST_TOKENS``
         distinct tokens. A larger one stays in its slices and the n-grams travel to them. That gives
-        the same scores but shuffles every n-gram, so consider higher ``min_counts`` first.
+        the same scores but shuffles a few times the corpus, so try higher ``min_counts`` first.
         """
         documents = documents.select(document_id(), whole_text())
         scorer = _Scorer(self.options, self.train_tokens + self.distinct_tokens + 1)
@@ -111,41 +127,35 @@ class BloomLanguageModel:
         return map_texts(documents, lambda batch: scorer(batch, shared.value.look_up), _SCORES)
 
     def _score_at_slices(self, documents: DataFrame, scorer: _Scorer) -> DataFrame:
-        options, slice_count = self.options, self.slice_count
-
-        def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys, texts = _all_keys(_tokens(batch["text"]), options.order)
-            rows, slices = batch["row"].take(texts), hash_range(keys, slice_count)
-            return pa.record_batch({"row": rows, "slice": slices, "key": keys.view(np.int64)})
+        """Cut the corpus into small bundles, each of which asks once for its distinct n-grams.
 
-        def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            keys = asked["key"].to_numpy()
-            bloom = BloomFilter.of(dict(enumerate(stored["bits"].to_pylist())), 1)
-            levels, exact = _Counts(bloom, stored, 1, options).look_up(keys.view(np.uint64))
-            return pa.table({"key": keys, "level": levels, "exact": exact}).filter(levels > 0)
+        A slice thus gets at most one row from a bundle, however common its n-grams are. Answers
+        keep the order of the questions, so the keys need not travel back.
+        """
+        options, slice_count = self.options, self.slice_count
 
-        def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys, *figures = batch["answers"].flatten().sort(by="key").flatten()
-            levels, exact = (np.append(figure.to_numpy(), 0) for figure in figures)
+        def tie_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+            first_row = pa.repeat(batch["row"][0], batch.num_rows)
+            return batch.drop_columns("row").append_column("bundle", first_row)
 
-            def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                places = find(keys.to_numpy(), wanted.view(np.int64))
-                return levels[places], exact[places]
+        def ask(bundle: pa.Table) -> pa.Table:
+            return _questions(bundle, options.order, slice_count)
 
-            return scorer(batch, look_up)
+        def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+            look_up = _answered(_distinct_keys(bundle, options.order), answers, options)
+            return pa.table(scorer(pa.concat_batches(bundle.to_batches()), look_up))
 
-        documents = settle(documents.withColumn("row", F.monotonically_increasing_id()))
-        questions = map_texts(documents, ask, "row BIGINT, slice BIGINT, key BIGINT")
+        numbered = documents.withColumn("row", F.monotonically_increasing_id())
+        bundled = settle(map_texts(numbered, tie_up, "doc_id BIGINT, text STRING, bundle BIGINT"))
+        questions = bundled.groupBy("bundle").applyInArrow(ask, _QUESTIONS)
         answers = (
-            questions.select("slice", "key")
-            .distinct()
-            .groupBy("slice")
-            .cogroup(self.slices.groupBy("slice"))
-            .applyInArrow(answer, "key BIGINT, level BIGINT, exact BIGINT")
+            self.slices.unionByName(questions, allowMissingColumns=True)
+            .repartition("slice")
+            .sortWithinPartitions("slice", F.asc_nulls_first("bundle"))
+            .mapInArrow(lambda batches: _answers(batches, options), _ANSWERS)
         )
-        gathered = F.collect_set(F.struct("key", "level", "exact")).alias("answers")
-        answered = questions.join(answers, "key").groupBy("row").agg(gathered)
-        return map_texts(documents.join(answered, "row", "left"), score, _SCORES)
+        both = bundled.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        return both.applyInArrow(score, _SCORES)
 
 
 def train_bloom_model(
@@ -236,6 +246,63 @@ class _Counts:
         return levels, exact
 
 
+def _distinct_keys(bundle: pa.Table, order: int) -> np.ndarray:
+    keys, _ = _all_keys(_tokens(bundle["text"].combine_chunks()), order)
+    keys.sort()
+    return keys[run_starts(keys)]
+
+
+def _questions(bundle: pa.Table, order: int, slice_count: int) -> pa.Table:
+    keys = _distinct_keys(bundle, order)
+    slices = hash_range(keys, slice_count)
+    starts = run_starts(slices)
+    return pa.table(
+        {
+            "slice": slices[starts],
+            "bundle": pa.repeat(bundle["bundle"][0], len(starts)),
+            "keys": binary_slices(keys, np.append(starts, len(keys))),
+        }
+    )
+
+
+def _answers(batches: Iterator[pa.RecordBatch], options: BloomOptions) -> Iterator[pa.RecordBatch]:
+    """Merge-join sorted rows: each stored slice comes first, and its questions stream past it."""
+    loaded, counts, level_type = None, None, options.level_type()
+    for batch in batches:
+        for number, extent in runs(batch["slice"].to_numpy()):
+            rows = batch[extent]
+            stored, asked = rows[: rows["bundle"].null_count], rows[rows["bundle"].null_count :]
+            if number != loaded:
+                bloom = BloomFilter.of(dict(enumerate(stored["bits"].to_pylist())), 1)
+                loaded, counts = number, _Counts(bloom, pa.table(stored), 1, options)
+            if asked.num_rows:
+                content, offsets = flat_bytes(asked["keys"])
+                keys, borders = content.view(np.uint64), offsets // 8
+                (levels, exact), single = counts.look_up(keys), _orders(keys) == 1
+                yield pa.record_batch(
+                    {
+                        "slice": asked["slice"],
+                        "bundle": asked["bundle"],
+                        "levels": binary_slices(levels.astype(level_type), borders),
+                        "exact": binary_slices(exact[single], offsets_of(single)[borders]),
+                    }
+                )
+
+
+def _answered(keys: np.ndarray, answers: pa.Table, options: BloomOptions) -> Lookup:
+    """Line a bundle's answers up with the sorted keys that it asked for."""
+    answers = answers.sort_by("slice")
+    levels = np.frombuffer(b"".join(answers["levels"].to_pylist()), options.level_type())
+    exact = np.zeros(len(keys), np.int64)
+    exact[_orders(keys) == 1] = np.frombuffer(b"".join(answers["exact"].to_pylist()), np.int64)
+
+    def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.searchsorted(keys, wanted)
+        return levels[places], exact[places]
+
+    return look_up
+
+
 class _Scorer:
     """Turns the levels of a batch's n-grams into smoothed probabilities."""
 

@@ -2,10 +2,12 @@ import math
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tableferry.errors import OptionError
-from tableferry.llm import BloomOptions, queries, train_bloom_model
+from tableferry.llm import BloomOptions, bloom_lm, hash_sums, queries, train_bloom_model
+from tests.helpers import bag
 from tests.llm.corpus import ODD_DOCUMENTS, corpus, lower_words, prose, stored_documents
 
 
@@ -68,10 +70,30 @@ def test_word_order_matters_and_a_tight_filter_scores_alike_either_way(spark):
     assert sorted(model.score(texts, max_filter_bytes=0).collect()) == scores
 
 
-def test_without_rows(spark):
+def test_many_bundles_and_slices_score_like_the_broadcast_filter(spark, configure, monkeypatch):
+    monkeypatch.setattr(hash_sums, "KEYS_PER_RANGE", 1)
+    model = train_bloom_model(corpus(spark, [prose(1, 12)] * 8))
+    assert 1 < model.slices.count() < model.slice_count
+    # A bundle is one batch, and the questions to a slice then span many batches.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    texts = corpus(spark, [*[prose(1, 12)] * 20, *ODD_DOCUMENTS])
+    assert bag(model.score(texts, max_filter_bytes=0)) == bag(model.score(texts))
+
+
+def test_a_bundle_asks_once_for_an_ngram_however_often_it_occurs():
+    def questions(copies):
+        bundle = pa.table({"text": ["so it goes " * 50] * copies, "bundle": [0] * copies})
+        return bloom_lm._questions(bundle, order=3, slice_count=4)
+
+    assert questions(200) == questions(1)
+
+
+@pytest.mark.parametrize("max_filter_bytes", [1 << 30, -1], ids=["broadcast", "joined"])
+def test_without_rows(spark, max_filter_bytes):
     model = train_bloom_model(corpus(spark, []))
-    assert model.score(corpus(spark, ["two words"])).collect() == [(0, 3, 0, 0.0, 0.0)]
-    assert model.score(corpus(spark, [])).collect() == []
+    scored = model.score(corpus(spark, ["two words"]), max_filter_bytes)
+    assert scored.collect() == [(0, 3, 0, 0.0, 0.0)]
+    assert model.score(corpus(spark, []), max_filter_bytes).collect() == []
 
 
 def test_each_order_needs_a_minimum_count():
