@@ -22,6 +22,9 @@ from tableferry.llm.tasks import prepare_tasks, settle
 # No product of two vectors whose squared lengths are below this overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
 
+# Pairs of blocks grow with both sides. Beyond this many tasks, each searches several in turn.
+MAX_TASKS = 100_000
+
 
 class Hits(NamedTuple):
     """The best vectors of a block by falling score, and how many had to be scored to find them."""
@@ -84,7 +87,7 @@ def search_top_k(
     value or is too long for 64-bit scores. Vectors of fewer dimensions are filled up with zeros.
     Repeated vectors are separate candidates, while queries that share an id share one ranking.
 
-    A task holds about ``block_values`` components and ``block_queries`` queries.
+    A task holds about ``block_values`` components and ``block_queries`` queries at a time.
     """
     if min(k, scale, block_values, block_queries) < 1:
         raise OptionError("k, scale and the block sizes must be positive")
@@ -103,8 +106,9 @@ def search_top_k(
     vectors = vectors.withColumn("block", _one_of(blocks)).withColumn("batch", _each_of(batches))
     queries = queries.withColumn("block", _each_of(blocks)).withColumn("batch", _one_of(batches))
     # The work lies in the pairs, not in the bytes, by which Spark would merge these partitions.
+    tasks = min(2 * blocks * batches, MAX_TASKS)
     asked, held = (
-        side.repartition(2 * blocks * batches, "block", "batch").groupBy("block", "batch")
+        side.repartition(tasks, "block", "batch").groupBy("block", "batch")
         for side in (queries, vectors)
     )
     hits = asked.cogroup(held).applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score BIGINT")

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from tableferry.llm import queries, queries_sql, search_top_k
+from tableferry.llm import queries, queries_sql, search_top_k, threshold_search
 from tableferry.llm.threshold_search import SortedLists
 from tests.helpers import assert_equals_sql, bag, frame, plan
 
@@ -52,6 +53,15 @@ def test_blocks_of_odd_rows_give_the_brute_force_ranking(spark):
     assert "Join" not in plan(found) and "Cartesian" not in plan(found)
 
 
+def test_more_pairs_of_blocks_than_tasks_lose_no_hit(spark, monkeypatch):
+    vectors = frame(spark, COLUMNS, [(n, [math.sin(n), math.cos(3 * n)]) for n in range(40)])
+    expected = bag(search_top_k(vectors, vectors, k=3))
+    monkeypatch.setattr(threshold_search, "MAX_TASKS", 3)
+    found = search_top_k(vectors, vectors, k=3, block_values=20, block_queries=10)
+    assert bag(found) == expected
+    assert set(re.findall(r"hashpartitioning\(block#\d+, batch#\d+, (\d+)", plan(found))) == {"3"}
+
+
 def test_few_or_no_candidates(spark):
     two, nothing = frame(spark, COLUMNS, [(1, [1.0]), (2, [-1.0])]), frame(spark, COLUMNS, [])
     assert sorted(search_top_k(two, two, scale=1).collect()) == [(1, 1, 2, -1), (2, 1, 1, -1)]
