@@ -84,6 +84,8 @@ _CANDIDATES = pa.schema(
         "start": pa.int64(),
         "detector": pa.int32(),
         "end": pa.int64(),
+        "byte_start": pa.int32(),
+        "byte_end": pa.int32(),
         "kind": pa.string(),
         "certain": pa.bool_(),
         "secret_hash": pa.string(),
@@ -105,8 +107,9 @@ def find_secrets(
 
     A secret is an ``example`` if at least ``example_owners`` owners and ``example_repositories``
     repositories hold it. Otherwise it is ``live`` if it looks random, and ``weak`` if not.
-    ``start`` and ``end`` count code points, the end being exclusive. ``owner`` and ``repository``
-    name columns; repositories of different owners are different, whatever their names.
+    ``start`` and ``end`` count code points, and ``byte_start`` and ``byte_end`` bytes of UTF-8, the
+    ends being exclusive. ``owner`` and ``repository`` name columns; repositories of different
+    owners are different, whatever their names.
 
     A null owner or repository counts as one more name. Null and empty texts have no findings.
     Findings belong to a ``doc_id``, which may be null, and a ``text_hash``, so repeated rows are
@@ -141,7 +144,9 @@ def find_secrets(
 def attach_findings(documents: DataFrame, findings: DataFrame, name: str = "findings") -> DataFrame:
     """Give each row its findings, by start and then detector, replacing any column of that name."""
     own_key, key, found = (f"_{unique_id()}" for _ in range(3))
-    finding = F.struct("start", "detector", "end", "kind", "certain", "verdict")
+    finding = F.struct(
+        "start", "detector", "end", "byte_start", "byte_end", "kind", "certain", "verdict"
+    )
     lists = findings.groupBy(F.struct("doc_id", "text_hash").alias(key))
     lists = lists.agg(F.sort_array(F.collect_list(finding)).alias(found))
     text_hash = F.xxhash64(whole_text()).alias("text_hash")
@@ -158,23 +163,30 @@ def mask_secrets(documents: DataFrame, findings: DataFrame, mask: str = "[SECRET
 
     All rows and columns stay, and texts without such findings, null included, are unchanged.
     """
-    found, text = f"_{unique_id()}", whole_text()
+    found = f"_{unique_id()}"
+    marked = attach_findings(documents, findings.where(F.col("verdict") != EXAMPLE), found)
+    masked = F.array_join(_clear_stretches(F.col(found)), mask)
+    text = F.when(F.size(found) > 0, masked).otherwise(F.col("text"))
+    return marked.withColumn("text", text).drop(found)
 
-    def progress(written: Column, read: Column) -> Column:
-        return F.struct(written.alias("written"), read.cast("bigint").alias("read"))
 
-    def cover(state: Column, finding: Column) -> Column:
-        before = F.substring(text, state.read + 1, finding.start - state.read)
-        added = F.when(finding.start >= state.read, F.concat(before, F.lit(mask))).otherwise("")
-        return progress(F.concat(state.written, added), F.greatest(state.read, finding.end))
+def _clear_stretches(findings: Column) -> Column:
+    """Cut out the text before, between and after findings, with null where two of them overlap.
 
-    def finish(state: Column) -> Column:
-        return F.concat(state.written, F.substr(text, state.read + 1))
+    With starts and ends sorted separately, no finding covers the stretch from an end to the next
+    start. Bytes, unlike code points, are cut without counting from the start of the text, so the
+    work stays linear however many findings a text has.
+    """
 
-    masked = F.aggregate(found, progress(F.lit(""), F.lit(0)), cover, finish)
-    masked = F.when(F.size(found) > 0, masked).otherwise(F.col("text"))
-    marked = attach_findings(documents, findings.where(F.col("verdict") != EXAMPLE), found)
-    return marked.withColumn("text", masked).drop(found)
+    def stretches(content: Column) -> Column:
+        def between(end: Column, start: Column) -> Column:
+            return F.when(start >= end, F.substring(content, end + 1, start - end).cast("string"))
+
+        ends = F.array_prepend(F.sort_array(findings.byte_end), 0)
+        return F.zip_with(ends, F.array_append(findings.byte_start, F.length(content)), between)
+
+    # As a lambda's argument the bytes are copied once, and not for every finding.
+    return F.transform(F.array(whole_text().cast("binary")), stretches)[0]
 
 
 def _looks_random(value: str) -> bool:
@@ -183,6 +195,12 @@ def _looks_random(value: str) -> bool:
     return entropy >= MIN_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value)
 
 
+def _byte_offsets(text: str) -> np.ndarray:
+    """Tell at which byte of its UTF-8 each code point of a text starts, and where the last ends."""
+    content = np.frombuffer(text.encode(), np.uint8)
+    return np.append(np.flatnonzero(content & 0xC0 != 0x80), len(content))
+
+
 def _candidates(batch: pa.RecordBatch, detectors: Sequence[Detector]) -> pa.RecordBatch:
     """RE2 tells quickly which texts have a match; only those are searched for its position."""
     hits = np.array([pc.match_substring_regex(batch["text"], each.pattern) for each in detectors])
@@ -190,7 +208,7 @@ def _candidates(batch: pa.RecordBatch, detectors: Sequence[Detector]) -> pa.Reco
     found = []
     for place, row in zip(places, batch.take(places).to_pylist()):
         text = row.pop("text")
-        covered = np.zeros(len(text), bool)
+        covered, byte_offsets = np.zeros(len(text), bool), _byte_offsets(text)
         for number in np.flatnonzero(hits[:, place]):
             detector = detectors[number]
             for start, end in detector.spans(text):
@@ -200,6 +218,8 @@ def _candidates(batch: pa.RecordBatch, detectors: Sequence[Detector]) -> pa.Reco
                         "start": start,
                         "detector": number,
                         "end": end,
+                        "byte_start": byte_offsets[start],
+                        "byte_end": byte_offsets[end],
                         "kind": detector.kind,
                         "certain": detector.certain,
                         "secret_hash": hashlib.sha256(text[start:end].encode()).hexdigest(),

@@ -91,6 +91,26 @@ def test_further_kinds_are_found_once_and_long_words_are_not(spark):
     assert sorted(findings.select("doc_id", "kind").collect()) == list(enumerate(texts))[:-1]
 
 
+def test_masks_cover_nested_and_touching_findings_at_both_ends_of_a_text(spark):
+    expected = {
+        HEX: "#",
+        f"{HEX}{ACCESS_KEY}": "##",
+        f"😀 token=x{HEX}x{HEX}x 中": "😀 token=# 中",
+        f"{HEX} é\n{ACCESS_KEY}": "# é\n#",
+        "": "",
+    }
+    documents = corpus(spark, expected)
+    masked = mask_secrets(documents, queries.secrets_by_source(documents).where("certain"), "#")
+    assert sorted(masked.select("doc_id", "text").collect()) == list(enumerate(expected.values()))
+
+
+def test_a_long_list_of_checksums_is_masked_whole(spark):
+    lines = range(50_000)
+    documents = corpus(spark, ["".join(f"{n:032x} é{n}\n" for n in lines)])
+    masked = mask_secrets(documents, queries.secrets_by_source(documents), "#")
+    assert masked.first().text.splitlines() == [f"# é{n}" for n in lines]
+
+
 def test_no_rows_give_no_rows(spark):
     nothing = corpus(spark, [])
     assert attach_findings(nothing, queries.secrets_by_source(nothing)).collect() == []
