@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import math
 import re
+import string
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import cache, partial
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -132,16 +134,43 @@ def _address(match: re.Match, permute: Permute) -> str | None:
     return ".".join(map(str, permute(octets, choices)))
 
 
+def _address_v6(match: re.Match, permute: Permute) -> str | None:
+    """Leading zeros and case are only spelling, so they stay and do not affect the pseudonym."""
+    try:
+        IPv6Address(match[0])
+    except AddressValueError:
+        return None
+    written = list(match[0])
+    choices = {
+        place: _hex_alphabet(written[place], leading=place == group.start(1))
+        for group in re.finditer(r":0*+(\w+)", match[0])
+        for place in range(*group.span(1))
+    }
+    moved = permute([written[place] for place in choices], list(choices.values()))
+    for place, digit in zip(choices, moved):
+        written[place] = digit
+    return "".join(written) if choices else None
+
+
+def _hex_alphabet(digit: str, leading: bool) -> str:
+    if digit.isdigit():
+        return string.digits[1:] if leading else string.digits
+    return "ABCDEF" if digit.isupper() else "abcdef"
+
+
 def _date(layout: str, match: re.Match, permute: Permute) -> str | None:
+    """A day past the 12th stays past it, so that a date written day first still reads that way."""
     month = MONTHS.index(match["month"]) + 1 if match["month"].isalpha() else int(match["month"])
     try:
-        day = date(int(match["year"]), month, int(match["day"])).toordinal()
+        moved = original = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
         return None
-    if day not in DAYS:
+    if original.toordinal() not in DAYS:
         return None
-    moved = date.fromordinal(*permute([day], [DAYS]))
-    return layout.format(moved, name=MONTHS[moved.month - 1])
+    while True:
+        moved = date.fromordinal(*permute([moved.toordinal()], [DAYS]))
+        if (moved.day > len(MONTHS)) == (original.day > len(MONTHS)):
+            return layout.format(moved, name=MONTHS[moved.month - 1])
 
 
 _YEAR, _MONTH, _DAY = "(?P<year>[0-9]{4})", "(?P<month>[0-9]{2})", "(?P<day>[0-9]{2})"
@@ -158,9 +187,13 @@ FORMATS = (
     Format("card", r"[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})", _card),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     Format("ip_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _address),
+    Format("ip_address", r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}", _address_v6),
     Format("date", rf"{_YEAR}-{_MONTH}-{_DAY}", partial(_date, "{0:%Y-%m-%d}")),
     Format("date", rf"{_YEAR}/{_MONTH}/{_DAY}", partial(_date, "{0:%Y/%m/%d}")),
     Format("date", rf"{_MONTH}/{_DAY}/{_YEAR}", partial(_date, "{0:%m/%d/%Y}")),
+    Format("date", rf"{_DAY}/{_MONTH}/{_YEAR}", partial(_date, "{0:%d/%m/%Y}")),
+    Format("date", rf"{_MONTH}-{_DAY}-{_YEAR}", partial(_date, "{0:%m-%d-%Y}")),
+    Format("date", rf"{_DAY}-{_MONTH}-{_YEAR}", partial(_date, "{0:%d-%m-%Y}")),
     Format("date", rf"{_DAY}\.{_MONTH}\.{_YEAR}", partial(_date, "{0:%d.%m.%Y}")),
     Format("date", rf"{_SHORT_DAY} {_NAME} {_YEAR}", partial(_date, "{0.day} {name} {0.year}")),
     Format("date", rf"{_NAME} {_SHORT_DAY}, {_YEAR}", partial(_date, "{name} {0.day}, {0.year}")),
@@ -185,10 +218,11 @@ def pseudonymise(documents: DataFrame, key: bytes, *, reverse: bool = False) ->
     """Rewrite the personal data in every whole ``text``, and add their ``spans`` in the new text.
 
     ``FORMATS`` lists what is found. A pseudonym is valid and never equals its original. It keeps a
-    card's first digit, the country of an account or phone number, and the top-level domain of a
-    mail address. Numbers with a wrong check digit, impossible dates and dates outside 1900 to 2099
-    stay as they are. Where matches overlap, the leftmost valid one wins. ``reverse`` with the same
-    key restores the originals, unless a pseudonym happens to make such an overlap valid.
+    card's first digit, the country of an account or phone number, the first group of a public IPv6
+    address, and the top-level domain of a mail address. A date like 03/04/2020 is read month first.
+    Numbers with a wrong check digit, impossible dates and dates outside 1900 to 2099 stay as they
+    are. Where matches overlap, the leftmost valid one wins. ``reverse`` with the same key restores
+    the originals, unless a pseudonym happens to make such an overlap valid.
 
     Rows are handled one by one: all rows and other columns stay, null ids and repeats included, and
     a column called ``spans`` is replaced. Null and empty texts stay so and have no spans.

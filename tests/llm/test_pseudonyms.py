@@ -1,6 +1,7 @@
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -25,10 +26,15 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "+14155550123": "phone",
     "10.0.255.7": "ip_address",
+    "2001:db8::8a2e:370:7334": "ip_address",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ip_address",
     "Renée.77@mail3.example.com": "email",
     "2000-02-29": "date",
     "12/31/1999": "date",
     "31.12.1999": "date",
+    "31/12/1999": "date",
+    "12-31-1999": "date",
+    "31-12-1999": "date",
 }
 
 
@@ -87,6 +93,27 @@ def test_equal_values_stay_linked_however_they_are_written():
     assert text.split(" or ") == [text[x["start"] : x["end"]] for x in spans] == expected
 
 
+def test_all_spellings_of_an_ipv6_address_stay_linked():
+    address = IPv6Address("2001:db8::8a2e:370:7334")
+    spellings = [address.compressed, address.exploded, address.exploded.upper()]
+    (moved,) = {IPv6Address(pseudonym(spelling)) for spelling in spellings}
+    assert moved != address
+    text = "2024:12:31 2001:db8::1::2 2001:0::0 abc::def 12:30:45"
+    assert rewrite_text(text, KEY) == (text, [])
+
+
+@pytest.mark.parametrize("layout", ["%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y"])
+def test_every_day_of_a_year_moves_and_comes_back_in_either_order(layout):
+    days = [f"{date(2000, 1, 1) + timedelta(n):{layout}}" for n in range(366)]
+    moved = [pseudonym(day) for day in days]
+    assert all(new != old for new, old in zip(moved, days))
+    assert [rewrite_text(day, KEY, -1)[0] for day in moved] == days
+
+
+def test_a_date_written_day_first_stays_linked_with_its_other_forms():
+    assert pseudonym("31/12/1999") == f"{date.fromisoformat(pseudonym('1999-12-31')):%d/%m/%Y}"
+
+
 def test_invalid_values_stay_and_hide_no_valid_one():
     text = "4111111111111112 DE00370400440532013000 666-45-6789 10.0.256.7 1.2.3.4.5 1900-02-29"
     assert rewrite_text(text, KEY) == (text, [])
