@@ -65,7 +65,11 @@ class SortedRows:
         return self._rows.agg(F.sum(weight)).collect()[0][0] or 0
 
     def with_running_total(self, weight: Column, name: str) -> DataFrame:
-        """Add the sum of the group's weights up to and including each row."""
+        """Add the sum of the group's weights up to and including each row. Rows stay in order.
+
+        A window needs an exchange, so each slice is handed whole to a task of its own. Hashing
+        would scatter its groups over all tasks, or leave several slices to one.
+        """
         earlier = Window.partitionBy(_GROUP).orderBy(_SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
@@ -76,9 +80,11 @@ class SortedRows:
         )
         so_far = Window.partitionBy(_GROUP, _SLICE).orderBy(_PLACE)
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        slices = max(1, self._rows.rdd.getNumPartitions())
         # Only a slice's first group can continue an earlier slice: at most one row per slice.
         return (
-            self._rows.join(F.broadcast(carried), [_GROUP, _SLICE], "left")
+            self._rows.repartitionById(slices, _SLICE)
+            .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
             .withColumn(name, F.sum(weight).over(so_far) + F.coalesce(_OFFSET, F.lit(0)))
             .drop(_GROUP, _SLICE, _PLACE, _OFFSET)
         )

@@ -46,3 +46,12 @@ def test_first_rows_does_not_sort_everything(spark):
     top = first_rows(spark.range(0, 1000, 1, 4), [F.desc("id")], 3)
     assert top.collect() == [(1, 999), (2, 998), (3, 997)]
     assert "TakeOrderedAndProject" in plan(top) and "Exchange" not in plan(top)
+
+
+def test_running_totals_leave_every_slice_in_a_task_of_its_own(spark):
+    rows = spark.range(4000).withColumn("team", F.greatest(F.expr("id div 10"), F.lit(199)))
+    totals = SortedRows(rows, ["id"], by=["team"]).with_running_total(F.lit(2), "total")
+    found = totals.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.id for row in found] == list(range(4000))
+    assert [row.total for row in found] == [*range(2, 4001, 2), *list(range(2, 21, 2)) * 200]
+    assert {row.task for row in found} == set(range(8))
