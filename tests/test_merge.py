@@ -72,3 +72,12 @@ def test_hot_keys_take_another_way_to_the_same_rows(spark, table, monkeypatch, h
     report = ferry.upsert(source, target, ["id", "part"], ["version"])
     assert bag(target.read()) == {(2, 0, "A"): 30} | dict.fromkeys(new[29:], 1)
     assert (report.keys_inserted, report.keys_replaced) == (2, 3)
+
+
+def test_an_upsert_counts_a_key_once_however_many_rows_it_has_on_each_side(spark, target):
+    arriving = [(n, version, "C") for n in (4, 5) for version in (None, 2, 3, 3)]
+    source = ferry.View(frame(spark, COLUMNS, arriving))
+    report = ferry.upsert(source, target, ["id", "part"], ["version"])
+    assert (report.keys_inserted, report.keys_replaced) == (1, 1)
+    assert bag(target.read().where("part = 'C'")) == {(4, 3, "C"): 1, (5, 3, "C"): 1}
+    assert ids(target) == [1, 1, 2, 3, 4, 5]
