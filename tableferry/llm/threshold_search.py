@@ -9,10 +9,12 @@ reach the k-th best score. The blocks' winners are then merged.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,21 +135,30 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Lay vectors out as rows, filled up with zeros or cut to ``width``."""
-    vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=width or 0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+def _matrices(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield ascending ids with their vectors as rows, filled up with zeros.
+
+    Only vectors whose dimensions are within a factor of two share a matrix, so that a stray wide
+    one cannot multiply the memory that its block takes.
+    """
+    block = block.sort_by("vec_id")
+    widths = pc.list_value_length(block["vector"]).to_numpy()
+    _, exponents = np.frexp(widths)
+    for exponent in np.unique(exponents):
+        alike = exponents == exponent
+        rows, filled = block.filter(alike), np.arange(widths[alike].max()) < widths[alike, None]
+        matrix = np.zeros(filled.shape, np.int64)
+        matrix[filled] = rows["vector"].combine_chunks().flatten().to_numpy()
+        yield rows["vec_id"].to_numpy(), matrix
 
 
 def _search_block(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    block = block.sort_by("vec_id")
-    ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
-    lists, found = SortedLists(vectors), [np.empty((3, 0), np.int64)]
-    queries = _matrix(asked["vector"], vectors.shape[1])
-    for query_id, query in zip(asked["vec_id"].to_numpy(), queries):
-        places, scores, _ = lists.search(query, k, excluded=ids == query_id)
-        found.append(np.stack([np.full(len(places), query_id), ids[places], scores]))
+    found = [np.empty((3, 0), np.int64)]
+    for ids, vectors in _matrices(block):
+        lists, width = SortedLists(vectors), vectors.shape[1]
+        for query_id, vector in zip(asked["vec_id"].to_numpy(), asked["vector"]):
+            components = vector.values.to_numpy()[:width]
+            query = np.pad(components, (0, width - len(components)))
+            places, scores, _ = lists.search(query, k, excluded=ids == query_id)
+            found.append(np.stack([np.full(len(places), query_id), ids[places], scores]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])

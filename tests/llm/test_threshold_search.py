@@ -1,9 +1,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -62,6 +64,16 @@ def test_more_pairs_of_blocks_than_tasks_lose_no_hit(spark, monkeypatch):
     assert set(re.findall(r"hashpartitioning\(block#\d+, batch#\d+, (\d+)", plan(found))) == {"3"}
 
 
+def test_one_wide_vector_does_not_widen_its_whole_block():
+    block = pa.table({"vec_id": range(1001), "vector": [*([n] for n in range(1000)), [2] * 20_000]})
+    tracemalloc.start()
+    hits = threshold_search._search_block(block.take([1, 1000]), block, k=1)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    found = set(zip(*hits.to_pydict().values()))
+    assert found >= {(1, 999, 999), (1000, 999, 1998)} and peak_bytes < 50 << 20
+
+
 def test_few_or_no_candidates(spark):
     two, nothing = frame(spark, COLUMNS, [(1, [1.0]), (2, [-1.0])]), frame(spark, COLUMNS, [])
     assert sorted(search_top_k(two, two, scale=1).collect()) == [(1, 1, 2, -1), (2, 1, 1, -1)]
