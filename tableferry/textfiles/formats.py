@@ -280,12 +280,17 @@ class Quoted(RecordFormat):
 
     A record with too few or too many fields, or with text after a closing quote, is bad. An empty
     line is no record.
+
+    With ``multiline=False``, every line is a record, even an empty one, and quotes cannot hide a
+    terminator. An uncompressed file of any size is then split among tasks, and an export sets aside
+    the rows whose text holds the terminator.
     """
 
     kind: ClassVar[str] = "quoted"
 
     date_masks: Sequence[str] = (datetimes.ISO_DATE,)
     timestamp_masks: Sequence[str] = (datetimes.ISO_TIMESTAMP,)
+    multiline: bool = True
 
     def encode(self, schema: StructType) -> Column:
         texts = []
@@ -295,6 +300,8 @@ class Quoted(RecordFormat):
         return self._join(texts)
 
     def misfit(self, schema: StructType) -> Column:
+        if not self.multiline:
+            return _any_text_contains(schema, self._record_endings())
         # A lone null would make an empty line, which readers skip.
         return column(schema.names[0]).isNull() if len(schema) == 1 else F.lit(False)
 
@@ -306,6 +313,8 @@ class Quoted(RecordFormat):
 
         So it is told to expect a single field. A record that has just one is quoted anew.
         """
+        if not self.multiline:
+            return self._read_lines(reader, path)
         rows = reader.csv(
             path,
             schema=f"sole STRING, {RECORD} STRING",
@@ -342,6 +351,13 @@ class Quoted(RecordFormat):
             (F.size("fields") != len(schema), "field_count"),
         ]
 
+    def _read_lines(self, reader: Reader, path: str) -> DataFrame:
+        lines = read_records(reader, path, self.terminator)
+        if self.terminator != "\n":
+            return lines
+        # As for records of several lines, a return before the newline is part of the ending.
+        return lines.withColumn(RECORD, F.regexp_replace(RECORD, r"\r\z", ""))
+
     @staticmethod
     def _quote(text: Column) -> Column:
         return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -161,6 +161,7 @@ def test_a_record_is_split_once_and_never_shuffled(spark, landing):
         (ferry.Delimited(terminator="\n"), ["KIND|N\n", "KIND|1\n"]),
         (ferry.Delimited(terminator="~\n"), ["any title\n", "KIND|1~\n"]),
         (ferry.FixedWidth(positions={"kind": (1, 4), "n": (5, 5)}), ["KIND1\n", "KIND1\n"]),
+        (ferry.Quoted(multiline=False), ['"KIND",N\r\n', '"KIND",1\r\n']),
         (ferry.Quoted(), ['"two\nlines",N\r\n', "KIND,1\n"]),
     ],
 )
@@ -194,6 +195,31 @@ def test_malformed_quoted_records_are_rejected_as_they_came(spark, table, tmp_pa
     assert dict(rejected.drop("file_name").collect()) == bad
 
 
+def test_one_file_of_quoted_lines_is_loaded_by_many_tasks(
+    spark, table, tmp_path, landing, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    # These records are made up, and the bad ones are broken on purpose.
+    bad = {'7,"never closed': "quotes", "8,a,b": "field_count", "": "field_count"}
+    lines = [*bad, *(f'{n},"a,""{n}"""' for n in range(400))]
+    (landing / "large.csv").write_text("".join(f"{line}\n" for line in lines))
+    target = table("t").create(ferry.declare("id INT, name STRING"))
+    single_lines, rejects = ferry.Quoted(multiline=False), ferry.Rejects(f"{tmp_path}/rejects")
+    ferry.load_files(str(landing), single_lines, target, rejects=rejects)
+    assert sorted(target.read().collect()) == [(n, f'a,"{n}"') for n in range(400)]
+    assert len(target.read().inputFiles()) > 4
+    rejected = read_rejected_records(spark, rejects.folder, single_lines)
+    assert dict(rejected.drop("file_name").collect()) == bad
+
+
+def test_an_export_of_quoted_lines_sets_line_breaks_aside(spark, tmp_path):
+    fitting = [('a,"b"',), ("",), (None,)]
+    rows = frame(spark, "text STRING", [*fitting, ("two\nlines",)])
+    export = ferry.export_rows(rows, f"{tmp_path}/out", ferry.Quoted(multiline=False))
+    assert bag(export.read()) == dict.fromkeys(fitting, 1)
+    assert export.manifest.set_aside_count == 1
+
+
 def test_files_of_one_name_are_judged_apart(tmp_path, landing, target):
     for day, records in {"mon": ["1"], "tue": ["2", "x"], "day=3": ["3"]}.items():
         (landing / day).mkdir()
