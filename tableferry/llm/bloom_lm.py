@@ -60,13 +60,13 @@ class BloomOptions:
 
     ``weights`` and ``min_counts`` have an entry for each order from 2, which sets the model's
     order. A weight is that order's share of the probability where its context is known
-    (Jelinek-Mercer interpolation), and n-grams rarer than their minimum are left to the lower
-    orders. Counts within a factor of ``base`` share a level. Ten bits for an entry make about one
-    probe in sixty falsely positive.
+    (Jelinek-Mercer interpolation). By default every n-gram is stored; one that is rarer than a
+    higher minimum is scored as never seen. Counts within a factor of ``base`` share a level. Ten
+    bits for an entry make about one probe in sixty falsely positive.
     """
 
     weights: Sequence[float] = (0.3, 0.2)
-    min_counts: Sequence[int] = (1, 2)
+    min_counts: Sequence[int] = (1, 1)
     base: float = 2.0
     bits_per_entry: int = 10
 
@@ -113,7 +113,7 @@ class BloomLanguageModel:
 
         A model is broadcast if it keeps to ``max_filter_bytes`` and ``MAX_BROADCAST_TOKENS``
         distinct tokens. A larger one stays in its slices and the n-grams travel to them. That gives
-        the same scores but shuffles a few times the corpus, so try higher ``min_counts`` first.
+        the same scores but shuffles a few times the corpus.
         """
         documents = documents.select(document_id(), whole_text())
         scorer = _Scorer(self.options, self.train_tokens + self.distinct_tokens + 1)

@@ -28,7 +28,7 @@ class BruteModel:
 
     def quantised(self, gram):
         count = self.counts[tuple(gram)]
-        if count < (2 if len(gram) == 3 else 1):
+        if not count:
             return 0
         return (3 * 2 ** (count.bit_length() - 1) - 1) / 2
 
@@ -60,6 +60,16 @@ def test_a_roomy_filter_scores_odd_rows_like_quantised_exact_counts(spark, max_f
     assert found == [pytest.approx(row) for row in expected]
 
 
+@pytest.mark.parametrize("max_filter_bytes", [1 << 30, 0], ids=["broadcast", "joined"])
+def test_a_trigram_seen_once_scores_above_one_never_seen(spark, max_filter_bytes):
+    training, texts = ["a b c", "d b e"], ["a b c", "a b e"]
+    model = train_bloom_model(corpus(spark, training), BloomOptions(bits_per_entry=3000))
+    seen, unseen = sorted(model.score(corpus(spark, texts), max_filter_bytes).collect())
+    # The words and word pairs of both texts are equally common.
+    assert seen.score > unseen.score + 0.1
+    assert seen.score == pytest.approx(BruteModel(training).figures(texts[0])[-1])
+
+
 def test_word_order_matters_and_a_tight_filter_scores_alike_either_way(spark):
     phrase = " ".join(f"p{n}" for n in range(30))
     model = train_bloom_model(corpus(spark, [f"{prose(n, 200)} {phrase}" for n in range(8)]))
