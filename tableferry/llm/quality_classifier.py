@@ -36,20 +36,21 @@ class QualityClassifier:
     def classify(self, documents: DataFrame, corpus_quantile: float = 0.5) -> DataFrame:
         """Return ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``.
 
-        A language's threshold is the higher of its trusted limit and the ``corpus_quantile`` of all
-        its documents. The first spares a corpus without junk; the second spares a language that the
-        trusted text covers badly. Documents at the threshold are kept.
+        A language's threshold is its own trusted limit, however much of the language is junk. One
+        that the trusted text covers too badly for that gets the higher of ``default_limit`` and the
+        ``corpus_quantile`` of its distinct texts. Documents at the threshold are kept.
 
         A null language is a language of its own. A document without words is never kept. Rows that
         share an id, null included, are one document, in the first of their languages. Texts of any
         length are scored whole, other columns are ignored, and no rows give no rows.
         """
         scored = _score(self.model, documents)
-        trusted = F.coalesce("limit", F.lit(self.default_limit))
+        distinct = scored.where("n_tokens > 1").dropDuplicates(["language", "digest", "perplexity"])
+        fallback = F.greatest("quantile", F.lit(self.default_limit))
         thresholds = settle(
-            _quantiles(scored, corpus_quantile)
+            _quantiles(distinct, corpus_quantile)
             .join(self.limits, "language", "left")
-            .select("language", F.greatest("quantile", trusted).alias("threshold"))
+            .select("language", F.coalesce("limit", fallback).alias("threshold"))
         )
         return scored.join(broadcast_if_small(thresholds), "language", "left").select(
             "doc_id",
@@ -93,11 +94,15 @@ def train_quality_classifier(
 
 
 def _score(model: KneserNeyModel, documents: DataFrame) -> DataFrame:
-    """Add each document's language as a struct, which joins even where it holds null."""
-    language = F.struct(F.min("lang").alias("lang")).alias("language")
-    languages = documents.groupBy(document_id()).agg(language).toDF("id", "language")
+    """Add each document's language, and a ``digest`` that it shares with its copies.
+
+    The language is a struct, which joins even where it holds null.
+    """
+    language = F.struct(F.min("lang").alias("lang"))
+    digest = F.expr("bit_xor(DISTINCT xxhash64(text))")
+    traits = documents.groupBy(document_id()).agg(language, digest).toDF("id", "language", "digest")
     scores = model.score(documents)
-    return settle(scores.join(languages, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id"))
+    return settle(scores.join(traits, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id"))
 
 
 def _quantiles(scored: DataFrame, level: float) -> DataFrame:

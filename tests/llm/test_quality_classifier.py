@@ -100,6 +100,33 @@ def test_each_language_has_its_own_threshold_and_only_junk_goes(spark):
     assert sum(row.kept for row in found if row.lang == "fi") >= 5
 
 
+@pytest.fixture(scope="module")
+def english_classifier(spark):
+    trusted = corpus(spark, [prose(n, 150, 20) for n in range(100, 300)])
+    return train_quality_classifier(trusted, trusted)
+
+
+def test_a_trusted_limit_holds_where_most_of_a_language_is_junk(spark, english_classifier):
+    good = [prose(n, 150, 20) for n in range(5)]
+    # Corrupted texts, made up for the test: copies of one, and different ones.
+    junk = [prose(n, 150).replace(" ", "$$ ") for n in [0] * 20 + list(range(10))]
+    found = english_classifier.classify(corpus(spark, good + junk)).collect()
+    assert {row.doc_id for row in found if row.kept} == set(range(5))
+    assert {row.threshold for row in found} == {english_classifier.limits.first().limit}
+
+
+def test_copies_count_once_in_a_language_without_a_trusted_limit(spark, english_classifier):
+    good = [f"{prose(n, 75, 20)} {prose(n, 75).replace('w', 'f')}" for n in range(5)]
+    # A corrupted text, made up for the test.
+    junk = prose(0, 150).replace(" ", "$$ ")
+    rows = [Document(n, text, "fi") for n, text in enumerate(good + [junk] * 20)]
+    once = english_classifier.classify(corpus(spark, rows[:6])).collect()
+    copied = english_classifier.classify(corpus(spark, [*rows, rows[-1]])).collect()
+    assert sum(row.kept for row in once) >= 3
+    assert {row.doc_id for row in copied if row.kept} <= set(range(5))
+    assert sorted(copied)[:6] == sorted(once)
+
+
 def test_without_trusted_text_everything_with_words_is_kept(spark):
     nothing = corpus(spark, [])
     classifier = train_quality_classifier(nothing, nothing)
