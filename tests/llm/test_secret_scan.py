@@ -22,7 +22,7 @@ BASE = [
 
 def brute_digest(row):
     spans = sorted(
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, pattern, group, least) in enumerate(BASE)
         for match in pattern.finditer(row.text or "")
         if len(match[group]) >= least
@@ -44,7 +44,27 @@ def test_the_job_finds_what_plain_patterns_find_in_odd_rows(spark, small_dir, tm
     found = queries.secret_scan(spark, tmp_path).collect()
     assert Counter(row[:5] for row in found) == Counter(map(brute_digest, documents))
     spans = {row.doc_id: row.spans for row in found}
-    assert (spans[999], spans[-(2**63)]) == ("assign:200007:200039,hex:200007:200039", "")
+    assert (spans[999], spans[-(2**63)]) == ("assign:200000:200039,hex:200007:200039", "")
+
+
+def test_an_assignment_is_listed_from_its_keyword_but_only_its_value_is_secret(spark, tmp_path):
+    texts = [
+        f'😀 "Token" : "{HEX}"',
+        f"api_key={HEX} secret=short",
+        "db://me:passwd=t9Xq-2LmZ7@host",
+    ]
+    base = ["assign:3:45,hex:13:45", "assign:0:40,hex:8:40", "assign:8:25"]
+    documents = corpus(spark, texts)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_scan(spark, tmp_path).collect())
+    assert [row.spans for row in found] == [*base[:2], "assign:8:25,url_password:8:25"]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in base]
+    assert [row.base_sha256 for row in found] == digests
+
+    assignments = queries.secrets_by_source(documents).where("kind = 'assign'")
+    assert bag(assignments.select("doc_id", "repositories")) == {(0, 2): 1, (1, 2): 1, (2, 1): 1}
+    masked = mask_secrets(documents, assignments, "#").where("doc_id = 0")
+    assert masked.first().text == '😀 "Token" : "#"'
 
 
 def test_ownership_tells_examples_from_leaks(spark):
